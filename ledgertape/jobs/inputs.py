@@ -45,3 +45,7 @@ class Sources:
 
     def tag_map(self) -> DataFrame:
         return self.landed.read("tag_map") if self.landed.has("tag_map") else default_tag_map(self.landed.spark)
+
+    def filings(self) -> tuple[DataFrame, ...]:
+        """All that financials are built from, in the order in which the operators take it."""
+        return self.watchlist(), self.directory(), self.documents(), self.tag_map()

@@ -12,12 +12,10 @@ from ledgertape.operators.price_loads import tracked_bars, tracked_tickers
 from ledgertape.operators.prices import first_deliveries
 from ledgertape.operators.reconcile import build_financials
 from ledgertape.operators.revenue_tags import unmapped_revenue_tags
+from ledgertape.scaling.skew import fits_broadcast
 from ledgertape.sources.folders import materialize
 from ledgertape.sources.store import Store
 
-# Up to this many newcomers, their filer numbers are broadcast so that no other document is parsed.
-MAX_BROADCAST_FILERS = 1_000_000
-
 
 def onboard_companies(sources: Sources, store: Store, as_of: date) -> DataFrame:
     """Append the full history of tracked tickers that have nothing stored, and report what each gained.
@@ -31,7 +29,8 @@ def onboard_companies(sources: Sources, store: Store, as_of: date) -> DataFrame:
     newcomers = materialize(newcomers)
 
     directory, documents, tag_map = sources.directory(), sources.documents(), sources.tag_map()
-    if newcomers.count() <= MAX_BROADCAST_FILERS:
+    if fits_broadcast(newcomers):
+        # No other document need be parsed. With more newcomers, parsing all is cheaper than shuffling the bodies.
         documents = documents.join(F.broadcast(resolve_filers(newcomers, directory)), "cik", "left_semi")
 
     bars = first_deliveries(tracked_bars(sources.price_feed(), newcomers, HISTORY_START, as_of))

@@ -21,41 +21,45 @@ logger = logging.getLogger(__name__)
 def run_refresh(sources: Sources, store: Store, as_of: date) -> DataFrame:
     """Load prices, then financials, and return one row with the number of rows that each table gained.
 
-    Every ticker's outcome goes to ``load_log``. A ticker that fails is logged there and does not stop the others.
+    Every ticker's outcome goes to ``load_log``; one that fails is logged there and does not stop the others. A table
+    and its log come from the same pending rows, which are written down so that each source is read only once.
     """
-    gained = {
-        "new_price_rows": refresh_prices(sources, store, as_of).count(),
-        "new_financial_rows": refresh_financials(sources, store, as_of).count(),
-    }
-    logger.info("Refreshed %s as of %s: %s", store.root, as_of, gained)
-    return store.spark.range(1).select(*(F.lit(count).cast("bigint").alias(name) for name, count in gained.items()))
-
-
-def refresh_prices(sources: Sources, store: Store, as_of: date, log: bool = True) -> DataFrame:
-    """Append the bars after each ticker's last stored day and before ``as_of``, and return them."""
-    feed = sources.price_feed()
-    # Once their size is known, Spark broadcasts the ranges if they fit, and old bars never reach a shuffle.
-    ranges = materialize(price_loads.price_refresh_ranges(sources.watchlist(), store.read("stock_prices"), as_of))
-    appended = store.append("stock_prices", price_loads.bars_after_mark(feed, ranges))
-    if log:
-        log_outcomes(store, as_of, "prices", price_loads.price_refresh_status(feed, ranges))
-    return appended
-
-
-def refresh_financials(sources: Sources, store: Store, as_of: date, log: bool = True) -> DataFrame:
-    """Append the annual periods that end after each ticker's last stored one, and return them."""
-    watchlist = sources.watchlist()
-    pending = filing_loads.pending_periods(
-        watchlist, sources.directory(), sources.documents(), sources.tag_map(), store.read("financials")
+
+    def load(dataset: str, table: str, rows: DataFrame, outcomes: DataFrame) -> int:
+        gained = store.append(table, rows).count()
+        store.append("load_log", outcomes.withColumns({"as_of": F.lit(as_of), "dataset": F.lit(dataset)}))
+        logger.info("Appended %d rows to %s as of %s", gained, table, as_of)
+        return gained
+
+    ranges = materialize(_price_ranges(sources, store, as_of))
+    bars = materialize(price_loads.pending_bars(sources.price_feed(), ranges))
+    outcomes = price_loads.price_refresh_status(ranges, bars)
+    new_price_rows = load("prices", "stock_prices", price_loads.bars_after_mark(bars), outcomes)
+
+    periods = materialize(_pending_periods(sources, store))
+    outcomes = filing_loads.financial_refresh_status(sources.watchlist(), periods)
+    new_financial_rows = load("financials", "financials", filing_loads.periods_after_mark(periods), outcomes)
+
+    return store.spark.range(1, numPartitions=1).select(
+        F.lit(new_price_rows).cast("bigint").alias("new_price_rows"),
+        F.lit(new_financial_rows).cast("bigint").alias("new_financial_rows"),
     )
-    if log:
-        # The log comes from the same rows, and the documents should be parsed only once.
-        pending = materialize(pending)
-    appended = store.append("financials", filing_loads.periods_after_mark(pending))
-    if log:
-        log_outcomes(store, as_of, "financials", filing_loads.financial_refresh_status(watchlist, pending))
-    return appended
 
 
-def log_outcomes(store: Store, as_of: date, dataset: str, outcomes: DataFrame) -> None:
-    store.append("load_log", outcomes.withColumns({"as_of": F.lit(as_of), "dataset": F.lit(dataset)}))
+def refresh_prices(sources: Sources, store: Store, as_of: date) -> DataFrame:
+    """The price load alone and without a log. Returns the appended bars."""
+    pending = price_loads.pending_bars(sources.price_feed(), _price_ranges(sources, store, as_of))
+    return store.append("stock_prices", price_loads.bars_after_mark(pending))
+
+
+def refresh_financials(sources: Sources, store: Store) -> DataFrame:
+    """The filings load alone and without a log. Returns the appended periods."""
+    return store.append("financials", filing_loads.periods_after_mark(_pending_periods(sources, store)))
+
+
+def _price_ranges(sources: Sources, store: Store, as_of: date) -> DataFrame:
+    return price_loads.price_refresh_ranges(sources.watchlist(), store.read("stock_prices"), as_of)
+
+
+def _pending_periods(sources: Sources, store: Store) -> DataFrame:
+    return filing_loads.pending_periods(*sources.filings(), store.read("financials"))

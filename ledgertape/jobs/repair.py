@@ -19,7 +19,7 @@ def backfill_prices(sources: Sources, store: Store, start: date = HISTORY_START,
 
 def backfill_financials(sources: Sources, store: Store) -> DataFrame:
     """Append every annual period that the store lacks, and return them. Run it after adding a tag to the tag map."""
-    return _append_missing(store, "financials", reconcile.build_financials(*_filings(sources)))
+    return _append_missing(store, "financials", reconcile.build_financials(*sources.filings()))
 
 
 def load_foreign_financials(sources: Sources, store: Store) -> DataFrame:
@@ -27,7 +27,7 @@ def load_foreign_financials(sources: Sources, store: Store) -> DataFrame:
 
     They have a table of their own because their amounts are not all in dollars.
     """
-    return _append_missing(store, "foreign_financials", reconcile.foreign_financials(*_filings(sources)))
+    return _append_missing(store, "foreign_financials", reconcile.foreign_financials(*sources.filings()))
 
 
 def upsert_price_corrections(sources: Sources, store: Store, as_of: date, start: date = HISTORY_START) -> DataFrame:
@@ -37,9 +37,5 @@ def upsert_price_corrections(sources: Sources, store: Store, as_of: date, start:
     return store.replace("stock_prices", corrected)
 
 
-def _filings(sources: Sources) -> tuple[DataFrame, ...]:
-    return sources.watchlist(), sources.directory(), sources.documents(), sources.tag_map()
-
-
 def _append_missing(store: Store, table: str, periods: DataFrame) -> DataFrame:
     return store.append(table, filing_loads.missing_periods(periods, store.read(table)))

@@ -67,6 +67,8 @@ def event_abnormal_returns(
     )
     complete = F.col("n_event_days") == event_days[1] - event_days[0] + 1
     expected = F.col("n_event_days") * F.col("alpha") + F.col("beta") * F.col("market_total")
-    return fits.where((F.col("n_obs") >= min_observations) & F.col("market_moved") & complete).select(
-        "ticker", "event_date", "n_obs", "alpha", "beta", (100 * (F.col("stock_total") - expected)).alias("abnormal_pct")
+    return (
+        fits.where((F.col("n_obs") >= min_observations) & F.col("market_moved") & complete)
+        .withColumn("abnormal_pct", 100 * (F.col("stock_total") - expected))
+        .select("ticker", "event_date", "n_obs", "alpha", "beta", "abnormal_pct")
     )

@@ -31,12 +31,13 @@ _PENALTY = 1.0
 def revenue_tag_suggestions(documents: DataFrame, tag_map: DataFrame, reviews: DataFrame) -> DataFrame:
     """Score every unmapped revenue-like tag of every filer with the chance that it is total revenue.
 
-    The error on the held-out verdicts is logged; ``suggestion_error`` returns it as a table.
+    The error on the held-out verdicts is logged, as a warning if a constant guess would have done as well.
     """
     candidates = materialize(_describe_candidates(documents, tag_map))
     scores = _score(candidates, materialize(_verdicts(candidates.where(~F.col("held_out")), reviews)))
-    if logger.isEnabledFor(logging.INFO):
-        logger.info("Revenue tag suggestions: %s", suggestion_error(scores, reviews).first().asDict())
+    error = suggestion_error(scores, reviews).first()
+    is_useless = error.n_held_out > 0 and error.model_error >= error.baseline_error
+    logger.log(logging.WARNING if is_useless else logging.INFO, "Error of the tag suggestions: %s", error.asDict())
     return scores
 
 
@@ -84,11 +85,11 @@ def _describe_candidates(documents: DataFrame, tag_map: DataFrame) -> DataFrame:
         "is_largest": amount >= 0.98 * largest,
         "share_of_largest": F.try_divide(amount, largest),
     }
-    shares = (F.avg(F.when(amount.isNotNull(), F.zeroifnull(tests[name].cast("double")))).alias(name) for name in _SHARES)
+    values = {name: F.when(amount.isNotNull(), F.zeroifnull(tests[name].cast("double"))) for name in _SHARES}
     return (
         entries.where(F.col("metric").isNull())
         .groupBy("cik", "tag")
-        .agg(*shares)
+        .agg(*(F.avg(value).alias(name) for name, value in values.items()))
         .fillna(0.0, list(_SHARES))
         .withColumns({"held_out": F.col("cik") % HOLD_OUT_EVERY == 0, "words": F.split("tag", "(?=[A-Z])")})
     )
@@ -96,8 +97,8 @@ def _describe_candidates(documents: DataFrame, tag_map: DataFrame) -> DataFrame:
 
 def _verdicts(candidates: DataFrame, reviews: DataFrame) -> DataFrame:
     """The reviewed candidates. Repeated verdicts become ``votes``, so that one pair cannot skew the join."""
-    decided = reviews.where(F.col("is_revenue").isNotNull())
-    votes = decided.groupBy("cik", "tag", F.col("is_revenue").cast("double").alias("label")).agg(F.count("*").alias("votes"))
+    decided = reviews.select("cik", "tag", F.col("is_revenue").cast("double").alias("label")).dropna()
+    votes = decided.groupBy("cik", "tag", "label").agg(F.count("*").alias("votes"))
     return candidates.join(votes, ["cik", "tag"])
 
 

@@ -46,8 +46,9 @@ def summary_cards(selections: DataFrame, financials: DataFrame, as_of: date) ->
     records = figures.groupBy("ticker").agg(
         *(F.min(F.when(F.col("card") == card, F.col("standing"))).alias(card) for card in ("growth_pct", "margin_pct"))
     )
+    members = _members(selections)
     leaders = (
-        join_by_ticker(_members(selections), records)
+        salted_join(members, records, ["ticker"], left_hot=hot_keys(members, "ticker"))
         .groupBy("selection_id")
         .agg(F.min("growth_pct")["ticker"].alias("growth"), F.min("margin_pct")["ticker"].alias("margin"))
     )
@@ -78,22 +79,23 @@ def prices_with_events(prices: DataFrame, events: DataFrame, companies: DataFram
     An event on a day without prices gets a row of its own, as long as it falls within the stored range and there
     is a chart to draw it on.
     """
-    closes = prices.select("ticker", F.col("trade_date").alias("chart_date"), "close_price")
-    closes = join_by_ticker(closes, companies.select("ticker").distinct(), "left_semi")
+    day, listed = F.col("chart_date"), companies.select("ticker").distinct()
     texts = F.sort_array(F.collect_list("description"))
     markers = events.groupBy(F.col("event_date").alias("chart_date")).agg(
         F.count("*").alias("n_events"), F.when(F.size(texts) > 0, F.array_join(texts, "; ")).alias("description")
     )
-    charted_days = closes.select("chart_date").distinct().agg(F.collect_list("chart_date")).scalar()
+    closes = prices.withColumnRenamed("trade_date", "chart_date").join(markers, "chart_date", "left")
     lone_markers = (
-        markers.withColumns({"stored": stored_range(prices), "charted": charted_days})
-        .where(F.col("chart_date").between(F.col("stored.min_date"), F.col("stored.max_date")))
-        .where((F.size("charted") > 0) & ~F.array_contains("charted", F.col("chart_date")))
+        markers.withColumn("chart", _chart_extent(closes, listed))
+        .where(day.between(F.col("chart.first_day"), F.col("chart.last_day")))
+        .where(F.col("chart.has_prices") & ~F.array_contains("chart.marked_days", day))
     )
+    columns = ("chart_date", "ticker", "close_price", "n_events", "description")
     return (
-        closes.join(markers, "chart_date", "left")
+        join_by_ticker(closes.select(*columns), listed, "left_semi")
         .unionByName(lone_markers, allowMissingColumns=True)
-        .select("chart_date", "ticker", "close_price", F.zeroifnull("n_events").alias("n_events"), "description")
+        .select(*columns)
+        .fillna({"n_events": 0})
     )
 
 
@@ -126,6 +128,24 @@ def revenue_vs_income(selections: DataFrame, financials: DataFrame) -> DataFrame
     )
 
 
+def _chart_extent(closes: DataFrame, listed: DataFrame) -> Column:
+    """The stored range, whether a listed company has prices, and on which event dates: all from one scan."""
+    is_listed = F.col("is_listed").isNotNull()
+    extent = F.struct(
+        F.min("first_day").alias("first_day"),
+        F.max("last_day").alias("last_day"),
+        F.bool_or(is_listed).alias("has_prices"),
+        F.collect_set(F.when(is_listed, F.col("marked_day"))).alias("marked_days"),
+    )
+    return (
+        closes.groupBy("ticker", F.when(F.col("n_events") > 0, F.col("chart_date")).alias("marked_day"))
+        .agg(F.min("chart_date").alias("first_day"), F.max("chart_date").alias("last_day"))
+        .join(listed.withColumn("is_listed", F.lit(True)), "ticker", "left")
+        .agg(extent)
+        .scalar()
+    )
+
+
 def _selected(selections: DataFrame, rows: DataFrame, day: str, source: DataFrame | None = None) -> DataFrame:
     """Give each selection the rows of its tickers and range. ``source`` is the table that costly ``rows`` are from.
 

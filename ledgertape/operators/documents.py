@@ -3,8 +3,8 @@
 A body has the shape ``{"facts": {TAXONOMY: {TAG: {"units": {UNIT: [ENTRY, ...]}}}}}``. It is *readable* if it is
 one valid JSON object whose ``facts`` is an object. An unreadable one gives no rows, not even partial ones.
 
-Parsing is the main cost of every filings job. Bodies are parsed once, where they are read, and never shuffled, and
-each function asks for the narrowest schema it can, because the parser skips the rest without converting it.
+Parsing is the main cost of every filings job. Bodies are parsed once and before any join or grouping, and each
+function asks for the narrowest schema it can, because the parser skips the rest without converting it.
 """
 
 from collections.abc import Sequence

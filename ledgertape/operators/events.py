@@ -6,7 +6,7 @@ it; it then anchors exactly the events that fall after that date and up to its o
 whatever the number of events.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,9 +17,9 @@ from ledgertape.operators.directory import for_tickers
 from ledgertape.operators.documents import ANNUAL_FORM, all_entries
 from ledgertape.operators.fiscal_years import company_years
 from ledgertape.operators.prices import TRADING_ORDER
-from ledgertape.scaling.ordering import with_neighbours
-from ledgertape.scaling.ranges import MONTH_BINS, YEAR_BINS, range_join
-from ledgertape.scaling.skew import hot_keys
+from ledgertape.scaling.ordering import Neighbours, with_neighbours
+from ledgertape.scaling.ranges import QUARTER_BINS, YEAR_BINS, day_after, or_open_ended, range_join
+from ledgertape.scaling.skew import HotKeys, hot_keys
 
 SWEEP_WINDOWS = (1, 5, 10, 20)
 RETURN_QUANTILES = {"p01": 0.01, "p05": 0.05, "p50": 0.5, "p95": 0.95, "p99": 0.99}
@@ -31,11 +31,10 @@ def event_dates(events: DataFrame) -> DataFrame:
 
 
 def events_since(
-    rows: DataFrame, events: DataFrame, after: Column, through: Column, bin_days: int = MONTH_BINS
+    rows: DataFrame, events: DataFrame, after: Column, through: Column, bin_days: int = QUARTER_BINS
 ) -> DataFrame:
     """Pair each row with the event dates in ``(after, through]``. A null ``after`` takes all earlier events."""
-    first = F.coalesce(F.date_add(after, 1), events.agg(F.min("event_date")).scalar())
-    return range_join(rows, F.broadcast(event_dates(events)), "event_date", first, through, bin_days)
+    return range_join(rows, F.broadcast(event_dates(events)), "event_date", day_after(after), through, bin_days)
 
 
 def event_anchor(prices: DataFrame, events: DataFrame) -> DataFrame:
@@ -53,9 +52,14 @@ def event_anchor(prices: DataFrame, events: DataFrame) -> DataFrame:
     )
 
 
-def event_window_returns(prices: DataFrame, events: DataFrame, window: int = EVENT_WINDOW) -> DataFrame:
-    """The return from ``window`` rows before each anchor to as many after it. No row if either close is missing."""
-    return _anchored(_window_closes(prices, window), events).select("ticker", "event_date", *_return_columns())
+def event_window_returns(
+    prices: DataFrame, events: DataFrame, window: int = EVENT_WINDOW, hot: HotKeys | None = None
+) -> DataFrame:
+    """The return from ``window`` rows before each anchor to as many after it. No row if either close is missing.
+
+    A caller that knows the ``hot`` tickers saves the probe for them.
+    """
+    return _anchored(_window_closes(prices, window, hot), events).select("ticker", "event_date", *_return_columns())
 
 
 def filing_window_returns(
@@ -64,11 +68,8 @@ def filing_window_returns(
     """Event-window returns around the dates on which each company filed its own annual reports."""
     filed = all_entries(documents).where(F.col("form") == ANNUAL_FORM).select("cik", F.col("filed").alias("filed_date"))
     filings = for_tickers(filed.dropna().distinct(), prices, directory)
-    # With a window of 0 a ticker's first row counts too, and it anchors every earlier filing.
-    first = F.coalesce(F.date_add("previous_date", 1), F.lit("0001-01-01").cast("date"))
-    anchors = range_join(
-        _window_closes(prices, window), filings, "filed_date", first, F.col("trade_date"), YEAR_BINS, ["ticker"]
-    )
+    first, last = day_after(F.col("previous_date")), F.col("trade_date")
+    anchors = range_join(_window_closes(prices, window), filings, "filed_date", first, last, YEAR_BINS, ["ticker"])
     return anchors.select("ticker", "filed_date", *_return_columns())
 
 
@@ -151,21 +152,20 @@ def event_fundamental_shift(financials: DataFrame, events: DataFrame) -> DataFra
     """Revenue and margin in the last fiscal year that ended before each event and the first that began after it."""
     history = Window.partitionBy("ticker").orderBy("period_year")
     earlier_years = history.rowsBetween(Window.unboundedPreceding, -1)
-    last_event = events.agg(F.max("event_date")).scalar()
 
     def role(is_before: bool, after: Column, through: Column) -> Column:
         return F.struct(F.lit(is_before).alias("is_before"), after.alias("after"), through.alias("through"))
 
     roles = F.array(
-        role(True, F.col("period_end"), F.coalesce(F.lead("period_end").over(history), last_event)),
+        role(True, F.col("period_end"), or_open_ended(F.lead("period_end").over(history))),
         role(False, F.max("period_start").over(earlier_years), F.col("period_start")),
     )
     spans = company_years(financials).withColumn("roles", roles).select("*", F.inline("roles"))
-    year = F.struct("period_end", "revenue", "income")
+    year, is_before = F.struct("period_end", "revenue", "income"), F.col("is_before")
     return (
         events_since(spans, events, F.col("after"), F.col("through"), YEAR_BINS)
         .groupBy("ticker", "event_date")
-        .agg(F.max(F.when(F.col("is_before"), year)).alias("old"), F.max(F.when(~F.col("is_before"), year)).alias("new"))
+        .agg(F.max(F.when(is_before, year)).alias("old"), F.max(F.when(~is_before, year)).alias("new"))
         .where(F.col("old").isNotNull() & F.col("new").isNotNull())
         .select(
             "ticker",
@@ -189,17 +189,17 @@ def _return_columns() -> list[Column]:
     return [before, after, price_change_pct(after, before).alias("pct_return")]
 
 
-def _window_closes(prices: DataFrame, window: int) -> DataFrame:
+def _window_closes(prices: DataFrame, window: int, hot: HotKeys | None = None) -> DataFrame:
     """The rows that have a close ``window`` rows before them and one as many rows after."""
     _check_window(window)
     offsets = {"price_before": ("close_price", -window), "price_after": ("close_price", window)}
-    return _with_offsets(prices, offsets).dropna(subset=list(offsets))
+    return _with_offsets(prices, offsets, hot).dropna(subset=list(offsets))
 
 
-def _with_offsets(prices: DataFrame, offsets: Mapping[str, tuple[Column | str, int]]) -> DataFrame:
+def _with_offsets(prices: DataFrame, offsets: Neighbours, hot: HotKeys | None = None) -> DataFrame:
     rows = prices.select("ticker", *TRADING_ORDER)
-    neighbours = {"previous_date": ("trade_date", -1), **offsets}
-    return with_neighbours(rows, ["ticker"], TRADING_ORDER, neighbours, hot_keys(rows, "ticker"))
+    hot = hot_keys(rows, "ticker") if hot is None else hot
+    return with_neighbours(rows, ["ticker"], TRADING_ORDER, {"previous_date": ("trade_date", -1), **offsets}, hot)
 
 
 def _anchored(rows: DataFrame, events: DataFrame) -> DataFrame:

@@ -19,13 +19,15 @@ def stored_extent(prices: DataFrame, financials: DataFrame) -> DataFrame:
 
 def watchlist_coverage(watchlist: DataFrame, prices: DataFrame, financials: DataFrame) -> DataFrame:
     """How much history each tracked ticker has; zero counts and null dates if none."""
-    price_history = prices.groupBy("ticker").agg(
-        F.count("*").alias("price_rows"), F.min("trade_date").alias("first_date"), F.max("trade_date").alias("last_date")
+    bars = prices.groupBy("ticker").agg(
+        F.count("*").alias("price_rows"),
+        F.min("trade_date").alias("first_date"),
+        F.max("trade_date").alias("last_date"),
     )
-    filing_history = financials.groupBy("ticker").agg(
+    periods = financials.groupBy("ticker").agg(
         F.count("*").alias("financial_rows"), F.max("period_end").alias("last_period_end")
     )
-    return tracked_tickers(watchlist).join(price_history, "ticker", "left").join(filing_history, "ticker", "left").fillna(0)
+    return tracked_tickers(watchlist).join(bars, "ticker", "left").join(periods, "ticker", "left").fillna(0)
 
 
 def refresh_marks(watchlist: DataFrame, prices: DataFrame, financials: DataFrame, as_of: date) -> DataFrame:

@@ -55,7 +55,8 @@ def merge_overlapping_periods(financials: DataFrame, tolerance_days: int = TOLER
     groups = members.groupBy("ticker", "root").agg(
         F.max(F.struct("period_end", "period_start")).alias("last"), F.count("*").alias("size")
     )
-    grouped = salted_join(members, groups, ["ticker", "root"], left_hot=hot_keys(linked.select("node.ticker"), "ticker"))
+    hot = hot_keys(linked.select("node.ticker"), "ticker")
+    grouped = salted_join(members, groups, ["ticker", "root"], left_hot=hot)
     return (
         financials.select(*PERIOD_KEY)
         .distinct()

@@ -43,20 +43,26 @@ def price_refresh_ranges(watchlist: DataFrame, stored: DataFrame, as_of: date) -
     )
 
 
-def bars_after_mark(feed: DataFrame, ranges: DataFrame) -> DataFrame:
-    """The rows that a refresh appends. A late bar from before the mark is ignored, even if it would fill a hole."""
-    return first_deliveries(join_by_ticker(feed, ranges).where(_is_due()))
+def pending_bars(feed: DataFrame, ranges: DataFrame) -> DataFrame:
+    """The bars in each ticker's range, from which both the rows to append and the outcomes follow.
 
+    A late bar from before the mark is ignored, even if it would fill a hole. A ticker with a failed download has
+    one more row, without a date.
+    """
+    day = F.col("trade_date")
+    due = join_by_ticker(feed, ranges).where(day.isNull() | in_load_range(day, F.col("start_date"), F.col("end_date")))
+    return first_deliveries(due, F.count("trade_date").alias("n_deliveries"))
 
-def price_refresh_status(feed: DataFrame, ranges: DataFrame) -> DataFrame:
-    """Each ticker's outcome, with the rows delivered for its range before cleaning.
 
-    An undated row marks a failed download. ``empty_first_load`` often means a mistyped ticker.
-    """
-    deliveries = (
-        join_by_ticker(feed.select(*BAR_KEY), ranges)
-        .groupBy("ticker")
-        .agg(F.count_if(_is_due()).alias("n_rows"), F.bool_or(F.col("trade_date").isNull()).alias("has_failed"))
+def bars_after_mark(pending: DataFrame) -> DataFrame:
+    """The rows that a refresh appends."""
+    return pending.where(F.col("trade_date").isNotNull()).drop("n_deliveries")
+
+
+def price_refresh_status(ranges: DataFrame, pending: DataFrame) -> DataFrame:
+    """Each ticker's outcome, with the rows delivered before cleaning. ``empty_first_load`` suggests a wrong ticker."""
+    deliveries = pending.groupBy("ticker").agg(
+        F.sum("n_deliveries").alias("n_rows"), F.bool_or(F.col("trade_date").isNull()).alias("has_failed")
     )
     status = (
         F.when(F.col("n_rows") > 0, "loaded")
@@ -122,10 +128,6 @@ def _days_within(bars: DataFrame, start: date, end: date) -> DataFrame:
     return bars.where(in_load_range(F.col("trade_date"), start, end)).select(*BAR_KEY).distinct()
 
 
-def _is_due() -> Column:
-    return in_load_range(F.col("trade_date"), F.col("start_date"), F.col("end_date"))
-
-
 def _outcomes(tickers: DataFrame, counts: DataFrame, status: Column) -> DataFrame:
     return tickers.join(counts, "ticker", "left").select(
         "ticker", status.alias("status"), F.zeroifnull("n_rows").alias("n_rows")

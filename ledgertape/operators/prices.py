@@ -1,5 +1,6 @@
 """Shape the provider's daily bars and describe price histories."""
 
+from collections.abc import Callable
 from datetime import date
 from functools import reduce
 
@@ -65,9 +66,9 @@ def union_batches(**batches: DataFrame) -> DataFrame:
     return reduce(lambda stacked, batch: stacked.unionByName(batch, allowMissingColumns=True), labelled)
 
 
-def first_deliveries(feed: DataFrame) -> DataFrame:
-    """The bar that was delivered first for each ticker and date, cleaned."""
-    return _one_delivery(feed, F.min_by)
+def first_deliveries(feed: DataFrame, *totals: Column) -> DataFrame:
+    """The bar that was delivered first for each ticker and date, cleaned, with any ``totals`` over all deliveries."""
+    return _one_delivery(feed, F.min_by, *totals)
 
 
 def latest_priced_deliveries(feed: DataFrame) -> DataFrame:
@@ -143,9 +144,10 @@ def feed_coverage(feed: DataFrame) -> DataFrame:
     )
 
 
-def _one_delivery(feed: DataFrame, pick) -> DataFrame:
+def _one_delivery(feed: DataFrame, pick: Callable[[str, str], Column], *totals: Column) -> DataFrame:
     """Rows with one ``bar_id`` are identical, so picking column by column gives a whole bar.
 
     Unlike picking a struct, this is a hash aggregation, which absorbs redeliveries before the shuffle.
     """
-    return clean_prices(feed.groupBy(*BAR_KEY).agg(*(pick(name, "bar_id").alias(name) for name in BAR_VALUES)))
+    values = (pick(name, "bar_id").alias(name) for name in BAR_VALUES)
+    return clean_prices(feed.groupBy(*BAR_KEY).agg(*values, *totals))

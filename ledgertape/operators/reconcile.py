@@ -64,7 +64,9 @@ def dedup_periods(entries: DataFrame, *totals: Column, prefer: Sequence[str] = (
         F.col("fy_filed_in").alias("fiscal_year_filed"),
         "form",
     )
-    periods = entries.groupBy(*FILER_PERIOD).agg(F.min(winner).alias("winner"), F.count("*").alias("n_entries"), *totals)
+    periods = entries.groupBy(*FILER_PERIOD).agg(
+        F.min(winner).alias("winner"), F.count("*").alias("n_entries"), *totals
+    )
     return periods.select("*", "winner.*").drop("winner", "priority", "pos")
 
 
@@ -136,6 +138,7 @@ def _with_fallback(rows: DataFrame, tag_map: DataFrame, metric: Column, rank: Co
     """Map tags to metrics. An unmapped tag gets ``metric``, ranked after all mapped ones, or goes if that is null."""
     return (
         rows.join(F.broadcast(tag_map), "tag", "left")
-        .withColumns({"metric": F.coalesce("metric", metric), "priority": F.coalesce("priority", rank + _AFTER_CONFIGURED)})
+        .withColumn("metric", F.coalesce("metric", metric))
+        .withColumn("priority", F.coalesce("priority", rank + _AFTER_CONFIGURED))
         .where(F.col("metric").isNotNull())
     )

@@ -50,7 +50,7 @@ def exact_duplicates(financials: DataFrame) -> DataFrame:
 
 
 def sparse_years(prices: DataFrame, min_days: int = MIN_TRADING_DAYS) -> DataFrame:
-    """Ticker-years with fewer than ``min_days`` rows. A listing year is flagged too; ``price_gaps`` tells them apart."""
+    """Ticker-years with fewer than ``min_days`` rows. Listing years are among them; see ``price_gaps``."""
     return trading_days_per_year(prices).where(F.col("n_days") < min_days)
 
 

@@ -26,12 +26,12 @@ def refresh_log(spark: SparkSession, data_dir: str, as_of: date = SNAPSHOT_DATE)
 
 def refresh_prices(spark: SparkSession, data_dir: str, as_of: date = SNAPSHOT_DATE) -> DataFrame:
     """Append and return the bars after each tracked ticker's last stored day."""
-    return refresh.refresh_prices(*_on_a_copy(spark, data_dir), as_of, log=False)
+    return refresh.refresh_prices(*_on_a_copy(spark, data_dir), as_of)
 
 
-def refresh_financials(spark: SparkSession, data_dir: str, as_of: date = SNAPSHOT_DATE) -> DataFrame:
+def refresh_financials(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append and return the annual periods after each tracked ticker's last stored one."""
-    return refresh.refresh_financials(*_on_a_copy(spark, data_dir), as_of, log=False)
+    return refresh.refresh_financials(*_on_a_copy(spark, data_dir))
 
 
 def first_build(spark: SparkSession, data_dir: str, as_of: date = SNAPSHOT_DATE) -> DataFrame:
@@ -44,7 +44,7 @@ def first_build(spark: SparkSession, data_dir: str, as_of: date = SNAPSHOT_DATE)
 def resume_refresh(spark: SparkSession, data_dir: str, as_of: date = SNAPSHOT_DATE) -> DataFrame:
     """Stop a refresh after its price load, start it again from the files alone, and describe the final store."""
     sources, interrupted = _on_a_copy(spark, data_dir)
-    refresh.refresh_prices(sources, interrupted, as_of, log=False)
+    refresh.refresh_prices(sources, interrupted, as_of)
     reopened = Store(spark, interrupted.root, base=Store(spark, data_dir))
     refresh.run_refresh(sources, reopened, as_of)
     return inventory.stored_extent(*reopened.tables("stock_prices", "financials"))
@@ -91,7 +91,8 @@ def refresh_marks(spark: SparkSession, data_dir: str, as_of: date = SNAPSHOT_DAT
 def price_refresh_status(spark: SparkSession, data_dir: str, as_of: date = SNAPSHOT_DATE) -> DataFrame:
     """The outcome that a price refresh would log for each tracked ticker."""
     feed, watchlist, stored = Store(spark, data_dir).tables("price_feed", "watchlist", "stock_prices")
-    return price_loads.price_refresh_status(feed, price_loads.price_refresh_ranges(watchlist, stored, as_of))
+    ranges = price_loads.price_refresh_ranges(watchlist, stored, as_of)
+    return price_loads.price_refresh_status(ranges, price_loads.pending_bars(feed, ranges))
 
 
 def financial_refresh_status(spark: SparkSession, data_dir: str) -> DataFrame:

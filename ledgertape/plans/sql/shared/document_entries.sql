@@ -7,7 +7,8 @@ WITH lists AS (
 ), dated AS (
     SELECT *, list_transform(
         [entry ->> 'start', entry ->> 'end', entry ->> 'filed'],
-        lambda text: CASE WHEN regexp_full_match(text, '\d{4}-\d\d-\d\d') AND text >= '0001' THEN try_cast(text AS DATE) END
+        lambda text: CASE WHEN regexp_full_match(text, '\d{4}-\d\d-\d\d') AND text >= '0001'
+            THEN try_cast(text AS DATE) END
     ) AS days
     FROM entries
 )

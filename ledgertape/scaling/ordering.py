@@ -15,6 +15,7 @@ from ledgertape.scaling.skew import HotKeys, hot_key_rows
 from ledgertape.sources.folders import materialize
 
 Transform = Callable[[DataFrame], DataFrame]
+Neighbours = Mapping[str, tuple[Column | str, int]]
 
 
 def with_row_numbers(rows: DataFrame, keys: Sequence[str], order: Sequence[str], hot: HotKeys) -> DataFrame:
@@ -29,11 +30,7 @@ def with_row_numbers(rows: DataFrame, keys: Sequence[str], order: Sequence[str],
 
 
 def with_neighbours(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    neighbours: Mapping[str, tuple[Column | str, int]],
-    hot: HotKeys,
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], neighbours: Neighbours, hot: HotKeys
 ) -> DataFrame:
     """Add a column for each ``name: (value, offset)``: the value so many rows later, or earlier if negative."""
 

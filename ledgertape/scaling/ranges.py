@@ -1,13 +1,26 @@
 """Join dates to the date spans that contain them, without comparing every date with every span."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MONTH_BINS = 32
+QUARTER_BINS = 92
 YEAR_BINS = 366
 DECADE_BINS = 3660
+# All earlier days share the first bin and all later ones the last, so that an open span covers few bins.
+_BINNED_DAYS = (date(1980, 1, 1), date(2050, 1, 1))
+
+
+def day_after(day: Column) -> Column:
+    """The start of a span that begins after ``day``. If that is null, the span has no lower limit."""
+    return F.coalesce(F.date_add(day, 1), F.lit(date.min.isoformat()).cast("date"))
+
+
+def or_open_ended(day: Column) -> Column:
+    """The end of a span that runs through ``day``. If that is null, the span has no upper limit."""
+    return F.coalesce(day, F.lit(date.max.isoformat()).cast("date"))
 
 
 def range_join(
@@ -24,9 +37,10 @@ def range_join(
     The calendar is cut into bins, which turns the range condition into an equi-join. ``bin_days`` affects only
     speed and should be about the length of a span. A reversed span, or one with a null end, matches nothing.
     """
+    earliest, latest = map(F.lit, _BINNED_DAYS)
 
     def bin_of(day: str) -> Column:
-        return F.floor(F.unix_date(F.col(day)) / bin_days)
+        return F.floor(F.unix_date(F.least(F.greatest(day, earliest), latest)) / bin_days)
 
     binned = (
         spans.withColumns({"_first": first, "_last": last})

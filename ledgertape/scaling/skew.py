@@ -22,6 +22,11 @@ MAX_HOT_KEYS = 1_000
 # How often a probe expects to see a key that is just hot. This gives its size to about a tenth.
 _PROBE_HITS = 100
 
+BROADCAST_SETTING = "spark.ledgertape.broadcastBytes"
+DEFAULT_BROADCAST_BYTES = 64 * 2**20
+# What a broadcast row costs besides its ticker: a few dates or numbers and its slot in the hash table.
+_ROW_BYTES = 128
+
 
 @dataclass(frozen=True)
 class HotKeys:
@@ -114,8 +119,16 @@ def salted_join(
     return left.join(right, [*on, *salts], how).drop("_left_shard", "_right_shard")
 
 
+def fits_broadcast(per_ticker: DataFrame) -> bool:
+    """Measure a frame of tickers and fixed-width values against the broadcast limit. This runs a job."""
+    size = per_ticker.agg(F.sum(F.octet_length("ticker") + _ROW_BYTES)).first()[0] or 0
+    return size <= int(per_ticker.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
 def join_by_ticker(rows: DataFrame, per_ticker: DataFrame, how: str = "inner") -> DataFrame:
-    """Join a large table to one with a single row per ticker."""
+    """Join a large table to one with a single row per ticker: by broadcast if that fits, else by salted shuffle."""
+    if fits_broadcast(per_ticker):
+        return rows.join(F.broadcast(per_ticker), "ticker", how)
     return salted_join(rows, per_ticker, ["ticker"], how, left_hot=hot_keys(rows, "ticker"))
 
 

@@ -9,6 +9,10 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A filing document can be megabytes long, and the reader holds a whole batch of them in memory.
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
+    # Recording the call site of every column expression makes plans several times slower to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

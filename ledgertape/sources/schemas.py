@@ -22,10 +22,11 @@ _FINANCIAL = (
 
 @dataclass(frozen=True)
 class Table:
-    """A table's schema and, for those that the jobs write, the order of the rows in its files."""
+    """A table's schema, the order of the rows in the files that jobs write, and whether each row is much work."""
 
     schema: str
     sorted_by: tuple[str, ...] = ()
+    costly_rows: bool = False
 
 
 # Supplied from outside. Reading one that is missing is an error.
@@ -35,7 +36,7 @@ INPUT_TABLES = {
         "frame_id BIGINT, ticker STRING, headings ARRAY<STRUCT<field_name: STRING, symbol: STRING>>, "
         "bars ARRAY<STRUCT<bar_date: STRING, cells: ARRAY<DOUBLE>>>"
     ),
-    "fact_documents": Table("cik BIGINT, fetched_at TIMESTAMP_NTZ, body STRING"),
+    "fact_documents": Table("cik BIGINT, fetched_at TIMESTAMP_NTZ, body STRING", costly_rows=True),
     "ticker_directory": Table("entry_no BIGINT, cik_str BIGINT, ticker STRING, title STRING"),
     "companies": Table("ticker STRING, company_name STRING, sector STRING"),
     "policy_events": Table("event_date DATE, description STRING"),

@@ -17,6 +17,7 @@ import posixpath
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from ledgertape.sources import folders
 from ledgertape.sources.schemas import MANAGED_TABLES, TABLES
@@ -43,7 +44,12 @@ class Store:
         paths = self._live_paths(name)
         if not paths and name not in MANAGED_TABLES:
             raise FileNotFoundError(f"There is no table {name} in {self.root}.")
-        return self._scan(name, paths)
+        rows = self._scan(name, paths)
+        cores = self.spark.sparkContext.defaultParallelism
+        # Text compresses so well that minutes of parsing can fit in a few splits, leaving most cores idle.
+        if TABLES[name].costly_rows and 2 * rows.rdd.getNumPartitions() < cores:
+            return rows.repartition(cores, rows.columns[0])
+        return rows
 
     def tables(self, *names: str) -> list[DataFrame]:
         return [self.read(name) for name in names]
@@ -79,7 +85,7 @@ class Store:
     def _write(self, name: str, rows: DataFrame, kind: str) -> DataFrame:
         last = max((int(posixpath.basename(path).partition("-")[0]) for path in self._batches(name)), default=0)
         path = posixpath.join(self.root, name, f"{last + 1:08d}-{kind}")
-        schema = self._scan(name, []).schema
+        schema = StructType.fromDDL(TABLES[name].schema)
         rows = rows.select(*schema.names).to(schema)
         if order := TABLES[name].sorted_by:
             rows = rows.hint("rebalance", order[0]).sortWithinPartitions(*order)
@@ -87,6 +93,9 @@ class Store:
         return self._scan(name, [path])
 
     def _scan(self, name: str, paths: list[str]) -> DataFrame:
+        if not paths:
+            # The limit tells the optimizer that the frame is empty, and it drops the joins to it.
+            return self.spark.createDataFrame([], TABLES[name].schema).limit(0)
         return self.spark.read.schema(TABLES[name].schema).parquet(*paths)
 
     def _batches(self, name: str) -> list[str]:

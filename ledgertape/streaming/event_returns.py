@@ -14,13 +14,17 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgertape.defaults import EVENT_WINDOW
 from ledgertape.functions.numbers import nan_to_null
 from ledgertape.operators.events import event_window_returns, events_since
+from ledgertape.scaling.ranges import or_open_ended
+from ledgertape.scaling.skew import NO_HOT_KEYS
 from ledgertape.sources.folders import materialize
 from ledgertape.sources.schemas import BAR_KEY
 from ledgertape.sources.store import Store
 from ledgertape.streaming.landing import Landing
 
 
-def stream_event_returns(landing: Landing, store: Store, events: DataFrame, window: int = EVENT_WINDOW) -> StreamingQuery:
+def stream_event_returns(
+    landing: Landing, store: Store, events: DataFrame, window: int = EVENT_WINDOW
+) -> StreamingQuery:
     """Maintain ``event_returns`` over the first delivery of each bar."""
     bars = (
         landing.read(store.spark, "price_feed")
@@ -42,17 +46,16 @@ def revise_returns(batch: DataFrame, store: Store, events: DataFrame, window: in
     tickers = entering.select("ticker").distinct()
     bars = _first_closes(kept.join(tickers, "ticker", "left_semi"), entering)
     unchanged = store.read("event_returns").join(tickers, "ticker", "left_anti")
-    store.replace("event_returns", unchanged.unionByName(event_window_returns(bars, events, window)))
+    store.replace("event_returns", unchanged.unionByName(event_window_returns(bars, events, window, NO_HOT_KEYS)))
     store.append("event_window_bars", entering)
 
 
 def _entering_bars(batch: DataFrame, kept: DataFrame, events: DataFrame, window: int) -> DataFrame:
     """The batch's bars that are new and lie within ``window`` rows of an event's anchor, or may yet come to."""
     days = Window.partitionBy("ticker").orderBy("trade_date")
-    last_event = events.agg(F.max("event_date")).scalar()
     reach = {
         "after": F.lag("trade_date", window + 1).over(days),
-        "through": F.coalesce(F.lead("trade_date", window).over(days), last_event),
+        "through": or_open_ended(F.lead("trade_date", window).over(days)),
     }
     new_bars = _first_closes(kept, batch).withColumns(reach).where("is_new")
     return events_since(new_bars, events, F.col("after"), F.col("through")).select(*kept.columns).distinct()
