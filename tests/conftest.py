@@ -1,6 +1,7 @@
 import os
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from ledgertape.session import build_session
@@ -34,3 +35,12 @@ def odd_dir(tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("odd")
     odd_tables.write(folder, seed=1)
     return str(folder)
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory, odd_dir) -> str:
+    """Every table, without a row."""
+    folder = tmp_path_factory.mktemp("empty")
+    for path in Path(odd_dir).iterdir():
+        pq.write_table(pq.read_schema(path).empty_table(), folder / path.name)
+    return str(folder)

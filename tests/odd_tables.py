@@ -13,7 +13,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 HOT = "HOT"
-TICKERS = [HOT, "AAA", "aaa", "AAA ", "BBB", "BRK-B", "CCC", "DDD", "É,\"Q\"", "", "null"]
+TICKERS = [HOT, "AAA", "aaa", "AAA ", "BBB", "BRK-B", "CCC", "DDD", 'É,"Q"', "", "null"]
 UNSTORED = ["NEW", "new", "NOREV", "BROKEN", "NOWHERE"]
 MAPPED = [("Revenues", "Revenue", 0), ("SalesRevenueNet", "Revenue", 1), ("Turnover", "Revenue", 1)]
 MAPPED += [("NetIncomeLoss", "NetIncomeLoss", 5), ("revenues", "Other", 7)]
@@ -87,7 +87,8 @@ def price_frames(rng):
 def financials(rng):
     def period(ticker, metric, year, shifts):
         start, end = (edge + timedelta(days=rng.choice(shifts)) for edge in (date(year, 1, 1), date(year, 12, 31)))
-        amount = rng.choice([None, 0, 800, 1, -1, -40, "0.0005", "100.5", *(rng.randrange(-300, 900) for _ in range(14))])
+        ordinary = [rng.randrange(-300, 900) for _ in range(14)]
+        amount = rng.choice([None, 0, 800, 1, -1, -40, "0.0005", "100.5", *ordinary])
         start = rng.choice([date(year - 2, 1, 1), date(year + 1, 6, 1), *[start] * 20])
         return ticker, metric, start, end, None if amount is None else Decimal(amount), year, "10-K"
 
@@ -149,7 +150,7 @@ def ticker_directory(rng):
     links += [(f"CLASS{number}", 1) for number in range(30)] + [("LOST", 77)]
     chain = rng.sample(range(100, 200), 12)
     links += [(f"OLD{step}", cik) for step in range(11) for cik in chain[step : step + 2]]
-    titles = [None, "", "A \"quoted\" name\n", "Sociéte \\ 株式会社"]
+    titles = [None, "", 'A "quoted" name\n', "Sociéte \\ 株式会社"]
     entries = [(3 * place, cik, ticker, rng.choice(titles)) for place, (ticker, cik) in enumerate(links)]
     rng.shuffle(entries)
     return {"entry_no": _LONG, "cik_str": _LONG, "ticker": _TEXT, "title": _TEXT}, entries

@@ -3,22 +3,53 @@
 import json
 import math
 from contextlib import contextmanager
-from datetime import date
+from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from ledgertape.scaling.skew import BROADCAST_SETTING, HOT_KEY_SETTING
 from ledgertape.sources.schemas import TABLES
 
+# With these, small tables take the paths of large ones: keys are hot, joins shuffle and partitions stay apart.
+AS_IF_HUGE = {
+    HOT_KEY_SETTING: "7",
+    BROADCAST_SETTING: "0",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": "4",
+}
+
 
 def day(text: str | None) -> date | None:
     return date.fromisoformat(text) if text else None
 
 
 def table(spark: SparkSession, name: str, rows) -> DataFrame:
-    return spark.createDataFrame(list(rows), TABLES[name].schema)
+    return frame(spark, TABLES[name].schema, rows)
+
+
+def frame(spark: SparkSession, schema: str, rows) -> DataFrame:
+    """Rows go through Arrow, so that no Python worker has to start for them."""
+    return spark.createDataFrame(_arrow(schema, rows), StructType.fromDDL(schema))
+
+
+def write_tables(folder: Path, **tables) -> str:
+    """Write lists of rows as the tables of those names, and return the folder."""
+    folder.mkdir(parents=True, exist_ok=True)
+    for name, content in tables.items():
+        write_table(folder / f"{name}.parquet", name, content)
+    return str(folder)
+
+
+def write_table(path: Path, name: str, rows) -> None:
+    pq.write_table(_arrow(TABLES[name].schema, rows), path)
 
 
 def fact(ticker: str, metric: str, year: int, amount, start: str | None = None, end: str | None = None) -> tuple:
@@ -32,6 +63,16 @@ def bar(ticker: str, on: str | None, close: float | None) -> tuple:
     return ticker, day(on), *[None if close is None else float(close)] * 4, 100
 
 
+def delivery(bar_id: int, ticker: str, on: str | None, close: float | None, fetched: str = "2024-01-10") -> tuple:
+    """A ``price_feed`` row."""
+    return bar_id, *bar(ticker, on, close), datetime.fromisoformat(fetched)
+
+
+def document(cik: int, text: str | None) -> tuple:
+    """A ``fact_documents`` row."""
+    return cik, datetime(2024, 1, 10), text
+
+
 def entry(year: int, val, **overrides) -> dict:
     """A document's entry for a calendar year in that year's 10-K."""
     period = {"start": f"{year}-01-01", "end": f"{year}-12-31"}
@@ -43,9 +84,9 @@ def body(taxonomy: str = "us-gaap", unit: str = "USD", **entries_by_tag) -> str:
     return json.dumps({"facts": {taxonomy: tags}})
 
 
-def rows(frame: DataFrame, *columns: str) -> list[tuple]:
-    """The frame's rows as tuples, in a fixed order."""
-    return in_order(tuple(row) for row in (frame.select(*columns) if columns else frame).collect())
+def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
+    """The result's rows as tuples, in a fixed order."""
+    return in_order(tuple(row) for row in (result.select(*columns) if columns else result).collect())
 
 
 def in_order(unordered) -> list[tuple]:
@@ -88,8 +129,13 @@ def settings(spark: SparkSession, values: dict[str, str]):
     try:
         yield
     finally:
-        for key, value in previous.items():
+        for key, value in reversed(previous.items()):
             if value is None:
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def _arrow(schema: str, rows) -> pa.Table:
+    columns = to_arrow_schema(StructType.fromDDL(schema))
+    return pa.Table.from_pylist([dict(zip(columns.names, row)) for row in rows], columns)
