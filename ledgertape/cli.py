@@ -76,6 +76,11 @@ def _publish(store: Store, sources: Sources, args: Arguments) -> None:
     publish.publish_dashboard(store, store.read("selections"), args.out, args.as_of)
 
 
+def _view(store: Store, sources: Sources, args: Arguments) -> None:
+    """Show one dashboard view for some companies and dates."""
+    _deliver(publish.live_view(store, args.name, args.tickers, args.start, args.end or args.as_of, args.as_of), args)
+
+
 def _stream(store: Store, sources: Sources, args: Arguments) -> None:
     """Run a stream over a folder in which Parquet files land."""
     landing = Landing(args.landing, args.checkpoint, args.interval, args.files_per_batch)
@@ -135,6 +140,11 @@ def _parser() -> argparse.ArgumentParser:
     add("correct-prices", _correct_prices)
     add("compact", _compact).add_argument("table", choices=MANAGED_TABLES)
     add("publish", _publish).add_argument("--out", required=True, help="new folder for the views")
+    view = add("view", _view, output)
+    view.add_argument("name", choices=publish.VIEW_ORDER)
+    view.add_argument("--tickers", nargs="+", required=True)
+    view.add_argument("--start", type=date.fromisoformat, default=HISTORY_START, help="first day to show")
+    view.add_argument("--end", type=date.fromisoformat, help="last day to show (default: the as-of day)")
     stream = add("stream", _stream)
     stream.add_argument("name", choices=["prices", "financials", "marks", "deliveries", "event-returns"])
     stream.add_argument("--landing", required=True, help="folder in which the files land")

@@ -6,7 +6,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from ledgertape.operators.reconcile import default_tag_map
 from ledgertape.sources.directory_files import read_directory_files
 from ledgertape.sources.fact_files import read_fact_files
 from ledgertape.sources.price_files import read_price_files
@@ -44,7 +43,7 @@ class Sources:
         return self.landed.read("watchlist")
 
     def tag_map(self) -> DataFrame:
-        return self.landed.read("tag_map") if self.landed.has("tag_map") else default_tag_map(self.landed.spark)
+        return self.landed.read("tag_map")
 
     def filings(self) -> tuple[DataFrame, ...]:
         """All that financials are built from, in the order in which the operators take it."""

@@ -1,17 +1,26 @@
-"""Write the data of every dashboard view for every selection."""
+"""Serve the dashboard's views: written in advance for every saved selection, or computed live for one."""
 
 import posixpath
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgertape.operators import dashboard
 from ledgertape.sources.store import Store
 
+# The views, and the order in which the rows of each are shown. A minus sign means descending.
+VIEW_ORDER = {
+    "summary_cards": (),
+    "price_history": ("trade_date", "ticker"),
+    "event_markers": ("event_date",),
+    "selection_comparison": ("-revenue_growth_pct", "ticker"),
+    "revenue_growth_by_year": ("ticker", "period_end"),
+    "revenue_vs_income": ("ticker", "period_end"),
+}
 # The manifest's count columns and the view that each describes.
 MANIFEST_COUNTS = {
     "price_rows": "price_history",
@@ -20,41 +29,66 @@ MANIFEST_COUNTS = {
     "growth_rows": "revenue_growth_by_year",
     "comparison_rows": "selection_comparison",
 }
+_TICKER_TABLES = ("stock_prices", "financials", "companies")
 
 
 def publish_dashboard(store: Store, selections: DataFrame, folder: str, as_of: date) -> DataFrame:
     """Write each view as a Parquet table in the new ``folder``, and return the manifest of their row counts.
 
-    The manifest is counted from the written views and is written last, so its presence means they are complete.
+    Files are sorted by selection, so that a reader of one skips the rest. The manifest is counted from the written
+    views and is written last: its presence means that they are complete.
     """
-    prices, events, financials, companies = store.tables("stock_prices", "policy_events", "financials", "companies")
 
     def write(name: str, build: Callable[[], DataFrame]) -> DataFrame:
         rows, path = build(), posixpath.join(folder, name)
-        rows.write.parquet(path)
+        rows.sortWithinPartitions(*_order(name)).write.parquet(path)
         return store.spark.read.schema(rows.schema).parquet(path)
 
-    builders = {
-        "summary_cards": lambda: dashboard.summary_cards(selections, financials, as_of),
-        "price_history": lambda: dashboard.price_history(selections, prices),
-        "selection_comparison": lambda: dashboard.selection_comparison(selections, financials, companies),
-        "revenue_growth_by_year": lambda: dashboard.revenue_growth_by_year(selections, financials),
-        "revenue_vs_income": lambda: dashboard.revenue_vs_income(selections, financials),
-    }
-    # The views are independent. Run together, the small ones use the executors that the price view leaves idle.
+    events = store.read("policy_events")
+    builders = _builders(selections, *store.tables(*_TICKER_TABLES), as_of)
+    # These views are independent. Run together, the small ones use the executors that the price view leaves idle.
     with ThreadPoolExecutor(len(builders)) as pool:
         running = {
             name: pool.submit(inheritable_thread_target(store.spark)(write), name, build)
             for name, build in builders.items()
         }
     views = {name: job.result() for name, job in running.items()}
-
-    # Markers are drawn on the price chart, so a selection without prices has none.
-    charted = selections.join(views["price_history"].select("selection_id").distinct(), "selection_id")
-    views["event_markers"] = write("event_markers", lambda: dashboard.events_in_range(charted, events))
+    views["event_markers"] = write(
+        "event_markers", lambda: dashboard.event_markers(selections, views["price_history"], events)
+    )
     return write("manifest", lambda: _manifest(selections, views))
 
 
+def live_view(store: Store, name: str, tickers: Sequence[str], start: date, end: date, as_of: date) -> DataFrame:
+    """One view for one filter state, in order. The tickers reach the Parquet scans, which skip all other rows."""
+    selection = dashboard.single_selection(store.spark, tickers, start, end)
+    chosen = (table.where(F.col("ticker").isin(*tickers)) for table in store.tables(*_TICKER_TABLES))
+    builders = _builders(selection, *chosen, as_of)
+    if name == "event_markers":
+        view = dashboard.event_markers(selection, builders["price_history"](), store.read("policy_events"))
+    else:
+        view = builders[name]()
+    return view.orderBy(*_order(name)).drop("selection_id")
+
+
+def _builders(
+    selections: DataFrame, prices: DataFrame, financials: DataFrame, companies: DataFrame, as_of: date
+) -> dict[str, Callable[[], DataFrame]]:
+    """Building a view probes for hot tickers, so each is built only when it is wanted."""
+    return {
+        "summary_cards": lambda: dashboard.summary_cards(selections, financials, as_of),
+        "price_history": lambda: dashboard.price_history(selections, prices),
+        "selection_comparison": lambda: dashboard.selection_comparison(selections, financials, companies),
+        "revenue_growth_by_year": lambda: dashboard.revenue_growth_by_year(selections, financials),
+        "revenue_vs_income": lambda: dashboard.revenue_vs_income(selections, financials),
+    }
+
+
+def _order(view: str) -> list[Column]:
+    names = ("selection_id", *VIEW_ORDER.get(view, ()))
+    return [F.desc_nulls_last(name[1:]) if name.startswith("-") else F.asc(name) for name in names]
+
+
 def _manifest(selections: DataFrame, views: dict[str, DataFrame]) -> DataFrame:
     rows = selections.select("selection_id", F.lit("selections").alias("view"))
     for view in MANIFEST_COUNTS.values():

@@ -15,7 +15,7 @@ from ledgertape.operators import fundamentals
 from ledgertape.operators.prices import stored_range
 from ledgertape.scaling.ranges import DECADE_BINS, range_join
 from ledgertape.scaling.skew import hot_keys, hot_keys_of_each, join_by_ticker, salted_join
-from ledgertape.sources.schemas import TABLES
+from ledgertape.sources.schemas import literal_table
 
 NO_LEADER = "N/A"
 NET_INCOME_LABEL = "Net income"
@@ -23,7 +23,7 @@ NET_INCOME_LABEL = "Net income"
 
 def single_selection(spark: SparkSession, tickers: Sequence[str], start: date | None, end: date | None) -> DataFrame:
     """A ``selections`` table of one row, for asking about one filter state."""
-    return spark.createDataFrame([(1, list(tickers), start, end)], TABLES["selections"].schema)
+    return literal_table(spark, "selections", [(1, list(tickers), start, end)])
 
 
 def list_companies(companies: DataFrame, tickers: DataFrame | None = None) -> DataFrame:
@@ -73,6 +73,11 @@ def events_in_range(selections: DataFrame, events: DataFrame) -> DataFrame:
     return found.select("selection_id", "event_date", "description")
 
 
+def event_markers(selections: DataFrame, history: DataFrame, events: DataFrame) -> DataFrame:
+    """The events to draw on each selection's price chart. A selection with no rows in ``history`` has no chart."""
+    return events_in_range(selections.join(history.select("selection_id").distinct(), "selection_id"), events)
+
+
 def prices_with_events(prices: DataFrame, events: DataFrame, companies: DataFrame) -> DataFrame:
     """All listed companies' closes and the events on one date axis.
 

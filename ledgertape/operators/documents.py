@@ -147,9 +147,10 @@ def _parse(documents: DataFrame, facts_schema: str) -> DataFrame:
     closing marker, which the parser reaches as the second item only if the body was exactly one value. The result
     passes through a generator, or the optimizer would copy the parse into each filter that uses it.
     """
-    length = F.octet_length("body")
-    text = F.concat(F.lit('{"items":['), "body", F.lit(',{"closes":'), length.cast("string"), F.lit("}]}"))
-    parsed = F.from_json(text, f"items ARRAY<STRUCT<facts: {facts_schema}, closes: INT>>, broken STRING", _STRICT_JSON)
+    length = F.octet_length("body").cast("string")
+    text = F.concat(F.lit('{"items":['), "body", F.lit(',{"closes":'), length, F.lit("}]}"))
+    schema = f"items ARRAY<STRUCT<facts: {facts_schema}, closes: STRING>>, broken STRING"
+    parsed = F.from_json(text, schema, _STRICT_JSON)
     whole = F.col("broken").isNull() & (F.size("items") == 2) & (F.get("items", 1)["closes"] == F.col("length"))
     return documents.select("cik", length.alias("length"), F.inline(F.array(parsed))).select(
         "cik", F.when(whole, F.get("items", 0)["facts"]).alias("facts")

@@ -16,7 +16,7 @@ from ledgertape.functions.numbers import amount_change_pct, amount_share_pct, pe
 from ledgertape.operators.directory import for_tickers
 from ledgertape.operators.documents import ANNUAL_FORM, all_entries
 from ledgertape.operators.fiscal_years import company_years
-from ledgertape.operators.prices import TRADING_ORDER
+from ledgertape.operators.prices import TRADING_ORDER, calendar_of
 from ledgertape.scaling.ordering import Neighbours, with_neighbours
 from ledgertape.scaling.ranges import QUARTER_BINS, YEAR_BINS, day_after, or_open_ended, range_join
 from ledgertape.scaling.skew import HotKeys, hot_keys
@@ -38,14 +38,20 @@ def events_since(
 
 
 def event_anchor(prices: DataFrame, events: DataFrame) -> DataFrame:
-    """Each ticker's anchor date for each event, and the anchor's number among the ticker's rows."""
-    days = Window.partitionBy("ticker").orderBy("trade_date")
+    """Each ticker's anchor date for each event, and the anchor's number among the ticker's rows.
+
+    The events cut time into eras. Only a ticker's first row in an era can be an anchor, so just its date and the
+    era's row count are shuffled.
+    """
+    era_ends = F.array(F.date_sub("event_date", 1), or_open_ended(F.lit(None)))
+    eras = F.broadcast(calendar_of(events.select(F.explode(era_ends).alias("era_end")), "era_end"))
+    history, n_rows = Window.partitionBy("ticker").orderBy("trade_date"), F.col("n_rows")
     numbered = (
-        prices.groupBy("ticker", "trade_date")
-        .count()
-        .withColumns(
-            {"previous_date": F.lag("trade_date").over(days), "day_num": F.sum("count").over(days) - F.col("count") + 1}
-        )
+        range_join(eras, prices, "trade_date", day_after(F.col("previous_date")), F.col("era_end"), QUARTER_BINS)
+        .groupBy("ticker", "era_end")
+        .agg(F.min("trade_date").alias("trade_date"), F.count("*").alias("n_rows"))
+        .withColumn("previous_date", F.lag("trade_date").over(history))
+        .withColumn("day_num", F.sum(n_rows).over(history) - n_rows + 1)
     )
     return _anchored(numbered, events).select(
         "ticker", "event_date", F.col("trade_date").alias("anchor_date"), "day_num"

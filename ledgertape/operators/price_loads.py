@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgertape.defaults import HISTORY_START
 from ledgertape.functions.dates import in_load_range
-from ledgertape.operators.prices import first_deliveries, latest_priced_deliveries
+from ledgertape.operators.prices import days_by_ticker, first_deliveries, latest_priced_deliveries
 from ledgertape.scaling.skew import hot_keys, join_by_ticker, salted_join
 from ledgertape.sources.schemas import BAR_KEY
 
@@ -22,8 +22,7 @@ def tracked_tickers(watchlist: DataFrame) -> DataFrame:
 
 def tracked_bars(bars: DataFrame, watchlist: DataFrame, start: date, end: date) -> DataFrame:
     """The bars of tracked tickers dated within ``[start, end)``, repeats included."""
-    in_range = bars.where(in_load_range(F.col("trade_date"), start, end))
-    return join_by_ticker(in_range, tracked_tickers(watchlist), "left_semi")
+    return join_by_ticker(_within(bars, start, end), tracked_tickers(watchlist), "left_semi")
 
 
 def last_price_dates(watchlist: DataFrame, stored: DataFrame) -> DataFrame:
@@ -75,19 +74,17 @@ def price_refresh_status(ranges: DataFrame, pending: DataFrame) -> DataFrame:
 
 def missing_price_rows(feed: DataFrame, stored: DataFrame, watchlist: DataFrame, start: date, end: date) -> DataFrame:
     """The tracked bars of ``[start, end)`` whose day is not stored, however old they are."""
-    offered = first_deliveries(feed.where(in_load_range(F.col("trade_date"), start, end)))
-    unstored = offered.join(_days_within(stored, start, end), list(BAR_KEY), "left_anti")
-    return _of_tracked(unstored, watchlist)
+    offered = first_deliveries(_within(feed, start, end))
+    stored_days = _within(stored, start, end).select(*BAR_KEY).distinct()
+    return _of_tracked(offered.join(stored_days, list(BAR_KEY), "left_anti"), watchlist)
 
 
 def backfill_status(feed: DataFrame, stored: DataFrame, watchlist: DataFrame, start: date, end: date) -> DataFrame:
     """Whether the provider has history in ``[start, end)`` for each ticker, and how many of its days are new."""
-    stored_days = _days_within(stored, start, end).withColumn("is_stored", F.lit(True))
-    history = (
-        _days_within(feed, start, end)
-        .join(stored_days, list(BAR_KEY), "left")
-        .groupBy("ticker")
-        .agg(F.count_if(F.col("is_stored").isNull()).alias("n_rows"))
+    offered = days_by_ticker(_within(feed, start, end)).toDF("ticker", "offered")
+    unstored = F.coalesce(F.array_except("offered", "days"), "offered")
+    history = offered.join(days_by_ticker(_within(stored, start, end)), "ticker", "left").select(
+        "ticker", F.size(unstored).cast("bigint").alias("n_rows")
     )
     status = F.when(F.col("n_rows").isNull(), "no_history").when(F.col("n_rows") > 0, "loaded").otherwise("up_to_date")
     return _outcomes(tracked_tickers(watchlist), history, status)
@@ -95,7 +92,7 @@ def backfill_status(feed: DataFrame, stored: DataFrame, watchlist: DataFrame, st
 
 def corrected_prices(feed: DataFrame, stored: DataFrame, watchlist: DataFrame, start: date, end: date) -> DataFrame:
     """The whole price table after the provider's newest bars have replaced the stored rows of their days."""
-    newest = latest_priced_deliveries(feed.where(in_load_range(F.col("trade_date"), start, end)))
+    newest = latest_priced_deliveries(_within(feed, start, end))
     corrections = _of_tracked(newest, watchlist)
     kept = salted_join(stored, corrections, BAR_KEY, "left_anti", left_hot=hot_keys(stored, "ticker"))
     return kept.unionByName(corrections)
@@ -124,8 +121,8 @@ def _of_tracked(daily_bars: DataFrame, watchlist: DataFrame) -> DataFrame:
     return daily_bars.join(tracked_tickers(watchlist), "ticker", "left_semi")
 
 
-def _days_within(bars: DataFrame, start: date, end: date) -> DataFrame:
-    return bars.where(in_load_range(F.col("trade_date"), start, end)).select(*BAR_KEY).distinct()
+def _within(bars: DataFrame, start: date, end: date) -> DataFrame:
+    return bars.where(in_load_range(F.col("trade_date"), start, end))
 
 
 def _outcomes(tickers: DataFrame, counts: DataFrame, status: Column) -> DataFrame:

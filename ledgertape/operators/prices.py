@@ -85,18 +85,33 @@ def daily_closes(prices: DataFrame) -> DataFrame:
     return priced.groupBy(*BAR_KEY).agg(F.max("close_price").alias("close_price"))
 
 
-def market_days(prices: DataFrame) -> DataFrame:
-    """The days on which any ticker has a row, with ``market_day`` counting them and the ``previous_date``.
+def days_by_ticker(bars: DataFrame) -> DataFrame:
+    """Each ticker's distinct dates as the sorted array ``days``.
+
+    The calendar bounds the array however many rows the ticker has, and it is far cheaper to shuffle than a row a day.
+    """
+    return bars.groupBy("ticker").agg(F.sort_array(F.collect_set("trade_date")).alias("days"))
+
+
+def calendar_of(rows: DataFrame, day: str) -> DataFrame:
+    """The distinct dates of the ``day`` column, with ``day_no`` counting them from 0 and the ``previous_date``.
 
     Its size is bounded by the calendar however large the table is, so it may be broadcast.
     """
-    return (
-        prices.select("trade_date")
-        .distinct()
-        .agg(F.sort_array(F.collect_list("trade_date")).alias("days"))
-        .select("days", F.posexplode("days").alias("market_day", "trade_date"))
-        .select("trade_date", "market_day", F.get("days", F.col("market_day") - 1).alias("previous_date"))
-    )
+    return explode_days(rows.select(day).distinct().agg(F.sort_array(F.collect_list(day)).alias("days")), day)
+
+
+def explode_days(rows: DataFrame, day: str) -> DataFrame:
+    """Replace the array ``days`` by one row per element, with its ``day_no`` and the ``previous_date``."""
+    previous = F.slice(F.array_prepend("days", F.lit(None).cast("date")), 1, F.size("days"))
+    steps = F.arrays_zip(F.col("days").alias(day), previous.alias("previous_date"))
+    kept = [name for name in rows.columns if name != "days"]
+    return rows.select(*kept, F.posexplode(steps).alias("day_no", "step")).select(*kept, "day_no", "step.*")
+
+
+def market_days(prices: DataFrame) -> DataFrame:
+    """The calendar of the days on which any ticker has a row, numbered by ``market_day``."""
+    return calendar_of(prices, "trade_date").withColumnRenamed("day_no", "market_day")
 
 
 def trading_day_index(prices: DataFrame) -> DataFrame:

@@ -7,10 +7,10 @@ earliest in the document, even if its value is null. Amounts of competing tags a
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgertape.defaults import DEFAULT_TAGS, NET_INCOME, REVENUE
+from ledgertape.defaults import NET_INCOME, REVENUE
 from ledgertape.operators.directory import for_tickers
 from ledgertape.operators.documents import (
     ANNUAL_FORM,
@@ -22,7 +22,7 @@ from ledgertape.operators.documents import (
     explode_entries,
     mapped_entries,
 )
-from ledgertape.sources.schemas import FINANCIAL_COLUMNS, TABLES
+from ledgertape.sources.schemas import FINANCIAL_COLUMNS
 
 FILER_PERIOD = ("cik", "metric", "period_start", "period_end")
 
@@ -40,11 +40,6 @@ IFRS_TAXONOMY = "ifrs-full"
 _AFTER_CONFIGURED = 2**31
 
 
-def default_tag_map(spark: SparkSession) -> DataFrame:
-    rows = [(tag, metric, priority) for priority, (tag, metric) in enumerate(DEFAULT_TAGS)]
-    return spark.createDataFrame(rows, TABLES["tag_map"].schema)
-
-
 def is_revenue_like(needle: str = "Revenue") -> Column:
     """Whether the ``tag`` column looks like revenue. Case matters, and costs such as CostOfRevenue match too."""
     return F.col("tag").contains(needle)

@@ -3,14 +3,14 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgertape.defaults import CORE_METRICS, NET_INCOME, REVENUE
-from ledgertape.operators.prices import market_days, trading_days_per_year
+from ledgertape.operators.prices import days_by_ticker, explode_days, market_days, trading_days_per_year
 from ledgertape.scaling.ordering import number_in_slices
 from ledgertape.scaling.skew import repeat_rows
-from ledgertape.sources.schemas import BAR_KEY, PERIOD_KEY
+from ledgertape.sources.schemas import PERIOD_KEY
 
 # A full year has about 250 trading days.
 MIN_TRADING_DAYS = 200
@@ -56,14 +56,16 @@ def sparse_years(prices: DataFrame, min_days: int = MIN_TRADING_DAYS) -> DataFra
 
 def price_gaps(prices: DataFrame) -> DataFrame:
     """Holes inside each ticker's history, measured in days on which other tickers have prices."""
-    history = Window.partitionBy("ticker").orderBy("trade_date")
-    days = prices.select(*BAR_KEY).distinct().join(F.broadcast(market_days(prices)), "trade_date")
-    return days.select(
-        "ticker",
-        F.lag("trade_date").over(history).alias("date_before"),
-        F.col("trade_date").alias("date_after"),
-        (F.col("market_day") - F.lag("market_day").over(history) - 1).cast("bigint").alias("missing_days"),
-    ).where(F.col("missing_days") > 0)
+    calendar = F.broadcast(market_days(prices).select("trade_date", "market_day"))
+    missing_days = (F.col("day_after") - F.col("day_before") - 1).cast("bigint")
+    return (
+        explode_days(days_by_ticker(prices), "date_after")
+        .withColumnRenamed("previous_date", "date_before")
+        .join(calendar.toDF("date_before", "day_before"), "date_before")
+        .join(calendar.toDF("date_after", "day_after"), "date_after")
+        .select("ticker", "date_before", "date_after", missing_days.alias("missing_days"))
+        .where(F.col("missing_days") > 0)
+    )
 
 
 def comparison_dropouts(watchlist: DataFrame, companies: DataFrame, financials: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgertape.defaults import HISTORY_START, SNAPSHOT_DATE
 from ledgertape.operators import price_loads, prices
+from ledgertape.scaling.skew import on_all_cores
 from ledgertape.sources import price_files
 from ledgertape.sources.folders import scratch_folder
 from ledgertape.sources.schemas import BAR_KEY, BAR_VALUES
@@ -17,7 +18,7 @@ def read_price_files(spark: SparkSession, data_dir: str, as_of: date = SNAPSHOT_
     """Land the feed as the provider's CSV files and read back the tracked tickers' bars in the load range."""
     feed, watchlist = Store(spark, data_dir).tables("price_feed", "watchlist")
     folder = posixpath.join(scratch_folder(spark, "landing"), "prices")
-    price_files.write_price_files(feed, folder)
+    price_files.write_price_files(on_all_cores(feed), folder)
     bars = price_files.read_price_files(spark, folder).select(*BAR_KEY, *BAR_VALUES)
     return price_loads.tracked_bars(bars, watchlist, HISTORY_START, as_of)
 

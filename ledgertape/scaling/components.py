@@ -4,10 +4,10 @@ See Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). Each
 chain and never adds links, and no task has to hold a component or all the neighbours of a node.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from ledgertape.scaling.skew import HotKeys, hot_keys_of_each, salted_join
+from ledgertape.scaling.skew import NO_HOT_KEYS, HotKeys, hot_key_rows, hot_keys_of_each, salted_join
 from ledgertape.sources.folders import materialize
 
 
@@ -18,13 +18,15 @@ def connected_components(pairs: DataFrame) -> DataFrame:
     """
     oriented = pairs.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("parent"))
     links = materialize(_without_repeats(oriented))
-    while not _all_stars(links):
-        links = materialize(_contract(links))
+    while not (shape := _shape(links)).all_stars:
+        links = materialize(_contract(links, has_hubs=shape.most_links > hot_key_rows(links.sparkSession)))
     return links.withColumnRenamed("parent", "root")
 
 
-def _contract(links: DataFrame) -> DataFrame:
-    hot_nodes, hot_parents = hot_keys_of_each([_hashed(links, "node"), _hashed(links, "parent")], "_hash")
+def _contract(links: DataFrame, has_hubs: bool) -> DataFrame:
+    hot_nodes = hot_parents = NO_HOT_KEYS
+    if has_hubs:
+        hot_nodes, hot_parents = hot_keys_of_each([_hashed(links, "node"), _hashed(links, "parent")], "_hash")
 
     grandparents = _least_parents(links).withColumnRenamed("node", "parent")
     lifted = _look_up(links, grandparents, "parent", hot_parents).select(
@@ -37,11 +39,12 @@ def _contract(links: DataFrame) -> DataFrame:
     return _without_repeats(merged.select(child.alias("node"), F.col("least").alias("parent")))
 
 
-def _all_stars(links: DataFrame) -> bool:
-    """Whether every node that has a parent occurs in no other link."""
+def _shape(links: DataFrame) -> Row:
+    """The ``most_links`` of any node, and whether it is ``all_stars``: no node with a parent has another link."""
     ends = links.select("node", F.lit(True).alias("has_parent")).union(links.select("parent", F.lit(False)))
     uses = ends.groupBy("node").agg(F.bool_or("has_parent").alias("has_parent"), F.count("*").alias("n_links"))
-    return uses.where(F.col("has_parent") & (F.col("n_links") > 1)).isEmpty()
+    unsettled = F.count_if(F.col("has_parent") & (F.col("n_links") > 1))
+    return uses.agg((unsettled == 0).alias("all_stars"), F.max("n_links").alias("most_links")).first()
 
 
 def _least_parents(links: DataFrame) -> DataFrame:

@@ -144,6 +144,12 @@ def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:
     )
 
 
+def on_all_cores(scan: DataFrame) -> DataFrame:
+    """Spread a scan of very few splits over the cores, ahead of costly work on each row. A large one is left alone."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores, scan.columns[0]) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+
+
 def _deal(rows: DataFrame, key: str, hot: HotKeys, salt: str) -> DataFrame:
     """The input partition is part of the salt so that identical rows are spread too."""
     return rows.withColumn(salt, F.pmod(F.hash(*rows.columns, F.spark_partition_id()), hot.shard_count(key)))

@@ -1,7 +1,14 @@
 """The fixed schema of every table. Nothing is ever inferred from data."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from ledgertape.defaults import DEFAULT_TAGS
+
 PRICE_COLUMNS = ("open_price", "high_price", "low_price", "close_price")
 BAR_KEY = ("ticker", "trade_date")
 BAR_VALUES = (*PRICE_COLUMNS, "volume")
@@ -29,7 +36,7 @@ class Table:
     costly_rows: bool = False
 
 
-# Supplied from outside. Reading one that is missing is an error.
+# Supplied from outside. Reading one that is missing is an error, except that the tag map has a default.
 INPUT_TABLES = {
     "price_feed": Table(f"bar_id BIGINT, {_BAR}, fetched_at TIMESTAMP_NTZ"),
     "price_frames": Table(
@@ -66,3 +73,15 @@ MANAGED_TABLES = {
 }
 
 TABLES = INPUT_TABLES | MANAGED_TABLES
+
+
+def default_tag_map(spark: SparkSession) -> DataFrame:
+    rows = [(tag, metric, priority) for priority, (tag, metric) in enumerate(DEFAULT_TAGS)]
+    return literal_table(spark, "tag_map", rows)
+
+
+def literal_table(spark: SparkSession, name: str, rows: Sequence[tuple]) -> DataFrame:
+    """A few rows of settings as literals in the plan, whose small size Spark knows, unlike that of a Python list."""
+    schema = StructType.fromDDL(TABLES[name].schema)
+    values = (F.struct(*map(F.lit, row)).cast(schema) for row in rows)
+    return spark.range(1, numPartitions=1).select(F.inline(F.array(*values)))

@@ -19,8 +19,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from ledgertape.scaling.skew import on_all_cores
 from ledgertape.sources import folders
-from ledgertape.sources.schemas import MANAGED_TABLES, TABLES
+from ledgertape.sources.schemas import MANAGED_TABLES, TABLES, default_tag_map
 
 _APPEND = "append"
 _REPLACE = "replace"
@@ -42,21 +43,16 @@ class Store:
     def read(self, name: str) -> DataFrame:
         """The table as it stands now. Later writes do not change the returned frame."""
         paths = self._live_paths(name)
+        if not paths and name == "tag_map":
+            return default_tag_map(self.spark)
         if not paths and name not in MANAGED_TABLES:
             raise FileNotFoundError(f"There is no table {name} in {self.root}.")
         rows = self._scan(name, paths)
-        cores = self.spark.sparkContext.defaultParallelism
-        # Text compresses so well that minutes of parsing can fit in a few splits, leaving most cores idle.
-        if TABLES[name].costly_rows and 2 * rows.rdd.getNumPartitions() < cores:
-            return rows.repartition(cores, rows.columns[0])
-        return rows
+        return on_all_cores(rows) if TABLES[name].costly_rows else rows
 
     def tables(self, *names: str) -> list[DataFrame]:
         return [self.read(name) for name in names]
 
-    def has(self, name: str) -> bool:
-        return bool(self._live_paths(name))
-
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add ``rows`` to the table, all or nothing, and return them as written."""
         return self._write(name, rows, _APPEND)

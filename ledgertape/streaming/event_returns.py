@@ -15,7 +15,7 @@ from ledgertape.defaults import EVENT_WINDOW
 from ledgertape.functions.numbers import nan_to_null
 from ledgertape.operators.events import event_window_returns, events_since
 from ledgertape.scaling.ranges import or_open_ended
-from ledgertape.scaling.skew import NO_HOT_KEYS
+from ledgertape.scaling.skew import NO_HOT_KEYS, fits_broadcast
 from ledgertape.sources.folders import materialize
 from ledgertape.sources.schemas import BAR_KEY
 from ledgertape.sources.store import Store
@@ -39,7 +39,9 @@ def revise_returns(batch: DataFrame, store: Store, events: DataFrame, window: in
 
     The results are written before the bars. If the job dies in between, the replayed bars still count as new.
     """
-    kept = store.read("event_window_bars")
+    kept, arrived = store.read("event_window_bars"), batch.select("ticker").distinct()
+    if fits_broadcast(arrived):
+        kept = kept.join(F.broadcast(arrived), "ticker", "left_semi")
     entering = materialize(_entering_bars(batch, kept, events, window))
     if entering.isEmpty():
         return

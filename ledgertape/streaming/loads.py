@@ -17,6 +17,8 @@ from ledgertape.operators.filing_loads import missing_periods
 from ledgertape.operators.price_loads import missing_price_rows
 from ledgertape.operators.prices import price_date_bounds
 from ledgertape.operators.reconcile import build_financials
+from ledgertape.sources.folders import materialize
+from ledgertape.sources.schemas import PERIOD_KEY
 from ledgertape.sources.store import Store
 from ledgertape.streaming.landing import Landing
 
@@ -44,5 +46,7 @@ def load_bars(batch: DataFrame, store: Store, sources: Sources, as_of: date) ->
 
 
 def load_documents(batch: DataFrame, store: Store, sources: Sources) -> None:
-    periods = build_financials(sources.watchlist(), sources.directory(), batch, sources.tag_map())
-    store.append("financials", missing_periods(periods, store.read("financials")))
+    """The batch's periods are written down first. Spark then sees if they are few, and spares the store a shuffle."""
+    periods = materialize(build_financials(sources.watchlist(), sources.directory(), batch, sources.tag_map()))
+    stored = store.read("financials").select(*PERIOD_KEY).distinct().join(periods, list(PERIOD_KEY), "left_semi")
+    store.append("financials", missing_periods(periods, stored))

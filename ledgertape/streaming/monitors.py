@@ -55,7 +55,7 @@ def log_deliveries(batch: DataFrame, store: Store) -> None:
         return
     touched = F.col("run_date").isin(days)
     seen = store.read("seen_deliveries").where(touched)
-    store.append("seen_deliveries", batch.distinct().join(seen, "bar_id", "left_anti"))
+    store.append("seen_deliveries", batch.dropDuplicates(["bar_id"]).join(seen, "bar_id", "left_anti"))
     recounted = (
         store.read("seen_deliveries")
         .where(touched)

@@ -10,8 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgertape.models import market_model, policy_effects, response_clusters, revenue_trend, tag_suggestions
-from ledgertape.operators.reconcile import default_tag_map
 from ledgertape.plans.catalog import named_queries, sql_text
+from ledgertape.sources.schemas import default_tag_map
 from tests.support import bar, body, day, document, entry, fact, rows_of, run_sql, table
 
 QUERIES = named_queries()

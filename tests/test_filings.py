@@ -5,6 +5,7 @@ from decimal import Decimal
 import pytest
 
 from ledgertape.operators import directory, documents, filing_audits, reconcile, revenue_tags
+from ledgertape.sources.schemas import default_tag_map
 from tests.support import body, day, document, entry, rows_of, table
 
 SOUND = body(Revenues=[entry(2020, 100)])
@@ -36,7 +37,7 @@ def filings(spark):
         watchlist = table(spark, "watchlist", [("aaa",)])
         entries = table(spark, "ticker_directory", [(0, 42, "AAA", None)])
         bodies = table(spark, "fact_documents", [document(42, text)])
-        return watchlist, entries, bodies, reconcile.default_tag_map(spark)
+        return watchlist, entries, bodies, default_tag_map(spark)
 
     return build
 
@@ -46,7 +47,7 @@ def test_unreadable_documents_give_no_rows_and_do_not_stop_the_rest(spark):
     expected = [(0, True, 1, 1, 1)] + [(cik + 1, False, 0, 0, 0) for cik in range(len(UNREADABLE))]
     assert rows_of(documents.document_inventory(bodies)) == expected
     assert rows_of(documents.explode_facts(bodies), "cik") == [(0,)]
-    assert rows_of(documents.mapped_entries(bodies, reconcile.default_tag_map(spark)), "cik") == [(0,)]
+    assert rows_of(documents.mapped_entries(bodies, default_tag_map(spark)), "cik") == [(0,)]
 
 
 def test_annual_filter(spark):

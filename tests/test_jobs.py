@@ -148,3 +148,27 @@ def test_published_views_hold_the_rows_of_their_queries(spark, odd_dir, tmp_path
         assert_same_rows(rows_of(spark.read.parquet(str(tmp_path / view))), run_sql(odd_dir, sql_text(view))[1])
     markers = spark.read.parquet(str(tmp_path / "event_markers"))
     assert markers.count() == sum(row.event_rows for row in manifest.collect()) > 0
+
+
+@pytest.mark.parametrize("view", publish.VIEW_ORDER)
+def test_a_live_view_equals_that_of_the_saved_selection(spark, sample_dir, view):
+    tables = Store(spark, sample_dir)
+    manifest = sql_text("publish_dashboard")
+    busiest = run_sql(sample_dir, f"FROM ({manifest}) ORDER BY event_rows * comparison_rows")[1][-1]
+    _, tickers, start, end = tables.read("selections").where(f"selection_id = {busiest[0]}").first()
+    sql = sql_text("events_in_range" if view == "event_markers" else view)
+    expected = [row[1:] for row in run_sql(sample_dir, sql)[1] if row[0] == busiest[0]]
+    assert expected
+    assert_same_rows(rows_of(publish.live_view(tables, view, tickers, start, end, day("2024-07-01"))), expected)
+
+
+def test_a_live_view_is_ordered_and_reads_only_its_tickers(spark, odd_dir, capsys):
+    def closes(*tickers):
+        return publish.live_view(Store(spark, odd_dir), "price_history", tickers, day("2021-01-01"), AS_OF, AS_OF)
+
+    view = closes("AAA", "BBB")
+    view.explain("formatted")
+    assert "In(ticker, [AAA,BBB])" in capsys.readouterr().out
+    dates = [row.trade_date for row in view.collect()]
+    assert dates and dates == sorted(dates)
+    assert closes().isEmpty()
