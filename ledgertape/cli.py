@@ -82,8 +82,8 @@ def _view(store: Store, sources: Sources, args: Arguments) -> None:
 
 
 def _stream(store: Store, sources: Sources, args: Arguments) -> None:
-    """Run a stream over a folder in which Parquet files land."""
-    landing = Landing(args.landing, args.checkpoint, args.interval, args.files_per_batch)
+    """Run a stream over a folder in which files land."""
+    landing = Landing(args.landing, args.checkpoint, args.interval, args.files_per_batch, args.provider_files)
     starters = {
         "prices": lambda: loads.stream_prices(landing, store, sources, None if args.interval else args.as_of),
         "financials": lambda: loads.stream_financials(landing, store, sources),
@@ -151,6 +151,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--checkpoint", required=True, help="folder in which this stream keeps its progress")
     stream.add_argument("--interval", help='keep running and look for files this often, e.g. "5 minutes"')
     stream.add_argument("--files-per-batch", type=int)
+    stream.add_argument("--provider-files", action="store_true", help="the files are CSV or JSON, not Parquet")
     add("query", _query, output).add_argument("name", choices=named_queries(), metavar="name")
     commands.add_parser("list", help="List the named queries.")
     return parser

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from ledgertape.sources.directory_files import read_directory_files
-from ledgertape.sources.fact_files import read_fact_files
+from ledgertape.sources.fact_files import load_fact_files
 from ledgertape.sources.price_files import read_price_files
 from ledgertape.sources.store import Store
 
@@ -31,7 +31,7 @@ class Sources:
 
     def documents(self) -> DataFrame:
         if self.fact_files:
-            return read_fact_files(self.landed.spark, self.fact_files)
+            return load_fact_files(self.landed.spark.read, self.fact_files)
         return self.landed.read("fact_documents")
 
     def directory(self) -> DataFrame:

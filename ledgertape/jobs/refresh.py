@@ -27,7 +27,8 @@ def run_refresh(sources: Sources, store: Store, as_of: date) -> DataFrame:
 
     def load(dataset: str, table: str, rows: DataFrame, outcomes: DataFrame) -> int:
         gained = store.append(table, rows).count()
-        store.append("load_log", outcomes.withColumns({"as_of": F.lit(as_of), "dataset": F.lit(dataset)}))
+        run = {"logged_at": F.current_timestamp(), "as_of": F.lit(as_of), "dataset": F.lit(dataset)}
+        store.append("load_log", outcomes.withColumns(run))
         logger.info("Appended %d rows to %s as of %s", gained, table, as_of)
         return gained
 

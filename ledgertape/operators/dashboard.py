@@ -19,6 +19,8 @@ from ledgertape.sources.schemas import literal_table
 
 NO_LEADER = "N/A"
 NET_INCOME_LABEL = "Net income"
+# About how many rows of a view each selected ticker brings.
+_FAN_OUT = 25
 
 
 def single_selection(spark: SparkSession, tickers: Sequence[str], start: date | None, end: date | None) -> DataFrame:
@@ -157,7 +159,10 @@ def _selected(selections: DataFrame, rows: DataFrame, day: str, source: DataFram
     Either side can be hot: a ticker may be in a great many selections, or have a great many rows.
     """
     members = _members(_with_range(selections))
-    popular, large = hot_keys_of_each([members, rows if source is None else source], "ticker")
+    popular, large = hot_keys_of_each([members, rows if source is None else source], "ticker", [_FAN_OUT, 1])
+    if popular:
+        # A broadcast of the selections would leave all of a popular ticker's output to the task that reads it.
+        members = members.hint("merge")
     joined = salted_join(members, rows, ["ticker"], left_hot=popular, right_hot=large)
     return joined.where(_in_range(day)).select("selection_id", *rows.columns)
 

@@ -18,10 +18,10 @@ def daily_refresh(spark: SparkSession, data_dir: str, as_of: date = SNAPSHOT_DAT
 
 
 def refresh_log(spark: SparkSession, data_dir: str, as_of: date = SNAPSHOT_DATE) -> DataFrame:
-    """The log table after a daily refresh: every ticker's outcome in both loads."""
+    """What a daily refresh adds to the log: every ticker's outcome in both loads."""
     sources, store = _on_a_copy(spark, data_dir)
     refresh.run_refresh(sources, store, as_of)
-    return store.read("load_log")
+    return store.without_base().read("load_log").drop("logged_at")
 
 
 def refresh_prices(spark: SparkSession, data_dir: str, as_of: date = SNAPSHOT_DATE) -> DataFrame:

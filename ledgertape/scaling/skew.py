@@ -10,6 +10,7 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
+from itertools import repeat
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -68,21 +69,24 @@ def hot_keys(rows: DataFrame, key: str) -> HotKeys:
     return hot_keys_of_each([rows], key)[0]
 
 
-def hot_keys_of_each(frames: Sequence[DataFrame], key: str) -> list[HotKeys]:
-    """Probe several frames in one job.
+def hot_keys_of_each(frames: Sequence[DataFrame], key: str, fan_outs: Sequence[int] | None = None) -> list[HotKeys]:
+    """Probe several frames in one job. A frame's ``fan_out`` is about how many rows each of its rows will turn into.
 
     Key sizes are estimated from a sample, as Spark does for a sort. The estimate only decides how the work is
     divided: every row is processed, and results are the same whichever keys are found.
     """
     spark = frames[0].sparkSession
-    hits = min(_PROBE_HITS, hot_key_rows(spark))
-    keys = reduce(DataFrame.union, (frame.select(F.lit(i).alias("side"), key) for i, frame in enumerate(frames)))
+    limit = hot_key_rows(spark)
+    hits = min(_PROBE_HITS, limit)
+    samples = (
+        frame.select(F.lit(side).alias("side"), key).sample(fraction=min(1.0, hits * fan_out / limit), seed=0)
+        for side, (frame, fan_out) in enumerate(zip(frames, fan_outs or repeat(1)))
+    )
     heaviest = (
-        keys.where(F.col(key).isNotNull())
-        .sample(fraction=hits / hot_key_rows(spark), seed=0)
+        reduce(DataFrame.union, samples)
         .groupBy("side", key)
         .count()
-        .where(F.col("count") > hits)
+        .where(F.col(key).isNotNull() & (F.col("count") > hits))
         .orderBy(F.desc("count"))
         .take(MAX_HOT_KEYS)
     )

@@ -11,13 +11,15 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from ledgertape.functions.identifiers import padded_cik
 from ledgertape.sources.folders import qualified_uri
 
 _FILE_NAME = r"/CIK([0-9]+)\.json\z"
+_BINARY_FILE = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 
 
 def write_fact_files(documents: DataFrame, folder: str) -> None:
@@ -44,14 +46,19 @@ def write_fact_files(documents: DataFrame, folder: str) -> None:
 
 def read_fact_files(spark: SparkSession, folder: str) -> DataFrame:
     """``(cik, body)`` for every document file in or below ``folder``, empty and broken ones included."""
-    files = spark.read.format("binaryFile").options(pathGlobFilter="CIK*.json", recursiveFileLookup=True).load(folder)
-    bodies = files.select("path", F.col("content").cast("string").alias("body"))
+    empty = _empty_files(spark, folder).withColumn("content", F.lit(""))
+    return load_fact_files(spark.read, folder).union(_documents(empty))
+
+
+def load_fact_files(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+    """The files that are not empty. That is enough for a load, to which an empty document is as good as none."""
+    reader = reader.format("binaryFile").schema(_BINARY_FILE)
+    return _documents(reader.options(pathGlobFilter="CIK*.json", recursiveFileLookup=True).load(folder))
+
+
+def _documents(files: DataFrame) -> DataFrame:
     cik = F.regexp_extract("path", _FILE_NAME, 1).try_cast("bigint")
-    return (
-        bodies.union(_empty_files(spark, folder).withColumn("body", F.lit("")))
-        .select(cik.alias("cik"), "body")
-        .where(F.col("cik").isNotNull())
-    )
+    return files.select(cik.alias("cik"), F.col("content").cast("string").alias("body")).where(F.col("cik").isNotNull())
 
 
 def _empty_files(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,7 +1,8 @@
 """Daily bars as CSV files with the provider's header ``Date,Open,High,Low,Close,Volume,Ticker``."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from ledgertape.functions.dates import strict_date
 from ledgertape.operators.prices import PROVIDER_COLUMNS, clean_prices
@@ -11,21 +12,28 @@ _SCHEMA = "Date STRING, Open DOUBLE, High DOUBLE, Low DOUBLE, Close DOUBLE, Volu
 # Standard quoting and no trimming, so that a ticker survives exactly as it is spelled.
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 _CONTENT_BITS = 30
+# A quoted field may hold a line break, so one task reads a whole file.
+_ROWS_PER_FILE = 1_000_000
 
 
 def write_price_files(bars: DataFrame, folder: str) -> None:
     """Land bars in a new folder."""
     columns = (F.col(ours).alias(theirs) for theirs, ours in PROVIDER_COLUMNS.items())
-    bars.select(*columns).write.options(**_DIALECT).csv(folder)
+    bars.select(*columns).write.options(maxRecordsPerFile=_ROWS_PER_FILE, **_DIALECT).csv(folder)
 
 
 def read_price_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The landed bars, cleaned, in the layout of ``price_feed``. A cell that cannot be parsed becomes null.
+    """The landed bars, cleaned, in the layout of ``price_feed``. A cell that cannot be parsed becomes null."""
+    return load_price_files(spark.read, folder)
 
-    A file whose header names other columns fails the read rather than load prices into the wrong ones. Files carry
-    no delivery numbers, so ``bar_id`` is made from the file's time and a hash of the bar: earlier files come first.
+
+def load_price_files(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+    """A file whose header names other columns fails the read, rather than load prices into the wrong ones.
+
+    Files carry no delivery numbers, so ``bar_id`` is made from the file's time and a hash of the bar. It puts the
+    deliveries of one ticker and day in order, earlier files first, but is not unique across all bars.
     """
-    files = spark.read.schema(_SCHEMA).options(multiLine=True, enforceSchema=False, **_DIALECT).csv(folder)
+    files = reader.schema(_SCHEMA).options(multiLine=True, enforceSchema=False, **_DIALECT).csv(folder)
     bars = clean_prices(files.withColumn("landed_at", F.col("_metadata.file_modification_time")))
     content = F.pmod(F.xxhash64(*BAR_KEY, *BAR_VALUES), F.lit(2**_CONTENT_BITS))
     return bars.select(

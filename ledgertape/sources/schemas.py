@@ -58,7 +58,7 @@ MANAGED_TABLES = {
     "stock_prices": Table(_BAR, BAR_KEY),
     "financials": Table(_FINANCIAL, PERIOD_KEY),
     "foreign_financials": Table(f"{_FINANCIAL}, currency STRING, taxonomy STRING, source_tag STRING", PERIOD_KEY),
-    "load_log": Table("as_of DATE, dataset STRING, ticker STRING, status STRING, n_rows BIGINT"),
+    "load_log": Table("logged_at TIMESTAMP, as_of DATE, dataset STRING, ticker STRING, status STRING, n_rows BIGINT"),
     "price_marks": Table("ticker STRING, first_date DATE, last_date DATE, last_close DOUBLE", ("ticker",)),
     "seen_deliveries": Table("bar_id BIGINT, run_date DATE, trade_date DATE"),
     "delivery_log": Table(

@@ -1,4 +1,4 @@
-"""A folder in which Parquet files land, and how far a stream has got through it."""
+"""A folder in which files land, and how far a stream has got through it."""
 
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -6,28 +6,36 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from ledgertape.sources.fact_files import load_fact_files
+from ledgertape.sources.price_files import load_price_files
 from ledgertape.sources.schemas import TABLES
 
+_PROVIDER_FORMATS = {"price_feed": load_price_files, "fact_documents": load_fact_files}
+
 
 @dataclass(frozen=True)
 class Landing:
     """``checkpoint`` remembers the files that are done; each stream needs its own.
 
     Without an ``interval`` such as "5 minutes", a stream handles what has landed and stops, which suits a scheduler.
-    ``files_per_batch`` bounds the size of a batch.
+    ``files_per_batch`` bounds the size of a batch. Files are Parquet, or with ``provider_files`` CSV bars and JSON
+    documents. Each must land whole and under a path of its own, for a path that is done is not read again.
     """
 
     folder: str
     checkpoint: str
     interval: str | None = None
     files_per_batch: int | None = None
+    provider_files: bool = False
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
-        """The landed files as a stream with the schema of ``table``. No file is too old to be picked up."""
-        reader = spark.readStream.schema(TABLES[table].schema).option("maxFileAge", "36500d")
+        """The landed files as a stream in the layout of ``table``. No file is too old to be picked up."""
+        reader = spark.readStream.option("maxFileAge", "36500d")
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
-        return reader.parquet(self.folder)
+        if self.provider_files:
+            return _PROVIDER_FORMATS[table](reader, self.folder)
+        return reader.schema(TABLES[table].schema).parquet(self.folder)
 
     def start(self, stream: DataFrame, handle: Callable[[DataFrame], object], mode: str = "append") -> StreamingQuery:
         """Run ``handle`` on each batch of ``stream``."""

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgertape.functions.numbers import nan_to_null
-from ledgertape.sources.folders import materialize
 from ledgertape.sources.store import Store
 from ledgertape.streaming.landing import Landing
 
@@ -27,17 +26,13 @@ def stream_price_marks(landing: Landing, store: Store) -> StreamingQuery:
             nan_to_null(newest["close_price"]).alias("last_close"),
         )
     )
-    return landing.start(marks, lambda changed: update_marks(changed, store), mode="update")
-
-
-def update_marks(changed: DataFrame, store: Store) -> None:
-    changed = materialize(changed)
-    unchanged = store.read("price_marks").join(changed, "ticker", "left_anti")
-    store.replace("price_marks", unchanged.unionByName(changed))
+    return landing.start(marks, lambda current: store.replace("price_marks", current), mode="complete")
 
 
 def stream_delivery_log(landing: Landing, store: Store) -> StreamingQuery:
     """Maintain ``delivery_log``: per day of delivery, the bars received, the late ones and the failed downloads."""
+    if landing.provider_files:
+        raise ValueError("The delivery log counts delivery numbers, which the provider's CSV files do not have.")
     deliveries = landing.read(store.spark, "price_feed").select(
         "bar_id", F.col("fetched_at").cast("date").alias("run_date"), "trade_date"
     )

@@ -70,7 +70,7 @@ def assert_refreshed(store):
 
 def test_refresh_appends_what_is_new_logs_every_ticker_and_adds_nothing_twice(sources, store):
     assert rows_of(refresh.run_refresh(sources, store, AS_OF)) == [(2, 2)]
-    assert rows_of(store.read("load_log").drop("as_of")) == [
+    assert rows_of(store.read("load_log").drop("logged_at", "as_of")) == [
         ("financials", "AAA", "loaded", 2),
         ("financials", "BAD", "failed", 0),
         ("financials", "BBB", "loaded", 1),

@@ -8,12 +8,14 @@ from itertools import groupby
 import pytest
 from pyspark.sql import functions as F
 
+from ledgertape.operators import dashboard
 from ledgertape.scaling import skew
 from ledgertape.scaling.components import connected_components
 from ledgertape.scaling.ordering import number_in_slices, with_neighbours, with_row_numbers
 from ledgertape.scaling.ranges import range_join
 from ledgertape.scaling.skew import HOT_KEY_SETTING, NO_HOT_KEYS, HotKeys, hot_keys, repeat_rows, salted_join
-from tests.support import AS_IF_HUGE, frame, in_order, rows_of, settings
+from ledgertape.sources.store import Store
+from tests.support import AS_IF_HUGE, bar, frame, in_order, rows_of, settings, write_tables
 
 SPLITS = {"none": NO_HOT_KEYS, "some": HotKeys({"hot": 3, "absent": 2}), "all": HotKeys({"hot": 3}, exhaustive=False)}
 
@@ -136,3 +138,12 @@ def test_components_of_a_long_chain_a_hub_and_a_cycle(spark):
     groups = [chain, [5_000, *range(2_000, 2_030)], [7_001, 7_002, 7_003]]
     expected = [(node, min(group)) for group in groups for node in group if node != min(group)]
     assert rows_of(connected_components(frame(spark, "a BIGINT, b BIGINT", pairs))) == in_order(expected)
+
+
+def test_a_popular_ticker_is_charted_by_many_tasks_even_if_the_selections_could_be_broadcast(spark, tmp_path):
+    selections = [(number, ["AAA"], date.min, date.max) for number in range(800)]
+    bars = [bar("AAA", f"2024-01-{on:02d}", on) for on in range(1, 11)]
+    tables = Store(spark, write_tables(tmp_path, selections=selections, stock_prices=bars))
+    with settings(spark, {HOT_KEY_SETTING: "2500", "spark.sql.autoBroadcastJoinThreshold": "10m"}):
+        history = dashboard.price_history(*tables.tables("selections", "stock_prices"))
+        assert history.count() == 8_000 and largest_task_share(history) < 2 / 3

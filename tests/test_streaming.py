@@ -164,3 +164,19 @@ def test_event_returns_equal_a_recount_after_every_batch_and_keep_few_bars(spark
         event_returns.revise_returns(table(spark, "price_feed", feed[first:last]), store, events, window)
         assert rows_of(store.read("event_returns").drop("pct_return")) == in_order(recount(feed[:last]))
     assert store.read("event_window_bars").count() < len(feed) / 4
+
+
+def test_the_providers_own_files_can_be_streamed(store, tmp_path):
+    files = {
+        "prices/monday.csv": "Date,Open,High,Low,Close,Volume,Ticker\n2024-01-05,2,2,2,2,100,NEW\n",
+        "facts/monday/CIK0000000002.json": body(Revenues=[entry(2020, 5)]),
+        "facts/monday/CIK0000000001.json": "",
+    }
+    for name, text in files.items():
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_text(text)
+    for name, start in (("prices", loads.stream_prices), ("facts", loads.stream_financials)):
+        landed = Landing(str(tmp_path / name), str(tmp_path / f"{name}-progress"), provider_files=True)
+        start(landed, store, Sources(store)).awaitTermination()
+    assert rows_of(store.read("stock_prices"))[1:] == [bar("NEW", "2024-01-05", 2)]
+    assert rows_of(store.read("financials"))[1:] == [fact("NEW", "Revenue", 2020, 5)]
