@@ -19,7 +19,7 @@ from ledgertape.streaming import event_returns, loads, monitors
 from ledgertape.streaming.landing import Landing
 
 Arguments = argparse.Namespace
-Command = Callable[[Store, Sources, Arguments], None]
+Command = Callable[[Store, Arguments], None]
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -31,59 +31,62 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     spark = build_session(f"ledgertape {args.command}", args.master)
-    landed = Store(spark, args.sources or args.store)
-    args.run(Store(spark, args.store), Sources(landed, args.price_files, args.fact_files, args.directory_files), args)
+    try:
+        args.run(Store(spark, args.store), args)
+    except FileNotFoundError as missing:
+        raise SystemExit(f"ledgertape: {missing}") from missing
 
 
-def _refresh(store: Store, sources: Sources, args: Arguments) -> None:
+def _refresh(store: Store, args: Arguments) -> None:
     """Append new prices and financials; builds the store if it is empty."""
-    refresh.run_refresh(sources, store, args.as_of).show()
+    refresh.run_refresh(_sources(store, args), store, args.as_of).show()
 
 
-def _onboard(store: Store, sources: Sources, args: Arguments) -> None:
+def _onboard(store: Store, args: Arguments) -> None:
     """Load newly tracked companies and suggest tags for those without revenue."""
-    _deliver(onboarding.onboard_companies(sources, store, args.as_of), args)
+    _deliver(onboarding.onboard_companies(_sources(store, args), store, args.as_of), args)
 
 
-def _backfill_prices(store: Store, sources: Sources, args: Arguments) -> None:
+def _backfill_prices(store: Store, args: Arguments) -> None:
     """Append the bars of a past range that the store lacks."""
-    print(f"{repair.backfill_prices(sources, store, args.start, args.end).count()} rows appended")
+    print(f"{repair.backfill_prices(_sources(store, args), store, args.start, args.end).count()} rows appended")
 
 
-def _backfill_financials(store: Store, sources: Sources, args: Arguments) -> None:
+def _backfill_financials(store: Store, args: Arguments) -> None:
     """Append every annual period that the store lacks."""
-    print(f"{repair.backfill_financials(sources, store).count()} rows appended")
+    print(f"{repair.backfill_financials(_sources(store, args), store).count()} rows appended")
 
 
-def _load_foreign(store: Store, sources: Sources, args: Arguments) -> None:
+def _load_foreign(store: Store, args: Arguments) -> None:
     """Append the annual periods of foreign issuers to their own table."""
-    print(f"{repair.load_foreign_financials(sources, store).count()} rows appended")
+    print(f"{repair.load_foreign_financials(_sources(store, args), store).count()} rows appended")
 
 
-def _correct_prices(store: Store, sources: Sources, args: Arguments) -> None:
+def _correct_prices(store: Store, args: Arguments) -> None:
     """Rewrite the price table with the provider's newest bars."""
-    print(f"{repair.upsert_price_corrections(sources, store, args.as_of).count()} rows stored")
+    print(f"{repair.upsert_price_corrections(_sources(store, args), store, args.as_of).count()} rows stored")
 
 
-def _compact(store: Store, sources: Sources, args: Arguments) -> None:
+def _compact(store: Store, args: Arguments) -> None:
     """Rewrite a table as one batch and print the folders that are no longer read."""
     store.compact(args.table)
     print(*store.unused_batches(args.table), sep="\n")
 
 
-def _publish(store: Store, sources: Sources, args: Arguments) -> None:
+def _publish(store: Store, args: Arguments) -> None:
     """Write the dashboard's views for every saved selection."""
     publish.publish_dashboard(store, store.read("selections"), args.out, args.as_of)
 
 
-def _view(store: Store, sources: Sources, args: Arguments) -> None:
+def _view(store: Store, args: Arguments) -> None:
     """Show one dashboard view for some companies and dates."""
     _deliver(publish.live_view(store, args.name, args.tickers, args.start, args.end or args.as_of, args.as_of), args)
 
 
-def _stream(store: Store, sources: Sources, args: Arguments) -> None:
+def _stream(store: Store, args: Arguments) -> None:
     """Run a stream over a folder in which files land."""
     landing = Landing(args.landing, args.checkpoint, args.interval, args.files_per_batch, args.provider_files)
+    sources = _sources(store, args)
     starters = {
         "prices": lambda: loads.stream_prices(landing, store, sources, None if args.interval else args.as_of),
         "financials": lambda: loads.stream_financials(landing, store, sources),
@@ -94,13 +97,18 @@ def _stream(store: Store, sources: Sources, args: Arguments) -> None:
     starters[args.name]().awaitTermination()
 
 
-def _query(store: Store, sources: Sources, args: Arguments) -> None:
+def _query(store: Store, args: Arguments) -> None:
     """Run a named query; it never changes the store."""
     query = named_queries()[args.name]
     dated = {"as_of": args.as_of} if "as_of" in inspect.signature(query).parameters else {}
     _deliver(query(store.spark, store.root, **dated), args)
 
 
+def _sources(store: Store, args: Arguments) -> Sources:
+    landed = Store(store.spark, args.sources) if args.sources else store
+    return Sources(landed, args.price_files, args.fact_files, args.directory_files)
+
+
 def _deliver(result: DataFrame, args: Arguments) -> None:
     if args.out:
         result.write.parquet(args.out)
@@ -111,13 +119,15 @@ def _deliver(result: DataFrame, args: Arguments) -> None:
 def _parser() -> argparse.ArgumentParser:
     common = argparse.ArgumentParser(add_help=False)
     common.add_argument("--store", required=True, help="folder of the stored tables")
-    common.add_argument("--sources", help="folder of the landed tables and the watchlist (default: the store)")
-    common.add_argument("--price-files", help="folder of the provider's CSV files, in place of price_feed")
-    common.add_argument("--fact-files", help="folder of CIK*.json files, in place of fact_documents")
-    common.add_argument("--directory-files", help="the regulator's JSON, in place of ticker_directory")
     common.add_argument("--as-of", type=date.fromisoformat, default=date.today(), help="default: today")
     common.add_argument("--master", help="Spark master, unless spark-submit names one")
 
+    inputs = argparse.ArgumentParser(add_help=False)
+    inputs.add_argument("--sources", help="folder of the landed tables and the watchlist (default: the store)")
+    inputs.add_argument("--price-files", help="folder of the provider's CSV files, in place of price_feed")
+    inputs.add_argument("--fact-files", help="folder of CIK*.json files, in place of fact_documents")
+    inputs.add_argument("--directory-files", help="the regulator's JSON, in place of ticker_directory")
+
     output = argparse.ArgumentParser(add_help=False)
     output.add_argument("--out", help="new folder for the whole result as Parquet")
     output.add_argument("--rows", type=int, default=20, help="rows to print if there is no --out")
@@ -130,14 +140,14 @@ def _parser() -> argparse.ArgumentParser:
         command.set_defaults(run=run)
         return command
 
-    add("refresh", _refresh)
-    add("onboard", _onboard, output)
-    backfill = add("backfill-prices", _backfill_prices)
+    add("refresh", _refresh, inputs)
+    add("onboard", _onboard, inputs, output)
+    backfill = add("backfill-prices", _backfill_prices, inputs)
     backfill.add_argument("--start", type=date.fromisoformat, default=HISTORY_START, help="first day to load")
     backfill.add_argument("--end", type=date.fromisoformat, default=BACKFILL_END, help="first day not to load")
-    add("backfill-financials", _backfill_financials)
-    add("load-foreign", _load_foreign)
-    add("correct-prices", _correct_prices)
+    add("backfill-financials", _backfill_financials, inputs)
+    add("load-foreign", _load_foreign, inputs)
+    add("correct-prices", _correct_prices, inputs)
     add("compact", _compact).add_argument("table", choices=MANAGED_TABLES)
     add("publish", _publish).add_argument("--out", required=True, help="new folder for the views")
     view = add("view", _view, output)
@@ -145,7 +155,7 @@ def _parser() -> argparse.ArgumentParser:
     view.add_argument("--tickers", nargs="+", required=True)
     view.add_argument("--start", type=date.fromisoformat, default=HISTORY_START, help="first day to show")
     view.add_argument("--end", type=date.fromisoformat, help="last day to show (default: the as-of day)")
-    stream = add("stream", _stream)
+    stream = add("stream", _stream, inputs)
     stream.add_argument("name", choices=["prices", "financials", "marks", "deliveries", "event-returns"])
     stream.add_argument("--landing", required=True, help="folder in which the files land")
     stream.add_argument("--checkpoint", required=True, help="folder in which this stream keeps its progress")

@@ -2,13 +2,13 @@
 
 import posixpath
 from collections.abc import Callable, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from datetime import date
+from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgertape.jobs.threads import side_by_side
 from ledgertape.operators import dashboard
 from ledgertape.sources.store import Store
 
@@ -46,13 +46,8 @@ def publish_dashboard(store: Store, selections: DataFrame, folder: str, as_of: d
 
     events = store.read("policy_events")
     builders = _builders(selections, *store.tables(*_TICKER_TABLES), as_of)
-    # These views are independent. Run together, the small ones use the executors that the price view leaves idle.
-    with ThreadPoolExecutor(len(builders)) as pool:
-        running = {
-            name: pool.submit(inheritable_thread_target(store.spark)(write), name, build)
-            for name, build in builders.items()
-        }
-    views = {name: job.result() for name, job in running.items()}
+    written = side_by_side(store.spark, *(partial(write, name, build) for name, build in builders.items()))
+    views = dict(zip(builders, written))
     views["event_markers"] = write(
         "event_markers", lambda: dashboard.event_markers(selections, views["price_history"], events)
     )

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgertape.jobs.inputs import Sources
+from ledgertape.jobs.threads import side_by_side
 from ledgertape.operators import filing_loads, price_loads
 from ledgertape.sources.folders import materialize
 from ledgertape.sources.store import Store
@@ -32,12 +33,16 @@ def run_refresh(sources: Sources, store: Store, as_of: date) -> DataFrame:
         logger.info("Appended %d rows to %s as of %s", gained, table, as_of)
         return gained
 
-    ranges = materialize(_price_ranges(sources, store, as_of))
-    bars = materialize(price_loads.pending_bars(sources.price_feed(), ranges))
-    outcomes = price_loads.price_refresh_status(ranges, bars)
-    new_price_rows = load("prices", "stock_prices", price_loads.bars_after_mark(bars), outcomes)
+    def load_prices() -> int:
+        ranges = materialize(_price_ranges(sources, store, as_of))
+        bars = materialize(price_loads.pending_bars(sources.price_feed(), ranges))
+        outcomes = price_loads.price_refresh_status(ranges, bars)
+        return load("prices", "stock_prices", price_loads.bars_after_mark(bars), outcomes)
 
-    periods = materialize(_pending_periods(sources, store))
+    def parse_filings() -> DataFrame:
+        return materialize(_pending_periods(sources, store))
+
+    new_price_rows, periods = side_by_side(store.spark, load_prices, parse_filings)
     outcomes = filing_loads.financial_refresh_status(sources.watchlist(), periods)
     new_financial_rows = load("financials", "financials", filing_loads.periods_after_mark(periods), outcomes)
 

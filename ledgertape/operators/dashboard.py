@@ -160,9 +160,6 @@ def _selected(selections: DataFrame, rows: DataFrame, day: str, source: DataFram
     """
     members = _members(_with_range(selections))
     popular, large = hot_keys_of_each([members, rows if source is None else source], "ticker", [_FAN_OUT, 1])
-    if popular:
-        # A broadcast of the selections would leave all of a popular ticker's output to the task that reads it.
-        members = members.hint("merge")
     joined = salted_join(members, rows, ["ticker"], left_hot=popular, right_hot=large)
     return joined.where(_in_range(day)).select("selection_id", *rows.columns)
 

@@ -16,7 +16,8 @@ from ledgertape.functions.numbers import amount_change_pct, amount_share_pct, pe
 from ledgertape.operators.directory import for_tickers
 from ledgertape.operators.documents import ANNUAL_FORM, all_entries
 from ledgertape.operators.fiscal_years import company_years
-from ledgertape.operators.prices import TRADING_ORDER, calendar_of
+from ledgertape.operators.prices import TRADING_ORDER
+from ledgertape.scaling.calendar import calendar_of
 from ledgertape.scaling.ordering import Neighbours, with_neighbours
 from ledgertape.scaling.ranges import QUARTER_BINS, YEAR_BINS, day_after, or_open_ended, range_join
 from ledgertape.scaling.skew import HotKeys, hot_keys

@@ -139,6 +139,7 @@ def leader_order(value: str) -> list[Column]:
 
 
 def _leaderboard(rows: DataFrame, value: str, k: int) -> DataFrame:
+    """Each task keeps its own best ``k``, so the window that numbers them sees only ``k`` rows."""
     top = rows.orderBy(*leader_order(value)).limit(k)
     return top.select(F.row_number().over(Window.orderBy(*leader_order(value))).alias("place"), "*")
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ledgertape.defaults import BACKFILL_END, HISTORY_START
 from ledgertape.functions.dates import in_load_range, strict_date
 from ledgertape.functions.numbers import nan_to_null, truncate_to_long
+from ledgertape.scaling.calendar import calendar_of
 from ledgertape.scaling.ordering import with_row_numbers
 from ledgertape.scaling.skew import hot_keys
 from ledgertape.sources.schemas import BAR_KEY, BAR_VALUES, PRICE_COLUMNS
@@ -93,24 +94,8 @@ def days_by_ticker(bars: DataFrame) -> DataFrame:
     return bars.groupBy("ticker").agg(F.sort_array(F.collect_set("trade_date")).alias("days"))
 
 
-def calendar_of(rows: DataFrame, day: str) -> DataFrame:
-    """The distinct dates of the ``day`` column, with ``day_no`` counting them from 0 and the ``previous_date``.
-
-    Its size is bounded by the calendar however large the table is, so it may be broadcast.
-    """
-    return explode_days(rows.select(day).distinct().agg(F.sort_array(F.collect_list(day)).alias("days")), day)
-
-
-def explode_days(rows: DataFrame, day: str) -> DataFrame:
-    """Replace the array ``days`` by one row per element, with its ``day_no`` and the ``previous_date``."""
-    previous = F.slice(F.array_prepend("days", F.lit(None).cast("date")), 1, F.size("days"))
-    steps = F.arrays_zip(F.col("days").alias(day), previous.alias("previous_date"))
-    kept = [name for name in rows.columns if name != "days"]
-    return rows.select(*kept, F.posexplode(steps).alias("day_no", "step")).select(*kept, "day_no", "step.*")
-
-
 def market_days(prices: DataFrame) -> DataFrame:
-    """The calendar of the days on which any ticker has a row, numbered by ``market_day``."""
+    """The days on which any ticker has a row, numbered by ``market_day``. Small enough to broadcast."""
     return calendar_of(prices, "trade_date").withColumnRenamed("day_no", "market_day")
 
 
@@ -162,7 +147,7 @@ def feed_coverage(feed: DataFrame) -> DataFrame:
 def _one_delivery(feed: DataFrame, pick: Callable[[str, str], Column], *totals: Column) -> DataFrame:
     """Rows with one ``bar_id`` are identical, so picking column by column gives a whole bar.
 
-    Unlike picking a struct, this is a hash aggregation, which absorbs redeliveries before the shuffle.
+    Unlike picking a struct, this needs no sort. Redeliveries are absorbed before the shuffle.
     """
     values = (pick(name, "bar_id").alias(name) for name in BAR_VALUES)
     return clean_prices(feed.groupBy(*BAR_KEY).agg(*values, *totals))

@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgertape.defaults import CORE_METRICS, NET_INCOME, REVENUE
-from ledgertape.operators.prices import days_by_ticker, explode_days, market_days, trading_days_per_year
+from ledgertape.operators.prices import days_by_ticker, market_days, trading_days_per_year
+from ledgertape.scaling.calendar import explode_days
 from ledgertape.scaling.ordering import number_in_slices
 from ledgertape.scaling.skew import repeat_rows
 from ledgertape.sources.schemas import PERIOD_KEY

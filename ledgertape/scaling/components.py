@@ -19,11 +19,11 @@ def connected_components(pairs: DataFrame) -> DataFrame:
     oriented = pairs.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("parent"))
     links = materialize(_without_repeats(oriented))
     while not (shape := _shape(links)).all_stars:
-        links = materialize(_contract(links, has_hubs=shape.most_links > hot_key_rows(links.sparkSession)))
+        links = materialize(_shorten(links, has_hubs=shape.most_links > hot_key_rows(links.sparkSession)))
     return links.withColumnRenamed("parent", "root")
 
 
-def _contract(links: DataFrame, has_hubs: bool) -> DataFrame:
+def _shorten(links: DataFrame, has_hubs: bool) -> DataFrame:
     hot_nodes = hot_parents = NO_HOT_KEYS
     if has_hubs:
         hot_nodes, hot_parents = hot_keys_of_each([_hashed(links, "node"), _hashed(links, "parent")], "_hash")

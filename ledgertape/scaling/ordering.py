@@ -72,6 +72,7 @@ def number_in_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str])
         .withColumns({"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()})
         .drop("_serial")
     )
+    # These windows see one row per slice of a group.
     group = Window.partitionBy(*keys)
     rows_before = F.sum("_rows").over(group.orderBy("_slice")) - F.col("_rows")
     shifts = materialize(

@@ -120,6 +120,9 @@ def salted_join(
     if right_hot:
         left, right = _copy(left, key, right_hot, "_right_shard"), _deal(right, key, right_hot, "_right_shard")
         salts.append("_right_shard")
+    if salts:
+        # Hot rows compress so well that Spark may take their side for small. Broadcasting it would undo the salt.
+        left = left.hint("merge")
     return left.join(right, [*on, *salts], how).drop("_left_shard", "_right_shard")
 
 

@@ -2,6 +2,7 @@
 
 ::
 
+    root/watchlist.csv                     a list kept by hand, which may be CSV instead of Parquet
     root/stock_prices.parquet              rows supplied from outside (optional)
     root/stock_prices/00000001-append/     rows that a job added
     root/stock_prices/00000002-replace/    a new full copy; everything before it is superseded
@@ -25,6 +26,8 @@ from ledgertape.sources.schemas import MANAGED_TABLES, TABLES, default_tag_map
 
 _APPEND = "append"
 _REPLACE = "replace"
+# A slip in a list kept by hand should stop a job, not silently drop a company or an event.
+_STRICT_CSV = {"header": True, "enforceSchema": False, "mode": "FAILFAST", "multiLine": True, "escape": '"'}
 
 
 @dataclass(frozen=True)
@@ -43,10 +46,8 @@ class Store:
     def read(self, name: str) -> DataFrame:
         """The table as it stands now. Later writes do not change the returned frame."""
         paths = self._live_paths(name)
-        if not paths and name == "tag_map":
-            return default_tag_map(self.spark)
-        if not paths and name not in MANAGED_TABLES:
-            raise FileNotFoundError(f"There is no table {name} in {self.root}.")
+        if not paths:
+            return self._without_parquet(name)
         rows = self._scan(name, paths)
         return on_all_cores(rows) if TABLES[name].costly_rows else rows
 
@@ -89,11 +90,22 @@ class Store:
         return self._scan(name, [path])
 
     def _scan(self, name: str, paths: list[str]) -> DataFrame:
-        if not paths:
-            # The limit tells the optimizer that the frame is empty, and it drops the joins to it.
-            return self.spark.createDataFrame([], TABLES[name].schema).limit(0)
         return self.spark.read.schema(TABLES[name].schema).parquet(*paths)
 
+    def _without_parquet(self, name: str) -> DataFrame:
+        """A table that is not written yet, a list kept by hand as CSV, or a default."""
+        schema, by_hand = TABLES[name].schema, posixpath.join(self.root, f"{name}.csv")
+        if name in MANAGED_TABLES:
+            # The limit tells the optimizer that the frame is empty, and it drops the joins to it.
+            return self.spark.createDataFrame([], schema).limit(0)
+        if folders.exists(self.spark, by_hand):
+            return self.spark.read.schema(schema).options(**_STRICT_CSV).csv(by_hand)
+        if self.base:
+            return self.base._without_parquet(name)
+        if name == "tag_map":
+            return default_tag_map(self.spark)
+        raise FileNotFoundError(f"There is no table {name} in {self.root}.")
+
     def _batches(self, name: str) -> list[str]:
         folder = posixpath.join(self.root, name)
         children = folders.child_names(self.spark, folder)

@@ -18,10 +18,11 @@ def replay(recorded: DataFrame, order: str, start: Callable[[Landing], Streaming
     """
     scratch = scratch_folder(recorded.sparkSession, "replay")
     landing = Landing(posixpath.join(scratch, "landed"), posixpath.join(scratch, "checkpoint"))
-    shares = [(delivery + 1) / deliveries for delivery in range(deliveries)]
-    ends = recorded.agg(F.percentile_approx(order, shares, 100)).first()[0] or []
-    remaining = recorded
-    for end in sorted(set(ends)):
-        remaining.where(F.col(order) <= end).write.mode("append").parquet(landing.folder)
-        remaining = recorded.where(F.col(order) > end)
+    shares = [delivery / deliveries for delivery in range(deliveries)]
+    cuts = sorted(set(recorded.agg(F.percentile_approx(order, shares, 100)).first()[0] or []))[1:]
+    # The cuts are estimates, so the first and the last delivery are open-ended.
+    from_cut = [F.lit(True), *(F.col(order) >= cut for cut in cuts)]
+    before_next = [*(F.col(order) < cut for cut in cuts), F.lit(True)]
+    for lower, upper in zip(from_cut, before_next):
+        recorded.where(lower & upper).write.mode("append").parquet(landing.folder)
         start(landing).awaitTermination()

@@ -16,12 +16,14 @@ HOT = "HOT"
 TICKERS = [HOT, "AAA", "aaa", "AAA ", "BBB", "BRK-B", "CCC", "DDD", 'É,"Q"', "", "null"]
 UNSTORED = ["NEW", "new", "NOREV", "BROKEN", "NOWHERE"]
 MAPPED = [("Revenues", "Revenue", 0), ("SalesRevenueNet", "Revenue", 1), ("Turnover", "Revenue", 1)]
-MAPPED += [("NetIncomeLoss", "NetIncomeLoss", 5), ("revenues", "Other", 7)]
+MAPPED += [("NetIncomeLoss", "NetIncomeLoss", 5), ("revenues", "Other", -7), ("a.`b` c", "Other", 0), ("", "Other", 0)]
 UNMAPPED = ["DeferredRevenue", "CostOfRevenue", "LeaseRevenue", "Revenue", "ProfitLoss", "Assets"]
 EDGE_DAYS = [date(1989, 12, 31), date(1990, 1, 1), date(2019, 12, 31), date(2020, 1, 1)]
 EDGE_DAYS += [date(2024, 6, 30), date(2024, 7, 1)]
 BAD_DAYS = [None, "", "n/a", "2021-02-30", "2021-1-5", "2021", " 2021-01-05", "2021-01-05T00", "0000-01-01"]
 NAN = float("nan")
+# No double holds this number exactly.
+HUGE_ID = 2**62 + 1
 
 _PRICES = dict.fromkeys(["open_price", "high_price", "low_price", "close_price"], pa.float64())
 _BAR = {"ticker": pa.string(), "trade_date": pa.date32(), **_PRICES, "volume": pa.int64()}
@@ -58,7 +60,7 @@ def price_feed(rng):
         on = rng.choice([None, fetched_at.date() - timedelta(days=rng.randrange(3)), *EDGE_DAYS])
         on = on if rng.random() < 0.2 else _day(rng)
         bars.append((bar_id, ticker, on, price(), price(), price(), price(), rng.choice([None, 2**40]), fetched_at))
-    bars.append((9000, "BROKEN", None, None, None, None, None, None, datetime(2021, 7, 1)))
+    bars.append((HUGE_ID, "BROKEN", None, None, None, None, None, None, datetime(2021, 7, 1)))
     return {"bar_id": _LONG, **_BAR, "fetched_at": _TIME}, _with_repeats(rng, bars)
 
 
@@ -108,7 +110,7 @@ def fact_documents(rng):
         year = rng.randrange(2018, 2024)
         end = date(year, 12, 31)
         members = {
-            "start": str(end - timedelta(days=rng.choice([364, 364, 364, 364, 365, 301, 300, 90, 730, -5]))),
+            "start": str(end - timedelta(days=rng.choice([364, 364, 364, 364, 365, 301, 300, 90, 730, -5, 250_000]))),
             "end": str(end),
             "val": rng.choice([None, 0, 5, 5, -7.25, 10**15, rng.randrange(1000)]),
             "fy": rng.choice([year, year, year, year + 1]),
@@ -141,12 +143,12 @@ def fact_documents(rng):
     broken += [None, "", " ", "<html>\n</html>", "null", '{"error": "no"}', '{"facts": []}', '{"facts": null}']
     bodies = [document(cik) for cik in range(13)] + broken + ['{"facts": {}}', '{"facts": {"us-gaap": null}}']
     documents = [(cik, datetime(2024, 7, 1), text) for cik, text in enumerate(bodies)]
-    return {"cik": _LONG, "fetched_at": _TIME, "body": _TEXT}, [*documents, (12345678901, datetime(2024, 7, 1), whole)]
+    return {"cik": _LONG, "fetched_at": _TIME, "body": _TEXT}, [*documents, (HUGE_ID, datetime(2024, 7, 1), whole)]
 
 
 def ticker_directory(rng):
     links = [(_ticker(rng), rng.choice([1, rng.randrange(12)])) for _ in range(20)]
-    links = [("NEW", 1), ("NOREV", 12), ("BROKEN", 14), ("STALE", 27), ("DDD", 4), ("CCC", 12345678901), *links]
+    links = [("NEW", 1), ("NOREV", 12), ("BROKEN", 14), ("STALE", 27), ("DDD", 4), ("CCC", HUGE_ID), *links]
     links += [(f"CLASS{number}", 1) for number in range(30)] + [("LOST", 77)]
     chain = rng.sample(range(100, 200), 12)
     links += [(f"OLD{step}", cik) for step in range(11) for cik in chain[step : step + 2]]

@@ -2,6 +2,8 @@
 
 import json
 
+import pytest
+
 from ledgertape.cli import main
 from ledgertape.plans.catalog import named_queries
 from ledgertape.sources.store import Store
@@ -14,14 +16,15 @@ PRICE_FILE = """Date,Open,High,Low,Close,Volume,Ticker
 
 
 def test_refresh_from_provider_files_then_query(spark, tmp_path):
-    store = write_tables(tmp_path / "store", watchlist=[("AAA",)], companies=[("AAA", "A Corp", "Solar")])
+    store = write_tables(tmp_path / "store", companies=[("AAA", "A Corp", "Solar")])
     files = {
+        "store/watchlist.csv": "ticker\nAAA\n",
         "prices/all.csv": PRICE_FILE,
         "facts/CIK0000000042.json": body(Revenues=[entry(2021, 80), entry(2022, 100)], NetIncomeLoss=[entry(2022, 7)]),
         "directory/tickers.json": json.dumps({"0": {"cik_str": 42, "ticker": "AAA", "title": "A Corp"}}, indent=2),
     }
     for name, text in files.items():
-        (tmp_path / name).parent.mkdir()
+        (tmp_path / name).parent.mkdir(exist_ok=True)
         (tmp_path / name).write_text(text)
 
     landed = [f"--price-files={tmp_path}/prices", f"--fact-files={tmp_path}/facts"]
@@ -45,6 +48,11 @@ def test_stream_then_backfill_then_compact(spark, tmp_path, capsys):
     ]
 
 
+def test_a_missing_table_is_named(spark, tmp_path):
+    with pytest.raises(SystemExit, match="no table watchlist"):
+        main(["query", "resolve_cik", f"--store={tmp_path}"])
+
+
 def test_list_describes_every_query(capsys):
     main(["list"])
     described = dict(line.split(": ", 1) for line in capsys.readouterr().out.splitlines())

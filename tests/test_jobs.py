@@ -4,6 +4,7 @@ import math
 from pathlib import Path
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from ledgertape.jobs import onboarding, publish, refresh, repair
 from ledgertape.jobs.inputs import Sources
@@ -102,6 +103,12 @@ def test_refresh_resumes_after_dying_in_the_middle_of_a_write(sources, store, mo
     assert_refreshed(store)
 
 
+def test_prices_load_even_if_the_filings_cannot_be_found(sources, store, tmp_path):
+    with pytest.raises(AnalysisException, match="nowhere"):
+        refresh.run_refresh(Sources(sources.landed, fact_files=str(tmp_path / "nowhere")), store, AS_OF)
+    assert rows_of(store.read("stock_prices")) == STORED_BARS + NEW_BARS
+
+
 def test_day_by_day_loads_equal_one_load(spark, sources, tmp_path):
     stepwise, at_once = Store(spark, str(tmp_path / "stepwise")), Store(spark, str(tmp_path / "at_once"))
     for as_of in ("2024-01-04", "2024-01-05", "2024-01-09"):

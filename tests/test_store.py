@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgertape.sources.folders import CHECKPOINT_SETTING, materialize, scratch_folder
 from ledgertape.sources.store import Store
-from tests.support import bar, rows_of, settings, table, write_tables
+from tests.support import bar, day, rows_of, settings, table, write_tables
 
 OLD, NEW = bar("AAA", "2024-01-02", 1), bar("AAA", "2024-01-03", 2)
 
@@ -23,6 +23,15 @@ def test_a_missing_stored_table_is_empty_but_a_missing_input_is_an_error(store):
         store.read("watchlist")
 
 
+def test_a_hand_kept_list_may_be_csv_and_a_slip_in_it_is_an_error(store):
+    events = Path(store.root, "policy_events.csv")
+    events.write_text('event_date,description\n2022-08-16,"Credit, ""final"" text"\n')
+    assert rows_of(store.scratch_copy().read("policy_events")) == [(day("2022-08-16"), 'Credit, "final" text')]
+    events.write_text("event_date,description\n16.08.2022,Credit\n")
+    with pytest.raises(Exception, match="policy_events.csv"):
+        store.read("policy_events").collect()
+
+
 def test_append_returns_the_new_rows_and_leaves_earlier_reads_alone(spark, store):
     before = store.read("stock_prices")
     assert rows_of(store.append("stock_prices", table(spark, "stock_prices", [NEW]))) == [NEW]
