@@ -40,16 +40,12 @@ def revenue_growth(financials: DataFrame) -> DataFrame:
     )
 
 
-def revenue_with_income(financials: DataFrame) -> DataFrame:
-    """Each revenue row beside each income row of the same ticker and period end."""
+def net_margin(financials: DataFrame) -> DataFrame:
+    """Net income as a percentage of revenue, for each revenue row and income row of one ticker and period end."""
     revenue, income = revenue_rows(financials), income_rows(financials)
     hot_revenue, hot_income = hot_keys_of_each([revenue, income], "ticker")
-    return salted_join(revenue, income, PERIOD, left_hot=hot_revenue, right_hot=hot_income)
-
-
-def net_margin(financials: DataFrame) -> DataFrame:
-    """Net income as a percentage of revenue, for each period that has both."""
-    return revenue_with_income(financials).select(*PERIOD, _margin_pct().alias("margin_pct"))
+    paired = salted_join(revenue, income, PERIOD, left_hot=hot_revenue, right_hot=hot_income)
+    return paired.select(*PERIOD, _margin_pct().alias("margin_pct"))
 
 
 def best_margins(financials: DataFrame, k: int) -> DataFrame:

@@ -7,11 +7,16 @@ from ledgertape.defaults import EVENT_WINDOW
 from ledgertape.functions.numbers import amount_share_pct, percent
 from ledgertape.operators.events import event_window_returns, unrounded_return
 from ledgertape.operators.fiscal_years import company_years
-from ledgertape.operators.fundamentals import revenue_with_income
+from ledgertape.operators.fundamentals import PERIOD, income_rows, revenue_rows
 from ledgertape.scaling.ordering import with_row_numbers
-from ledgertape.scaling.skew import hot_keys, salted_join
+from ledgertape.scaling.quantiles import summarize, weighted_quantiles
+from ledgertape.scaling.skew import hot_keys, hot_keys_of_each
 
 MARGIN_QUANTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
+# Thinning a side to this many amounts costs 0.004 in rank.
+AMOUNTS_PER_PERIOD = 500
+# Pairs grow with the square of the rows, so a ticker counts as hot this many times sooner.
+_PAIR_FAN_OUT = 10
 
 
 def ticker_sectors(companies: DataFrame) -> DataFrame:
@@ -46,15 +51,32 @@ def sector_year_summary(financials: DataFrame, companies: DataFrame) -> DataFram
 
 
 def sector_margin_quantiles(financials: DataFrame, companies: DataFrame) -> DataFrame:
-    """Net margin quartiles per sector and year, from mergeable summaries with ranks exact to one in ten thousand."""
-    margin = percent(F.col("income"), F.col("revenue"))
-    margins = revenue_with_income(financials).select("ticker", "period_end", margin.alias("margin")).dropna()
-    quantiles = F.percentile_approx("margin", list(MARGIN_QUANTILES.values()))
-    return (
-        salted_join(margins, ticker_sectors(companies), ["ticker"], left_hot=hot_keys(financials, "ticker"))
-        .groupBy("sector", F.year("period_end").alias("period_year"))
-        .agg(F.count("*").alias("n_margins"), *(quantiles[i].alias(name) for i, name in enumerate(MARGIN_QUANTILES)))
+    """Net margin quartiles per sector and year, within 0.01 in rank, and the exact number of margins.
+
+    Every revenue row of a period gives a margin with every income row. If periods are stored so often that these
+    pairs would explode, each side is first thinned to a few hundred weighted amounts. A margin moves one way with
+    income, and one way with revenue of either sign, so its rank is off by no more than theirs together.
+    """
+    revenue = revenue_rows(financials).where(F.col("revenue") != 0).withColumn("weight", F.lit(1))
+    income = income_rows(financials).where(F.col("income").isNotNull()).withColumn("weight", F.lit(1))
+    hot_revenue, hot_income = hot_keys_of_each([revenue, income], "ticker", [_PAIR_FAN_OUT] * 2)
+    if hot_revenue:
+        signed = revenue.withColumn("is_positive", F.col("revenue") > 0)
+        revenue = summarize(signed, [*PERIOD, "is_positive"], "revenue", AMOUNTS_PER_PERIOD)
+    if hot_income:
+        income = summarize(income, PERIOD, "income", AMOUNTS_PER_PERIOD)
+    margins = (
+        revenue.join(ticker_sectors(companies), "ticker")
+        .join(income.withColumnRenamed("weight", "income_weight"), list(PERIOD))
+        .select(
+            "sector",
+            F.year("period_end").alias("period_year"),
+            percent(F.col("income"), F.col("revenue")).alias("margin"),
+            (F.col("weight") * F.col("income_weight")).alias("weight"),
+        )
     )
+    quartiles = weighted_quantiles(margins, ["sector", "period_year"], "margin", MARGIN_QUANTILES)
+    return quartiles.withColumnRenamed("weight", "n_margins")
 
 
 def sector_event_impact(

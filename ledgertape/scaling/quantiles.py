@@ -1,0 +1,47 @@
+"""Approximate quantiles of rows that have a ``weight``, which Spark's own sketch does not take."""
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from ledgertape.scaling.skew import shuffle_partitions
+
+_POINTS_PER_SHARD = 2_000
+
+
+def summarize(rows: DataFrame, keys: Sequence[str], value: str, points: int) -> DataFrame:
+    """At most ``points`` of each group's own values, which together carry all of its weight.
+
+    No rank moves by more than ``2 / points`` of the group's weight.
+    """
+    return _thin(_thin_in_shards(rows, keys, value, points), keys, value, points)
+
+
+def weighted_quantiles(rows: DataFrame, keys: Sequence[str], value: str, quantiles: Mapping[str, float]) -> DataFrame:
+    """Each group's total ``weight`` and its named quantiles: values of its own, off by at most 0.0005 in rank."""
+    ranked = _thin_in_shards(rows, keys, value, _POINTS_PER_SHARD).withColumn("_share", _running_share(keys, value))
+    picks = (F.min(F.when(F.col("_share") >= share, F.col(value))).alias(name) for name, share in quantiles.items())
+    return ranked.groupBy(*keys).agg(F.sum("weight").alias("weight"), *picks)
+
+
+def _thin_in_shards(rows: DataFrame, keys: Sequence[str], value: str, points: int) -> DataFrame:
+    """Each task thins a part of a group. The input partition is in the hash so that equal values are spread too."""
+    shard = F.pmod(F.hash(value, F.spark_partition_id()), F.lit(shuffle_partitions(rows.sparkSession)))
+    return _thin(rows.withColumn("_shard", shard), [*keys, "_shard"], value, points).drop("_shard")
+
+
+def _thin(rows: DataFrame, keys: Sequence[str], value: str, points: int) -> DataFrame:
+    """Cut each sorted group into steps of equal weight; the first value of a step takes the weight of the others."""
+    return (
+        rows.withColumn("_step", F.ceil(_running_share(keys, value) * points))
+        .groupBy(*keys, "_step")
+        .agg(F.min(value).alias(value), F.sum("weight").alias("weight"))
+        .drop("_step")
+    )
+
+
+def _running_share(keys: Sequence[str], value: str) -> Column:
+    group = Window.partitionBy(*keys)
+    so_far = group.orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return F.sum("weight").over(so_far) / F.sum("weight").over(group)

@@ -65,6 +65,7 @@ MANAGED_TABLES = {
         "run_date DATE, n_bars BIGINT, n_late BIGINT, n_failed BIGINT, oldest_date DATE, newest_date DATE",
         ("run_date",),
     ),
+    "event_window_dates": Table("event_date DATE, window_rows INT"),
     "event_window_bars": Table("ticker STRING, trade_date DATE, bar_id BIGINT, close_price DOUBLE", BAR_KEY),
     "event_returns": Table(
         "ticker STRING, event_date DATE, price_before DOUBLE, price_after DOUBLE, pct_return DOUBLE",

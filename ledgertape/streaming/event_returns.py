@@ -4,7 +4,8 @@ A late bar can shift a window, and an earlier delivery of a bar can change a clo
 others further from an event, so a bar that lies outside every window never returns to one. The table
 ``event_window_bars`` therefore keeps just the bars that have been inside a window, and most batches add none.
 
-That holds for a fixed list of events. After adding one, run the stream afresh, with a new checkpoint.
+That holds for one window length and one list of events, which are recorded in ``event_window_dates``. When either
+has changed, the next start rebuilds both tables from the landed files, so those must be kept.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -13,10 +14,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgertape.defaults import EVENT_WINDOW
 from ledgertape.functions.numbers import nan_to_null
-from ledgertape.operators.events import event_window_returns, events_since
+from ledgertape.operators.events import event_dates, event_window_returns, events_since
 from ledgertape.scaling.ranges import or_open_ended
 from ledgertape.scaling.skew import NO_HOT_KEYS, fits_broadcast
-from ledgertape.sources.folders import materialize
+from ledgertape.sources import folders
 from ledgertape.sources.schemas import BAR_KEY
 from ledgertape.sources.store import Store
 from ledgertape.streaming.landing import Landing
@@ -25,13 +26,16 @@ from ledgertape.streaming.landing import Landing
 def stream_event_returns(
     landing: Landing, store: Store, events: DataFrame, window: int = EVENT_WINDOW
 ) -> StreamingQuery:
-    """Maintain ``event_returns`` over the first delivery of each bar."""
-    bars = (
-        landing.read(store.spark, "price_feed")
-        .where(F.col("trade_date").isNotNull())
-        .select(*BAR_KEY, "bar_id", nan_to_null(F.col("close_price")).alias("close_price"))
-    )
-    return landing.start(bars, lambda batch: revise_returns(batch, store, events, window))
+    """Maintain ``event_returns`` over the first delivery of each bar, for the events as they are at the start."""
+    dates = event_dates(events).withColumn("window_rows", F.lit(window))
+    recorded = set(store.read("event_window_dates").collect())
+    if set(dates.collect()) != recorded:
+        if recorded or folders.exists(store.spark, landing.checkpoint):
+            _start_over(landing, store, dates, window)
+        store.replace("event_window_dates", dates)
+    fixed = store.read("event_window_dates")
+    bars = _dated_closes(landing.read(store.spark, "price_feed"))
+    return landing.start(bars, lambda batch: revise_returns(batch, store, fixed, window))
 
 
 def revise_returns(batch: DataFrame, store: Store, events: DataFrame, window: int = EVENT_WINDOW) -> None:
@@ -42,7 +46,7 @@ def revise_returns(batch: DataFrame, store: Store, events: DataFrame, window: in
     kept, arrived = store.read("event_window_bars"), batch.select("ticker").distinct()
     if fits_broadcast(arrived):
         kept = kept.join(F.broadcast(arrived), "ticker", "left_semi")
-    entering = materialize(_entering_bars(batch, kept, events, window))
+    entering = folders.materialize(_entering_bars(batch, kept, events, window))
     if entering.isEmpty():
         return
     tickers = entering.select("ticker").distinct()
@@ -52,6 +56,18 @@ def revise_returns(batch: DataFrame, store: Store, events: DataFrame, window: in
     store.append("event_window_bars", entering)
 
 
+def _start_over(landing: Landing, store: Store, events: DataFrame, window: int) -> None:
+    """The dates are cleared first and recorded last, so a rebuild that dies is repeated."""
+    for name in ("event_window_dates", "event_window_bars", "event_returns"):
+        store.replace(name, store.read(name).limit(0))
+    revise_returns(_dated_closes(landing.read_all(store.spark, "price_feed")), store, events, window)
+
+
+def _dated_closes(feed: DataFrame) -> DataFrame:
+    close = nan_to_null(F.col("close_price")).alias("close_price")
+    return feed.where(F.col("trade_date").isNotNull()).select(*BAR_KEY, "bar_id", close)
+
+
 def _entering_bars(batch: DataFrame, kept: DataFrame, events: DataFrame, window: int) -> DataFrame:
     """The batch's bars that are new and lie within ``window`` rows of an event's anchor, or may yet come to."""
     days = Window.partitionBy("ticker").orderBy("trade_date")

@@ -3,8 +3,8 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from ledgertape.sources.fact_files import load_fact_files
 from ledgertape.sources.price_files import load_price_files
@@ -33,9 +33,11 @@ class Landing:
         reader = spark.readStream.option("maxFileAge", "36500d")
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
-        if self.provider_files:
-            return _PROVIDER_FORMATS[table](reader, self.folder)
-        return reader.schema(TABLES[table].schema).parquet(self.folder)
+        return self._load(reader, table)
+
+    def read_all(self, spark: SparkSession, table: str) -> DataFrame:
+        """Everything that has landed, done or not, as an ordinary frame."""
+        return self._load(spark.read, table)
 
     def start(self, stream: DataFrame, handle: Callable[[DataFrame], object], mode: str = "append") -> StreamingQuery:
         """Run ``handle`` on each batch of ``stream``."""
@@ -47,3 +49,8 @@ class Landing:
             .trigger(**trigger)
             .start()
         )
+
+    def _load(self, reader: DataFrameReader | DataStreamReader, table: str) -> DataFrame:
+        if self.provider_files:
+            return _PROVIDER_FORMATS[table](reader, self.folder)
+        return reader.schema(TABLES[table].schema).parquet(self.folder)

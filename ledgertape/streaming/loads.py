@@ -15,10 +15,9 @@ from ledgertape.functions.dates import in_load_range
 from ledgertape.jobs.inputs import Sources
 from ledgertape.operators.filing_loads import missing_periods
 from ledgertape.operators.price_loads import missing_price_rows
-from ledgertape.operators.prices import price_date_bounds
 from ledgertape.operators.reconcile import build_financials
 from ledgertape.sources.folders import materialize
-from ledgertape.sources.schemas import PERIOD_KEY
+from ledgertape.sources.schemas import BAR_KEY, PERIOD_KEY
 from ledgertape.sources.store import Store
 from ledgertape.streaming.landing import Landing
 
@@ -36,13 +35,21 @@ def stream_financials(landing: Landing, store: Store, sources: Sources) -> Strea
 
 
 def load_bars(batch: DataFrame, store: Store, sources: Sources, as_of: date) -> None:
-    """Only the batch's own dates are looked up in the store, so a daily batch skips almost all stored files."""
-    due = batch.where(in_load_range(F.col("trade_date"), HISTORY_START, as_of))
-    first, last = price_date_bounds(due).first()
-    if first is not None:
-        stored = store.read("stock_prices")
-        missing = missing_price_rows(due, stored, sources.watchlist(), first, last + timedelta(days=1))
-        store.append("stock_prices", missing)
+    """Only the days that the batch spans are looked up in the store.
+
+    Its overall span lets the scan skip files. Each ticker's own span, which Spark broadcasts if it is small enough,
+    keeps one company's old bars from drawing every other's history into the shuffle.
+    """
+    day = F.col("trade_date")
+    due = batch.where(in_load_range(day, HISTORY_START, as_of))
+    spans = due.groupBy(F.col("ticker").alias("symbol")).agg(F.min(day).alias("first"), F.max(day).alias("last"))
+    spans = materialize(spans)
+    first, last = spans.agg(F.min("first"), F.max("last")).first()
+    if first is None:
+        return
+    in_span = (F.col("ticker") == F.col("symbol")) & day.between(F.col("first"), F.col("last"))
+    stored = store.read("stock_prices").select(*BAR_KEY).distinct().join(spans, in_span, "left_semi")
+    store.append("stock_prices", missing_price_rows(due, stored, sources.watchlist(), first, last + timedelta(days=1)))
 
 
 def load_documents(batch: DataFrame, store: Store, sources: Sources) -> None:

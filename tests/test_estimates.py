@@ -10,9 +10,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgertape.models import market_model, policy_effects, response_clusters, revenue_trend, tag_suggestions
+from ledgertape.operators import sectors
 from ledgertape.plans.catalog import named_queries, sql_text
 from ledgertape.sources.schemas import default_tag_map
-from tests.support import bar, body, day, document, entry, fact, rows_of, run_sql, table
+from tests.support import AS_IF_HUGE, bar, body, day, document, entry, fact, rows_of, run_sql, settings, table
 
 QUERIES = named_queries()
 
@@ -53,6 +54,21 @@ def test_margin_quartiles_are_margins_near_the_exact_rank(spark, data_dir):
     assert_quantiles(result, run_sql(data_dir, sql)[1], [0.25, 0.5, 0.75], 0.01)
 
 
+def test_margin_quartiles_of_a_period_stored_thousands_of_times(spark):
+    rng = np.random.default_rng(0)
+    revenues = np.concatenate([rng.integers(-2_000, 9_000, 2_000), [700] * 900, [0]])
+    incomes = np.concatenate([rng.integers(-5_000, 3_000, 2_500), [-1] * 400])
+    facts = [fact("AAA", "Revenue", 2020, amount) for amount in [*revenues, None]]
+    facts += [fact("AAA", "NetIncomeLoss", 2020, amount) for amount in [*incomes, None]]
+    with settings(spark, AS_IF_HUGE):
+        inputs = table(spark, "financials", facts), table(spark, "companies", [("AAA", None, "Solar")])
+        ((_, _, n, *quartiles),) = rows_of(sectors.sector_margin_quantiles(*inputs))
+    margins = np.sort(incomes[:, None] * 100 / revenues[revenues != 0], axis=None)
+    assert n == len(margins)
+    for q, estimate in zip((0.25, 0.5, 0.75), quartiles, strict=True):
+        assert estimate in margins[int((q - 0.01) * n) : int((q + 0.01) * n)]
+
+
 def test_return_quantiles_are_returns_near_the_exact_rank(spark, data_dir):
     sql = """
         SELECT year(trade_date),

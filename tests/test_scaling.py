@@ -12,6 +12,7 @@ from ledgertape.operators import dashboard
 from ledgertape.scaling import skew
 from ledgertape.scaling.components import connected_components
 from ledgertape.scaling.ordering import number_in_slices, with_neighbours, with_row_numbers
+from ledgertape.scaling.quantiles import summarize
 from ledgertape.scaling.ranges import range_join
 from ledgertape.scaling.skew import HOT_KEY_SETTING, NO_HOT_KEYS, HotKeys, hot_keys, repeat_rows, salted_join
 from ledgertape.sources.store import Store
@@ -131,6 +132,19 @@ def test_range_join_matches_comparing_every_pair(spark, bin_days):
     assert rows_of(joined) == in_order(expected)
 
 
+def test_a_summary_keeps_all_weight_in_few_values_at_nearly_their_ranks(spark):
+    rng = random.Random(0)
+    weighted = [("a", rng.randrange(500), rng.choice([1, 1, 1, 40])) for _ in range(600)] + [("a", 250, 2_000)]
+    summary = rows_of(summarize(frame(spark, "key STRING, value INT, weight INT", weighted), ["key"], "value", 25))
+
+    def weight_up_to(rows, limit):
+        return sum(weight for _, value, weight in rows if value <= limit)
+
+    total = weight_up_to(weighted, 500)
+    assert len(summary) <= 25 and weight_up_to(summary, 500) == total
+    assert max(abs(weight_up_to(summary, v) - weight_up_to(weighted, v)) for v in range(500)) <= total * 2 / 25
+
+
 def test_components_of_a_long_chain_a_hub_and_a_cycle(spark):
     chain = random.Random(0).sample(range(1_000), 40)
     pairs = [*zip(chain, chain[1:]), *((5_000, leaf) for leaf in range(2_000, 2_030))]

@@ -139,6 +139,18 @@ def test_late_bars_revise_and_then_withdraw_a_return(spark, landing, store):
     assert store.read("event_window_bars").count() == 5
 
 
+def test_a_changed_event_list_is_applied_to_all_history_at_the_next_start(spark, landing, store):
+    def returns_for(*dates):
+        events = table(spark, "policy_events", [(day(on), None) for on in dates])
+        event_returns.stream_event_returns(landing, store, events, window=1).awaitTermination()
+        return rows_of(store.read("event_returns"), "price_before", "price_after")
+
+    land(landing, [delivery(on, "AAA", f"2024-01-{on:02d}", on) for on in range(1, 30)])
+    assert returns_for("2024-01-05") == [(4.0, 6.0)]
+    assert returns_for("2024-01-05", "2024-01-20") == [(4.0, 6.0), (19.0, 21.0)]
+    assert returns_for() == []
+
+
 def test_event_returns_equal_a_recount_after_every_batch_and_keep_few_bars(spark, store):
     rng, window, start = random.Random(3), 2, date(2024, 1, 1)
     dates = [start + timedelta(days=offset) for offset in (-5, 4, 100, 101, 296, 400)]
