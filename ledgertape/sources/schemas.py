@@ -48,6 +48,7 @@ INPUT_TABLES = {
     "companies": Table("ticker STRING, company_name STRING, sector STRING"),
     "policy_events": Table("event_date DATE, description STRING"),
     "watchlist": Table("ticker STRING"),
+    # A setting with one row per tag. It does not grow with the data, so it is broadcast.
     "tag_map": Table("tag STRING, metric STRING, priority INT"),
     "selections": Table("selection_id BIGINT, tickers ARRAY<STRING>, range_start DATE, range_end DATE"),
     "tag_reviews": Table("review_id BIGINT, cik BIGINT, tag STRING, is_revenue BOOLEAN"),
