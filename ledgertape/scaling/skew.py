@@ -126,10 +126,20 @@ def salted_join(
     return left.join(right, [*on, *salts], how).drop("_left_shard", "_right_shard")
 
 
-def fits_broadcast(per_ticker: DataFrame) -> bool:
-    """Measure a frame of tickers and fixed-width values against the broadcast limit. This runs a job."""
-    size = per_ticker.agg(F.sum(F.octet_length("ticker") + _ROW_BYTES)).first()[0] or 0
-    return size <= int(per_ticker.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+def broadcast_bytes(spark: SparkSession) -> int:
+    """The most that may be broadcast at once."""
+    return int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
+def fits_broadcast(rows: DataFrame, row_bytes: Column | None = None) -> bool:
+    """Measure a frame, by default of tickers and fixed-width values, against the broadcast limit. This runs a job."""
+    row_bytes = F.octet_length("ticker") + _ROW_BYTES if row_bytes is None else row_bytes
+    return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= broadcast_bytes(rows.sparkSession)
+
+
+def broadcast_if_fits(rows: DataFrame, row_bytes: Column | None = None) -> DataFrame:
+    """``rows``, marked for broadcast if they are measured to fit, else left to be shuffled."""
+    return F.broadcast(rows) if fits_broadcast(rows, row_bytes) else rows
 
 
 def join_by_ticker(rows: DataFrame, per_ticker: DataFrame, how: str = "inner") -> DataFrame:

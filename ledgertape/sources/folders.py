@@ -2,6 +2,10 @@
 
 import posixpath
 import tempfile
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
+from dataclasses import dataclass, field
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +13,25 @@ from pyspark.sql import DataFrame, SparkSession
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
+@dataclass(frozen=True)
+class ScratchScope:
+    """The scratch folders that were made inside one ``scratch_scope`` block."""
+
+    outer: "ScratchScope | None"
+    made: list[str] = field(default_factory=list)
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """Materialize ``rows`` so that they outlive the block."""
+        token = _SCOPE.set(self.outer)
+        try:
+            return materialize(rows)
+        finally:
+            _SCOPE.reset(token)
+
+
+_SCOPE: ContextVar[ScratchScope | None] = ContextVar("scratch_scope", default=None)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, location = _locate(spark, path)
     return file_system.exists(location)
@@ -23,15 +46,32 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """Make a new folder that all executors can reach. It is removed when the application ends."""
+    """Make a new folder that all executors can reach. It is removed with its scope, or when the application ends."""
     path = posixpath.join(_checkpoint_root(spark), f"ledgertape-{purpose}-{uuid4().hex}")
     file_system, location = _locate(spark, path)
     file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
+    if scope := _SCOPE.get():
+        scope.made.append(path)
+    else:
+        file_system.deleteOnExit(location)
     return path
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[ScratchScope]:
+    """Remove the scratch folders made inside the block when it ends, so that a long job does not pile them up."""
+    scope = ScratchScope(_SCOPE.get())
+    token = _SCOPE.set(scope)
+    try:
+        yield scope
+    finally:
+        _SCOPE.reset(token)
+        for path in scope.made:
+            file_system, location = _locate(spark, path)
+            file_system.delete(location, True)
+
+
+def materialize(rows: DataFrame, partition_by: Sequence[str] = (), compression: str | None = None) -> DataFrame:
     """Compute ``rows`` once into shared scratch space and return them from there.
 
     The result survives lost executors and has no lineage. Spark also knows its real size, so a join broadcasts it
@@ -39,7 +79,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = posixpath.join(scratch_folder(spark, "stage"), "rows")
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=list(partition_by), compression=compression)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -55,8 +95,7 @@ def _checkpoint_root(spark: SparkSession) -> str:
         return root
     if spark.sparkContext.master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="ledgertape-"))
-    return spark.sparkContext.getCheckpointDir()
+    return f"file://{tempfile.gettempdir()}"
 
 
 def _locate(spark: SparkSession, path: str):
