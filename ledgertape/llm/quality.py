@@ -1,9 +1,10 @@
 """A quality classifier made of two compressors.
 
-One Zstandard dictionary is built from good documents and one from bad. A text is compressed, whole, with each. The
-bytes that the good dictionary saves, per byte of text, are its evidence, and a logistic curve turns that into a
-probability (Platt, 1999). The curve also sees how short the text is, because a few bytes prove little. It is fitted
-on labelled documents that the dictionaries have not seen, since a dictionary flatters its own sources.
+One Zstandard dictionary is built from good documents and one from bad. All of a text is compressed with each, a
+kilobyte at a time, as a long text would otherwise be its own best dictionary. The bytes that the good dictionary
+saves, per byte of text, are its evidence, and a logistic curve turns that into a probability (Platt, 1999). The curve
+also sees how short the text is, because a few bytes prove little. It is fitted on labelled documents that the
+dictionaries have not seen, since a dictionary flatters its own sources.
 
 An empty or null text has no evidence and scores as the shortest texts do. A null label is no label; a document with
 conflicting labels is left out of training, and one with repeated labels counts once per row of its own. Without any
@@ -11,19 +12,21 @@ label every score is 0.5.
 """
 
 import math
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from ledgertape.llm.batches import per_row, text_bytes
 from ledgertape.scaling.skew import broadcast_if_fits, on_all_cores
 from ledgertape.sources.folders import materialize
 
 THRESHOLD = 0.7
-# The most text of each class, in whole documents, that the dictionaries are built from.
+# About the most text of each class, in whole documents, that the dictionaries are built from.
 SAMPLE_BYTES = 2**23
 DICTIONARY_BYTES = 2**18
 
@@ -51,7 +54,12 @@ class QualityModel:
 
         def prepare():
             bad, good = map(_compressor, dictionaries)
-            return lambda text: (len(bad.compress(text)) - len(good.compress(text))) / (len(text) + _SHORT_BYTES)
+
+            def saved_per_byte(text: bytes) -> float:
+                saved = sum(len(bad.compress(piece)) - len(good.compress(piece)) for piece in _pieces(text))
+                return saved / (len(text) + _SHORT_BYTES)
+
+            return saved_per_byte
 
         return per_row(prepare, "double", text_bytes(column))
 
@@ -64,7 +72,7 @@ class QualityModel:
 def train(docs: DataFrame, labels: DataFrame, sample_bytes: int = SAMPLE_BYTES) -> QualityModel:
     """Learn from ``labels``, which has ``doc_id`` and a ``quality`` of 0 or 1.
 
-    A hash of the text picks up to half of each class, and at most ``sample_bytes`` of it, for the dictionaries. All
+    A hash of the text picks up to half of each class, and up to about ``sample_bytes``, for the dictionaries. All
     other labelled documents calibrate the score, through a histogram of bounded size.
     """
     verdicts = labels.groupBy("doc_id").agg(F.avg(F.col("quality").cast("int")).alias("label"))
@@ -77,9 +85,8 @@ def train(docs: DataFrame, labels: DataFrame, sample_bytes: int = SAMPLE_BYTES)
     draw = F.pmod(F.xxhash64(text_bytes()), F.lit(2**53)) / 2**53
     in_sample = (draw < F.lit(shares)[F.col("label")]) & (size <= sample_bytes // 8)
 
-    sample = labelled.where(in_sample).select("label", draw, text_bytes()).distinct().collect()
-    texts = ([bytes(text) for own, _, text in sorted(sample) if own == label] for label in (0, 1))
-    model = QualityModel(*(_dictionary(b"".join(some)[:sample_bytes]) for some in texts))
+    sample = labelled.where(in_sample).select("label", text_bytes()).distinct().collect()
+    model = QualityModel(*(_dictionary(bytes(text) for own, text in sample if own == label) for label in (0, 1)))
 
     def rounded(value: Column, step: float) -> Column:
         return F.round(value / step) * step
@@ -108,11 +115,16 @@ def _shortness(column: str = "text") -> Column:
     return _SHORT_BYTES / (F.length(text_bytes(column)) + float(_SHORT_BYTES))
 
 
-def _dictionary(text: bytes) -> bytes:
-    if len(text) < _MIN_TRAINING_BYTES:
-        return text
-    pieces = [text[start : start + _PIECE_BYTES] for start in range(0, len(text), _PIECE_BYTES)]
-    size = min(DICTIONARY_BYTES, len(text) // 4)
+def _pieces(text: bytes) -> Iterator[bytes]:
+    return (text[start : start + _PIECE_BYTES] for start in range(0, len(text), _PIECE_BYTES))
+
+
+def _dictionary(texts: Iterable[bytes]) -> bytes:
+    """The pieces are shuffled by their hash, so the order in which the texts came does not matter."""
+    pieces = sorted({piece for text in texts for piece in _pieces(text)}, key=xxh64_intdigest)
+    if (n_bytes := sum(map(len, pieces))) < _MIN_TRAINING_BYTES:
+        return b"".join(pieces)
+    size = min(DICTIONARY_BYTES, n_bytes // 4)
     return zstandard.train_dictionary(size, pieces, k=256, d=8, split_point=1.0, level=_LEVEL).as_bytes()
 
 
