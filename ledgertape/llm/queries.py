@@ -1,7 +1,6 @@
 """Each operator with its production settings, as a function of a session and a folder of Parquet tables."""
 
 import posixpath
-from importlib.resources import files
 from itertools import cycle
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,16 +24,37 @@ N_SHARDS = 8
 # Sources in order weigh 3, 1, 2, 3, 1, 2 and so on, and share one and a half times the corpus.
 MIX = mixing.Recipe(weights=lambda sources: dict(zip(sources, cycle((3, 1, 2)))), scale=1.5, max_repeats=2)
 
+# The rows of ``benchmark_contamination`` in DuckDB, for items of 13 tokens or more. It uses no spaced seeds: two
+# substitutions leave one of a window's three runs of four tokens whole.
+BENCHMARK_CONTAMINATION_SQL = r"""
+WITH texts AS (
+    SELECT is_item, id, regexp_extract_all(lower(text), '[\pL\pM\pN]+') AS tokens
+    FROM (SELECT false AS is_item, doc_id AS id, text FROM documents UNION SELECT true, item_id, text FROM benchmark)
+), windows AS (
+    SELECT is_item, id, start, list(token) OVER (PARTITION BY is_item, id ORDER BY start ROWS 12 PRECEDING) AS tokens
+    FROM (SELECT is_item, id, generate_subscripts(tokens, 1) - 13 AS start, unnest(tokens) AS token FROM texts)
+    QUALIFY start >= 0
+), runs AS (
+    SELECT *, unnest([hash(1, tokens[1:4]), hash(2, tokens[5:8]), hash(3, tokens[9:12])]) AS run FROM windows
+), matches AS (
+    SELECT DISTINCT d.id AS doc_id, i.id AS item_id, d.start
+    FROM runs AS d
+    JOIN runs AS i USING (run)
+    WHERE i.is_item AND NOT d.is_item
+        AND len(list_filter(list_zip(d.tokens, i.tokens), lambda pair: pair[1] <> pair[2])) <= 2
+)
+SELECT doc_id, count(start) > 0 AS contaminated, count(start) AS n_windows,
+    coalesce(array_to_string(list_sort(list(DISTINCT item_id)), ','), '') AS items
+FROM documents
+LEFT JOIN matches USING (doc_id)
+GROUP BY doc_id
+"""
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(posixpath.join(data_dir, f"{name}.parquet"))
 
 
-def sql_text(name: str) -> str:
-    """The DuckDB statement in ``sql/`` that gives the same rows as the query of that name."""
-    return (files(__package__) / "sql" / f"{name}.sql").read_text(encoding="utf-8")
-
-
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's probability under word counts and under the attention model, with a fifth held out."""
     return lm_scoring.score_documents(read_table(spark, data_dir, "documents"), held_out=fold_of(5) == 1)
