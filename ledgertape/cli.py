@@ -7,10 +7,13 @@ from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from ledgertape.defaults import BACKFILL_END, HISTORY_START
+from ledgertape.defaults import BACKFILL_END, EVENT_WINDOW, HISTORY_START
+from ledgertape.functions.identifiers import only_tickers
 from ledgertape.jobs import onboarding, publish, refresh, repair
 from ledgertape.jobs.inputs import Sources
+from ledgertape.operators.events import requested_returns
 from ledgertape.plans.catalog import named_queries
 from ledgertape.session import build_session
 from ledgertape.sources.schemas import MANAGED_TABLES
@@ -42,6 +45,11 @@ def _refresh(store: Store, args: Arguments) -> None:
     refresh.run_refresh(_sources(store, args), store, args.as_of).show()
 
 
+def _failures(store: Store, args: Arguments) -> None:
+    """Show why tickers failed in the refresh of the as-of day."""
+    _deliver(refresh.logged_failures(store, args.as_of), args)
+
+
 def _onboard(store: Store, args: Arguments) -> None:
     """Load newly tracked companies and suggest tags for those without revenue."""
     _deliver(onboarding.onboard_companies(_sources(store, args), store, args.as_of), args)
@@ -58,13 +66,18 @@ def _backfill_financials(store: Store, args: Arguments) -> None:
 
 
 def _load_foreign(store: Store, args: Arguments) -> None:
-    """Append the annual periods of foreign issuers to their own table."""
-    print(f"{repair.load_foreign_financials(_sources(store, args), store).count()} rows appended")
+    """Load the annual periods of foreign issuers into their own table."""
+    print(f"{repair.load_foreign_financials(_sources(store, args), store).count()} rows loaded")
 
 
 def _correct_prices(store: Store, args: Arguments) -> None:
-    """Rewrite the price table with the provider's newest bars."""
-    print(f"{repair.upsert_price_corrections(_sources(store, args), store, args.as_of).count()} rows stored")
+    """Replace stored bars by the provider's newest, rewriting only the partitions that change."""
+    print(f"{repair.upsert_price_corrections(_sources(store, args), store, args.as_of).count()} bars corrected")
+
+
+def _repair_financials(store: Store, args: Arguments) -> None:
+    """Keep one row of each repeated or overlapping period and quarantine the others."""
+    print(f"{repair.repair_financials(store).agg(F.sum('n_removed')).first()[0] or 0} rows quarantined")
 
 
 def _compact(store: Store, args: Arguments) -> None:
@@ -74,13 +87,23 @@ def _compact(store: Store, args: Arguments) -> None:
 
 
 def _publish(store: Store, args: Arguments) -> None:
-    """Write the dashboard's views for every saved selection."""
-    publish.publish_dashboard(store, store.read("selections"), args.out, args.as_of)
+    """Write the dashboard's views for every saved selection, or as it opens."""
+    if args.default:
+        publish.publish_default_dashboard(store, args.out, args.as_of)
+    else:
+        publish.publish_dashboard(store, store.read("selections"), args.out, args.as_of)
 
 
 def _view(store: Store, args: Arguments) -> None:
-    """Show one dashboard view for some companies and dates."""
-    _deliver(publish.live_view(store, args.name, args.tickers, args.start, args.end or args.as_of, args.as_of), args)
+    """Show one dashboard view, for all companies and days or for some."""
+    _deliver(publish.live_view(store, args.name, args.tickers, args.start, args.end, args.as_of), args)
+
+
+def _event_return(store: Store, args: Arguments) -> None:
+    """Show the return of some stocks around any date."""
+    asked = [(ticker, args.date, args.window) for ticker in args.tickers]
+    requests = store.spark.createDataFrame(asked, "ticker STRING, event_date DATE, window_rows INT")
+    _deliver(requested_returns(only_tickers(store.read("stock_prices"), args.tickers), requests), args)
 
 
 def _stream(store: Store, args: Arguments) -> None:
@@ -141,6 +164,7 @@ def _parser() -> argparse.ArgumentParser:
         return command
 
     add("refresh", _refresh, inputs)
+    add("failures", _failures, output)
     add("onboard", _onboard, inputs, output)
     backfill = add("backfill-prices", _backfill_prices, inputs)
     backfill.add_argument("--start", type=date.fromisoformat, default=HISTORY_START, help="first day to load")
@@ -148,13 +172,20 @@ def _parser() -> argparse.ArgumentParser:
     add("backfill-financials", _backfill_financials, inputs)
     add("load-foreign", _load_foreign, inputs)
     add("correct-prices", _correct_prices, inputs)
+    add("repair-financials", _repair_financials)
     add("compact", _compact).add_argument("table", choices=MANAGED_TABLES)
-    add("publish", _publish).add_argument("--out", required=True, help="new folder for the views")
+    publishing = add("publish", _publish)
+    publishing.add_argument("--out", required=True, help="new folder for the views")
+    publishing.add_argument("--default", action="store_true", help="all companies and days, not the saved selections")
     view = add("view", _view, output)
     view.add_argument("name", choices=publish.VIEW_ORDER)
-    view.add_argument("--tickers", nargs="+", required=True)
-    view.add_argument("--start", type=date.fromisoformat, default=HISTORY_START, help="first day to show")
-    view.add_argument("--end", type=date.fromisoformat, help="last day to show (default: the as-of day)")
+    view.add_argument("--tickers", nargs="+", help="default: all companies")
+    view.add_argument("--start", type=date.fromisoformat, help="first day to show (default: the first stored)")
+    view.add_argument("--end", type=date.fromisoformat, help="last day to show (default: the last stored)")
+    event_return = add("event-return", _event_return, output)
+    event_return.add_argument("--tickers", nargs="+", required=True)
+    event_return.add_argument("--date", type=date.fromisoformat, required=True)
+    event_return.add_argument("--window", type=int, default=EVENT_WINDOW, help="trading days on each side")
     stream = add("stream", _stream, inputs)
     stream.add_argument("name", choices=["prices", "financials", "marks", "deliveries", "event-returns"])
     stream.add_argument("--landing", required=True, help="folder in which the files land")

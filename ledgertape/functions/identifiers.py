@@ -1,6 +1,8 @@
 """Filer numbers as text."""
 
-from pyspark.sql import Column
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 CIK_DIGITS = 10
@@ -10,3 +12,8 @@ def padded_cik(cik: Column) -> Column:
     """The filer number with leading zeros. A longer number is never cut, and null stays null."""
     digits = cik.cast("string")
     return F.when(F.length(digits) < CIK_DIGITS, F.lpad(digits, CIK_DIGITS, "0")).otherwise(digits)
+
+
+def only_tickers(rows: DataFrame, tickers: Sequence[str] | None) -> DataFrame:
+    """The rows of some tickers, by a filter that reaches the scan; all rows for ``None``."""
+    return rows if tickers is None else rows.where(F.col("ticker").isin(*tickers))

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ledgertape.sources.directory_files import read_directory_files
-from ledgertape.sources.fact_files import load_fact_files
+from ledgertape.sources.fact_files import list_fact_files, load_fact_files
 from ledgertape.sources.price_files import read_price_files
 from ledgertape.sources.store import Store
 
@@ -29,6 +31,22 @@ class Sources:
             return read_price_files(self.landed.spark, self.price_files)
         return self.landed.read("price_feed")
 
+    def price_landings(self, skip: Collection[int] = ()) -> DataFrame:
+        """The feed with each row's ``landing``, a hash of its file's path, size and time, less the files to ``skip``.
+
+        Spark tests the filter on its listing of the files, so a skipped one is never opened.
+        """
+        landing = "xxhash64(_metadata.file_path, _metadata.file_size, _metadata.file_modification_time)"
+        feed = self.price_feed()
+        if skip:
+            feed = feed.where(f"{landing} NOT IN ({', '.join(f'{number:d}L' for number in skip)})")
+        return feed.withColumn("landing", F.expr(landing))
+
+    def filers_with_documents(self) -> DataFrame:
+        """The ``cik`` of every document, readable or not. No body is read."""
+        listed = list_fact_files(self.landed.spark, self.fact_files) if self.fact_files else self.documents()
+        return listed.select("cik")
+
     def documents(self) -> DataFrame:
         if self.fact_files:
             return load_fact_files(self.landed.spark.read, self.fact_files)

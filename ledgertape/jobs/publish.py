@@ -1,15 +1,20 @@
-"""Serve the dashboard's views: written in advance for every saved selection, or computed live for one."""
+"""Serve the dashboard's views: written in advance for every saved selection or for none, or computed live."""
 
 import posixpath
 from collections.abc import Callable, Sequence
 from datetime import date
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgertape.jobs.threads import side_by_side
+from ledgertape.functions.identifiers import only_tickers
 from ledgertape.operators import dashboard
+from ledgertape.operators.dashboard import Filters, Financials
+from ledgertape.operators.fundamentals import Accounts
+from ledgertape.operators.prices import price_date_bounds
+from ledgertape.scaling.skew import HotKeys
+from ledgertape.scaling.threads import side_by_side
 from ledgertape.sources.store import Store
 
 # The views, and the order in which the rows of each are shown. A minus sign means descending.
@@ -29,6 +34,15 @@ MANIFEST_COUNTS = {
     "growth_rows": "revenue_growth_by_year",
     "comparison_rows": "selection_comparison",
 }
+# What the manifest of the default dashboard calls each view.
+SHORT_NAMES = {
+    "summary_cards": "cards",
+    "price_history": "prices",
+    "event_markers": "events",
+    "selection_comparison": "comparison",
+    "revenue_growth_by_year": "growth",
+    "revenue_vs_income": "amounts",
+}
 _TICKER_TABLES = ("stock_prices", "financials", "companies")
 
 
@@ -38,55 +52,95 @@ def publish_dashboard(store: Store, selections: DataFrame, folder: str, as_of: d
     Files are sorted by selection, so that a reader of one skips the rest. The manifest is counted from the written
     views and is written last: its presence means that they are complete.
     """
+    views = _write_views(store, Filters.of(selections), folder, as_of)
+    rows = selections.select("selection_id", F.lit("selections").alias("view"))
+    for view in MANIFEST_COUNTS.values():
+        rows = rows.union(views[view].select("selection_id", F.lit(view)))
+    counts = (F.count_if(F.col("view") == view).alias(column) for column, view in MANIFEST_COUNTS.items())
+    return _write(folder, "manifest", rows.groupBy("selection_id").agg(*counts))
+
+
+def publish_default_dashboard(store: Store, folder: str, as_of: date) -> DataFrame:
+    """Write the views as the dashboard opens, for all companies over all stored days; return a manifest by view."""
+    start, end = price_date_bounds(store.read("stock_prices")).first()
+    views = _write_views(store, Filters.all_companies(store.read("companies"), start, end), folder, as_of)
 
-    def write(name: str, build: Callable[[], DataFrame]) -> DataFrame:
-        rows, path = build(), posixpath.join(folder, name)
-        rows.sortWithinPartitions(*_order(name)).write.parquet(path)
-        return store.spark.read.schema(rows.schema).parquet(path)
-
-    events = store.read("policy_events")
-    builders = _builders(selections, *store.tables(*_TICKER_TABLES), as_of)
-    written = side_by_side(store.spark, *(partial(write, name, build) for name, build in builders.items()))
-    views = dict(zip(builders, written))
-    views["event_markers"] = write(
-        "event_markers", lambda: dashboard.event_markers(selections, views["price_history"], events)
-    )
-    return write("manifest", lambda: _manifest(selections, views))
-
-
-def live_view(store: Store, name: str, tickers: Sequence[str], start: date, end: date, as_of: date) -> DataFrame:
-    """One view for one filter state, in order. The tickers reach the Parquet scans, which skip all other rows."""
-    selection = dashboard.single_selection(store.spark, tickers, start, end)
-    chosen = (table.where(F.col("ticker").isin(*tickers)) for table in store.tables(*_TICKER_TABLES))
-    builders = _builders(selection, *chosen, as_of)
+    def described(name: str, rows: DataFrame) -> DataFrame:
+        n_tickers = {"summary_cards": F.sum("companies_tracked"), "event_markers": F.lit(0).cast("bigint")}
+        return rows.agg(
+            F.lit(SHORT_NAMES[name]).alias("view_name"),
+            F.lit(start).cast("date").alias("range_start"),
+            F.lit(end).cast("date").alias("range_end"),
+            F.count("*").alias("n_rows"),
+            n_tickers.get(name, F.count_distinct("ticker")).alias("n_tickers"),
+        )
+
+    return _write(folder, "manifest", reduce(DataFrame.union, map(described, views, views.values())))
+
+
+def live_view(
+    store: Store, name: str, tickers: Sequence[str] | None, start: date | None, end: date | None, as_of: date
+) -> DataFrame:
+    """One view for one filter state, in order. Without tickers it shows all, and without dates all stored days.
+
+    Given tickers reach the Parquet scans, which skip all other rows.
+    """
+    if start is None or end is None:
+        first, last = price_date_bounds(store.read("stock_prices")).first()
+        start, end = start or first, end or last
+    prices, financials, companies = (only_tickers(table, tickers) for table in store.tables(*_TICKER_TABLES))
+    if tickers is None:
+        filters = Filters.all_companies(companies, start, end)
+    else:
+        filters = Filters.of(dashboard.single_selection(store.spark, tickers, start, end))
+    builders = _builders(filters, prices, financials, companies, as_of)
     if name == "event_markers":
-        view = dashboard.event_markers(selection, builders["price_history"](), store.read("policy_events"))
+        view = dashboard.event_markers(filters, builders["price_history"](), store.read("policy_events"))
     else:
         view = builders[name]()
     return view.orderBy(*_order(name)).drop("selection_id")
 
 
+def _write_views(store: Store, filters: Filters, folder: str, as_of: date) -> dict[str, DataFrame]:
+    """Each table is probed for hot tickers once, and growth is computed once, for all views."""
+    prices, financials, companies = store.tables(*_TICKER_TABLES)
+    accounts = Accounts.of(financials, companies, filters.members).written_down()
+    builders = _builders(filters, prices, accounts, companies, as_of, accounts.popular)
+
+    def write(name: str) -> dict[str, DataFrame]:
+        written = {name: _write(folder, name, builders[name]())}
+        if name == "price_history":
+            markers = dashboard.event_markers(filters, written[name], store.read("policy_events"))
+            written["event_markers"] = _write(folder, "event_markers", markers)
+        return written
+
+    return reduce(dict.__or__, side_by_side(store.spark, *(partial(write, name) for name in builders)))
+
+
 def _builders(
-    selections: DataFrame, prices: DataFrame, financials: DataFrame, companies: DataFrame, as_of: date
+    filters: Filters,
+    prices: DataFrame,
+    financials: Financials,
+    companies: DataFrame,
+    as_of: date,
+    popular: HotKeys | None = None,
 ) -> dict[str, Callable[[], DataFrame]]:
-    """Building a view probes for hot tickers, so each is built only when it is wanted."""
+    """Building a view may probe for hot tickers, so each is built only when it is wanted."""
     return {
-        "summary_cards": lambda: dashboard.summary_cards(selections, financials, as_of),
-        "price_history": lambda: dashboard.price_history(selections, prices),
-        "selection_comparison": lambda: dashboard.selection_comparison(selections, financials, companies),
-        "revenue_growth_by_year": lambda: dashboard.revenue_growth_by_year(selections, financials),
-        "revenue_vs_income": lambda: dashboard.revenue_vs_income(selections, financials),
+        "summary_cards": lambda: dashboard.summary_cards(filters, financials, as_of),
+        "price_history": lambda: dashboard.price_history(filters, prices, popular),
+        "selection_comparison": lambda: dashboard.selection_comparison(filters, financials, companies),
+        "revenue_growth_by_year": lambda: dashboard.revenue_growth_by_year(filters, financials),
+        "revenue_vs_income": lambda: dashboard.revenue_vs_income(filters, financials),
     }
 
 
+def _write(folder: str, name: str, rows: DataFrame) -> DataFrame:
+    path = posixpath.join(folder, name)
+    (rows.sortWithinPartitions(*_order(name)) if "selection_id" in rows.columns else rows).write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def _order(view: str) -> list[Column]:
     names = ("selection_id", *VIEW_ORDER.get(view, ()))
     return [F.desc_nulls_last(name[1:]) if name.startswith("-") else F.asc(name) for name in names]
-
-
-def _manifest(selections: DataFrame, views: dict[str, DataFrame]) -> DataFrame:
-    rows = selections.select("selection_id", F.lit("selections").alias("view"))
-    for view in MANIFEST_COUNTS.values():
-        rows = rows.union(views[view].select("selection_id", F.lit(view)))
-    counts = (F.count_if(F.col("view") == view).alias(column) for column, view in MANIFEST_COUNTS.items())
-    return rows.groupBy("selection_id").agg(*counts)

@@ -1,7 +1,9 @@
-"""The daily refresh: append what is newer than each ticker's high-water marks.
+"""The daily refresh: append what is newer than each ticker's high-water marks, at the cost of what is new.
 
-The stored tables are the only state. Each append is all or nothing, so to resume a run that stopped, run it again.
-The same job builds a store from nothing, since a table that is missing reads as empty.
+The marks are saved with each load, so history is not scanned for them. The store also notes which landed price files
+are finished and for which tickers, so those files are read again only when a ticker joins the watchlist. A load and
+its log count together or not at all: to resume a run that stopped, run it again. The same job builds a store from
+nothing, since a table that is missing reads as empty.
 """
 
 import logging
@@ -11,8 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgertape.jobs.inputs import Sources
-from ledgertape.jobs.threads import side_by_side
 from ledgertape.operators import filing_loads, price_loads
+from ledgertape.scaling.threads import side_by_side
 from ledgertape.sources.folders import materialize
 from ledgertape.sources.store import Store
 
@@ -22,50 +24,84 @@ logger = logging.getLogger(__name__)
 def run_refresh(sources: Sources, store: Store, as_of: date) -> DataFrame:
     """Load prices, then financials, and return one row with the number of rows that each table gained.
 
-    Every ticker's outcome goes to ``load_log``; one that fails is logged there and does not stop the others. A table
-    and its log come from the same pending rows, which are written down so that each source is read only once.
+    Every ticker's outcome goes to ``load_log``, with the cause if it failed; that does not stop the others. A second
+    run for the same day logs only what it loads and causes that are new.
     """
-
-    def load(dataset: str, table: str, rows: DataFrame, outcomes: DataFrame) -> int:
-        gained = store.append(table, rows).count()
-        run = {"logged_at": F.current_timestamp(), "as_of": F.lit(as_of), "dataset": F.lit(dataset)}
-        store.append("load_log", outcomes.withColumns(run))
-        logger.info("Appended %d rows to %s as of %s", gained, table, as_of)
-        return gained
-
-    def load_prices() -> int:
-        ranges = materialize(_price_ranges(sources, store, as_of))
-        bars = materialize(price_loads.pending_bars(sources.price_feed(), ranges))
-        outcomes = price_loads.price_refresh_status(ranges, bars)
-        return load("prices", "stock_prices", price_loads.bars_after_mark(bars), outcomes)
-
-    def parse_filings() -> DataFrame:
-        return materialize(_pending_periods(sources, store))
-
-    new_price_rows, periods = side_by_side(store.spark, load_prices, parse_filings)
-    outcomes = filing_loads.financial_refresh_status(sources.watchlist(), periods)
-    new_financial_rows = load("financials", "financials", filing_loads.periods_after_mark(periods), outcomes)
-
+    new_price_rows, (marks, periods) = side_by_side(
+        store.spark,
+        lambda: refresh_prices(sources, store, as_of, logged=True).count(),
+        lambda: _pending_periods(sources, store),
+    )
+    outcomes = filing_loads.financial_refresh_outcomes(
+        sources.watchlist(), sources.directory(), sources.filers_with_documents(), periods
+    )
+    log = _log(store, "financials", "financials", outcomes, as_of)
+    new_financial_rows = _append_periods(store, marks, periods, log).count()
+    logger.info("Appended %d bars and %d annual figures as of %s", new_price_rows, new_financial_rows, as_of)
     return store.spark.range(1, numPartitions=1).select(
         F.lit(new_price_rows).cast("bigint").alias("new_price_rows"),
         F.lit(new_financial_rows).cast("bigint").alias("new_financial_rows"),
     )
 
 
-def refresh_prices(sources: Sources, store: Store, as_of: date) -> DataFrame:
-    """The price load alone and without a log. Returns the appended bars."""
-    pending = price_loads.pending_bars(sources.price_feed(), _price_ranges(sources, store, as_of))
-    return store.append("stock_prices", price_loads.bars_after_mark(pending))
+def refresh_prices(sources: Sources, store: Store, as_of: date, logged: bool = False) -> DataFrame:
+    """The price load alone. Returns the appended bars."""
+    store.recover("stock_prices")
+    watchlist, followed = price_loads.tracked_tickers(sources.watchlist()), store.read("feed_tickers")
+    finished = [landing for (landing,) in store.read("feed_files").collect()]
+    has_newcomers = not finished or not watchlist.join(followed, "ticker", "left_anti").isEmpty()
+    feed = sources.price_landings(skip=[] if has_newcomers else finished)
+
+    def pending() -> tuple[DataFrame, ...]:
+        marks = materialize(store.marks("stock_prices"))
+        ranges = price_loads.price_refresh_ranges(watchlist, marks, as_of)
+        return marks, ranges, materialize(price_loads.pending_bars(feed, ranges))
+
+    def newly_finished() -> DataFrame:
+        return materialize(price_loads.finished_landings(feed, as_of).subtract(store.read("feed_files")))
+
+    (marks, ranges, bars), files = side_by_side(store.spark, pending, newly_finished)
+    outcomes = price_loads.price_refresh_outcomes(ranges, bars, failed_before=followed.where("has_failed"))
+    # The tickers are noted before the files: a file counts as finished for whichever tickers are noted.
+    companions = {"feed_tickers": outcomes, "feed_files": files}
+    companions |= _log(store, "stock_prices", "prices", outcomes, as_of) if logged else {}
+    new_bars = price_loads.bars_after_mark(bars)
+    return store.append("stock_prices", new_bars, companions, _advanced(marks, new_bars))
 
 
 def refresh_financials(sources: Sources, store: Store) -> DataFrame:
     """The filings load alone and without a log. Returns the appended periods."""
-    return store.append("financials", filing_loads.periods_after_mark(_pending_periods(sources, store)))
+    return _append_periods(store, *_pending_periods(sources, store), {})
+
+
+def logged_failures(store: Store, as_of: date) -> DataFrame:
+    """Why tickers failed in the refresh of one day, from the log."""
+    failures = store.read("load_log", [as_of.isoformat()]).where(F.col("cause").isNotNull())
+    return failures.select("dataset", "ticker", "cause", "cik")
+
+
+def _pending_periods(sources: Sources, store: Store) -> tuple[DataFrame, DataFrame]:
+    """The marks and the periods after them, written down so that each document is parsed only once."""
+    marks = materialize(store.marks("financials"))
+    return marks, materialize(filing_loads.pending_periods(*sources.filings(), marks))
+
+
+def _append_periods(store: Store, marks: DataFrame, pending: DataFrame, log: dict[str, DataFrame]) -> DataFrame:
+    periods = filing_loads.periods_after_mark(pending)
+    return store.append("financials", periods, log, _advanced(marks, periods))
 
 
-def _price_ranges(sources: Sources, store: Store, as_of: date) -> DataFrame:
-    return price_loads.price_refresh_ranges(sources.watchlist(), store.read("stock_prices"), as_of)
+def _advanced(marks: DataFrame, new_rows: DataFrame) -> DataFrame:
+    _, day = marks.columns
+    return marks.union(new_rows.select("ticker", day)).groupBy("ticker").agg(F.max(day).alias(day))
 
 
-def _pending_periods(sources: Sources, store: Store) -> DataFrame:
-    return filing_loads.pending_periods(*sources.filings(), store.read("financials"))
+def _log(store: Store, table: str, dataset: str, outcomes: DataFrame, as_of: date) -> dict[str, DataFrame]:
+    """The outcomes that the day's log does not tell yet, as a companion of the write to ``table``."""
+    store.recover(table)
+    logged = store.read("load_log", [as_of.isoformat()]).where(F.col("dataset") == dataset)
+    told = logged.select(F.col("ticker").alias("told_ticker"), F.col("cause").alias("told_cause"))
+    is_told = (F.col("ticker") == F.col("told_ticker")) & F.col("cause").eqNullSafe(F.col("told_cause"))
+    untold = outcomes.join(told, is_told & (F.col("n_rows") == 0), "left_anti")
+    run = {"logged_at": F.current_timestamp(), "as_of": F.lit(as_of), "dataset": F.lit(dataset)}
+    return {"load_log": untold.withColumns(run)}

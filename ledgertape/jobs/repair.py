@@ -1,12 +1,15 @@
-"""Jobs for what the daily refresh never revisits: old history, holes and revised bars."""
+"""Jobs for what the daily refresh never revisits: old history, holes, revised bars and doubled periods."""
 
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ledgertape.defaults import BACKFILL_END, HISTORY_START
 from ledgertape.jobs.inputs import Sources
-from ledgertape.operators import filing_loads, price_loads, reconcile
+from ledgertape.operators import filing_loads, foreign, overlaps, price_loads, reconcile
+from ledgertape.scaling.skew import hot_keys
+from ledgertape.sources.schemas import BAR_KEY, PERIOD_KEY
 from ledgertape.sources.store import Store
 
 
@@ -19,23 +22,37 @@ def backfill_prices(sources: Sources, store: Store, start: date = HISTORY_START,
 
 def backfill_financials(sources: Sources, store: Store) -> DataFrame:
     """Append every annual period that the store lacks, and return them. Run it after adding a tag to the tag map."""
-    return _append_missing(store, "financials", reconcile.build_financials(*sources.filings()))
+    periods = reconcile.build_financials(*sources.filings())
+    return store.append("financials", filing_loads.missing_periods(periods, store.read("financials")))
 
 
 def load_foreign_financials(sources: Sources, store: Store) -> DataFrame:
-    """Append the unstored periods of foreign issuers, and return them.
+    """Store the years of foreign issuers that are new, or whose currency or rate has changed, and return them.
 
     They have a table of their own because their amounts are not all in dollars.
     """
-    return _append_missing(store, "foreign_financials", reconcile.foreign_financials(*sources.filings()))
+    extras = sources.landed.tables("foreign_documents", "foreign_tag_map", "exchange_rates")
+    periods = foreign.foreign_financials(sources.watchlist(), sources.directory(), sources.documents(), *extras)
+    return store.upsert("foreign_financials", periods.subtract(store.read("foreign_financials")), PERIOD_KEY)
 
 
 def upsert_price_corrections(sources: Sources, store: Store, as_of: date, start: date = HISTORY_START) -> DataFrame:
-    """Replace revised bars, insert missing ones and drop their doubles. Rewrites and returns the price table."""
+    """Replace revised bars, insert missing ones and drop their doubles. Returns the bars that were put in.
+
+    Only the partitions that hold a change are rewritten, so a rerun writes nothing.
+    """
     stored = store.read("stock_prices")
-    corrected = price_loads.corrected_prices(sources.price_feed(), stored, sources.watchlist(), start, as_of)
-    return store.replace("stock_prices", corrected)
+    corrections = price_loads.price_corrections(sources.price_feed(), stored, sources.watchlist(), start, as_of)
+    return store.upsert("stock_prices", corrections, BAR_KEY, hot_keys(stored, "ticker"))
 
 
-def _append_missing(store: Store, table: str, periods: DataFrame) -> DataFrame:
-    return store.append(table, filing_loads.missing_periods(periods, store.read(table)))
+def repair_financials(store: Store) -> DataFrame:
+    """Keep one row of each repeated or overlapping period, and move the others to ``quarantined_financials``.
+
+    Returns all rows that stay, with ``n_removed``. Only the partitions that lose a row are rewritten.
+    """
+    store.recover("financials")
+    kept, removed = overlaps.repair_periods(store.read("financials"))
+    touched = store.partitions_of("financials", kept.where(F.col("n_removed") > 0))
+    store.rewrite("financials", kept, touched, {"quarantined_financials": removed})
+    return store.read("financials").join(kept.select(*PERIOD_KEY, "n_removed"), list(PERIOD_KEY))

@@ -2,10 +2,11 @@
 
 This is an interrupted time series with a comparison group. A straight line through a company's last fiscal years
 before the event says what its first full year after it would have been; the company's *surprise* is what it
-reported minus that. A sector's ``effect`` is its mean surprise, in percentage points.
+reported minus that. A sector's ``effect`` is its mean surprise, in percentage points. No figure is clipped, so a
+company with a tiny base can dominate that mean; ``median_effect`` is the robust one beside it.
 
 A recession or a neighbouring event surprises every sector alike. ``relative_effect`` takes out the mean surprise of
-all other sectors, and is the better guide to what a policy did to this one.
+the other sectors at which the event did not aim, and is the better guide to what a policy did to this one.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -15,52 +16,76 @@ from ledgertape.functions.numbers import percent, percent_change
 from ledgertape.operators.events import events_since
 from ledgertape.operators.fiscal_years import company_years
 from ledgertape.operators.sectors import ticker_sectors
+from ledgertape.scaling.ordering import median_by_row_numbers, with_row_numbers
 from ledgertape.scaling.ranges import DECADE_BINS
+from ledgertape.scaling.skew import hot_keys
 
 TREND_YEARS = 6
 MIN_TREND_YEARS = 3
-# A figure beyond this many percent comes from a tiny base. It is clipped so that it cannot dominate its sector.
-OUTCOME_LIMIT = 100.0
-_Z_95 = 1.959964
+# The 97.5% quantile of Student's t for 1 to 10 degrees of freedom, and the coefficients of its series in one over the
+# degrees of freedom (Abramowitz and Stegun, 26.7.5), which is exact to five places beyond those.
+_T_QUANTILES = (12.706205, 4.302653, 3.182446, 2.776445, 2.570582, 2.446912, 2.364624, 2.306004, 2.262157, 2.228139)
+_T_SERIES = (1.959964, 2.372271, 2.822499, 2.555850, 1.589534)
 
 
 def policy_effect_estimate(
-    financials: DataFrame, events: DataFrame, companies: DataFrame, trend_years: int = TREND_YEARS
+    financials: DataFrame,
+    events: DataFrame,
+    companies: DataFrame,
+    targets: DataFrame | None = None,
+    trend_years: int = TREND_YEARS,
 ) -> DataFrame:
-    """One row per event date, sector and outcome. Errors and 95% intervals are null for a single company."""
-    surprise = F.col("observed") - F.col("expected")
+    """One row per event date, sector and outcome. Errors and 95% intervals are null for a single company.
+
+    ``targets`` lists the ``sector`` values at which each ``event_date`` aimed. Without it, none counts as targeted.
+    """
+    group = ["sector", "event_date", "outcome"]
+    surprises = _company_surprises(financials, events, trend_years).join(ticker_sectors(companies), "ticker")
+    surprises = surprises.withColumn("surprise", F.col("observed") - F.col("expected"))
     sectors = (
-        _company_surprises(financials, events, trend_years)
-        .join(ticker_sectors(companies), "ticker")
+        with_row_numbers(surprises, group, ["surprise"], hot_keys(companies, "sector"))
         .groupBy("event_date", "sector", "outcome")
         .agg(
             F.count("*").alias("n_companies"),
             F.avg("expected").alias("expected_pct"),
             F.avg("observed").alias("observed_pct"),
-            F.avg(surprise).alias("effect"),
-            (F.stddev_samp(surprise) / F.sqrt(F.count("*"))).alias("std_error"),
+            F.avg("surprise").alias("effect"),
+            median_by_row_numbers("surprise").alias("median_effect"),
+            (F.stddev_samp("surprise") / F.sqrt(F.count("*"))).alias("std_error"),
         )
     )
-    n, effect, margin_of_error = F.col("n_companies"), F.col("effect"), _Z_95 * F.col("std_error")
-    industry = Window.partitionBy("event_date", "outcome")
-    effect_elsewhere = F.try_divide(F.sum(n * effect).over(industry) - n * effect, F.sum(n).over(industry) - n)
-    return sectors.withColumns(
+    aimed = (sectors.limit(0) if targets is None else targets).select("event_date", "sector").distinct()
+    sectors = sectors.join(aimed.withColumn("is_targeted", F.lit(True)), ["event_date", "sector"], "left")
+
+    effect, margin_of_error = F.col("effect"), t_quantile(F.col("n_companies") - 1) * F.col("std_error")
+    untouched = F.when(F.col("is_targeted"), 0).otherwise(F.col("n_companies"))
+
+    def elsewhere(value: Column) -> Column:
+        return F.sum(value).over(Window.partitionBy("event_date", "outcome")) - value
+
+    return sectors.fillna({"is_targeted": False}).withColumns(
         {
             "ci_low": effect - margin_of_error,
             "ci_high": effect + margin_of_error,
-            "relative_effect": effect - effect_elsewhere,
+            "relative_effect": effect - F.try_divide(elsewhere(untouched * effect), elsewhere(untouched)),
         }
     )
 
 
+def t_quantile(degrees: Column) -> Column:
+    """How many standard errors a 95% interval reaches to each side; null without a degree of freedom."""
+    series = sum(F.try_divide(F.lit(factor), F.pow(degrees, power)) for power, factor in enumerate(_T_SERIES))
+    return F.coalesce(F.get(F.lit(list(_T_QUANTILES)), (degrees - 1).try_cast("int")), series)
+
+
 def _company_surprises(financials: DataFrame, events: DataFrame, trend_years: int) -> DataFrame:
     """The ``observed`` and ``expected`` outcome of the fiscal year that starts within a year after each event."""
     event, start, end = F.col("event_date"), F.col("period_start"), F.col("period_end")
     outcomes = F.create_map(
         F.lit("revenue_growth"),
-        _clipped(percent_change(F.col("revenue"), F.when(F.col("previous_revenue") > 0, F.col("previous_revenue")))),
+        percent_change(F.col("revenue"), F.when(F.col("previous_revenue") > 0, F.col("previous_revenue"))),
         F.lit("net_margin"),
-        _clipped(percent(F.col("income"), F.col("revenue"))),
+        percent(F.col("income"), F.col("revenue")),
     )
     years = company_years(financials).where((F.col("revenue") > 0) & (start < end)).withColumn("outcomes", outcomes)
     around_events = (
@@ -82,7 +107,3 @@ def _company_surprises(financials: DataFrame, events: DataFrame, trend_years: in
         )
         .where((F.col("n_before") >= MIN_TREND_YEARS) & F.col("observed").isNotNull())
     )
-
-
-def _clipped(value: Column) -> Column:
-    return F.when(F.abs(value) > OUTCOME_LIMIT, F.signum(value) * OUTCOME_LIMIT).otherwise(value)

@@ -9,7 +9,7 @@ from ledgertape.defaults import EVENT_WINDOW
 from ledgertape.operators.events import event_window_returns
 from ledgertape.sources.folders import materialize
 
-_MAX_ITERATIONS = 50
+MAX_ITERATIONS = 500
 _MAX_STARTS = 20
 
 
@@ -29,20 +29,27 @@ def response_profiles(prices: DataFrame, events: DataFrame, window: int = EVENT_
     )
 
 
-def event_response_clusters(prices: DataFrame, events: DataFrame, k: int = 4, window: int = EVENT_WINDOW) -> DataFrame:
-    """Cluster the profiles by k-means. There are ``k`` clusters, or one per profile if there are fewer of those."""
+def event_response_clusters(
+    prices: DataFrame, events: DataFrame, k: int = 4, window: int = EVENT_WINDOW, max_iterations: int = MAX_ITERATIONS
+) -> DataFrame:
+    """Cluster the profiles by k-means. There are ``k`` clusters, or one per profile if there are fewer of those.
+
+    A fit whose centres still move after ``max_iterations`` is an error, never a result.
+    """
     profiles = materialize(response_profiles(prices, events, window))
     k = profiles.select("profile").distinct().limit(k).count()
     if k < 2:
         return profiles.select("ticker", "n_events", F.lit(0).alias("cluster_id"))
     points = profiles.withColumn("features", array_to_vector("profile"))
-    return _fit(points, k).transform(points).select("ticker", "n_events", "cluster_id")
+    return _fit(points, k, max_iterations).transform(points).select("ticker", "n_events", "cluster_id")
 
 
-def _fit(points: DataFrame, k: int) -> KMeansModel:
+def _fit(points: DataFrame, k: int, max_iterations: int) -> KMeansModel:
     """An unlucky start leaves a cluster empty; the next seed is then tried."""
     for seed in range(_MAX_STARTS):
-        model = KMeans(k=k, seed=seed, maxIter=_MAX_ITERATIONS, predictionCol="cluster_id").fit(points)
+        model = KMeans(k=k, seed=seed, maxIter=max_iterations + 1, predictionCol="cluster_id").fit(points)
+        if model.summary.numIter > max_iterations:
+            raise RuntimeError(f"k-means has not converged in {max_iterations} iterations; allow more.")
         if all(model.summary.clusterSizes):
             return model
     raise RuntimeError(f"k-means left a cluster empty in each of {_MAX_STARTS} starts.")

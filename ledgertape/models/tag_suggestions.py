@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from ledgertape.defaults import REVENUE
 from ledgertape.operators.documents import ANNUAL_FORM, document_tags, explode_entries, is_annual
-from ledgertape.operators.reconcile import FOREIGN_FORMS, is_revenue_like
+from ledgertape.operators.foreign import FOREIGN_FORMS
+from ledgertape.operators.reconcile import is_revenue_like
 from ledgertape.sources.folders import materialize
 
 logger = logging.getLogger(__name__)

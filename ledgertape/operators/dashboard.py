@@ -2,9 +2,15 @@
 
 A *selection* is a list of tickers and a date range that includes both ends. Null and repeated tickers in a list
 are ignored. A half-picked or reversed range holds nothing, which gives empty views rather than errors.
+
+Each view takes the ``selections`` table or ``Filters``. Views of the financials take that table or ``Accounts``; a
+job that makes several prepares those once.
 """
 
+from __future__ import annotations
+
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -12,15 +18,43 @@ from pyspark.sql import functions as F
 
 from ledgertape.defaults import CORE_METRICS, NET_INCOME
 from ledgertape.operators import fundamentals
+from ledgertape.operators.fundamentals import ROWS_PER_MEMBER, Accounts
 from ledgertape.operators.prices import stored_range
-from ledgertape.scaling.ranges import DECADE_BINS, range_join
-from ledgertape.scaling.skew import hot_keys, hot_keys_of_each, join_by_ticker, salted_join
+from ledgertape.scaling.ranges import DECADE_BINS, YEAR_BINS, range_join
+from ledgertape.scaling.skew import HotKeys, hot_keys, hot_keys_of_each, join_by_ticker, salted_join
 from ledgertape.sources.schemas import literal_table
 
 NO_LEADER = "N/A"
 NET_INCOME_LABEL = "Net income"
-# About how many rows of a view each selected ticker brings.
-_FAN_OUT = 25
+_STATE = ("selection_id", "range_start", "range_end")
+
+
+@dataclass(frozen=True)
+class Filters:
+    """Selections without their lists: ``states`` has each range with ``n_tickers``, ``members`` a row per ticker."""
+
+    states: DataFrame
+    members: DataFrame
+
+    @classmethod
+    def of(cls, selections: DataFrame | Filters) -> Filters:
+        if isinstance(selections, Filters):
+            return selections
+        chosen = F.array_distinct(F.array_compact("tickers"))
+        states = selections.select(*_STATE, F.zeroifnull(F.array_size(chosen)).cast("bigint").alias("n_tickers"))
+        return cls(states, selections.select(*_STATE, F.explode(chosen).alias("ticker")))
+
+    @classmethod
+    def all_companies(cls, companies: DataFrame, start: date | None, end: date | None) -> Filters:
+        """One selection of every listed company. They stay rows, as one list of them could be of any length."""
+        state = {"selection_id": F.lit(1).cast("bigint")}
+        state |= {"range_start": F.lit(start).cast("date"), "range_end": F.lit(end).cast("date")}
+        tickers = companies.select("ticker").dropna().distinct()
+        return cls(tickers.agg(F.count("*").alias("n_tickers")).withColumns(state), tickers.withColumns(state))
+
+
+Selections = DataFrame | Filters
+Financials = DataFrame | Accounts
 
 
 def single_selection(spark: SparkSession, tickers: Sequence[str], start: date | None, end: date | None) -> DataFrame:
@@ -40,44 +74,48 @@ def filter_options(companies: DataFrame, prices: DataFrame) -> DataFrame:
     return listed.withColumn("stored", stored_range(prices)).select(*listed.columns, "stored.*")
 
 
-def summary_cards(selections: DataFrame, financials: DataFrame, as_of: date) -> DataFrame:
+def summary_cards(selections: Selections, financials: Financials, as_of: date) -> DataFrame:
     """The headline cards. Leaders are those with the best single period of all time; the range plays no part."""
-    figures = _figures(fundamentals.revenue_growth(financials), "growth_pct").unionByName(
-        _figures(fundamentals.best_margins(financials, 1), "margin_pct")
+    filters, accounts = _prepared(selections, financials)
+    figures = _figures(accounts.growth(), "growth_pct").unionByName(
+        _figures(fundamentals.best_margins(accounts.rows, 1), "margin_pct")
     )
     records = figures.groupBy("ticker").agg(
         *(F.min(F.when(F.col("card") == card, F.col("standing"))).alias(card) for card in ("growth_pct", "margin_pct"))
     )
-    members = _members(selections)
     leaders = (
-        salted_join(members, records, ["ticker"], left_hot=hot_keys(members, "ticker"))
+        salted_join(filters.members, records, ["ticker"], left_hot=accounts.popular)
         .groupBy("selection_id")
         .agg(F.min("growth_pct")["ticker"].alias("growth"), F.min("margin_pct")["ticker"].alias("margin"))
     )
-    return selections.join(leaders, "selection_id", "left").select(
+    return filters.states.join(leaders, "selection_id", "left").select(
         "selection_id",
-        F.zeroifnull(F.array_size(_chosen_tickers())).cast("bigint").alias("companies_tracked"),
+        F.col("n_tickers").alias("companies_tracked"),
         F.coalesce("growth", F.lit(NO_LEADER)).alias("top_growth_ticker"),
         F.coalesce("margin", F.lit(NO_LEADER)).alias("top_margin_ticker"),
         F.date_format(F.lit(as_of), "MMM dd").alias("refreshed_label"),
     )
 
 
-def price_history(selections: DataFrame, prices: DataFrame) -> DataFrame:
-    """The closes of each selection's companies over its range."""
-    return _selected(selections, prices.select("ticker", "trade_date", "close_price"), "trade_date")
+def price_history(selections: Selections, prices: DataFrame, popular: HotKeys | None = None) -> DataFrame:
+    """The closes of each selection's companies over its range. ``popular`` are the tickers in very many, if known."""
+    members, closes = Filters.of(selections).members, prices.select("ticker", "trade_date", "close_price")
+    if popular is None:
+        popular, large = hot_keys_of_each([members, closes], "ticker", [ROWS_PER_MEMBER, 1])
+    else:
+        large = hot_keys(closes, "ticker")
+    return _selected(members, closes, "trade_date", YEAR_BINS, popular, large)
 
 
-def events_in_range(selections: DataFrame, events: DataFrame) -> DataFrame:
+def events_in_range(selections: Selections, events: DataFrame) -> DataFrame:
     """The events inside the range of each selection that names at least one company."""
-    ranges = selections.where(F.array_size(_chosen_tickers()) > 0)
-    found = range_join(ranges, events, "event_date", F.col("range_start"), F.col("range_end"), DECADE_BINS)
-    return found.select("selection_id", "event_date", "description")
+    return _events_within(Filters.of(selections).states.where(F.col("n_tickers") > 0), events)
 
 
-def event_markers(selections: DataFrame, history: DataFrame, events: DataFrame) -> DataFrame:
+def event_markers(selections: Selections, history: DataFrame, events: DataFrame) -> DataFrame:
     """The events to draw on each selection's price chart. A selection with no rows in ``history`` has no chart."""
-    return events_in_range(selections.join(history.select("selection_id").distinct(), "selection_id"), events)
+    charted = Filters.of(selections).states.join(history.select("selection_id").distinct(), "selection_id")
+    return _events_within(charted, events)
 
 
 def prices_with_events(prices: DataFrame, events: DataFrame, companies: DataFrame) -> DataFrame:
@@ -106,35 +144,51 @@ def prices_with_events(prices: DataFrame, events: DataFrame, companies: DataFram
     )
 
 
-def selection_comparison(selections: DataFrame, financials: DataFrame, companies: DataFrame) -> DataFrame:
+def selection_comparison(selections: Selections, financials: Financials, companies: DataFrame) -> DataFrame:
     """The comparison table of each selection, at each company's latest revenue period within the range."""
+    filters, accounts = _prepared(selections, financials, companies)
     next_end = F.lead("period_end").over(Window.partitionBy("ticker").orderBy("period_end"))
-    periods = fundamentals.revenue_rows(financials).select(*fundamentals.PERIOD).distinct()
-    members = _members(_with_range(selections))
-    popular = hot_keys(members, "ticker")
+    periods = fundamentals.revenue_rows(accounts.rows).select(*fundamentals.PERIOD).distinct()
+    is_latest = F.col("next_end").isNull() | (F.col("next_end") > F.col("range_end"))
     latest = (
-        salted_join(members, periods.withColumn("next_end", next_end), ["ticker"], left_hot=popular)
-        .where(_in_range("period_end") & (F.col("next_end").isNull() | (F.col("next_end") > F.col("range_end"))))
+        salted_join(filters.members, periods.withColumn("next_end", next_end), ["ticker"], left_hot=accounts.popular)
+        .where(F.col("period_end").between(F.col("range_start"), F.col("range_end")) & is_latest)
         .select("selection_id", *fundamentals.PERIOD)
     )
-    return fundamentals.compare_periods(latest, financials, companies, carry=["selection_id"], hot=popular)
+    return accounts.compare(latest, companies, carry=["selection_id"])
 
 
-def revenue_growth_by_year(selections: DataFrame, financials: DataFrame) -> DataFrame:
+def revenue_growth_by_year(selections: Selections, financials: Financials) -> DataFrame:
     """Growth within each range. It is computed over all history first, so a narrower range never changes a value."""
-    growth = _selected(selections, fundamentals.revenue_growth(financials), "period_end", source=financials)
+    filters, accounts = _prepared(selections, financials)
+    growth = _selected(filters.members, accounts.growth(), "period_end", DECADE_BINS, accounts.popular, accounts.large)
     return growth.select("selection_id", "ticker", "period_end", _period_year(), "growth_pct")
 
 
-def revenue_vs_income(selections: DataFrame, financials: DataFrame) -> DataFrame:
+def revenue_vs_income(selections: Selections, financials: Financials) -> DataFrame:
     """Revenue and net income within each range, in long form and labelled for a chart's legend."""
-    amounts = financials.where(F.col("metric").isin(*CORE_METRICS)).select("ticker", "period_end", "metric", "amount")
+    filters, accounts = _prepared(selections, financials)
+    amounts = accounts.rows.where(F.col("metric").isin(*CORE_METRICS)).select(*fundamentals.PERIOD, "metric", "amount")
     label = F.when(F.col("metric") == NET_INCOME, NET_INCOME_LABEL).otherwise(F.col("metric"))
-    return _selected(selections, amounts, "period_end").select(
+    return _selected(filters.members, amounts, "period_end", DECADE_BINS, accounts.popular, accounts.large).select(
         "selection_id", "ticker", "period_end", _period_year(), label.alias("metric"), "amount"
     )
 
 
+def _prepared(
+    selections: Selections, financials: Financials, companies: DataFrame | None = None
+) -> tuple[Filters, Accounts]:
+    filters = Filters.of(selections)
+    if isinstance(financials, Accounts):
+        return filters, financials
+    return filters, Accounts.of(financials, companies, filters.members)
+
+
+def _events_within(states: DataFrame, events: DataFrame) -> DataFrame:
+    found = range_join(states, events, "event_date", F.col("range_start"), F.col("range_end"), DECADE_BINS)
+    return found.select("selection_id", "event_date", "description")
+
+
 def _chart_extent(closes: DataFrame, listed: DataFrame) -> Column:
     """The stored range, whether a listed company has prices, and on which event dates: all from one scan."""
     is_listed = F.col("is_listed").isNotNull()
@@ -153,15 +207,13 @@ def _chart_extent(closes: DataFrame, listed: DataFrame) -> Column:
     )
 
 
-def _selected(selections: DataFrame, rows: DataFrame, day: str, source: DataFrame | None = None) -> DataFrame:
-    """Give each selection the rows of its tickers and range. ``source`` is the table that costly ``rows`` are from.
-
-    Either side can be hot: a ticker may be in a great many selections, or have a great many rows.
-    """
-    members = _members(_with_range(selections))
-    popular, large = hot_keys_of_each([members, rows if source is None else source], "ticker", [_FAN_OUT, 1])
-    joined = salted_join(members, rows, ["ticker"], left_hot=popular, right_hot=large)
-    return joined.where(_in_range(day)).select("selection_id", *rows.columns)
+def _selected(
+    members: DataFrame, rows: DataFrame, day: str, bin_days: int, popular: HotKeys, large: HotKeys
+) -> DataFrame:
+    """Give each selection the rows of its tickers and range. A ticker may be ``popular``, or ``large`` in rows."""
+    first, last = F.col("range_start"), F.col("range_end")
+    joined = range_join(members, rows, day, first, last, bin_days, ["ticker"], hot_spans=popular, hot_points=large)
+    return joined.select("selection_id", *rows.columns)
 
 
 def _figures(rows: DataFrame, value: str) -> DataFrame:
@@ -170,21 +222,5 @@ def _figures(rows: DataFrame, value: str) -> DataFrame:
     return rows.select("ticker", F.lit(value).alias("card"), standing.alias("standing"))
 
 
-def _members(selections: DataFrame) -> DataFrame:
-    return selections.select("selection_id", "range_start", "range_end", F.explode(_chosen_tickers()).alias("ticker"))
-
-
-def _with_range(selections: DataFrame) -> DataFrame:
-    return selections.where(F.col("range_start") <= F.col("range_end"))
-
-
-def _chosen_tickers() -> Column:
-    return F.array_distinct(F.array_compact("tickers"))
-
-
-def _in_range(day: str) -> Column:
-    return F.col(day).between(F.col("range_start"), F.col("range_end"))
-
-
 def _period_year() -> Column:
     return F.year("period_end").alias("period_year")

@@ -9,16 +9,20 @@ from ledgertape.scaling.skew import hot_keys, join_by_ticker, salted_join
 from ledgertape.sources.folders import materialize
 
 
+def first_entries(directory: DataFrame) -> DataFrame:
+    """The ``cik`` behind each ``symbol``: that of its first entry in the file."""
+    return directory.groupBy(F.col("ticker").alias("symbol")).agg(F.min_by("cik_str", "entry_no").alias("cik"))
+
+
 def resolve_filers(tickers: DataFrame, directory: DataFrame) -> DataFrame:
     """``(ticker, cik)`` for each distinct ticker, with null ``cik`` if the directory does not know it.
 
     The ticker is looked up in upper case but keeps its spelling. Of several entries, the first in the file wins.
     """
-    first_entries = directory.groupBy(F.col("ticker").alias("symbol")).agg(F.min_by("cik_str", "entry_no").alias("cik"))
     return (
         tickers.select("ticker")
         .distinct()
-        .join(first_entries, F.upper("ticker") == F.col("symbol"), "left")
+        .join(first_entries(directory), F.upper("ticker") == F.col("symbol"), "left")
         .select("ticker", "cik")
     )
 
@@ -34,6 +38,11 @@ def for_tickers(filer_rows: DataFrame, tickers: DataFrame, directory: DataFrame,
     return salted_join(filers, filer_rows, ["cik"], how, left_hot=hot_keys(directory, "cik_str"))
 
 
+def for_symbols(filer_rows: DataFrame, directory: DataFrame) -> DataFrame:
+    """Give each ``symbol`` of the directory the rows of its filer, for a join with upper-cased tickers."""
+    return salted_join(first_entries(directory), filer_rows, ["cik"], left_hot=hot_keys(directory, "cik_str"))
+
+
 def directory_entries(directory: DataFrame) -> DataFrame:
     """All entries with padded filer numbers; ``is_first`` marks the entry that a look-up of its ticker finds."""
     first = directory.groupBy("ticker").agg(F.min("entry_no").alias("first_entry_no")).drop("ticker")

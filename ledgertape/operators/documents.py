@@ -19,10 +19,10 @@ UNIT = "USD"
 ANNUAL_FORM = "10-K"
 # A period must be longer than this to count as a year.
 MIN_ANNUAL_DAYS = 300
-# Up to this many tags are named in the parse schema; a longer tag map parses every tag instead.
-MAX_NAMED_TAGS = 100
 
-_ENTRIES = "ARRAY<STRUCT<`start`: STRING, `end`: STRING, val: DECIMAL(38,4), fy: INT, form: STRING, filed: STRING>>"
+# The numbers are read loosely and cast afterwards, so that one of the wrong type spoils only itself. Unlike a string,
+# a variant keeps all the digits of an amount.
+_ENTRIES = "ARRAY<STRUCT<`start`: STRING, `end`: STRING, val: VARIANT, fy: STRING, form: STRING, filed: STRING>>"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "broken"}
 
 
@@ -48,12 +48,20 @@ def document_inventory(documents: DataFrame) -> DataFrame:
 
 def all_entries(documents: DataFrame) -> DataFrame:
     """One row per entry of every taxonomy, tag and unit."""
-    return explode_entries(
-        _parse(documents, _all_facts(_ENTRIES))
-        .select("cik", F.explode("facts").alias("taxonomy", "tags"))
-        .select("cik", "taxonomy", F.explode("tags").alias("tag", "fact"))
-        .select("cik", "taxonomy", "tag", F.explode("fact.units").alias("unit", "entries"))
-    )
+    return explode_entries(_all_units(documents, _ENTRIES))
+
+
+def filing_dates(documents: DataFrame, form: str = ANNUAL_FORM) -> DataFrame:
+    """Each filer's distinct ``filed_date`` of a form, under any tag. No other member of an entry is converted."""
+    entries = _all_units(documents, "ARRAY<STRUCT<form: STRING, filed: STRING>>").select("cik", F.inline("entries"))
+    filed = entries.where(F.col("form") == form).select("cik", "filed").distinct()
+    return filed.select("cik", strict_date(F.col("filed")).alias("filed_date")).dropna()
+
+
+def tag_names(documents: DataFrame, taxonomy: str = TAXONOMY) -> DataFrame:
+    """One row ``(cik, tag)`` per tag of the taxonomy. The entries are skipped, not parsed."""
+    parsed = _parse(documents, _struct([taxonomy], "MAP<STRING, STRUCT<>>"))
+    return parsed.select("cik", F.explode(F.map_keys(F.col("facts")[taxonomy])).alias("tag"))
 
 
 def document_tags(documents: DataFrame, taxonomy: str = TAXONOMY, unit: str = UNIT) -> DataFrame:
@@ -69,23 +77,17 @@ def mapped_tags(documents: DataFrame, tag_map: DataFrame) -> DataFrame:
     Every readable document has at least one row, if only with null ``entries``. One parse thus tells a filer with
     nothing to load from one whose download failed.
     """
-    names = [row.tag for row in tag_map.select("tag").take(MAX_NAMED_TAGS + 1)]
-    facts = F.col("facts")[TAXONOMY]
-    if 0 < len(names) <= MAX_NAMED_TAGS:
-        tag_map = F.broadcast(tag_map)
-        schema = _struct(names, _one_unit(UNIT))
-        # Spark finds struct fields regardless of case but tags match exactly, so they are picked by place.
-        places = [str(place) for place in range(len(names))]
-        by_place = facts.cast(_struct(places, _one_unit(UNIT)))
-        facts = F.map_from_arrays(F.lit(names), F.array(*(by_place[place] for place in places)))
-    else:
-        schema = f"MAP<STRING, {_one_unit(UNIT)}>"
+    names = [tag for (tag,) in tag_map.select("tag").collect()] or [""]
+    # Spark finds struct fields regardless of case but tags match exactly, so they are picked by place.
+    places = [str(place) for place in range(len(names))]
+    named = F.map_from_arrays(F.lit(names), F.array(*(F.col("by_place")[place] for place in places)))
     entries = F.when(F.col("metric").isNotNull(), F.col("fact.units")[UNIT])
     return (
-        _parse(documents, _struct([TAXONOMY], schema))
+        _parse(documents, _struct([TAXONOMY], _struct(names, _one_unit(UNIT))))
         .where(F.col("facts").isNotNull())
-        .select("cik", F.explode_outer(facts).alias("tag", "fact"))
-        .join(tag_map, "tag", "left")
+        .select("cik", F.col("facts")[TAXONOMY].cast(_struct(places, _one_unit(UNIT))).alias("by_place"))
+        .select("cik", F.explode(named).alias("tag", "fact"))
+        .join(F.broadcast(tag_map), "tag", "left")
         .select("cik", "tag", "metric", "priority", entries.alias("entries"))
     )
 
@@ -101,8 +103,8 @@ def explode_entries(tags: DataFrame, keep_empty: bool = False) -> DataFrame:
             "pos",
             strict_date(F.col("entry.start")).alias("period_start"),
             strict_date(F.col("entry.end")).alias("period_end"),
-            "entry.val",
-            F.col("entry.fy").alias("fy_filed_in"),
+            F.try_variant_get("entry.val", "$", "decimal(38,4)").alias("val"),
+            F.col("entry.fy").try_cast("int").alias("fy_filed_in"),
             "entry.form",
             strict_date(F.col("entry.filed")).alias("filed"),
         )
@@ -157,6 +159,15 @@ def _parse(documents: DataFrame, facts_schema: str) -> DataFrame:
     )
 
 
+def _all_units(documents: DataFrame, entries_schema: str) -> DataFrame:
+    return (
+        _parse(documents, _all_facts(entries_schema))
+        .select("cik", F.explode("facts").alias("taxonomy", "tags"))
+        .select("cik", "taxonomy", F.explode("tags").alias("tag", "fact"))
+        .select("cik", "taxonomy", "tag", F.explode("fact.units").alias("unit", "entries"))
+    )
+
+
 def _all_facts(entries_schema: str) -> str:
     return f"MAP<STRING, MAP<STRING, STRUCT<units: MAP<STRING, {entries_schema}>>>>"
 

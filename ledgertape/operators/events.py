@@ -12,15 +12,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgertape.defaults import EVENT_WINDOW
+from ledgertape.functions.identifiers import only_tickers
 from ledgertape.functions.numbers import amount_change_pct, amount_share_pct, percent_change, price_change_pct
-from ledgertape.operators.directory import for_tickers
-from ledgertape.operators.documents import ANNUAL_FORM, all_entries
+from ledgertape.operators.directory import for_symbols
+from ledgertape.operators.documents import filing_dates
 from ledgertape.operators.fiscal_years import company_years
-from ledgertape.operators.prices import TRADING_ORDER
+from ledgertape.operators.prices import TRADING_ORDER, trading_day_index
 from ledgertape.scaling.calendar import calendar_of
 from ledgertape.scaling.ordering import Neighbours, with_neighbours
 from ledgertape.scaling.ranges import QUARTER_BINS, YEAR_BINS, day_after, or_open_ended, range_join
-from ledgertape.scaling.skew import HotKeys, hot_keys
+from ledgertape.scaling.skew import HotKeys, hot_keys, join_by_ticker, salted_join
+from ledgertape.sources.folders import materialize
 
 SWEEP_WINDOWS = (1, 5, 10, 20)
 RETURN_QUANTILES = {"p01": 0.01, "p05": 0.05, "p50": 0.5, "p95": 0.95, "p99": 0.99}
@@ -60,23 +62,51 @@ def event_anchor(prices: DataFrame, events: DataFrame) -> DataFrame:
 
 
 def event_window_returns(
-    prices: DataFrame, events: DataFrame, window: int = EVENT_WINDOW, hot: HotKeys | None = None
+    prices: DataFrame,
+    events: DataFrame,
+    window: int = EVENT_WINDOW,
+    hot: HotKeys | None = None,
+    tickers: Sequence[str] | None = None,
 ) -> DataFrame:
     """The return from ``window`` rows before each anchor to as many after it. No row if either close is missing.
 
     A caller that knows the ``hot`` tickers saves the probe for them.
     """
-    return _anchored(_window_closes(prices, window, hot), events).select("ticker", "event_date", *_return_columns())
+    closes = _window_closes(only_tickers(prices, tickers), window, hot)
+    return _anchored(closes, events).select("ticker", "event_date", *_return_columns())
+
+
+def requested_returns(prices: DataFrame, requests: DataFrame) -> DataFrame:
+    """Answer requests, each with its own ``ticker``, ``event_date`` and, unless it is the usual, ``window_rows``.
+
+    Their other columns are kept. A request without both closes, or with a negative window, gets no row. The rows of
+    the requested tickers are numbered once, and each request then looks up two numbers, however long its window.
+    """
+    window = F.col("window_rows") if "window_rows" in requests.columns else F.lit(None)
+    requests = requests.withColumn("window_rows", F.coalesce(window, F.lit(EVENT_WINDOW)))
+    popular = hot_keys(requests, "ticker")
+    numbered = materialize(trading_day_index(join_by_ticker(prices, requests.select("ticker").distinct(), "left_semi")))
+    days = numbered.groupBy("ticker", "trade_date").agg(F.min("day_num").alias("anchor"))
+    days = days.withColumn("previous_date", F.lag("trade_date").over(Window.partitionBy("ticker").orderBy("trade_date")))
+
+    valid = requests.where(F.col("window_rows") >= 0)
+    first, last = day_after(F.col("previous_date")), F.col("trade_date")
+    answers = range_join(days, valid, "event_date", first, last, QUARTER_BINS, ["ticker"], hot_points=popular)
+    for price, direction in (("price_before", -1), ("price_after", 1)):
+        closes = numbered.select("ticker", "day_num", F.col("close_price").alias(price)).dropna()
+        asking = answers.withColumn("day_num", F.col("anchor") + direction * F.col("window_rows"))
+        answers = salted_join(asking, closes, ["ticker", "day_num"], left_hot=popular)
+    return answers.select(*requests.columns, *_return_columns())
 
 
 def filing_window_returns(
     prices: DataFrame, directory: DataFrame, documents: DataFrame, window: int = EVENT_WINDOW
 ) -> DataFrame:
     """Event-window returns around the dates on which each company filed its own annual reports."""
-    filed = all_entries(documents).where(F.col("form") == ANNUAL_FORM).select("cik", F.col("filed").alias("filed_date"))
-    filings = for_tickers(filed.dropna().distinct(), prices, directory)
+    filings = for_symbols(filing_dates(documents), directory)
+    closes = _window_closes(prices, window).withColumn("symbol", F.upper("ticker"))
     first, last = day_after(F.col("previous_date")), F.col("trade_date")
-    anchors = range_join(_window_closes(prices, window), filings, "filed_date", first, last, YEAR_BINS, ["ticker"])
+    anchors = range_join(closes, filings, "filed_date", first, last, YEAR_BINS, ["symbol"])
     return anchors.select("ticker", "filed_date", *_return_columns())
 
 

@@ -53,6 +53,20 @@ def financial_refresh_status(watchlist: DataFrame, pending: DataFrame) -> DataFr
     return outcomes.select("ticker", status.alias("status"), F.zeroifnull("n").alias("n_rows"))
 
 
+def financial_refresh_outcomes(
+    watchlist: DataFrame, directory: DataFrame, filers_with_documents: DataFrame, pending: DataFrame
+) -> DataFrame:
+    """The status with the ticker's ``cik`` and the ``cause`` of a failure."""
+    documented = filers_with_documents.distinct().withColumn("has_document", F.lit(True))
+    cause = (
+        F.when(F.col("cik").isNull(), "no_cik")
+        .when(F.col("has_document").isNull(), "missing_document")
+        .when(F.col("status") == "failed", "unreadable_document")
+    )
+    filers = for_tickers(documented, watchlist, directory, "left")
+    return financial_refresh_status(watchlist, pending).join(filers, "ticker").withColumn("cause", cause)
+
+
 def missing_periods(financials: DataFrame, stored: DataFrame) -> DataFrame:
     """The rows of ``financials`` whose period is not stored, however old it is."""
     return financials.join(stored.select(*PERIOD_KEY).distinct(), list(PERIOD_KEY), "left_anti")

@@ -4,48 +4,130 @@ Stored rows are not deduplicated here: a repeated row is compared with its own c
 margin. That keeps a defect in the store visible. For figures on one row per year, see ``fiscal_years``.
 """
 
+from __future__ import annotations
+
 from collections.abc import Sequence
+from dataclasses import dataclass, replace
+from functools import reduce
+from operator import mul
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgertape.defaults import NET_INCOME, REVENUE
+from ledgertape.functions.identifiers import only_tickers
 from ledgertape.functions.numbers import amount_change_pct, amount_share_pct
 from ledgertape.scaling.ordering import with_neighbours
-from ledgertape.scaling.skew import NO_HOT_KEYS, HotKeys, hot_keys, hot_keys_of_each, salted_join
+from ledgertape.scaling.skew import HotKeys, LargeKeys, hot_keys
+from ledgertape.sources.folders import materialize
 
 PERIOD = ("ticker", "period_end")
 COMPARISON_COLUMNS = ("ticker", "sector", "revenue_amt", "net_margin_pct", "revenue_growth_pct")
-
-
-def revenue_rows(financials: DataFrame) -> DataFrame:
+# About how many rows of a view a ticker brings each time that it is selected.
+ROWS_PER_MEMBER = 25
+
+Tickers = Sequence[str] | None
+
+
+@dataclass(frozen=True)
+class Accounts:
+    """The financials with what their views share: the sizes of large keys, and each revenue row's ``prior``."""
+
+    rows: DataFrame
+    steps: DataFrame
+    sizes: LargeKeys
+    # The tickers with very many rows, and those in very many selections.
+    large: HotKeys
+    popular: HotKeys
+
+    @classmethod
+    def of(cls, financials: DataFrame, companies: DataFrame | None = None, members: DataFrame | None = None) -> Accounts:
+        """``companies`` and ``members`` are the tables by ticker that will be joined. This runs one counting job."""
+        sizes = large_periods(financials, companies, members)
+        large = sizes.hot(["ticker"], F.col("n_of_ticker"))
+        popular = sizes.hot(["ticker"], F.col("n_members") * ROWS_PER_MEMBER)
+        return cls(financials, _with_prior(revenue_rows(financials), large), sizes, large, popular)
+
+    def written_down(self) -> Accounts:
+        """The same, with the priors computed once for all views."""
+        return replace(self, steps=materialize(self.steps))
+
+    def growth(self) -> DataFrame:
+        return _growth(self.steps)
+
+    def compare(self, periods: DataFrame, companies: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+        """The comparison columns for each ``(ticker, period_end)`` of ``periods``.
+
+        Growth is measured over all history, so the prior period may lie outside any range. A company without income
+        for the period, or missing from the company list, gets no row; no earlier year stands in.
+        """
+        sides = [
+            (self.steps, PERIOD, "n_revenue"),
+            (income_rows(self.rows), PERIOD, "n_income"),
+            (companies.select("ticker", "sector"), ["ticker"], "n_listed"),
+        ]
+        rows, n_rows = periods, F.col("n_members")
+        for side, on, n_side in sides:
+            rows, n_rows = self.sizes.join(rows, side, on, n_rows, F.col(n_side)), n_rows * F.col(n_side)
+        figures = F.col("revenue"), _margin_pct(), _growth_pct()
+        return rows.select(*carry, "ticker", "sector", *figures).toDF(*carry, *COMPARISON_COLUMNS)
+
+
+def revenue_rows(financials: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     rows = financials.where(F.col("metric") == REVENUE)
-    return rows.select(*PERIOD, "period_start", F.col("amount").alias("revenue"))
+    return rows.select(*PERIOD, "period_start", F.col("amount").alias("revenue"), *carry)
 
 
 def income_rows(financials: DataFrame) -> DataFrame:
     return financials.where(F.col("metric") == NET_INCOME).select(*PERIOD, F.col("amount").alias("income"))
 
 
-def revenue_growth(financials: DataFrame) -> DataFrame:
+def large_periods(
+    financials: DataFrame, companies: DataFrame | None = None, members: DataFrame | None = None
+) -> LargeKeys:
+    """Count the rows that meet in each period. Repeats multiply, so its work is the product of its counts.
+
+    The counts are ``n_revenue`` and ``n_income``, and the ticker's ``n_listed``, ``n_members`` and ``n_of_ticker``.
+    """
+    sides = {"n_revenue": revenue_rows(financials), "n_income": income_rows(financials)}
+    keys = [rows.select(*PERIOD, F.lit(name).alias("side")) for name, rows in sides.items()]
+    by_ticker = {"n_listed": companies, "n_members": members}
+    keys += [rows.select("ticker", F.lit(None), F.lit(name)) for name, rows in by_ticker.items() if rows is not None]
+    counts = (F.count_if(F.col("side") == name).cast("double").alias(name) for name in [*sides, *by_ticker])
+
+    # A ticker has one row of counts for each period end, which the calendar bounds.
+    ticker = Window.partitionBy("ticker")
+    factors = {name: F.greatest(name, F.lit(1)) for name in sides}
+    factors |= {name: F.greatest(F.sum(name).over(ticker), F.lit(1)) for name in by_ticker}
+    sizes = reduce(DataFrame.union, keys).groupBy(*PERIOD).agg(*counts)
+    sizes = sizes.withColumns({**factors, "n_of_ticker": F.sum(F.col("n_revenue") + F.col("n_income")).over(ticker)})
+    work = F.greatest(reduce(mul, map(F.col, factors)), "n_of_ticker", F.col("n_members") * ROWS_PER_MEMBER)
+    return LargeKeys.among(sizes, work)
+
+
+def margin_pairs(financials: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """Every revenue row with every income row of its ticker and period end. Many pairs are made by many tasks."""
+    n_revenue, n_income = F.col("n_revenue"), F.col("n_income")
+    sizes = financials.groupBy(*PERIOD).agg(
+        F.count_if(F.col("metric") == REVENUE).cast("double").alias("n_revenue"),
+        F.count_if(F.col("metric") == NET_INCOME).alias("n_income"),
+    )
+    large = LargeKeys.among(sizes, n_revenue * n_income + n_revenue + n_income)
+    return large.join(revenue_rows(financials, carry), income_rows(financials), PERIOD, n_revenue, n_income)
+
+
+def revenue_growth(financials: DataFrame, tickers: Tickers = None) -> DataFrame:
     """Each revenue row's change from the row before it, even across missing years.
 
     A ticker's first row, and a row after a null amount, have nothing to be compared with and are left out.
     """
-    revenue = revenue_rows(financials)
-    return (
-        _with_prior(revenue, hot_keys(revenue, "ticker"))
-        .where(F.col("prior").isNotNull())
-        .select(*PERIOD, _growth_pct().alias("growth_pct"))
-    )
+    revenue = revenue_rows(only_tickers(financials, tickers))
+    return _growth(_with_prior(revenue, hot_keys(revenue, "ticker")))
 
 
-def net_margin(financials: DataFrame) -> DataFrame:
+def net_margin(financials: DataFrame, tickers: Tickers = None) -> DataFrame:
     """Net income as a percentage of revenue, for each revenue row and income row of one ticker and period end."""
-    revenue, income = revenue_rows(financials), income_rows(financials)
-    hot_revenue, hot_income = hot_keys_of_each([revenue, income], "ticker")
-    paired = salted_join(revenue, income, PERIOD, left_hot=hot_revenue, right_hot=hot_income)
-    return paired.select(*PERIOD, _margin_pct().alias("margin_pct"))
+    return margin_pairs(only_tickers(financials, tickers)).select(*PERIOD, _margin_pct().alias("margin_pct"))
 
 
 def best_margins(financials: DataFrame, k: int) -> DataFrame:
@@ -75,14 +157,14 @@ def best_margins(financials: DataFrame, k: int) -> DataFrame:
     return revenue.join(income, list(case)).select(*PERIOD, _margin_pct().alias("margin_pct"))
 
 
-def top_revenue_growth(financials: DataFrame, k: int = 10) -> DataFrame:
+def top_revenue_growth(financials: DataFrame, k: int = 10, tickers: Tickers = None) -> DataFrame:
     """The ``k`` highest growth figures of any company in any period."""
-    return _leaderboard(revenue_growth(financials), "growth_pct", k)
+    return _leaderboard(revenue_growth(financials, tickers), "growth_pct", k)
 
 
-def top_net_margin(financials: DataFrame, k: int = 10) -> DataFrame:
+def top_net_margin(financials: DataFrame, k: int = 10, tickers: Tickers = None) -> DataFrame:
     """The ``k`` highest margins of any company in any period."""
-    return _leaderboard(best_margins(financials, k), "margin_pct", k)
+    return _leaderboard(best_margins(only_tickers(financials, tickers), k), "margin_pct", k)
 
 
 def latest_revenue_period(financials: DataFrame, start=None, end=None) -> DataFrame:
@@ -95,40 +177,15 @@ def latest_revenue_period(financials: DataFrame, start=None, end=None) -> DataFr
     return revenue.groupBy("ticker").agg(F.max("period_end").alias("period_end"))
 
 
-def company_comparison(financials: DataFrame, companies: DataFrame, start=None, end=None) -> DataFrame:
+def company_comparison(
+    financials: DataFrame, companies: DataFrame, start=None, end=None, tickers: Tickers = None
+) -> DataFrame:
     """Revenue, margin and growth of each company's latest period in the range, fastest growth first."""
-    compared = compare_periods(latest_revenue_period(financials, start, end), financials, companies)
+    financials, companies = only_tickers(financials, tickers), only_tickers(companies, tickers)
+    compared = Accounts.of(financials, companies).compare(latest_revenue_period(financials, start, end), companies)
     return compared.orderBy(F.desc_nulls_last("revenue_growth_pct"), "ticker")
 
 
-def compare_periods(
-    periods: DataFrame,
-    financials: DataFrame,
-    companies: DataFrame,
-    carry: Sequence[str] = (),
-    hot: HotKeys = NO_HOT_KEYS,
-) -> DataFrame:
-    """The comparison columns for each ``(ticker, period_end)`` of ``periods``, whose hot tickers are ``hot``.
-
-    Growth is measured over all history, so the prior period may lie outside any range. A company without income
-    for the period, or missing from the company list, gets no row; no earlier year stands in.
-    """
-    revenue, income = revenue_rows(financials), income_rows(financials)
-    listed = companies.select("ticker", "sector")
-    hot_revenue, hot_income, hot_listed = hot_keys_of_each([revenue, income, listed], "ticker")
-    steps = [
-        (_with_prior(revenue, hot_revenue), PERIOD, hot_revenue),
-        (income, PERIOD, hot_income),
-        (listed, ["ticker"], hot_listed),
-    ]
-    rows = periods
-    for side, on, side_hot in steps:
-        rows = salted_join(rows, side, on, left_hot=hot, right_hot=side_hot)
-        hot |= side_hot
-    figures = {"revenue_amt": F.col("revenue"), "net_margin_pct": _margin_pct(), "revenue_growth_pct": _growth_pct()}
-    return rows.withColumns(figures).select(*carry, *COMPARISON_COLUMNS)
-
-
 def leader_order(value: str) -> list[Column]:
     """Highest value first, nulls last. Ties go to the later period, then to the least ticker."""
     return [F.desc_nulls_last(value), F.desc("period_end"), F.asc("ticker")]
@@ -145,6 +202,10 @@ def _with_prior(revenue: DataFrame, hot: HotKeys) -> DataFrame:
     return with_neighbours(revenue, ["ticker"], order, {"prior": ("revenue", -1)}, hot)
 
 
+def _growth(steps: DataFrame) -> DataFrame:
+    return steps.where(F.col("prior").isNotNull()).select(*PERIOD, _growth_pct().alias("growth_pct"))
+
+
 def _growth_pct() -> Column:
     return amount_change_pct(F.col("revenue"), F.col("prior"))
 

@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgertape.scaling.components import connected_components
-from ledgertape.scaling.skew import hot_keys, salted_join
-from ledgertape.sources.schemas import PERIOD_KEY
+from ledgertape.scaling.skew import hot_keys, repeat_rows, salted_join
+from ledgertape.sources.folders import materialize
+from ledgertape.sources.schemas import FINANCIAL_COLUMNS, PERIOD_KEY
 
 TOLERANCE_DAYS = 7
 
@@ -68,3 +69,30 @@ def merge_overlapping_periods(financials: DataFrame, tolerance_days: int = TOLER
             F.coalesce("size", F.lit(1)).alias("group_size"),
         )
     )
+
+
+def repair_periods(financials: DataFrame, tolerance_days: int = TOLERANCE_DAYS) -> tuple[DataFrame, DataFrame]:
+    """Split the rows into one per group of repeated or overlapping periods, with ``n_removed``, and all the others.
+
+    The row that stays has an amount if any has, then the latest end and start, the greatest amount and fiscal year,
+    and the least form. Every other row, and every copy of that one, gets its ``kept_start`` and ``kept_end``.
+    """
+    group, hot = ["ticker", "metric", "group_start", "group_end"], hot_keys(financials, "ticker")
+    distinct = financials.groupBy(*FINANCIAL_COLUMNS).agg(F.count("*").alias("copies"))
+    groups = merge_overlapping_periods(financials, tolerance_days)
+    row = F.struct(*FINANCIAL_COLUMNS)
+    latest_and_greatest = -F.unix_date("period_end"), -F.unix_date("period_start"), F.col("amount") * -1
+    standing = F.struct(
+        F.col("amount").isNull(), *latest_and_greatest, F.bitwise_not("fiscal_year_filed"), "form", row.alias("row")
+    )
+    members = materialize(salted_join(distinct, groups, PERIOD_KEY, left_hot=hot))
+    winners = materialize(
+        members.groupBy(*group).agg(F.min(standing)["row"].alias("kept"), (F.sum("copies") - 1).alias("n_removed"))
+    )
+    removed = salted_join(members, winners.where(F.col("n_removed") > 0), group, left_hot=hot).select(
+        *FINANCIAL_COLUMNS,
+        F.col("kept.period_start").alias("kept_start"),
+        F.col("kept.period_end").alias("kept_end"),
+        (F.col("copies") - row.eqNullSafe(F.col("kept")).cast("int")).alias("copies"),
+    )
+    return winners.select("kept.*", "n_removed"), repeat_rows(removed, "copies")

@@ -13,7 +13,7 @@ from ledgertape.defaults import HISTORY_START
 from ledgertape.functions.dates import in_load_range
 from ledgertape.operators.prices import days_by_ticker, first_deliveries, latest_priced_deliveries
 from ledgertape.scaling.skew import hot_keys, join_by_ticker, salted_join
-from ledgertape.sources.schemas import BAR_KEY
+from ledgertape.sources.schemas import BAR_KEY, BAR_VALUES
 
 
 def tracked_tickers(watchlist: DataFrame) -> DataFrame:
@@ -58,10 +58,24 @@ def bars_after_mark(pending: DataFrame) -> DataFrame:
     return pending.where(F.col("trade_date").isNotNull()).drop("n_deliveries")
 
 
+def finished_landings(feed: DataFrame, as_of: date) -> DataFrame:
+    """The landings that hold no bar of ``as_of`` or later, and so nothing for a later refresh."""
+    waiting = F.count_if(F.col("trade_date") >= F.lit(as_of)).alias("n_waiting")
+    return feed.groupBy("landing").agg(waiting).where(F.col("n_waiting") == 0).select("landing")
+
+
 def price_refresh_status(ranges: DataFrame, pending: DataFrame) -> DataFrame:
     """Each ticker's outcome, with the rows delivered before cleaning. ``empty_first_load`` suggests a wrong ticker."""
-    deliveries = pending.groupBy("ticker").agg(
-        F.sum("n_deliveries").alias("n_rows"), F.bool_or(F.col("trade_date").isNull()).alias("has_failed")
+    return price_refresh_outcomes(ranges, pending).select("ticker", "status", "n_rows")
+
+
+def price_refresh_outcomes(ranges: DataFrame, pending: DataFrame, failed_before: DataFrame | None = None) -> DataFrame:
+    """The status with the ``cause`` of a failure. ``failed_before`` has the tickers that failed in skipped files."""
+    deliveries = pending.select("ticker", "n_deliveries", F.col("trade_date").isNull().alias("has_failed"))
+    if failed_before is not None:
+        deliveries = deliveries.union(failed_before.select("ticker", F.lit(0), F.lit(True)))
+    counts = deliveries.groupBy("ticker").agg(
+        F.sum("n_deliveries").alias("n_rows"), F.bool_or("has_failed").alias("has_failed")
     )
     status = (
         F.when(F.col("n_rows") > 0, "loaded")
@@ -69,14 +83,19 @@ def price_refresh_status(ranges: DataFrame, pending: DataFrame) -> DataFrame:
         .when(F.col("first_load"), "empty_first_load")
         .otherwise("up_to_date")
     )
-    return _outcomes(ranges, deliveries, status)
+    cause = F.when(status == "failed", "download_failed").when(status == "empty_first_load", status)
+    return _outcomes(ranges, counts, status, cause.alias("cause"), F.lit(None).cast("bigint").alias("cik"), "has_failed")
+
+
+def offered_bars(feed: DataFrame, watchlist: DataFrame, start: date, end: date) -> DataFrame:
+    """The first delivery of each tracked bar of ``[start, end)``."""
+    return _of_tracked(first_deliveries(_within(feed, start, end)), watchlist)
 
 
 def missing_price_rows(feed: DataFrame, stored: DataFrame, watchlist: DataFrame, start: date, end: date) -> DataFrame:
     """The tracked bars of ``[start, end)`` whose day is not stored, however old they are."""
-    offered = first_deliveries(_within(feed, start, end))
     stored_days = _within(stored, start, end).select(*BAR_KEY).distinct()
-    return _of_tracked(offered.join(stored_days, list(BAR_KEY), "left_anti"), watchlist)
+    return offered_bars(feed, watchlist, start, end).join(stored_days, list(BAR_KEY), "left_anti")
 
 
 def backfill_status(feed: DataFrame, stored: DataFrame, watchlist: DataFrame, start: date, end: date) -> DataFrame:
@@ -90,12 +109,12 @@ def backfill_status(feed: DataFrame, stored: DataFrame, watchlist: DataFrame, st
     return _outcomes(tracked_tickers(watchlist), history, status)
 
 
-def corrected_prices(feed: DataFrame, stored: DataFrame, watchlist: DataFrame, start: date, end: date) -> DataFrame:
-    """The whole price table after the provider's newest bars have replaced the stored rows of their days."""
-    newest = latest_priced_deliveries(_within(feed, start, end))
-    corrections = _of_tracked(newest, watchlist)
-    kept = salted_join(stored, corrections, BAR_KEY, "left_anti", left_hot=hot_keys(stored, "ticker"))
-    return kept.unionByName(corrections)
+def price_corrections(feed: DataFrame, stored: DataFrame, watchlist: DataFrame, start: date, end: date) -> DataFrame:
+    """The provider's newest bars of the days for which the store does not hold that very bar, once and alone."""
+    newest = _of_tracked(latest_priced_deliveries(_within(feed, start, end)), watchlist)
+    days = _within(stored, start, end).groupBy(*BAR_KEY)
+    held = days.agg(F.when(F.count("*") == 1, F.struct(*(F.min(name).alias(name) for name in BAR_VALUES))).alias("held"))
+    return newest.join(held, list(BAR_KEY), "left").where(~F.struct(*BAR_VALUES).eqNullSafe(F.col("held"))).drop("held")
 
 
 def price_drift(stored: DataFrame, feed: DataFrame) -> DataFrame:
@@ -125,7 +144,7 @@ def _within(bars: DataFrame, start: date, end: date) -> DataFrame:
     return bars.where(in_load_range(F.col("trade_date"), start, end))
 
 
-def _outcomes(tickers: DataFrame, counts: DataFrame, status: Column) -> DataFrame:
+def _outcomes(tickers: DataFrame, counts: DataFrame, status: Column, *more: Column | str) -> DataFrame:
     return tickers.join(counts, "ticker", "left").select(
-        "ticker", status.alias("status"), F.zeroifnull("n_rows").alias("n_rows")
+        "ticker", status.alias("status"), F.zeroifnull("n_rows").alias("n_rows"), *more
     )

@@ -67,6 +67,11 @@ def union_batches(**batches: DataFrame) -> DataFrame:
     return reduce(lambda stacked, batch: stacked.unionByName(batch, allowMissingColumns=True), labelled)
 
 
+def with_file(feed: DataFrame) -> DataFrame:
+    """The feed with the column ``file``, which only bars from the provider's own files have a value in."""
+    return feed if "file" in feed.columns else feed.withColumn("file", F.lit(None).cast("string"))
+
+
 def first_deliveries(feed: DataFrame, *totals: Column) -> DataFrame:
     """The bar that was delivered first for each ticker and date, cleaned, with any ``totals`` over all deliveries."""
     return _one_delivery(feed, F.min_by, *totals)
@@ -144,10 +149,11 @@ def feed_coverage(feed: DataFrame) -> DataFrame:
     )
 
 
-def _one_delivery(feed: DataFrame, pick: Callable[[str, str], Column], *totals: Column) -> DataFrame:
-    """Rows with one ``bar_id`` are identical, so picking column by column gives a whole bar.
+def _one_delivery(feed: DataFrame, pick: Callable[..., Column], *totals: Column) -> DataFrame:
+    """Rows that tie in the order of delivery are identical, so picking column by column gives a whole bar.
 
-    Unlike picking a struct, this needs no sort. Redeliveries are absorbed before the shuffle.
+    Unlike picking a struct, this needs no sort for numbered bars. Redeliveries are absorbed before the shuffle.
     """
-    values = (pick(name, "bar_id").alias(name) for name in BAR_VALUES)
+    order = F.struct("bar_id", "file", "close_price", F.struct(*BAR_VALUES)) if "file" in feed.columns else "bar_id"
+    values = (pick(name, order).alias(name) for name in BAR_VALUES)
     return clean_prices(feed.groupBy(*BAR_KEY).agg(*values, *totals))

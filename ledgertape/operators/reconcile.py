@@ -10,32 +10,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgertape.defaults import NET_INCOME, REVENUE
+from ledgertape.defaults import REVENUE
 from ledgertape.operators.directory import for_tickers
-from ledgertape.operators.documents import (
-    ANNUAL_FORM,
-    TAXONOMY,
-    UNIT,
-    all_entries,
-    annual_facts,
-    document_tags,
-    explode_entries,
-    mapped_entries,
-)
+from ledgertape.operators.documents import annual_facts, document_tags, explode_entries, mapped_entries
 from ledgertape.sources.schemas import FINANCIAL_COLUMNS
 
 FILER_PERIOD = ("cik", "metric", "period_start", "period_end")
 
-# The annual report forms of foreign private issuers and of Canadian ones.
-FOREIGN_FORMS = ("20-F", "40-F")
-# The IFRS tags for total revenue and for net income, best tag first.
-IFRS_TAGS = (
-    ("Revenue", REVENUE),
-    ("RevenueFromContractsWithCustomers", REVENUE),
-    ("ProfitLossAttributableToOwnersOfParent", NET_INCOME),
-    ("ProfitLoss", NET_INCOME),
-)
-IFRS_TAXONOMY = "ifrs-full"
 # Greater than any priority that the tag map's 32-bit column can hold.
 _AFTER_CONFIGURED = 2**31
 
@@ -98,42 +79,12 @@ def reconcile_all_revenue_tags(
     stands_in = is_revenue_like()
     for word in exclude:
         stands_in &= ~F.col("tag").contains(word)
-    tags = _with_fallback(document_tags(documents), tag_map, F.when(stands_in, REVENUE), F.lit(0))
-    periods = dedup_periods(annual_facts(explode_entries(tags)))
-    return for_tickers(periods, tickers, directory).select(*FINANCIAL_COLUMNS, "source_tag")
-
-
-def foreign_financials(tickers: DataFrame, directory: DataFrame, documents: DataFrame, tag_map: DataFrame) -> DataFrame:
-    """The annual periods that the regular load misses because of their form, taxonomy or currency.
-
-    A period that the regular load finds is left out, so the two tables never overlap. Amounts are not converted:
-    ``currency`` names the unit, and dollars are preferred where a period is reported in several.
-    """
-    ifrs_place = F.array_position(F.lit([tag for tag, _ in IFRS_TAGS]), F.col("tag")).cast("int") - 1
-    ifrs_metric = F.get(F.lit([metric for _, metric in IFRS_TAGS]), ifrs_place)
-    in_money = all_entries(documents).where(F.col("unit").rlike(r"\A[A-Z]{3}\z"))
-    entries = _with_fallback(
-        annual_facts(in_money, forms=(ANNUAL_FORM, *FOREIGN_FORMS)),
-        tag_map,
-        F.when(F.col("taxonomy") == IFRS_TAXONOMY, ifrs_metric),
-        ifrs_place,
-    ).withColumns(
-        {
-            "is_foreign": (F.col("form") != ANNUAL_FORM) | (F.col("taxonomy") != TAXONOMY) | (F.col("unit") != UNIT),
-            "not_dollars": F.col("unit") != UNIT,
-        }
-    )
-    periods = dedup_periods(entries, prefer=("is_foreign", "not_dollars", "unit", "taxonomy")).where("is_foreign")
-    return for_tickers(periods, tickers, directory).select(
-        *FINANCIAL_COLUMNS, F.col("unit").alias("currency"), "taxonomy", "source_tag"
-    )
-
-
-def _with_fallback(rows: DataFrame, tag_map: DataFrame, metric: Column, rank: Column) -> DataFrame:
-    """Map tags to metrics. An unmapped tag gets ``metric``, ranked after all mapped ones, or goes if that is null."""
-    return (
-        rows.join(F.broadcast(tag_map), "tag", "left")
-        .withColumn("metric", F.coalesce("metric", metric))
-        .withColumn("priority", F.coalesce("priority", rank + _AFTER_CONFIGURED))
+    tags = (
+        document_tags(documents)
+        .join(F.broadcast(tag_map), "tag", "left")
+        .withColumn("metric", F.coalesce("metric", F.when(stands_in, REVENUE)))
+        .withColumn("priority", F.coalesce("priority", F.lit(_AFTER_CONFIGURED)))
         .where(F.col("metric").isNotNull())
     )
+    periods = dedup_periods(annual_facts(explode_entries(tags)))
+    return for_tickers(periods, tickers, directory).select(*FINANCIAL_COLUMNS, "source_tag")

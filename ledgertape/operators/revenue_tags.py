@@ -7,13 +7,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgertape.defaults import REVENUE
-from ledgertape.operators.documents import annual_facts, document_tags, explode_entries, is_annual
-from ledgertape.operators.reconcile import filer_financials, financials_for_tickers, is_revenue_like
+from ledgertape.operators.documents import annual_facts, document_tags, explode_entries, is_annual, tag_names
+from ledgertape.operators.reconcile import (
+    filer_financials,
+    financials_for_tickers,
+    is_revenue_like,
+    reconcile_all_revenue_tags,
+)
 
 
 def discover_revenue_tags(documents: DataFrame, needle: str = "Revenue") -> DataFrame:
     """Each filer's us-gaap tags whose name contains ``needle``, whatever their units, forms or entries."""
-    return document_tags(documents).where(is_revenue_like(needle)).select("cik", "tag")
+    return tag_names(documents).where(is_revenue_like(needle))
 
 
 def unmapped_revenue_tags(documents: DataFrame, tag_map: DataFrame) -> DataFrame:
@@ -66,5 +71,17 @@ def tag_adoption_by_year(documents: DataFrame, tag_map: DataFrame) -> DataFrame:
     )
 
 
+def all_tags_gaps(tickers: DataFrame, directory: DataFrame, documents: DataFrame, tag_map: DataFrame) -> DataFrame:
+    """The years inside a ticker's revenue history that no revenue-like tag reports, with the nearest that one does."""
+    revenue = reconcile_all_revenue_tags(tickers, directory, documents, tag_map).where(F.col("metric") == REVENUE)
+    before, after = F.col("year_before"), F.col("year_after")
+    return (
+        revenue.select("ticker", F.year("period_end").alias("year_before"))
+        .withColumn("year_after", F.lead(before).over(Window.partitionBy("ticker").orderBy(before)))
+        .where(after > before + 1)
+        .select("ticker", F.explode(F.sequence(before + 1, after - 1)).alias("missing_year"), before, after)
+    )
+
+
 def _revenue_tags(tag_map: DataFrame) -> DataFrame:
     return tag_map.where(F.col("metric") == REVENUE)

@@ -7,16 +7,11 @@ from ledgertape.defaults import EVENT_WINDOW
 from ledgertape.functions.numbers import amount_share_pct, percent
 from ledgertape.operators.events import event_window_returns, unrounded_return
 from ledgertape.operators.fiscal_years import company_years
-from ledgertape.operators.fundamentals import PERIOD, income_rows, revenue_rows
-from ledgertape.scaling.ordering import with_row_numbers
-from ledgertape.scaling.quantiles import summarize, weighted_quantiles
-from ledgertape.scaling.skew import hot_keys, hot_keys_of_each
+from ledgertape.operators.fundamentals import margin_pairs
+from ledgertape.scaling.ordering import median_by_row_numbers, with_row_numbers
+from ledgertape.scaling.skew import hot_keys, join_by_ticker
 
 MARGIN_QUANTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
-# Thinning a side to this many amounts costs 0.004 in rank.
-AMOUNTS_PER_PERIOD = 500
-# Pairs grow with the square of the rows, so a ticker counts as hot this many times sooner.
-_PAIR_FAN_OUT = 10
 
 
 def ticker_sectors(companies: DataFrame) -> DataFrame:
@@ -51,41 +46,26 @@ def sector_year_summary(financials: DataFrame, companies: DataFrame) -> DataFram
 
 
 def sector_margin_quantiles(financials: DataFrame, companies: DataFrame) -> DataFrame:
-    """Net margin quartiles per sector and year, within 0.01 in rank, and the exact number of margins.
+    """Net margin quartiles per sector and year, exact to one in ten thousand in rank, and the number of margins.
 
-    Every revenue row of a period gives a margin with every income row. If periods are stored so often that these
-    pairs would explode, each side is first thinned to a few hundred weighted amounts. A margin moves one way with
-    income, and one way with revenue of either sign, so its rank is off by no more than theirs together.
+    Every revenue row of a period gives a margin with every income row. The tasks that make these pairs fold them
+    into sketches at once, so the pairs are never shuffled.
     """
-    revenue = revenue_rows(financials).where(F.col("revenue") != 0).withColumn("weight", F.lit(1))
-    income = income_rows(financials).where(F.col("income").isNotNull()).withColumn("weight", F.lit(1))
-    hot_revenue, hot_income = hot_keys_of_each([revenue, income], "ticker", [_PAIR_FAN_OUT] * 2)
-    if hot_revenue:
-        signed = revenue.withColumn("is_positive", F.col("revenue") > 0)
-        revenue = summarize(signed, [*PERIOD, "is_positive"], "revenue", AMOUNTS_PER_PERIOD)
-    if hot_income:
-        income = summarize(income, PERIOD, "income", AMOUNTS_PER_PERIOD)
-    margins = (
-        revenue.join(ticker_sectors(companies), "ticker")
-        .join(income.withColumnRenamed("weight", "income_weight"), list(PERIOD))
-        .select(
-            "sector",
-            F.year("period_end").alias("period_year"),
-            percent(F.col("income"), F.col("revenue")).alias("margin"),
-            (F.col("weight") * F.col("income_weight")).alias("weight"),
-        )
+    in_sectors = join_by_ticker(financials, ticker_sectors(companies))
+    margin = percent(F.col("income"), F.col("revenue"))
+    quartiles = F.percentile_approx(margin, list(MARGIN_QUANTILES.values()))
+    return (
+        margin_pairs(in_sectors, carry=["sector"])
+        .where(margin.isNotNull())
+        .groupBy("sector", F.year("period_end").alias("period_year"))
+        .agg(F.count("*").alias("n_margins"), *(quartiles[i].alias(name) for i, name in enumerate(MARGIN_QUANTILES)))
     )
-    quartiles = weighted_quantiles(margins, ["sector", "period_year"], "margin", MARGIN_QUANTILES)
-    return quartiles.withColumnRenamed("weight", "n_margins")
 
 
 def sector_event_impact(
     prices: DataFrame, events: DataFrame, companies: DataFrame, window: int = EVENT_WINDOW
 ) -> DataFrame:
-    """The mean and the exact median of each sector's returns around each event.
-
-    The median is read off row numbers, because Spark's own holds all of a group's values in one task's memory.
-    """
+    """The mean and the exact median of each sector's returns around each event."""
     group = ["sector", "event_date"]
     returns = (
         event_window_returns(prices, events, window)
@@ -95,10 +75,9 @@ def sector_event_impact(
     )
     # A sector has at most one return per company and event, so the company list shows which groups are large.
     ranked = with_row_numbers(returns, group, ["change"], hot_keys(companies, "sector"))
-    in_the_middle = F.abs(2 * F.col("row_no") - F.col("group_rows") - 1) <= 1
     return ranked.groupBy(*group).agg(
         F.count("*").alias("n_tickers"),
         F.count_if(F.col("change") > 0).alias("n_up"),
         F.avg("change").alias("mean_return"),
-        F.avg(F.when(in_the_middle, F.col("change"))).alias("median_return"),
+        median_by_row_numbers("change").alias("median_return"),
     )

@@ -99,3 +99,8 @@ def fact_filter_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _documents_and_tags(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     return Store(spark, data_dir).tables("fact_documents", "tag_map")
+
+
+def audit_all_tags_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The years that a tracked company's revenue history still lacks with every revenue-like tag combined."""
+    return revenue_tags.all_tags_gaps(*Store(spark, data_dir).tables(*FILING_INPUTS))

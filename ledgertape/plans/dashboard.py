@@ -17,6 +17,11 @@ def publish_dashboard(spark: SparkSession, data_dir: str, as_of: date = SNAPSHOT
     return publish.publish_dashboard(store, store.read("selections"), scratch_folder(spark, "dashboard"), as_of)
 
 
+def default_dashboard(spark: SparkSession, data_dir: str, as_of: date = SNAPSHOT_DATE) -> DataFrame:
+    """Write every view as the dashboard opens, for all companies and stored days, and return their sizes."""
+    return publish.publish_default_dashboard(Store(spark, data_dir), scratch_folder(spark, "dashboard"), as_of)
+
+
 def filter_options(spark: SparkSession, data_dir: str) -> DataFrame:
     """The companies and the default date range that the filters offer."""
     return dashboard.filter_options(*Store(spark, data_dir).tables("companies", "stock_prices"))

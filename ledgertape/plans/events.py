@@ -1,9 +1,11 @@
 """How prices and fundamentals responded to policy events and to filings."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgertape.models import market_model, policy_effects, response_clusters
 from ledgertape.operators import events, sectors
+from ledgertape.operators.dashboard import Filters
 from ledgertape.sources.store import Store
 
 
@@ -12,6 +14,15 @@ def event_window_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     return events.event_window_returns(*_prices_and_events(spark, data_dir))
 
 
+def requested_event_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each selected stock's return around the start of its selection's range, over windows of 0 to 20 days."""
+    prices, selections = Store(spark, data_dir).tables("stock_prices", "selections")
+    window = F.pmod("selection_id", F.lit(21)).cast("int").alias("window_rows")
+    members = Filters.of(selections).members
+    requests = members.select("selection_id", "ticker", F.col("range_start").alias("event_date"), window)
+    return events.requested_returns(prices, requests)
+
+
 def event_anchor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticker's first trading day on or after each policy event."""
     return events.event_anchor(*_prices_and_events(spark, data_dir))
@@ -65,7 +76,7 @@ def event_fundamental_shift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def policy_effect_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each sector's growth and margin left their trend after each event, with confidence intervals."""
-    tables = Store(spark, data_dir).tables("financials", "policy_events", "companies")
+    tables = Store(spark, data_dir).tables("financials", "policy_events", "companies", "policy_targets")
     return policy_effects.policy_effect_estimate(*tables)
 
 

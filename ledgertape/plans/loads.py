@@ -21,7 +21,14 @@ def refresh_log(spark: SparkSession, data_dir: str, as_of: date = SNAPSHOT_DATE)
     """What a daily refresh adds to the log: every ticker's outcome in both loads."""
     sources, store = _on_a_copy(spark, data_dir)
     refresh.run_refresh(sources, store, as_of)
-    return store.without_base().read("load_log").drop("logged_at")
+    return store.without_base().read("load_log").drop("logged_at", "cause", "cik")
+
+
+def refresh_failures(spark: SparkSession, data_dir: str, as_of: date = SNAPSHOT_DATE) -> DataFrame:
+    """Why each ticker failed in a daily refresh, as its log tells."""
+    sources, store = _on_a_copy(spark, data_dir)
+    refresh.run_refresh(sources, store, as_of)
+    return refresh.logged_failures(store, as_of)
 
 
 def refresh_prices(spark: SparkSession, data_dir: str, as_of: date = SNAPSHOT_DATE) -> DataFrame:
@@ -69,7 +76,7 @@ def backfill_financials(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_foreign_financials(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load and return the annual figures filed on foreign forms, under other taxonomies or in other currencies."""
+    """Load and return foreign issuers' annual figures, in their reporting currency and in dollars."""
     return repair.load_foreign_financials(*_on_a_copy(spark, data_dir))
 
 
@@ -80,7 +87,14 @@ def onboard_companies(spark: SparkSession, data_dir: str, as_of: date = SNAPSHOT
 
 def upsert_price_corrections(spark: SparkSession, data_dir: str, as_of: date = SNAPSHOT_DATE) -> DataFrame:
     """Merge the provider's newest bars into the price table and return all of it."""
-    return repair.upsert_price_corrections(*_on_a_copy(spark, data_dir), as_of)
+    sources, store = _on_a_copy(spark, data_dir)
+    repair.upsert_price_corrections(sources, store, as_of)
+    return store.read("stock_prices")
+
+
+def repair_financials(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep one row of each repeated or overlapping period, quarantine the others, and return what stays."""
+    return repair.repair_financials(Store(spark, data_dir).scratch_copy())
 
 
 def refresh_marks(spark: SparkSession, data_dir: str, as_of: date = SNAPSHOT_DATE) -> DataFrame:

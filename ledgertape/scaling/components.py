@@ -26,16 +26,16 @@ def connected_components(pairs: DataFrame) -> DataFrame:
 def _shorten(links: DataFrame, has_hubs: bool) -> DataFrame:
     hot_nodes = hot_parents = NO_HOT_KEYS
     if has_hubs:
-        hot_nodes, hot_parents = hot_keys_of_each([_hashed(links, "node"), _hashed(links, "parent")], "_hash")
+        hot_nodes, hot_parents = hot_keys_of_each([links, links.select(F.col("parent").alias("node"))], "node")
 
     grandparents = _least_parents(links).withColumnRenamed("node", "parent")
-    lifted = _look_up(links, grandparents, "parent", hot_parents).select(
+    lifted = salted_join(links, grandparents, ["parent"], "left", left_hot=hot_parents).select(
         "node", F.coalesce("least", "parent").alias("parent")
     )
 
     # A node keeps its least parent, and its other parents become children of that one.
     child = F.when(F.col("parent") == F.col("least"), F.col("node")).otherwise(F.col("parent"))
-    merged = _look_up(lifted, _least_parents(lifted), "node", hot_nodes)
+    merged = salted_join(lifted, _least_parents(lifted), ["node"], "left", left_hot=hot_nodes)
     return _without_repeats(merged.select(child.alias("node"), F.col("least").alias("parent")))
 
 
@@ -53,12 +53,3 @@ def _least_parents(links: DataFrame) -> DataFrame:
 
 def _without_repeats(links: DataFrame) -> DataFrame:
     return links.where(F.col("node") != F.col("parent")).distinct()
-
-
-def _look_up(links: DataFrame, per_node: DataFrame, key: str, hot: HotKeys) -> DataFrame:
-    return salted_join(_hashed(links, key), _hashed(per_node, key), ["_hash", key], "left", left_hot=hot)
-
-
-def _hashed(rows: DataFrame, key: str) -> DataFrame:
-    """Hot nodes are known by their hash, since a node may be a struct."""
-    return rows.withColumn("_hash", F.xxhash64(key))

@@ -29,6 +29,11 @@ def with_row_numbers(rows: DataFrame, keys: Sequence[str], order: Sequence[str],
     return _by_group_size(rows, keys[0], hot, in_one_task, lambda part: number_in_slices(part, keys, order))
 
 
+def median_by_row_numbers(value: str) -> Column:
+    """The exact median of groups that were numbered by ``value``. Spark's own holds a whole group in one task."""
+    return F.avg(F.when(F.abs(2 * F.col("row_no") - F.col("group_rows") - 1) <= 1, F.col(value)))
+
+
 def with_neighbours(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], neighbours: Neighbours, hot: HotKeys
 ) -> DataFrame:
@@ -90,11 +95,10 @@ def number_in_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str])
 
 
 def _by_group_size(rows: DataFrame, key: str, hot: HotKeys, ordinary: Transform, large: Transform) -> DataFrame:
-    if not hot.exhaustive:
-        return large(rows)
     if not hot:
         return ordinary(rows)
-    return ordinary(rows.where(~hot.holds(key))).unionByName(large(rows.where(hot.holds(key))))
+    marked, is_hot = hot.mark(rows, [key]), F.col("_shards") > 1
+    return ordinary(marked.where(~is_hot).drop("_shards")).unionByName(large(marked.where(is_hot).drop("_shards")))
 
 
 def _ascending(names: Sequence[str]) -> list[Column]:

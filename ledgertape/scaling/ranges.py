@@ -6,6 +6,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgertape.scaling.skew import NO_HOT_KEYS, HotKeys, salted_join
+
 QUARTER_BINS = 92
 YEAR_BINS = 366
 DECADE_BINS = 3660
@@ -31,11 +33,14 @@ def range_join(
     last: Column,
     bin_days: int,
     on: Sequence[str] = (),
+    hot_spans: HotKeys = NO_HOT_KEYS,
+    hot_points: HotKeys = NO_HOT_KEYS,
 ) -> DataFrame:
     """Inner join where the ``point`` column of ``points`` lies from ``first`` through ``last`` of ``spans``.
 
     The calendar is cut into bins, which turns the range condition into an equi-join. ``bin_days`` affects only
     speed and should be about the length of a span. A reversed span, or one with a null end, matches nothing.
+    Either side may have hot values of the first column of ``on``.
     """
     earliest, latest = map(F.lit, _BINNED_DAYS)
 
@@ -47,8 +52,9 @@ def range_join(
         .where(F.col("_first") <= F.col("_last"))
         .withColumn("_bin", F.explode(F.sequence(bin_of("_first"), bin_of("_last"))))
     )
+    placed = points.withColumn("_bin", bin_of(point))
     return (
-        binned.join(points.withColumn("_bin", bin_of(point)), [*on, "_bin"])
+        salted_join(binned, placed, [*on, "_bin"], left_hot=hot_spans, right_hot=hot_points)
         .where(F.col(point).between(F.col("_first"), F.col("_last")))
         .drop("_bin", "_first", "_last")
     )

@@ -1,25 +1,25 @@
 """Find keys that are too large for one task, and join around them.
 
 Adaptive execution splits a skewed join only when both inputs come straight from a shuffle, and it cannot see a
-small input that fans out into a large output. Most joins here are of those two kinds, so they are salted.
+small input that fans out into a large output. Most joins here are of those two kinds, so they are salted. Which keys
+are found decides only how the work is divided: every row is processed, and no result depends on it.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import reduce
 from itertools import repeat
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgertape.sources.folders import materialize
+
 HOT_KEY_SETTING = "spark.ledgertape.hotKeyRows"
 # Several times the longest possible daily history, so that no sound ticker is hot.
 DEFAULT_HOT_KEY_ROWS = 50_000
-# The most keys that a probe returns. Any other key holds under a thousandth of the rows.
-MAX_HOT_KEYS = 1_000
 # How often a probe expects to see a key that is just hot. This gives its size to about a tenth.
 _PROBE_HITS = 100
 
@@ -27,34 +27,75 @@ BROADCAST_SETTING = "spark.ledgertape.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 2**20
 # What a broadcast row costs besides its ticker: a few dates or numbers and its slot in the hash table.
 _ROW_BYTES = 128
+_HOT_KEY_BYTES = 48
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The number of shards for each hot key. ``exhaustive`` is false if there may be more hot keys."""
+    """A table of any number of hot keys, each as the hash of its ``width`` columns with its number of shards."""
 
-    shards: Mapping[object, int] = field(default_factory=dict)
-    exhaustive: bool = True
+    table: DataFrame | None = None
+    width: int = 1
 
-    def __bool__(self) -> bool:
-        return bool(self.shards)
+    @classmethod
+    def of(cls, rows: DataFrame, keys: Sequence[str], shards: Column) -> HotKeys:
+        """The ``keys`` of the stored table ``rows`` that need several ``shards``."""
+        return cls.of_hashes(rows.withColumn("_hot", F.xxhash64(*keys)), shards, len(keys))
 
-    def __or__(self, other: HotKeys) -> HotKeys:
-        keys = [*self.shards, *other.shards]
-        shards = {key: max(self.shards.get(key, 1), other.shards.get(key, 1)) for key in keys}
-        return HotKeys(shards, self.exhaustive and other.exhaustive)
+    @classmethod
+    def of_hashes(cls, rows: DataFrame, shards: Column, width: int = 1) -> HotKeys:
+        table = rows.where(shards > 1).groupBy("_hot").agg(F.max(shards).cast("int").alias("_shards"))
+        if not (n_keys := table.count()):
+            return cls()
+        fits = n_keys * _HOT_KEY_BYTES <= broadcast_bytes(rows.sparkSession)
+        return cls(F.broadcast(table) if fits else table, width)
 
-    def holds(self, key: str) -> Column:
-        return F.col(key).isin(*self.shards)
+    def __bool__(self) -> bool:
+        return self.table is not None
 
-    def shard_count(self, key: str) -> Column:
-        counts = F.create_map(*(F.lit(item) for pair in self.shards.items() for item in pair))
-        return F.when(self.holds(key), counts[F.col(key)]).otherwise(1)
+    def mark(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Add ``_shards``, which is 1 unless the first columns of ``keys`` are hot."""
+        marked = rows.join(self.table, F.xxhash64(*keys[: self.width]) == F.col("_hot"), "left")
+        return marked.select(*rows.columns, F.coalesce("_shards", F.lit(1)).alias("_shards"))
 
 
 NO_HOT_KEYS = HotKeys()
 
 
+@dataclass(frozen=True)
+class LargeKeys:
+    """The row counts of the keys that are too much work for one task. Usually there are none, and no table."""
+
+    counts: DataFrame | None = None
+
+    @classmethod
+    def among(cls, counts: DataFrame, work: Column) -> LargeKeys:
+        """Keep the rows of ``counts`` whose ``work``, in rows, is over the limit. This runs a job."""
+        large = counts.where(work > hot_key_rows(counts.sparkSession)).persist()
+        try:
+            return cls(materialize(large) if large.count() else None)
+        finally:
+            large.unpersist()
+
+    def hot(self, keys: Sequence[str], n_rows: Column) -> HotKeys:
+        if self.counts is None:
+            return NO_HOT_KEYS
+        return HotKeys.of(self.counts, keys, _tasks_for(self.counts.sparkSession, n_rows))
+
+    def join(self, left: DataFrame, right: DataFrame, on: Sequence[str], n_left: Column, n_right: Column) -> DataFrame:
+        """An inner join that is split by the size of its output.
+
+        A key's pairs are cut into a grid of near-square tiles, which copies the fewest rows.
+        """
+        if self.counts is None:
+            return left.join(right, list(on))
+        n_left, n_right = (F.greatest(n_rows.cast("double"), F.lit(1.0)) for n_rows in (n_left, n_right))
+        tiles = _tasks_for(left.sparkSession, n_left * n_right)
+        down = F.least(F.ceil(F.sqrt(tiles * n_left / n_right)), tiles)
+        left_hot, right_hot = (HotKeys.of(self.counts, on, shards) for shards in (down, F.ceil(tiles / down)))
+        return salted_join(left, right, on, left_hot=left_hot, right_hot=right_hot)
+
+
 def hot_key_rows(spark: SparkSession) -> int:
     """The most rows of one key that a single task should handle."""
     return int(spark.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
@@ -65,36 +106,28 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def hot_keys(rows: DataFrame, key: str) -> HotKeys:
-    """Probe the ``key`` column of ``rows``. This runs a job, so pass a table rather than a costly result."""
+    """Probe the ``key`` column of ``rows``. This scans that column, so pass a table rather than a costly result."""
     return hot_keys_of_each([rows], key)[0]
 
 
 def hot_keys_of_each(frames: Sequence[DataFrame], key: str, fan_outs: Sequence[int] | None = None) -> list[HotKeys]:
     """Probe several frames in one job. A frame's ``fan_out`` is about how many rows each of its rows will turn into.
 
-    Key sizes are estimated from a sample, as Spark does for a sort. The estimate only decides how the work is
-    divided: every row is processed, and results are the same whichever keys are found.
+    Key sizes are estimated from a sample, as Spark does for a sort, so that next to nothing is shuffled.
     """
     spark = frames[0].sparkSession
-    limit = hot_key_rows(spark)
-    hits = min(_PROBE_HITS, limit)
-    samples = (
-        frame.select(F.lit(side).alias("side"), key).sample(fraction=min(1.0, hits * fan_out / limit), seed=0)
-        for side, (frame, fan_out) in enumerate(zip(frames, fan_outs or repeat(1)))
-    )
-    heaviest = (
-        reduce(DataFrame.union, samples)
-        .groupBy("side", key)
-        .count()
-        .where(F.col(key).isNotNull() & (F.col("count") > hits))
-        .orderBy(F.desc("count"))
-        .take(MAX_HOT_KEYS)
-    )
-    most_useful_shards = 4 * shuffle_partitions(spark)
-    found = [{} for _ in frames]
-    for side, value, count in heaviest:
-        found[side][value] = min(math.ceil(count / hits), most_useful_shards)
-    return [HotKeys(shards, len(heaviest) < MAX_HOT_KEYS) for shards in found]
+
+    def sampled(side: int, frame: DataFrame, fan_out: int) -> DataFrame:
+        fraction = min(1.0, _PROBE_HITS * fan_out / hot_key_rows(spark))
+        keys = frame.select(key).sample(fraction=fraction, seed=0).where(F.col(key).isNotNull())
+        return keys.select(F.lit(side).alias("side"), F.xxhash64(key).alias("_hot"), F.lit(fan_out / fraction).alias("n"))
+
+    samples = map(sampled, range(len(frames)), frames, fan_outs or repeat(1))
+    sizes = reduce(DataFrame.union, samples).groupBy("side", "_hot").agg(F.sum("n").alias("n"))
+    if (large := LargeKeys.among(sizes, F.col("n")).counts) is None:
+        return [NO_HOT_KEYS] * len(frames)
+    shards = _tasks_for(spark, F.col("n"))
+    return [HotKeys.of_hashes(large.where(F.col("side") == side), shards) for side in range(len(frames))]
 
 
 def salted_join(
@@ -106,23 +139,24 @@ def salted_join(
     left_hot: HotKeys = NO_HOT_KEYS,
     right_hot: HotKeys = NO_HOT_KEYS,
 ) -> DataFrame:
-    """``left.join(right, on, how)``, with the hot values of ``on[0]`` spread over many tasks.
+    """``left.join(right, on, how)``, with the hot values of the first of ``on`` spread over many tasks.
 
     A side's hot rows are dealt into shards, and the other side's rows for the same keys go to every shard. Without
     hot keys this is the plain join. Only an inner join can have its right side split.
     """
     if right_hot and how != "inner":
         raise ValueError(f"The right side of a {how} join cannot be split.")
-    key, salts = on[0], []
+    salts = []
     if left_hot:
-        left, right = _deal(left, key, left_hot, "_left_shard"), _copy(right, key, left_hot, "_left_shard")
+        left, right = _deal(left, on, left_hot, "_left_shard"), _copy(right, on, left_hot, "_left_shard")
         salts.append("_left_shard")
     if right_hot:
-        left, right = _copy(left, key, right_hot, "_right_shard"), _deal(right, key, right_hot, "_right_shard")
+        left, right = _copy(left, on, right_hot, "_right_shard"), _deal(right, on, right_hot, "_right_shard")
         salts.append("_right_shard")
     if salts:
-        # Hot rows compress so well that Spark may take their side for small. Broadcasting it would undo the salt.
-        left = left.hint("merge")
+        # Hot rows are few bytes, so Spark would broadcast them or merge their partitions, and undo the salt.
+        n_tasks = shuffle_partitions(left.sparkSession)
+        left, right = (side.repartition(n_tasks, *on, *salts).hint("merge") for side in (left, right))
     return left.join(right, [*on, *salts], how).drop("_left_shard", "_right_shard")
 
 
@@ -167,10 +201,16 @@ def on_all_cores(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores, scan.columns[0]) if 2 * scan.rdd.getNumPartitions() <= cores else scan
 
 
-def _deal(rows: DataFrame, key: str, hot: HotKeys, salt: str) -> DataFrame:
+def _tasks_for(spark: SparkSession, n_rows: Column) -> Column:
+    """A few shards to each shuffle partition already spread a key over all tasks."""
+    return F.ceil(F.least(n_rows / hot_key_rows(spark), F.lit(4 * shuffle_partitions(spark))))
+
+
+def _deal(rows: DataFrame, keys: Sequence[str], hot: HotKeys, salt: str) -> DataFrame:
     """The input partition is part of the salt so that identical rows are spread too."""
-    return rows.withColumn(salt, F.pmod(F.hash(*rows.columns, F.spark_partition_id()), hot.shard_count(key)))
+    marked = hot.mark(rows.withColumn(salt, F.hash(*rows.columns, F.spark_partition_id())), keys)
+    return marked.withColumn(salt, F.pmod(salt, "_shards")).drop("_shards")
 
 
-def _copy(rows: DataFrame, key: str, hot: HotKeys, salt: str) -> DataFrame:
-    return rows.withColumn(salt, F.explode(F.sequence(F.lit(0), hot.shard_count(key) - 1)))
+def _copy(rows: DataFrame, keys: Sequence[str], hot: HotKeys, salt: str) -> DataFrame:
+    return hot.mark(rows, keys).withColumn(salt, F.explode(F.sequence(F.lit(0), F.col("_shards") - 1))).drop("_shards")

@@ -2,8 +2,8 @@
 
 The filer is taken from the file's name and never from its content, so a broken file still has an owner.
 
-Spark can neither name the files it writes nor see empty ones, so tasks do these two things through Arrow's file
-systems. The task functions are closures, which spares the executors from having this package installed.
+Spark can neither name the files it writes nor see empty ones, so Python tasks do these two things through Arrow's
+file systems. The task functions are closures, which spares the executors from having this package installed.
 """
 
 from collections.abc import Iterator
@@ -18,51 +18,64 @@ from pyspark.sql.streaming import DataStreamReader
 from ledgertape.functions.identifiers import padded_cik
 from ledgertape.sources.folders import qualified_uri
 
+SUBFOLDERS = 100
+
 _FILE_NAME = r"/CIK([0-9]+)\.json\z"
 _BINARY_FILE = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
+_FILES_PER_BATCH = 64
 
 
-def write_fact_files(documents: DataFrame, folder: str) -> None:
-    """Land each body verbatim; a null body gives an empty file.
+def write_fact_files(documents: DataFrame, folder: str, subfolders: int = SUBFOLDERS) -> None:
+    """Land each body verbatim, dealt by filer number into subfolders. A null body gives an empty file.
 
     A file is written under a hidden name and then renamed, so a lost or repeated task never leaves half of one.
     """
     uri = qualified_uri(documents.sparkSession, folder)
 
-    def write(rows: Iterator) -> None:
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, root = fs.FileSystem.from_uri(uri)
         attempt = TaskContext.get().taskAttemptId()
-        for name, content in rows:
-            unfinished = f"{root}/.{name}.{attempt}"
-            with file_system.open_output_stream(unfinished, compression=None) as stream:
-                stream.write(content or b"")
-            file_system.move(unfinished, f"{root}/{name}")
+        for batch in batches:
+            for subfolder in batch["subfolder"].unique():
+                file_system.create_dir(f"{root}/{subfolder}")
+            for subfolder, name, content in zip(*batch.columns):
+                unfinished = f"{root}/{subfolder}/.{name}.{attempt}"
+                with file_system.open_output_stream(unfinished, compression=None) as stream:
+                    stream.write(content.as_buffer())
+                file_system.move(unfinished, f"{root}/{subfolder}/{name}")
+            yield batch.select(["name"])
 
     file_system, root = fs.FileSystem.from_uri(uri)
     file_system.create_dir(root)
-    name = F.concat(F.lit("CIK"), padded_cik(F.col("cik")), F.lit(".json"))
-    documents.select(name, F.col("body").cast("binary")).foreachPartition(write)
+    files = documents.select(
+        (F.col("cik") % subfolders).alias("subfolder"),
+        F.concat(F.lit("CIK"), padded_cik(F.col("cik")), F.lit(".json")).alias("name"),
+        F.coalesce("body", F.lit("")).cast("binary").alias("content"),
+    )
+    files.mapInArrow(write, "name STRING").write.format("noop").mode("append").save()
 
 
 def read_fact_files(spark: SparkSession, folder: str) -> DataFrame:
     """``(cik, body)`` for every document file in or below ``folder``, empty and broken ones included."""
-    empty = _empty_files(spark, folder).withColumn("content", F.lit(""))
-    return load_fact_files(spark.read, folder).union(_documents(empty))
+    uri = qualified_uri(spark, folder)
 
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, _ = fs.FileSystem.from_uri(uri)
 
-def load_fact_files(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    """The files that are not empty. That is enough for a load, to which an empty document is as good as none."""
-    reader = reader.format("binaryFile").schema(_BINARY_FILE)
-    return _documents(reader.options(pathGlobFilter="CIK*.json", recursiveFileLookup=True).load(folder))
+        def content(path: str) -> bytes:
+            with file_system.open_input_stream(path, compression=None) as stream:
+                return stream.read()
 
+        for batch in batches:
+            for files in pa.table(batch).to_batches(_FILES_PER_BATCH):
+                yield pa.record_batch({"cik": files["cik"], "body": list(map(content, files["path"].to_pylist()))})
 
-def _documents(files: DataFrame) -> DataFrame:
-    cik = F.regexp_extract("path", _FILE_NAME, 1).try_cast("bigint")
-    return files.select(cik.alias("cik"), F.col("content").cast("string").alias("body")).where(F.col("cik").isNotNull())
+    files = list_fact_files(spark, folder).repartition(spark.sparkContext.defaultParallelism, "cik")
+    return files.mapInArrow(read, "cik BIGINT, body BINARY").withColumn("body", F.col("body").cast("string"))
 
 
-def _empty_files(spark: SparkSession, folder: str) -> DataFrame:
-    """One task lists the folder itself; its subfolders, in which a large archive is kept, are listed in parallel."""
+def list_fact_files(spark: SparkSession, folder: str) -> DataFrame:
+    """``(cik, path)`` of every document file. One task names the subfolders, and many list them."""
     uri = qualified_uri(spark, folder)
 
     def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -73,10 +86,22 @@ def _empty_files(spark: SparkSession, folder: str) -> DataFrame:
                 if row["is_folder"]:
                     selector = fs.FileSelector(row["path"] or root, recursive=bool(row["path"]))
                     listing = file_system.get_file_info(selector)
-                    found = [{"path": item.path, "is_folder": not item.is_file} for item in listing if not item.size]
+                    found = [{"path": item.path, "is_folder": not item.is_file} for item in listing]
                 yield pa.RecordBatch.from_pylist(found, batch.schema)
 
     schema = "path STRING, is_folder BOOLEAN"
     top = spark.range(1, numPartitions=1).select(F.lit("").alias("path"), F.lit(True).alias("is_folder"))
     children = top.mapInArrow(list_folders, schema).repartition(spark.sparkContext.defaultParallelism, "path")
-    return children.mapInArrow(list_folders, schema).where(~F.col("is_folder")).select("path")
+    return _with_filer(children.mapInArrow(list_folders, schema).where(~F.col("is_folder"))).select("cik", "path")
+
+
+def load_fact_files(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+    """The files that are not empty, through Spark's own reader, which streams need."""
+    reader = reader.format("binaryFile").schema(_BINARY_FILE)
+    files = reader.options(pathGlobFilter="CIK*.json", recursiveFileLookup=True).load(folder)
+    return _with_filer(files).select("cik", F.col("content").cast("string").alias("body"))
+
+
+def _with_filer(files: DataFrame) -> DataFrame:
+    cik = F.regexp_extract("path", _FILE_NAME, 1).try_cast("bigint")
+    return files.withColumn("cik", cik).where(F.col("cik").isNotNull())

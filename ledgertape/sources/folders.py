@@ -2,7 +2,7 @@
 
 import posixpath
 import tempfile
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass, field
@@ -18,7 +18,7 @@ class ScratchScope:
     """The scratch folders that were made inside one ``scratch_scope`` block."""
 
     outer: "ScratchScope | None"
-    made: list[str] = field(default_factory=list)
+    discards: list[Callable[[], None]] = field(default_factory=list)
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """Materialize ``rows`` so that they outlive the block."""
@@ -45,20 +45,39 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(child.getPath().getName() for child in file_system.listStatus(location))
 
 
+def touch(spark: SparkSession, path: str) -> None:
+    """Make an empty file, and the folders above it."""
+    file_system, location = _locate(spark, path)
+    file_system.create(location).close()
+
+
+def new_folder(spark: SparkSession, path: str) -> Callable[[], None]:
+    """Make a folder that must not exist yet, and return a function that removes it again."""
+    file_system, location = _locate(spark, path)
+    if file_system.exists(location):
+        raise FileExistsError(f"{path} is there already; is another job writing to it?")
+    file_system.mkdirs(location)
+
+    def discard() -> None:
+        file_system.delete(location, True)
+
+    return discard
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make a new folder that all executors can reach. It is removed with its scope, or when the application ends."""
     path = posixpath.join(_checkpoint_root(spark), f"ledgertape-{purpose}-{uuid4().hex}")
-    file_system, location = _locate(spark, path)
-    file_system.mkdirs(location)
+    discard = new_folder(spark, path)
     if scope := _SCOPE.get():
-        scope.made.append(path)
+        scope.discards.append(discard)
     else:
+        file_system, location = _locate(spark, path)
         file_system.deleteOnExit(location)
     return path
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[ScratchScope]:
+def scratch_scope() -> Iterator[ScratchScope]:
     """Remove the scratch folders made inside the block when it ends, so that a long job does not pile them up."""
     scope = ScratchScope(_SCOPE.get())
     token = _SCOPE.set(scope)
@@ -66,9 +85,8 @@ def scratch_scope(spark: SparkSession) -> Iterator[ScratchScope]:
         yield scope
     finally:
         _SCOPE.reset(token)
-        for path in scope.made:
-            file_system, location = _locate(spark, path)
-            file_system.delete(location, True)
+        for discard in scope.discards:
+            discard()
 
 
 def materialize(rows: DataFrame, partition_by: Sequence[str] = (), compression: str | None = None) -> DataFrame:

@@ -6,12 +6,11 @@ from pyspark.sql.streaming import DataStreamReader
 
 from ledgertape.functions.dates import strict_date
 from ledgertape.operators.prices import PROVIDER_COLUMNS, clean_prices
-from ledgertape.sources.schemas import BAR_KEY, BAR_VALUES
+from ledgertape.sources.schemas import BAR_VALUES
 
 _SCHEMA = "Date STRING, Open DOUBLE, High DOUBLE, Low DOUBLE, Close DOUBLE, Volume BIGINT, Ticker STRING"
 # Standard quoting and no trimming, so that a ticker survives exactly as it is spelled.
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-_CONTENT_BITS = 30
 # A quoted field may hold a line break, so one task reads a whole file.
 _ROWS_PER_FILE = 1_000_000
 
@@ -30,16 +29,17 @@ def read_price_files(spark: SparkSession, folder: str) -> DataFrame:
 def load_price_files(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
     """A file whose header names other columns fails the read, rather than load prices into the wrong ones.
 
-    Files carry no delivery numbers, so ``bar_id`` is made from the file's time and a hash of the bar. It puts the
-    deliveries of one ticker and day in order, earlier files first, but is not unique across all bars.
+    Files carry no delivery numbers, so ``bar_id`` is the file's time, as exactly as the file system keeps it, and
+    ``file`` is its path. Deliveries are ordered by the two. Of several bars for a day within one file, that with the
+    lower close counts as the earlier, and then that with the lower open, high, low and volume.
     """
     files = reader.schema(_SCHEMA).options(multiLine=True, enforceSchema=False, **_DIALECT).csv(folder)
-    bars = clean_prices(files.withColumn("landed_at", F.col("_metadata.file_modification_time")))
-    content = F.pmod(F.xxhash64(*BAR_KEY, *BAR_VALUES), F.lit(2**_CONTENT_BITS))
-    return bars.select(
-        (F.shiftleft(F.unix_seconds("landed_at"), _CONTENT_BITS) + content).alias("bar_id"),
+    landed = {"landed_at": F.col("_metadata.file_modification_time"), "file": F.col("_metadata.file_path")}
+    return clean_prices(files.withColumns(landed)).select(
+        F.unix_micros("landed_at").alias("bar_id"),
         F.coalesce("ticker", F.lit("")).alias("ticker"),
         strict_date(F.col("trade_date")).alias("trade_date"),
         *BAR_VALUES,
         F.convert_timezone(None, F.lit("UTC"), "landed_at").alias("fetched_at"),
+        "file",
     )

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ledgertape.defaults import DEFAULT_TAGS
+from ledgertape.defaults import DEFAULT_TAGS, IFRS_TAGS
 
 PRICE_COLUMNS = ("open_price", "high_price", "low_price", "close_price")
 BAR_KEY = ("ticker", "trade_date")
@@ -29,48 +29,89 @@ _FINANCIAL = (
 
 @dataclass(frozen=True)
 class Table:
-    """A table's schema, the order of the rows in the files that jobs write, and whether each row is much work."""
+    """A table's schema, and how jobs lay out and treat its rows."""
 
     schema: str
     sorted_by: tuple[str, ...] = ()
+    # The partitions: by the year or day of a date column, and by ticker bucket.
+    by_year: str | None = None
+    by_day: str | None = None
+    by_ticker: bool = False
+    # The date column of the high-water marks.
+    marked_by: str | None = None
+    # Whether each write is the whole table, and whether each row is much work.
+    is_snapshot: bool = False
     costly_rows: bool = False
 
 
-# Supplied from outside. Reading one that is missing is an error, except that the tag map has a default.
+_DOCUMENTS = Table("cik BIGINT, fetched_at TIMESTAMP_NTZ, body STRING", costly_rows=True)
+
+# Supplied from outside. Reading one that is missing is an error, unless it has default rows.
 INPUT_TABLES = {
     "price_feed": Table(f"bar_id BIGINT, {_BAR}, fetched_at TIMESTAMP_NTZ"),
     "price_frames": Table(
         "frame_id BIGINT, ticker STRING, headings ARRAY<STRUCT<field_name: STRING, symbol: STRING>>, "
         "bars ARRAY<STRUCT<bar_date: STRING, cells: ARRAY<DOUBLE>>>"
     ),
-    "fact_documents": Table("cik BIGINT, fetched_at TIMESTAMP_NTZ, body STRING", costly_rows=True),
+    "fact_documents": _DOCUMENTS,
+    "foreign_documents": _DOCUMENTS,
+    "exchange_rates": Table("rate_id BIGINT, currency STRING, rate_year INT, usd_per_unit DECIMAL(18,8)"),
     "ticker_directory": Table("entry_no BIGINT, cik_str BIGINT, ticker STRING, title STRING"),
     "companies": Table("ticker STRING, company_name STRING, sector STRING"),
     "policy_events": Table("event_date DATE, description STRING"),
+    "policy_targets": Table("event_date DATE, sector STRING"),
     "watchlist": Table("ticker STRING"),
-    # A setting with one row per tag. It does not grow with the data, so it is broadcast.
+    # Settings with one row per tag. They do not grow with the data, so they are broadcast.
     "tag_map": Table("tag STRING, metric STRING, priority INT"),
+    "foreign_tag_map": Table("priority INT, taxonomy STRING, tag STRING, metric STRING"),
     "selections": Table("selection_id BIGINT, tickers ARRAY<STRING>, range_start DATE, range_end DATE"),
     "tag_reviews": Table("review_id BIGINT, cik BIGINT, tag STRING, is_revenue BOOLEAN"),
 }
 
+_FOREIGN_TAGS = [*(("us-gaap", *tag) for tag in DEFAULT_TAGS), *(("ifrs-full", *tag) for tag in IFRS_TAGS)]
+DEFAULT_ROWS = {
+    "tag_map": [(*tag, priority) for priority, tag in enumerate(DEFAULT_TAGS)],
+    "foreign_tag_map": [(priority, *tag) for priority, tag in enumerate(_FOREIGN_TAGS)],
+    "foreign_documents": [],
+    "exchange_rates": [],
+    "policy_targets": [],
+}
+
 # Written by the jobs. One that has not been written yet reads as empty.
 MANAGED_TABLES = {
-    "stock_prices": Table(_BAR, BAR_KEY),
-    "financials": Table(_FINANCIAL, PERIOD_KEY),
-    "foreign_financials": Table(f"{_FINANCIAL}, currency STRING, taxonomy STRING, source_tag STRING", PERIOD_KEY),
-    "load_log": Table("logged_at TIMESTAMP, as_of DATE, dataset STRING, ticker STRING, status STRING, n_rows BIGINT"),
-    "price_marks": Table("ticker STRING, first_date DATE, last_date DATE, last_close DOUBLE", ("ticker",)),
-    "seen_deliveries": Table("bar_id BIGINT, run_date DATE, trade_date DATE"),
+    "stock_prices": Table(_BAR, BAR_KEY, by_year="trade_date", by_ticker=True, marked_by="trade_date"),
+    "financials": Table(_FINANCIAL, PERIOD_KEY, by_ticker=True, marked_by="period_end"),
+    "foreign_financials": Table(
+        f"{_FINANCIAL}, currency STRING, taxonomy STRING, source_tag STRING, amount_usd DECIMAL(38,4)",
+        PERIOD_KEY,
+        by_ticker=True,
+    ),
+    "quarantined_financials": Table(f"{_FINANCIAL}, kept_start DATE, kept_end DATE", PERIOD_KEY, by_ticker=True),
+    "load_log": Table(
+        "logged_at TIMESTAMP, as_of DATE, dataset STRING, ticker STRING, status STRING, n_rows BIGINT, "
+        "cause STRING, cik BIGINT",
+        by_day="as_of",
+    ),
+    # The landed price files that hold nothing more to load, and the tickers for which that is so.
+    "feed_files": Table("landing BIGINT"),
+    "feed_tickers": Table("ticker STRING, has_failed BOOLEAN", is_snapshot=True),
+    "price_marks": Table(
+        "ticker STRING, first_date DATE, last_date DATE, last_close DOUBLE", ("ticker",), by_ticker=True
+    ),
+    "seen_deliveries": Table("bar_id BIGINT, run_date DATE, trade_date DATE", by_day="run_date"),
     "delivery_log": Table(
         "run_date DATE, n_bars BIGINT, n_late BIGINT, n_failed BIGINT, oldest_date DATE, newest_date DATE",
         ("run_date",),
+        by_year="run_date",
     ),
     "event_window_dates": Table("event_date DATE, window_rows INT"),
-    "event_window_bars": Table("ticker STRING, trade_date DATE, bar_id BIGINT, close_price DOUBLE", BAR_KEY),
+    "event_window_bars": Table(
+        "ticker STRING, trade_date DATE, bar_id BIGINT, file STRING, close_price DOUBLE", BAR_KEY, by_ticker=True
+    ),
     "event_returns": Table(
         "ticker STRING, event_date DATE, price_before DOUBLE, price_after DOUBLE, pct_return DOUBLE",
         ("ticker", "event_date"),
+        by_ticker=True,
     ),
 }
 
@@ -78,8 +119,7 @@ TABLES = INPUT_TABLES | MANAGED_TABLES
 
 
 def default_tag_map(spark: SparkSession) -> DataFrame:
-    rows = [(tag, metric, priority) for priority, (tag, metric) in enumerate(DEFAULT_TAGS)]
-    return literal_table(spark, "tag_map", rows)
+    return literal_table(spark, "tag_map", DEFAULT_ROWS["tag_map"])
 
 
 def literal_table(spark: SparkSession, name: str, rows: Sequence[tuple]) -> DataFrame:

@@ -1,31 +1,36 @@
-"""A folder of Parquet tables that jobs add to without ever changing or deleting a file.
+"""A folder of Parquet tables that jobs add to without ever changing or deleting a stored file.
 
 ::
 
-    root/watchlist.csv                     a list kept by hand, which may be CSV instead of Parquet
-    root/stock_prices.parquet              rows supplied from outside (optional)
-    root/stock_prices/00000001-append/     rows that a job added
-    root/stock_prices/00000002-replace/    a new full copy; everything before it is superseded
+    root/watchlist.csv           a list kept by hand, which may be CSV instead of Parquet
+    root/stock_prices.parquet    rows supplied from outside (optional); ``compact`` partitions them
+    root/stock_prices/           the batches that jobs wrote; see ``layout``
 
-A batch counts once Spark has put its _SUCCESS marker there. A load that dies midway therefore leaves nothing that
-a reader sees, and cannot move a high-water mark past rows that were never written. Each table has one writer at a
-time.
+A load that dies midway leaves nothing that a reader sees, and cannot move a high-water mark past rows that were
+never written. Each table has one writer at a time.
 """
 
 from __future__ import annotations
 
 import posixpath
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ledgertape.scaling.skew import on_all_cores
-from ledgertape.sources import folders
-from ledgertape.sources.schemas import MANAGED_TABLES, TABLES, default_tag_map
+from ledgertape.scaling.skew import NO_HOT_KEYS, HotKeys, on_all_cores, salted_join
+from ledgertape.scaling.threads import side_by_side
+from ledgertape.sources import folders, layout
+from ledgertape.sources.layout import APPEND, COMMITTED, MARKS, PARTITION, REPLACE, REWRITE, Batch
+from ledgertape.sources.schemas import DEFAULT_ROWS, MANAGED_TABLES, TABLES, literal_table
 
-_APPEND = "append"
-_REPLACE = "replace"
+# Rows for other tables that belong to a write, such as its log. They count if and only if the write does.
+Companions = Mapping[str, DataFrame]
+
+_COMPANION = "_with."
 # A slip in a list kept by hand should stop a job, not silently drop a company or an event.
 _STRICT_CSV = {"header": True, "enforceSchema": False, "mode": "FAILFAST", "multiLine": True, "escape": '"'}
 
@@ -43,82 +48,202 @@ class Store:
         """A store in shared scratch space, which lasts as long as the application."""
         return cls(spark, folders.scratch_folder(spark, "store"), base)
 
-    def read(self, name: str) -> DataFrame:
-        """The table as it stands now. Later writes do not change the returned frame."""
-        paths = self._live_paths(name)
-        if not paths:
+    def scratch_copy(self) -> Store:
+        """A copy to try a job on. It shares this store's files and keeps its own writes in scratch space."""
+        return Store.scratch(self.spark, base=self)
+
+    def without_base(self) -> Store:
+        """Only what was written to this store itself."""
+        return Store(self.spark, self.root)
+
+    def read(self, name: str, partitions: Collection[str] | None = None) -> DataFrame:
+        """The table, or only some ``partitions`` of it, as it stands now. Later writes do not change the frame."""
+        live = self._live(name)
+        if not live:
             return self._without_parquet(name)
-        rows = self._scan(name, paths)
+        rows = self._rows(name, live, partitions)
         return on_all_cores(rows) if TABLES[name].costly_rows else rows
 
     def tables(self, *names: str) -> list[DataFrame]:
         return [self.read(name) for name in names]
 
-    def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add ``rows`` to the table, all or nothing, and return them as written."""
-        return self._write(name, rows, _APPEND)
+    def partitions_of(self, name: str, rows: DataFrame) -> list[str]:
+        """The table's partitions in which ``rows`` belong. The calendar and the buckets bound their number."""
+        return [found for (found,) in rows.select(self._partition(name)).distinct().collect()]
+
+    def marks(self, name: str) -> DataFrame:
+        """Each ticker's last date in the table: from the newest saved marks, and only the rows added since."""
+        day = TABLES[name].marked_by
+        return self._rows_with_marks(name, self._live(name)).groupBy("ticker").agg(F.max(day).alias(day))
+
+    def append(
+        self, name: str, rows: DataFrame, companions: Companions | None = None, marks: DataFrame | None = None
+    ) -> DataFrame:
+        """Add ``rows`` to the table, all or nothing, and return them as written. Without rows, no batch is made.
+
+        A job that knows the table's ``marks`` with these rows included saves them for the next.
+        """
+        return self._write(name, rows, APPEND, companions, marks)
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Make ``rows``, which may be derived from the table itself, its whole content; return them as written."""
-        return self._write(name, rows, _REPLACE)
+        return self._write(name, rows, REPLACE)
+
+    def rewrite(
+        self, name: str, rows: DataFrame, partitions: Collection[str], companions: Companions | None = None
+    ) -> None:
+        """Make those of ``rows`` that belong in ``partitions`` the whole content of these. No others are touched."""
+        if partitions:
+            self._write(name, rows.where(self._partition(name).isin(*partitions)), REWRITE, companions, None, partitions)
+
+    def upsert(self, name: str, rows: DataFrame, key: Sequence[str], hot: HotKeys = NO_HOT_KEYS) -> DataFrame:
+        """Put ``rows`` in place of the stored rows with their ``key``, rewriting only their partitions. Returns them."""
+        rows = folders.materialize(rows)
+        touched = self.partitions_of(name, rows)
+        kept = salted_join(self.read(name, touched), rows, key, "left_anti", left_hot=hot)
+        self.rewrite(name, kept.unionByName(rows), touched)
+        return rows
 
     def compact(self, name: str) -> DataFrame:
-        """Rewrite many small daily batches as one, with each ticker's rows together."""
+        """Rewrite the daily batches and any supplied rows as one batch, in as many buckets as the session asks for."""
         return self.replace(name, self.read(name))
 
+    def recover(self, name: str) -> None:
+        """Finish any write to the table that died after its own batch counted and before its companions did."""
+        owed = {
+            entry.removeprefix(_COMPANION)
+            for batch in self._batches(name)
+            for entry in batch.contents
+            if entry.startswith(_COMPANION) and COMMITTED in batch.contents
+        }
+        for other in {entry.partition(".")[0] for entry in owed}:
+            for batch in self._batches(other):
+                if f"{other}.{batch.name}" in owed and COMMITTED not in batch.contents:
+                    self._commit(batch)
+
     def unused_batches(self, name: str) -> list[str]:
         """Superseded and unfinished batch folders, for the operator's retention policy to remove."""
-        live = set(self._live_paths(name))
-        return [path for path in self._batches(name) if path not in live]
-
-    def scratch_copy(self) -> Store:
-        """A copy to try a job on. It shares this store's files and keeps its own writes in scratch space."""
-        return Store.scratch(self.spark, base=self)
-
-    def without_base(self) -> Store:
-        """Only what was written to this store itself."""
-        return Store(self.spark, self.root)
-
-    def _write(self, name: str, rows: DataFrame, kind: str) -> DataFrame:
-        last = max((int(posixpath.basename(path).partition("-")[0]) for path in self._batches(name)), default=0)
-        path = posixpath.join(self.root, name, f"{last + 1:08d}-{kind}")
-        schema = StructType.fromDDL(TABLES[name].schema)
-        rows = rows.select(*schema.names).to(schema)
-        if order := TABLES[name].sorted_by:
-            rows = rows.hint("rebalance", order[0]).sortWithinPartitions(*order)
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
-        return self._scan(name, [path])
+        live = self._live(name)
+        partitioned = [batch for batch in live if batch.buckets]
+        used, superseded = {batch.path for batch in live}, set()
+        for batch, partitions in zip(partitioned, layout.partitions_in(self.spark, partitioned)):
+            if partitions <= superseded and batch.kind != REPLACE:
+                used.remove(batch.path)
+            superseded |= partitions if batch.kind == REWRITE else set()
+        return [batch.path for batch in self._batches(name) if batch.path not in used]
+
+    def _write(
+        self,
+        name: str,
+        rows: DataFrame,
+        kind: str,
+        companions: Companions | None = None,
+        marks: DataFrame | None = None,
+        partitions: Collection[str] = (),
+    ) -> DataFrame:
+        """Everything is written first. The batch then names its companions, so that ``recover`` can finish them."""
+        companions = companions or {}
+        stages = [
+            partial(self._stage, other, extra, REPLACE if TABLES[other].is_snapshot else APPEND)
+            for other, extra in companions.items()
+        ]
+        batch, *others = side_by_side(self.spark, partial(self._stage, name, rows, kind, marks, partitions), *stages)
+        staged = {other: written for other, written in zip(companions, others) if written}
+        if batch:
+            for other, written in staged.items():
+                folders.touch(self.spark, batch.inside(f"{_COMPANION}{other}.{written.name}"))
+            self._commit(batch)
+        for written in staged.values():
+            self._commit(written)
+        return self._scan(name, [batch.rows_folder] if batch else [])
+
+    def _stage(
+        self, name: str, rows: DataFrame, kind: str, marks: DataFrame | None = None, partitions: Collection[str] = ()
+    ) -> Batch | None:
+        table, buckets = TABLES[name], self._buckets([] if kind == REPLACE else self._live(name))
+        batch = layout.next_batch(self.spark, posixpath.join(self.root, name), kind, buckets)
+        schema = StructType.fromDDL(table.schema)
+        placed = rows.select(*schema.names).to(schema).withColumn(PARTITION, layout.partition_of(table, buckets))
+        ordered = placed.hint("rebalance", PARTITION).sortWithinPartitions(PARTITION, *table.sorted_by)
+        discard = folders.new_folder(self.spark, batch.path)
+        ordered.write.partitionBy(PARTITION).parquet(batch.rows_folder)
+        (written,) = layout.partitions_in(self.spark, [batch])
+        if kind == APPEND and not written:
+            discard()
+            return None
+        for emptied in set(partitions) - written:
+            folders.touch(self.spark, posixpath.join(batch.partition_folder(emptied), "_EMPTY"))
+        if marks is not None:
+            marks.select("ticker", table.marked_by).write.parquet(batch.inside(MARKS))
+        return batch
+
+    def _commit(self, batch: Batch) -> None:
+        folders.touch(self.spark, batch.inside(COMMITTED))
+
+    def _rows(self, name: str, live: list[Batch], wanted: Collection[str] | None = None) -> DataFrame:
+        """Partitions are chosen by their folders, so that Spark does not even list the others."""
+        if wanted is None and all(batch.kind != REWRITE for batch in live):
+            return self._scan(name, [batch.rows_folder for batch in live])
+        partitioned, paths, superseded = [batch for batch in live if batch.buckets], [], set()
+        for batch, partitions in zip(partitioned, layout.partitions_in(self.spark, partitioned)):
+            current = (partitions if wanted is None else partitions.intersection(wanted)) - superseded
+            paths += [batch.rows_folder] if current == partitions else map(batch.partition_folder, sorted(current))
+            superseded |= partitions if batch.kind == REWRITE else set()
+        rows = self._scan(name, paths)
+        if unpartitioned := [batch.path for batch in live if not batch.buckets]:
+            partition = layout.partition_of(TABLES[name], self._buckets(live))
+            is_current = ~partition.isin(*superseded) if wanted is None else partition.isin(*set(wanted) - superseded)
+            rows = rows.union(self._scan(name, unpartitioned).where(is_current))
+        return rows
+
+    def _rows_with_marks(self, name: str, live: list[Batch]) -> DataFrame:
+        """Saved marks stand for all rows before them, unless a rewrite may have removed some since."""
+        for n_newer, batch in enumerate(live):
+            if MARKS in batch.contents:
+                return self._scan(name, [batch.inside(MARKS), *(newer.rows_folder for newer in live[:n_newer])])
+            if batch.kind != APPEND:
+                break
+        return self._rows(name, live)
 
     def _scan(self, name: str, paths: list[str]) -> DataFrame:
-        return self.spark.read.schema(TABLES[name].schema).parquet(*paths)
+        if not paths:
+            # The limit tells the optimizer that the frame is empty, and it drops the joins to it.
+            return self.spark.createDataFrame([], TABLES[name].schema).limit(0)
+        return self.spark.read.schema(TABLES[name].schema).parquet(*paths, recursiveFileLookup=name in MANAGED_TABLES)
 
     def _without_parquet(self, name: str) -> DataFrame:
         """A table that is not written yet, a list kept by hand as CSV, or a default."""
-        schema, by_hand = TABLES[name].schema, posixpath.join(self.root, f"{name}.csv")
+        by_hand = posixpath.join(self.root, f"{name}.csv")
         if name in MANAGED_TABLES:
-            # The limit tells the optimizer that the frame is empty, and it drops the joins to it.
-            return self.spark.createDataFrame([], schema).limit(0)
+            return self._scan(name, [])
         if folders.exists(self.spark, by_hand):
-            return self.spark.read.schema(schema).options(**_STRICT_CSV).csv(by_hand)
+            return self.spark.read.schema(TABLES[name].schema).options(**_STRICT_CSV).csv(by_hand)
         if self.base:
             return self.base._without_parquet(name)
-        if name == "tag_map":
-            return default_tag_map(self.spark)
-        raise FileNotFoundError(f"There is no table {name} in {self.root}.")
+        if name not in DEFAULT_ROWS:
+            raise FileNotFoundError(f"There is no table {name} in {self.root}.")
+        return literal_table(self.spark, name, DEFAULT_ROWS[name]) if DEFAULT_ROWS[name] else self._scan(name, [])
+
+    def _partition(self, name: str) -> Column:
+        return layout.partition_of(TABLES[name], self._buckets(self._live(name)))
+
+    def _buckets(self, live: list[Batch]) -> int:
+        """A table keeps the number of buckets that it has until it is replaced."""
+        asked = int(self.spark.conf.get(layout.BUCKETS_SETTING, str(layout.DEFAULT_BUCKETS)))
+        return next((batch.buckets for batch in live if batch.buckets), asked)
 
-    def _batches(self, name: str) -> list[str]:
-        folder = posixpath.join(self.root, name)
-        children = folders.child_names(self.spark, folder)
-        return [posixpath.join(folder, child) for child in children if child.endswith((_APPEND, _REPLACE))]
+    def _batches(self, name: str) -> list[Batch]:
+        return layout.batches_in(self.spark, posixpath.join(self.root, name))
 
-    def _live_paths(self, name: str) -> list[str]:
-        paths = []
+    def _live(self, name: str) -> list[Batch]:
+        """The batches that count, newest first, and then what was supplied."""
+        live = []
         for batch in reversed(self._batches(name)):
-            if folders.exists(self.spark, posixpath.join(batch, "_SUCCESS")):
-                paths.append(batch)
-                if batch.endswith(_REPLACE):
-                    return paths
+            if COMMITTED in batch.contents:
+                live.append(batch)
+                if batch.kind == REPLACE:
+                    return live
         supplied = posixpath.join(self.root, f"{name}.parquet")
         if folders.exists(self.spark, supplied):
-            paths.append(supplied)
-        return paths + (self.base._live_paths(name) if self.base else [])
+            live.append(Batch(supplied))
+        return live + (self.base._live(name) if self.base else [])

@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgertape.defaults import EVENT_WINDOW
 from ledgertape.functions.numbers import nan_to_null
 from ledgertape.operators.events import event_dates, event_window_returns, events_since
+from ledgertape.operators.prices import with_file
 from ledgertape.scaling.ranges import or_open_ended
 from ledgertape.scaling.skew import NO_HOT_KEYS, fits_broadcast
 from ledgertape.sources import folders
@@ -41,31 +42,34 @@ def stream_event_returns(
 def revise_returns(batch: DataFrame, store: Store, events: DataFrame, window: int = EVENT_WINDOW) -> None:
     """Recompute the tickers whose windows the batch changes; results that no longer hold disappear.
 
-    The results are written before the bars. If the job dies in between, the replayed bars still count as new.
+    Only the partitions of the batch's tickers are read, and only those of the changed ones rewritten. The results are
+    written before the bars: if the job dies in between, the replayed bars still count as new.
     """
-    kept, arrived = store.read("event_window_bars"), batch.select("ticker").distinct()
+    batch = folders.materialize(_dated_closes(batch))
+    arrived = batch.select("ticker").distinct()
+    kept = store.read("event_window_bars", store.partitions_of("event_window_bars", arrived))
     if fits_broadcast(arrived):
         kept = kept.join(F.broadcast(arrived), "ticker", "left_semi")
     entering = folders.materialize(_entering_bars(batch, kept, events, window))
-    if entering.isEmpty():
-        return
-    tickers = entering.select("ticker").distinct()
-    bars = _first_closes(kept.join(tickers, "ticker", "left_semi"), entering)
-    unchanged = store.read("event_returns").join(tickers, "ticker", "left_anti")
-    store.replace("event_returns", unchanged.unionByName(event_window_returns(bars, events, window, NO_HOT_KEYS)))
-    store.append("event_window_bars", entering)
+    if touched := store.partitions_of("event_returns", entering):
+        tickers = entering.select("ticker").distinct()
+        bars = _first_closes(kept.join(tickers, "ticker", "left_semi"), entering)
+        unchanged = store.read("event_returns", touched).join(tickers, "ticker", "left_anti")
+        revised = event_window_returns(bars, events, window, NO_HOT_KEYS)
+        store.rewrite("event_returns", unchanged.unionByName(revised), touched)
+        store.append("event_window_bars", entering)
 
 
 def _start_over(landing: Landing, store: Store, events: DataFrame, window: int) -> None:
     """The dates are cleared first and recorded last, so a rebuild that dies is repeated."""
     for name in ("event_window_dates", "event_window_bars", "event_returns"):
         store.replace(name, store.read(name).limit(0))
-    revise_returns(_dated_closes(landing.read_all(store.spark, "price_feed")), store, events, window)
+    revise_returns(landing.read_all(store.spark, "price_feed"), store, events, window)
 
 
 def _dated_closes(feed: DataFrame) -> DataFrame:
     close = nan_to_null(F.col("close_price")).alias("close_price")
-    return feed.where(F.col("trade_date").isNotNull()).select(*BAR_KEY, "bar_id", close)
+    return with_file(feed).where(F.col("trade_date").isNotNull()).select(*BAR_KEY, "bar_id", "file", close)
 
 
 def _entering_bars(batch: DataFrame, kept: DataFrame, events: DataFrame, window: int) -> DataFrame:
@@ -81,9 +85,6 @@ def _entering_bars(batch: DataFrame, kept: DataFrame, events: DataFrame, window:
 
 def _first_closes(kept: DataFrame, arrived: DataFrame) -> DataFrame:
     """The first delivery of each bar over both frames. It ``is_new`` unless that very delivery was kept before."""
-    bars = kept.withColumn("kept_id", F.col("bar_id")).unionByName(arrived, allowMissingColumns=True)
-    return bars.groupBy(*BAR_KEY).agg(
-        F.min("bar_id").alias("bar_id"),
-        F.min_by("close_price", "bar_id").alias("close_price"),
-        (~F.min("kept_id").eqNullSafe(F.min("bar_id"))).alias("is_new"),
-    )
+    bars = kept.withColumn("is_new", F.lit(False)).unionByName(arrived.withColumn("is_new", F.lit(True)))
+    first = F.min(F.struct("bar_id", "file", "close_price", "is_new"))
+    return bars.groupBy(*BAR_KEY).agg(first.alias("first")).select(*BAR_KEY, "first.*")

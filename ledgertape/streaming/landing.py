@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from ledgertape.sources.fact_files import load_fact_files
+from ledgertape.sources.folders import scratch_scope
 from ledgertape.sources.price_files import load_price_files
 from ledgertape.sources.schemas import TABLES
 
@@ -40,11 +41,16 @@ class Landing:
         return self._load(spark.read, table)
 
     def start(self, stream: DataFrame, handle: Callable[[DataFrame], object], mode: str = "append") -> StreamingQuery:
-        """Run ``handle`` on each batch of ``stream``."""
+        """Run ``handle`` on each batch of ``stream``. A batch's scratch folders go when it is done."""
+
+        def handle_batch(batch: DataFrame, _: int) -> None:
+            with scratch_scope():
+                handle(batch)
+
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return (
             stream.writeStream.outputMode(mode)
-            .foreachBatch(lambda batch, _: handle(batch))
+            .foreachBatch(handle_batch)
             .option("checkpointLocation", self.checkpoint)
             .trigger(**trigger)
             .start()

@@ -4,17 +4,15 @@ The stored table is the only state. Unlike the daily refresh, these loads go by
 marks, because files may land in any order.
 """
 
-from datetime import date, timedelta
+from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgertape.defaults import HISTORY_START
-from ledgertape.functions.dates import in_load_range
 from ledgertape.jobs.inputs import Sources
-from ledgertape.operators.filing_loads import missing_periods
-from ledgertape.operators.price_loads import missing_price_rows
+from ledgertape.operators.price_loads import offered_bars
 from ledgertape.operators.reconcile import build_financials
 from ledgertape.sources.folders import materialize
 from ledgertape.sources.schemas import BAR_KEY, PERIOD_KEY
@@ -35,25 +33,21 @@ def stream_financials(landing: Landing, store: Store, sources: Sources) -> Strea
 
 
 def load_bars(batch: DataFrame, store: Store, sources: Sources, as_of: date) -> None:
-    """Only the days that the batch spans are looked up in the store.
+    """Only the partitions that the batch's bars belong in are looked up in the store.
 
-    Its overall span lets the scan skip files. Each ticker's own span, which Spark broadcasts if it is small enough,
-    keeps one company's old bars from drawing every other's history into the shuffle.
+    The bars are written down first. Spark then sees if they are few, and spares even those partitions a shuffle.
     """
-    day = F.col("trade_date")
-    due = batch.where(in_load_range(day, HISTORY_START, as_of))
-    spans = due.groupBy(F.col("ticker").alias("symbol")).agg(F.min(day).alias("first"), F.max(day).alias("last"))
-    spans = materialize(spans)
-    first, last = spans.agg(F.min("first"), F.max("last")).first()
-    if first is None:
-        return
-    in_span = (F.col("ticker") == F.col("symbol")) & day.between(F.col("first"), F.col("last"))
-    stored = store.read("stock_prices").select(*BAR_KEY).distinct().join(spans, in_span, "left_semi")
-    store.append("stock_prices", missing_price_rows(due, stored, sources.watchlist(), first, last + timedelta(days=1)))
+    offered = materialize(offered_bars(batch, sources.watchlist(), HISTORY_START, as_of))
+    _append_unstored(store, "stock_prices", offered, BAR_KEY)
 
 
 def load_documents(batch: DataFrame, store: Store, sources: Sources) -> None:
-    """The batch's periods are written down first. Spark then sees if they are few, and spares the store a shuffle."""
+    """Like ``load_bars``, for the annual periods of the batch's documents."""
     periods = materialize(build_financials(sources.watchlist(), sources.directory(), batch, sources.tag_map()))
-    stored = store.read("financials").select(*PERIOD_KEY).distinct().join(periods, list(PERIOD_KEY), "left_semi")
-    store.append("financials", missing_periods(periods, stored))
+    _append_unstored(store, "financials", periods, PERIOD_KEY)
+
+
+def _append_unstored(store: Store, table: str, rows: DataFrame, key: Sequence[str]) -> None:
+    if partitions := store.partitions_of(table, rows):
+        stored = store.read(table, partitions).select(*key).distinct().join(rows, list(key), "left_semi")
+        store.append(table, rows.join(stored, list(key), "left_anti"))

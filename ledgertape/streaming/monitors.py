@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgertape.functions.numbers import nan_to_null
+from ledgertape.operators.prices import with_file
+from ledgertape.sources.folders import materialize
 from ledgertape.sources.store import Store
 from ledgertape.streaming.landing import Landing
 
@@ -12,55 +14,62 @@ from ledgertape.streaming.landing import Landing
 def stream_price_marks(landing: Landing, store: Store) -> StreamingQuery:
     """Maintain ``price_marks``: each ticker's first and last day, and the close first delivered for the last.
 
-    The state is one row per ticker, and the aggregation absorbs a busy ticker before the shuffle.
+    The state is one row per ticker, and the aggregation absorbs a busy ticker before the shuffle. A batch rewrites
+    only the partitions in which a mark has moved.
     """
-    # The complement reverses the order of bar numbers, so that the greatest struct has the lowest.
-    newest = F.max(F.struct("trade_date", F.bitwise_not("bar_id"), "close_price"))
+
+    def save(marks: DataFrame) -> None:
+        marks = materialize(marks)
+        saved = store.read("price_marks", store.partitions_of("price_marks", marks))
+        store.upsert("price_marks", marks.subtract(saved), ["ticker"])
+
+    close = nan_to_null(F.col("close_price")).alias("close")
+    newest = F.min(F.struct(-F.unix_date("trade_date"), "bar_id", "file", close))
     marks = (
-        landing.read(store.spark, "price_feed")
+        with_file(landing.read(store.spark, "price_feed"))
         .where(F.col("trade_date").isNotNull())
         .groupBy("ticker")
         .agg(
             F.min("trade_date").alias("first_date"),
-            newest["trade_date"].alias("last_date"),
-            nan_to_null(newest["close_price"]).alias("last_close"),
+            F.max("trade_date").alias("last_date"),
+            newest["close"].alias("last_close"),
         )
     )
-    return landing.start(marks, lambda current: store.replace("price_marks", current), mode="complete")
+    return landing.start(marks, save, mode="update")
 
 
 def stream_delivery_log(landing: Landing, store: Store) -> StreamingQuery:
     """Maintain ``delivery_log``: per day of delivery, the bars received, the late ones and the failed downloads."""
     if landing.provider_files:
         raise ValueError("The delivery log counts delivery numbers, which the provider's CSV files do not have.")
-    deliveries = landing.read(store.spark, "price_feed").select(
-        "bar_id", F.col("fetched_at").cast("date").alias("run_date"), "trade_date"
-    )
+    deliveries = deliveries_of(landing.read(store.spark, "price_feed"))
     return landing.start(deliveries, lambda batch: log_deliveries(batch, store))
 
 
+def deliveries_of(feed: DataFrame) -> DataFrame:
+    return feed.select("bar_id", F.col("fetched_at").cast("date").alias("run_date"), "trade_date")
+
+
 def log_deliveries(batch: DataFrame, store: Store) -> None:
     """Count each ``bar_id`` once, however far apart its copies arrive.
 
     The ids are kept in the table ``seen_deliveries``, where they may grow without limit. Copies share their day of
-    delivery, so a batch reads and recounts only its own days, whose number the calendar bounds.
+    delivery, by which that table is partitioned, so a batch opens and recounts only its own days.
     """
-    days = [row.run_date for row in batch.select("run_date").distinct().collect()]
-    if not days:
-        return
-    touched = F.col("run_date").isin(days)
-    seen = store.read("seen_deliveries").where(touched)
-    store.append("seen_deliveries", batch.dropDuplicates(["bar_id"]).join(seen, "bar_id", "left_anti"))
-    recounted = (
-        store.read("seen_deliveries")
-        .where(touched)
-        .groupBy("run_date")
-        .agg(
-            F.count("trade_date").alias("n_bars"),
-            F.count_if(F.datediff("run_date", "trade_date") > 1).alias("n_late"),
-            F.count_if(F.col("trade_date").isNull()).alias("n_failed"),
-            F.min("trade_date").alias("oldest_date"),
-            F.max("trade_date").alias("newest_date"),
-        )
+    arrived = materialize(batch.dropDuplicates(["bar_id"]))
+    seen = store.read("seen_deliveries", store.partitions_of("seen_deliveries", arrived))
+    everything = materialize(
+        seen.withColumn("is_seen", F.lit(True))
+        .unionByName(arrived.withColumn("is_seen", F.lit(False)))
+        .groupBy(*seen.columns)
+        .agg(F.bool_or("is_seen").alias("is_seen"))
+    )
+    store.append("seen_deliveries", everything.where(~F.col("is_seen")))
+    recounted = everything.groupBy("run_date").agg(
+        F.count("trade_date").alias("n_bars"),
+        F.count_if(F.datediff("run_date", "trade_date") > 1).alias("n_late"),
+        F.count_if(F.col("trade_date").isNull()).alias("n_failed"),
+        F.min("trade_date").alias("oldest_date"),
+        F.max("trade_date").alias("newest_date"),
     )
-    store.replace("delivery_log", store.read("delivery_log").where(~touched).unionByName(recounted))
+    store.upsert("delivery_log", recounted.subtract(store.read("delivery_log")), ["run_date"])

@@ -146,6 +146,37 @@ def fact_documents(rng):
     return {"cik": _LONG, "fetched_at": _TIME, "body": _TEXT}, [*documents, (HUGE_ID, datetime(2024, 7, 1), whole)]
 
 
+def foreign_documents(rng):
+    def units():
+        def year_of(year):
+            form = rng.choice(["20-F"] * 9 + ["40-F", "6-K", "10-K" if year == 2015 else "20-F/A"])
+            period = {"start": f"{year}-01-01", "end": f"{year}-12-31"}
+            return {**period, "val": rng.choice([None, rng.randrange(1000)]), "fy": year, "form": form}
+
+        return {unit: list(map(year_of, rng.choices(range(2012, 2022), k=4))) for unit in ("USD", "CNY", "EUR/shares")}
+
+    def document():
+        tags = {"ifrs-full": ["Revenue", "ProfitLoss"], "own": ["Revenue"]}
+        return json.dumps({"facts": {name: {tag: {"units": units()} for tag in own} for name, own in tags.items()}})
+
+    bodies = {4: document(), 12: document(), 77: document(), 9: None, 1: document()[:-5]}
+    documents = [(cik, datetime(2024, 7, 1), text) for cik, text in bodies.items()]
+    return {"cik": _LONG, "fetched_at": _TIME, "body": _TEXT}, documents
+
+
+def foreign_tag_map(rng):
+    tags = [("ifrs-full", "Revenue", "Revenue"), ("ifrs-full", "ProfitLoss", "NetIncomeLoss")]
+    tags += [("us-gaap", "Revenues", "Revenue"), ("ifrs-full", "Turnover", "Revenue")]
+    columns = {"priority": pa.int32(), "taxonomy": _TEXT, "tag": _TEXT, "metric": _TEXT}
+    return columns, [(priority, *tag) for priority, tag in enumerate(tags)]
+
+
+def exchange_rates(rng):
+    rates = [None, Decimal(0), Decimal("0.125"), Decimal("1.1")]
+    rows = [(n, rng.choice(["EUR", "CNY", "eur", None]), rng.randrange(2012, 2024), rng.choice(rates)) for n in range(80)]
+    return {"rate_id": _LONG, "currency": _TEXT, "rate_year": pa.int32(), "usd_per_unit": pa.decimal128(18, 8)}, rows
+
+
 def ticker_directory(rng):
     links = [(_ticker(rng), rng.choice([1, rng.randrange(12)])) for _ in range(20)]
     links = [("NEW", 1), ("NOREV", 12), ("BROKEN", 14), ("STALE", 27), ("DDD", 4), ("CCC", HUGE_ID), *links]
@@ -172,6 +203,11 @@ def policy_events(rng):
     return {"event_date": _DATE, "description": _TEXT}, _with_repeats(rng, events)
 
 
+def policy_targets(rng):
+    targets = [(date(2019, 1, 1), "Solar"), (date(2020, 12, 31), "Wind"), (date(2021, 9, 2), None), (None, "All")]
+    return {"event_date": _DATE, "sector": _TEXT}, targets * 2
+
+
 def watchlist(rng):
     tracked = [ticker for ticker in TICKERS if ticker != "BRK-B"] + UNSTORED + ["STALE", "LOST", "CLASS1"] + [HOT] * 8
     return {"ticker": _TEXT}, _with_repeats(rng, [(ticker,) for ticker in tracked])
@@ -220,9 +256,13 @@ _BUILDERS = (
     price_frames,
     financials,
     fact_documents,
+    foreign_documents,
+    foreign_tag_map,
+    exchange_rates,
     ticker_directory,
     companies,
     policy_events,
+    policy_targets,
     watchlist,
     tag_map,
     selections,

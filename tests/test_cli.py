@@ -48,6 +48,21 @@ def test_stream_then_backfill_then_compact(spark, tmp_path, capsys):
     ]
 
 
+def test_the_return_around_any_date_and_the_unfiltered_view(spark, tmp_path):
+    bars = [bar(ticker, f"2024-01-{on:02d}", on) for ticker in ("AAA", "BBB") for on in range(2, 30, 2)]
+    store = write_tables(tmp_path / "store", stock_prices=bars, companies=[("BBB", None, None)])
+
+    def result(name, *arguments):
+        main([*arguments, f"--store={store}", f"--out={tmp_path}/{name}"])
+        return rows_of(spark.read.parquet(f"{tmp_path}/{name}"))
+
+    asked = "event-return", "--date=2024-01-13", "--tickers=AAA"
+    assert [row[2:] for row in result("usual", *asked)] == [(5, 4.0, 24.0, 500.0)]
+    assert [row[2:] for row in result("short", *asked, "--window=1")] == [(1, 12.0, 16.0, 33.33)]
+    assert result("long", *asked, "--window=7") == []
+    assert result("view", "view", "price_history") == [(*row[:2], row[5]) for row in bars if row[0] == "BBB"]
+
+
 def test_a_missing_table_is_named(spark, tmp_path):
     with pytest.raises(SystemExit, match="no table watchlist"):
         main(["query", "resolve_cik", f"--store={tmp_path}"])

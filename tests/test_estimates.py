@@ -13,6 +13,7 @@ from ledgertape.models import market_model, policy_effects, response_clusters, r
 from ledgertape.operators import sectors
 from ledgertape.plans.catalog import named_queries, sql_text
 from ledgertape.sources.schemas import default_tag_map
+from ledgertape.sources.store import Store
 from tests.support import AS_IF_HUGE, bar, body, day, document, entry, fact, rows_of, run_sql, settings, table
 
 QUERIES = named_queries()
@@ -112,6 +113,12 @@ def test_each_kind_of_response_gets_a_cluster_even_if_one_dominates(spark, n_kin
     assert len(pairs) == len({cluster for _, cluster in pairs}) == n_kinds
 
 
+def test_a_fit_that_has_not_converged_is_reported(spark, sample_dir):
+    prices, events = Store(spark, sample_dir).tables("stock_prices", "policy_events")
+    with pytest.raises(RuntimeError, match="not converged in 1 iterations"):
+        response_clusters.event_response_clusters(prices, events, max_iterations=1)
+
+
 def test_market_model_recovers_planted_betas_and_a_planted_jump(spark):
     rng, start = random.Random(0), date(2023, 1, 1)
     market = [rng.gauss(0, 0.01) for _ in range(140)]
@@ -156,6 +163,31 @@ def test_policy_effect_is_told_apart_from_the_trend_and_from_a_common_shock(spar
     ]
 
 
+def test_large_effects_are_recovered_whole_and_small_sectors_get_t_intervals(spark):
+    growths = [("Solar", 10, 200), ("Solar", 10, 220), ("Wind", 150, 390), ("Wind", 150, 390), ("Wind", 150, 420)]
+    facts = [
+        fact(f"T{n}", "Revenue", year, round(revenue))
+        for n, (_, before, after) in enumerate(growths)
+        for year, revenue in enumerate(1e9 * np.cumprod([1 + before / 100] * 6 + [1 + after / 100]), 2014)
+    ]
+    found = policy_effects.policy_effect_estimate(
+        table(spark, "financials", facts),
+        table(spark, "policy_events", [(day("2020-01-01"), None)]),
+        table(spark, "companies", [(f"T{n}", None, sector) for n, (sector, *_) in enumerate(growths)]),
+        table(spark, "policy_targets", [(day("2020-01-01"), "Wind")]),
+    )
+    assert rows_of(found, "sector", "observed_pct", "effect", "median_effect", "ci_high", "relative_effect") == [
+        pytest.approx(("Solar", 210, 200, 200, 200 + 127.06, None), abs=0.01),
+        pytest.approx(("Wind", 400, 250, 240, 250 + 43.03, 50), abs=0.01),
+    ]
+
+
+def test_t_quantiles_match_the_printed_table(spark):
+    printed = {0: None, 1: 12.706, 10: 2.228, 11: 2.201, 30: 2.042, 120: 1.980}
+    (found,) = rows_of(spark.range(1), *(policy_effects.t_quantile(F.lit(degrees)) for degrees in printed))
+    assert found == pytest.approx(tuple(printed.values()), abs=0.0005)
+
+
 class TestTagSuggestions:
     """Each filer has two tags whose names say nothing; the larger is its total revenue. A few verdicts are wrong."""
 

@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from ledgertape.operators.prices import first_deliveries
+from ledgertape.operators.prices import first_deliveries, latest_priced_deliveries
 from ledgertape.sources.directory_files import read_directory_files, write_directory_files
 from ledgertape.sources.fact_files import read_fact_files, write_fact_files
 from ledgertape.sources.price_files import read_price_files, write_price_files
@@ -38,6 +38,22 @@ def test_the_file_that_landed_first_is_the_first_delivery(spark, tmp_path):
     assert rows_of(first_deliveries(read_price_files(spark, str(tmp_path)))) == [bar("AAA", "2024-01-02", 1)]
 
 
+@pytest.mark.parametrize(("first", "second", "seconds_apart"), [("b.csv", "a.csv", 0.8), ("a.csv", "b.csv", 0)])
+def test_files_within_one_second_go_by_time_and_then_by_path(spark, tmp_path, first, second, seconds_apart):
+    for name, landed_at, volume in ((first, 1_700_000_000.1, 1), (second, 1_700_000_000.1 + seconds_apart, 2)):
+        bars = (f"2024-01-02,1,1,1,{n * volume % 7},{volume},T{n}\n" for n in range(200))
+        (tmp_path / name).write_text(HEADER + "".join(bars))
+        os.utime(tmp_path / name, (landed_at, landed_at))
+    feed = read_price_files(spark, str(tmp_path))
+    assert rows_of(first_deliveries(feed), "volume") == [(1,)] * 200
+    assert rows_of(latest_priced_deliveries(feed), "volume") == [(2,)] * 200
+
+
+def test_within_one_file_the_lower_close_counts_as_earlier(spark, tmp_path):
+    (tmp_path / "day.csv").write_text(f"{HEADER}2024-01-02,1,1,1,9,100,A\n2024-01-02,2,2,2,2,100,A\n")
+    assert rows_of(first_deliveries(read_price_files(spark, str(tmp_path)))) == [bar("A", "2024-01-02", 2)]
+
+
 def test_price_columns_in_another_order_are_refused(spark, tmp_path):
     (tmp_path / "day.csv").write_text("Date,Close,High,Low,Open,Volume,Ticker\n2024-01-02,1,2,3,4,100,A\n")
     with pytest.raises(Exception, match="day.csv"):
@@ -66,10 +82,10 @@ def test_fact_files_are_verbatim_and_named_for_their_filer(spark, tmp_path):
     bodies = {42: '{"cik": 7,\r\n "name": "É"}\n', 0: None, 12345678901: "<html>"}
     folder = tmp_path / "all filers"
     write_fact_files(table(spark, "fact_documents", [document(*pair) for pair in bodies.items()]), str(folder))
-    assert {path.name: path.read_bytes().decode() for path in folder.iterdir()} == {
-        "CIK0000000042.json": bodies[42],
-        "CIK0000000000.json": "",
-        "CIK12345678901.json": "<html>",
+    assert {str(path.relative_to(folder)): path.read_bytes().decode() for path in folder.glob("*/*")} == {
+        "42/CIK0000000042.json": bodies[42],
+        "0/CIK0000000000.json": "",
+        "1/CIK12345678901.json": "<html>",
     }
     assert rows_of(read_fact_files(spark, str(folder))) == in_order((cik, text or "") for cik, text in bodies.items())
 

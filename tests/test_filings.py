@@ -79,9 +79,21 @@ def test_amounts_keep_all_their_digits(spark):
     assert rows_of(facts, "val") == [(Decimal(digits),)]
 
 
-@pytest.mark.parametrize("named_tags", [0, documents.MAX_NAMED_TAGS])
-def test_best_tag_then_first_entry_stands_for_a_period(filings, monkeypatch, named_tags):
-    monkeypatch.setattr(documents, "MAX_NAMED_TAGS", named_tags)
+def test_a_mistyped_member_spoils_only_itself(filings):
+    # Corrupted on purpose; made up for the test.
+    entries = [entry(2018, "n/a"), entry(2019, 9, fy="last"), entry(2020, 100), entry(2021, {"low": 1}, start=[])]
+    built = reconcile.build_financials(*filings(body(Revenues=entries)))
+    assert rows_of(built, "fiscal_year_filed", "amount") == [(2018, None), (2020, 100)]
+
+
+@pytest.mark.parametrize("n_tags", [1, 100, 101])
+def test_the_length_of_the_tag_map_changes_no_row(spark, filings, n_tags):
+    tags = [("Revenues", "Revenue", 0), *((f"Unused{n}", "Revenue", n) for n in range(1, n_tags))]
+    *inputs, _ = filings(body(Revenues=[entry(2020, 100)], Unmapped="corrupted for the test"))
+    assert rows_of(reconcile.build_financials(*inputs, table(spark, "tag_map", tags)), "amount") == [(100,)]
+
+
+def test_best_tag_then_first_entry_stands_for_a_period(filings):
     text = body(
         SalesRevenueNet=[entry(2019, 80), entry(2020, 99), entry(2021, 7)],
         Revenues=[entry(2020, 100), entry(2020, 101), entry(2021, None)],
@@ -100,23 +112,15 @@ def test_unmapped_revenue_tags_only_fill_gaps(filings):
     assert rows_of(filled, "fiscal_year_filed", "source_tag") == [(2020, "Revenues"), (2021, "LeaseRevenue")]
 
 
-@pytest.mark.parametrize(
-    ("text", "expected"),
-    [
-        (SOUND, []),
-        (body(Revenues=[entry(2020, 5, form="20-F"), entry(2020, 6)]), []),
-        (body(Revenues=[entry(2020, 5, form="40-F")]), [("Revenue", 5, "USD", "us-gaap")]),
-        (body(unit="EUR", Revenues=[entry(2020, 5)]), [("Revenue", 5, "EUR", "us-gaap")]),
-        (
-            body("ifrs-full", "CNY", ProfitLoss=[entry(2020, -5, form="20-F")]),
-            [("NetIncomeLoss", -5, "CNY", "ifrs-full")],
-        ),
-        (body("ifrs-full", "CNY/shares", ProfitLoss=[entry(2020, 5, form="20-F")]), []),
-    ],
-    ids=["domestic", "also-domestic", "form", "currency", "taxonomy", "not-money"],
-)
-def test_foreign_load_takes_what_the_regular_one_cannot_see(filings, text, expected):
-    assert rows_of(reconcile.foreign_financials(*filings(text)), "metric", "amount", "currency", "taxonomy") == expected
+def test_gaps_remain_only_where_no_revenue_like_tag_reports(filings):
+    text = body(
+        Revenues=[entry(2015, 1), entry(2021, 1)],
+        LeaseRevenue=[entry(2018, None), entry(2018, 2, start="2018-01-02"), entry(2020, 2)],
+        CostOfRevenue=[entry(2016, 3)],
+        NetIncomeLoss=[entry(2017, 4), entry(2023, 4)],
+    )
+    expected = [("aaa", 2016, 2015, 2018), ("aaa", 2017, 2015, 2018), ("aaa", 2019, 2018, 2020)]
+    assert rows_of(revenue_tags.all_tags_gaps(*filings(text))) == expected
 
 
 def test_lookup_upper_cases_only_the_ticker_and_takes_the_first_entry(spark):

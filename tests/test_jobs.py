@@ -29,6 +29,16 @@ STORED_BARS = [bar("AAA", "2024-01-02", 10), bar("AAA", "2024-01-04", 12), bar("
 STORED_FACTS = [fact("AAA", "NetIncomeLoss", 2022, 1)]
 NEW_BARS = [bar("AAA", "2024-01-05", None), bar("BBB", "1999-01-04", 5)]
 NEW_FACTS = [fact("AAA", "Revenue", 2023, 30), fact("BBB", "NetIncomeLoss", 2020, -4)]
+LOG = [
+    ("financials", "AAA", "loaded", 2, None, 0),
+    ("financials", "BAD", "failed", 0, "unreadable_document", 2),
+    ("financials", "BBB", "loaded", 1, None, 1),
+    ("financials", "ZZZ", "failed", 0, "no_cik", None),
+    ("prices", "AAA", "loaded", 2, None, None),
+    ("prices", "BAD", "failed", 0, "download_failed", None),
+    ("prices", "BBB", "loaded", 1, None, None),
+    ("prices", "ZZZ", "empty_first_load", 0, "empty_first_load", None),
+]
 
 
 @pytest.fixture
@@ -67,37 +77,30 @@ def store(spark, tmp_path):
 def assert_refreshed(store):
     assert_same_rows(rows_of(store.read("stock_prices")), STORED_BARS + NEW_BARS)
     assert_same_rows(rows_of(store.read("financials")), STORED_FACTS + NEW_FACTS)
+    assert rows_of(store.read("load_log").drop("logged_at", "as_of")) == LOG
 
 
-def test_refresh_appends_what_is_new_logs_every_ticker_and_adds_nothing_twice(sources, store):
+def test_refresh_appends_what_is_new_logs_every_ticker_and_does_neither_twice(sources, store):
     assert rows_of(refresh.run_refresh(sources, store, AS_OF)) == [(2, 2)]
-    assert rows_of(store.read("load_log").drop("logged_at", "as_of")) == [
-        ("financials", "AAA", "loaded", 2),
-        ("financials", "BAD", "failed", 0),
-        ("financials", "BBB", "loaded", 1),
-        ("financials", "ZZZ", "failed", 0),
-        ("prices", "AAA", "loaded", 2),
-        ("prices", "BAD", "failed", 0),
-        ("prices", "BBB", "loaded", 1),
-        ("prices", "ZZZ", "empty_first_load", 0),
-    ]
+    assert_refreshed(store)
     assert rows_of(refresh.run_refresh(sources, store, AS_OF)) == [(0, 0)]
     assert_refreshed(store)
+    assert rows_of(refresh.logged_failures(store, AS_OF)) == [(*row[:2], *row[4:]) for row in LOG if row[4]]
 
 
-@pytest.mark.parametrize("dying_table", ["stock_prices", "load_log", "financials"])
-def test_refresh_resumes_after_dying_in_the_middle_of_a_write(sources, store, monkeypatch, dying_table):
-    append = Store.append
+@pytest.mark.parametrize(
+    "dying_batch", ["stock_prices/", "feed_tickers/", "load_log/00000001", "financials/", "load_log/00000002"]
+)
+def test_refresh_resumes_with_a_whole_log_after_dying_before_any_commit(sources, store, monkeypatch, dying_batch):
+    commit = Store._commit
 
-    def append_or_die(self, name, rows):
-        written = append(self, name, rows)
-        if name == dying_table:
-            max(Path(self.root, name).glob("*/_SUCCESS")).unlink()
+    def commit_or_die(self, batch):
+        if dying_batch in batch.path:
             raise ConnectionError("lost the cluster")
-        return written
+        commit(self, batch)
 
     with monkeypatch.context() as patched, pytest.raises(ConnectionError):
-        patched.setattr(Store, "append", append_or_die)
+        patched.setattr(Store, "_commit", commit_or_die)
         refresh.run_refresh(sources, store, AS_OF)
     refresh.run_refresh(sources, Store(store.spark, store.root), AS_OF)
     assert_refreshed(store)
@@ -135,6 +138,21 @@ def test_corrections_replace_insert_and_settle(sources, store):
     for _ in range(2):
         repair.upsert_price_corrections(sources, store, AS_OF)
         assert rows_of(store.read("stock_prices")) == expected
+    assert len(list(Path(store.root).glob("stock_prices/*"))) == 1
+
+
+def test_the_repair_keeps_one_row_of_a_chain_and_quarantines_the_rest_once(spark, tmp_path):
+    def period(amount, start, end):
+        return fact("AAA", "Revenue", 2020, amount, start, end)
+
+    kept, early = period(5, "2020-01-07", "2021-01-06"), period(9, "2020-01-01", "2020-12-31")
+    removed = [early, period(4, "2020-01-07", "2021-01-06"), kept, period(None, "2020-01-14", "2021-01-13")]
+    alone = [fact("AAA", "NetIncomeLoss", 2020, None), period(1, "2020-01-22", "2021-01-13")]
+    store = Store(spark, write_tables(tmp_path, financials=[kept, *removed, *alone]))
+    for n_removed in (4, 0):
+        assert rows_of(repair.repair_financials(store)) == [(*alone[0], 0), (*kept, n_removed), (*alone[1], 0)]
+        assert rows_of(store.read("financials")) == [alone[0], kept, alone[1]]
+        assert rows_of(store.read("quarantined_financials")) == [(*row, *kept[2:4]) for row in removed]
 
 
 def test_onboarding_loads_only_newcomers_and_names_candidate_tags(sources, store):
@@ -157,6 +175,22 @@ def test_published_views_hold_the_rows_of_their_queries(spark, odd_dir, tmp_path
     assert markers.count() == sum(row.event_rows for row in manifest.collect()) > 0
 
 
+def test_the_default_dashboard_shows_all_listed_companies_over_all_stored_days(spark, tmp_path):
+    facts = [fact("AAA", "Revenue", year, year) for year in (2019, 2020, 2021, 2022)]
+    folder = write_tables(
+        tmp_path / "store",
+        companies=[("AAA", None, "Solar"), ("AAA", None, "Wind"), ("BBB", None, None), (None, None, None)],
+        stock_prices=[bar("UNLISTED", "2020-01-02", 1), bar("AAA", "2021-12-31", 2), bar("AAA", "2021-12-31", 2)],
+        financials=[*facts, fact("AAA", "NetIncomeLoss", 2021, 1), fact("UNLISTED", "Revenue", 2020, 1)],
+        policy_events=[(day("2020-01-02"), "first day"), (day("2020-01-01"), "too early")],
+    )
+    manifest = publish.publish_default_dashboard(Store(spark, folder), str(tmp_path / "views"), AS_OF)
+    sizes = {"amounts": (3, 1), "cards": (1, 2), "comparison": (2, 1), "events": (1, 0), "growth": (2, 1), "prices": (2, 1)}
+    assert rows_of(manifest) == [(name, day("2020-01-02"), day("2021-12-31"), *size) for name, size in sizes.items()]
+    live = publish.live_view(Store(spark, folder), "revenue_growth_by_year", None, None, None, AS_OF)
+    assert rows_of(live, "ticker", "period_year") == [("AAA", 2020), ("AAA", 2021)]
+
+
 @pytest.mark.parametrize("view", publish.VIEW_ORDER)
 def test_a_live_view_equals_that_of_the_saved_selection(spark, sample_dir, view):
     tables = Store(spark, sample_dir)

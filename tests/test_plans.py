@@ -9,10 +9,11 @@ from ledgertape.plans.catalog import named_queries
 from tests.support import settings
 
 QUERIES = named_queries()
-# These return a table that they have written, so the plan of their result says nothing.
+# These return a table that they have written, so the plan of their result says nothing; see test_costs.
 WRITERS = {name for name, query in QUERIES.items() if query.__module__.endswith((".loads", ".streams"))}
 WRITERS -= {"refresh_marks", "price_refresh_status", "financial_refresh_status", "backfill_status"}
-WRITERS |= {"publish_dashboard", "event_response_clusters", "revenue_tag_suggestions", "revenue_tag_suggestion_error"}
+WRITERS |= {"publish_dashboard", "default_dashboard"}
+WRITERS |= {"event_response_clusters", "revenue_tag_suggestions", "revenue_tag_suggestion_error"}
 SHUFFLED_AND_UNABRIDGED = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "999"}
 
 
@@ -56,3 +57,13 @@ def test_the_backfill_range_reaches_the_feed_and_the_store(plan_of):
 @pytest.mark.parametrize("name", ["event_top_movers", "top_net_margin", "summary_cards"])
 def test_rankings_are_cut_before_the_shuffle(plan_of, name):
     assert re.search("WindowGroupLimit .* Partial", plan_of(name))
+
+
+@pytest.mark.parametrize("name", ["filing_window_returns", "discover_revenue_tags"])
+def test_amounts_are_not_parsed_where_they_are_not_needed(plan_of, name):
+    plan = plan_of(name)
+    assert "StructField(val," not in plan and plan.count("stock_prices.parquet") <= 1
+
+
+def test_selections_meet_prices_by_ticker_and_date_bin(plan_of):
+    assert re.search(r"Join \[ticker#\d+, _bin#", plan_of("price_history"))

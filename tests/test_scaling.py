@@ -8,17 +8,16 @@ from itertools import groupby
 import pytest
 from pyspark.sql import functions as F
 
-from ledgertape.operators import dashboard
+from ledgertape.operators import dashboard, fundamentals
 from ledgertape.scaling import skew
 from ledgertape.scaling.components import connected_components
 from ledgertape.scaling.ordering import number_in_slices, with_neighbours, with_row_numbers
-from ledgertape.scaling.quantiles import summarize
 from ledgertape.scaling.ranges import range_join
 from ledgertape.scaling.skew import HOT_KEY_SETTING, NO_HOT_KEYS, HotKeys, hot_keys, repeat_rows, salted_join
 from ledgertape.sources.store import Store
-from tests.support import AS_IF_HUGE, bar, frame, in_order, rows_of, settings, write_tables
+from tests.support import AS_IF_HUGE, bar, fact, frame, in_order, rows_of, settings, table, write_tables
 
-SPLITS = {"none": NO_HOT_KEYS, "some": HotKeys({"hot": 3, "absent": 2}), "all": HotKeys({"hot": 3}, exhaustive=False)}
+SPLITS = {"none": {}, "some": {"hot": 3, "absent": 2}, "all": {"hot": 3, "a": 2, "b": 2, "single": 2}}
 
 
 @pytest.fixture(autouse=True)
@@ -43,8 +42,12 @@ def lopsided(spark):
 
 
 def largest_task_share(result) -> float:
-    sizes = Counter(row.task for row in result.withColumn("task", F.spark_partition_id()).collect())
-    return max(sizes.values()) / sizes.total()
+    sizes = result.withColumn("task", F.spark_partition_id()).toPandas().task.value_counts()
+    return sizes.max() / sizes.sum()
+
+
+def split_as(spark, **shards) -> HotKeys:
+    return HotKeys.of(frame(spark, "key STRING, shards INT", shards.items()), ["key"], F.col("shards"))
 
 
 def sorted_groups(values):
@@ -52,34 +55,36 @@ def sorted_groups(values):
 
 
 def test_probe_finds_only_the_hot_key(lopsided):
-    hot = hot_keys(lopsided, "ticker")
-    assert list(hot.shards) == ["hot"] and 15 <= hot.shards["hot"] <= 25 and hot.exhaustive
+    shards = dict(rows_of(hot_keys(lopsided, "ticker").mark(lopsided.select("ticker").distinct(), ["ticker"])))
+    assert 15 <= shards.pop("hot") <= 25 and set(shards.values()) == {1}
 
 
-def test_probe_admits_that_it_may_have_missed_hot_keys(spark, values, monkeypatch):
-    monkeypatch.setattr(skew, "MAX_HOT_KEYS", 1)
-    hot = hot_keys(frame(spark, "key STRING, value INT", values), "key")
-    assert list(hot.shards) == ["hot"] and not hot.exhaustive
+def test_every_one_of_thousands_of_hot_keys_is_split(spark):
+    rows = spark.range(75_000).withColumn("key", F.col("id") % 1_500)
+    joined = salted_join(rows, spark.range(1_500).toDF("key"), ["key"], left_hot=hot_keys(rows, "key"))
+    tasks = joined.withColumn("task", F.spark_partition_id()).toPandas().groupby("key").task.nunique()
+    assert len(tasks) == 1_500 and tasks.min() > 1
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_join_equals_the_plain_join(spark, values, how):
     left = frame(spark, "key STRING, value INT", [*values, (None, 0)])
     right = frame(spark, "key STRING, other INT", [("hot", 1), ("hot", 1), ("hot", 2), ("a", 3), (None, 4)])
-    right_hot = HotKeys({"hot": 2, "a": 4}) if how == "inner" else NO_HOT_KEYS
-    salted = salted_join(left, right, ["key"], how, left_hot=HotKeys({"hot": 5, "b": 2}), right_hot=right_hot)
+    right_hot = split_as(spark, hot=2, a=4) if how == "inner" else NO_HOT_KEYS
+    salted = salted_join(left, right, ["key"], how, left_hot=split_as(spark, hot=5, b=2), right_hot=right_hot)
     assert rows_of(salted) == rows_of(left.join(right, "key", how))
 
 
-def test_outer_join_refuses_to_split_its_right_side(lopsided):
+def test_outer_join_refuses_to_split_its_right_side(spark, lopsided):
     with pytest.raises(ValueError, match="left join"):
-        salted_join(lopsided, lopsided, ["ticker"], "left", right_hot=HotKeys({"hot": 2}))
+        salted_join(lopsided, lopsided, ["ticker"], "left", right_hot=split_as(spark, hot=2))
 
 
 @pytest.mark.parametrize("split", SPLITS)
 def test_row_numbers_match_a_plain_sort(spark, values, split):
     expected = [(*row, n, len(group)) for group in sorted_groups(values) for n, row in enumerate(group, 1)]
-    numbered = with_row_numbers(frame(spark, "key STRING, value INT", values), ["key"], ["value"], SPLITS[split])
+    hot = split_as(spark, **SPLITS[split])
+    numbered = with_row_numbers(frame(spark, "key STRING, value INT", values), ["key"], ["value"], hot)
     assert rows_of(numbered) == in_order(expected)
 
 
@@ -92,8 +97,8 @@ def test_neighbours_match_a_plain_sort_even_beyond_the_next_block(spark, values,
         for n, row in enumerate(group)
     ]
     neighbours = {f"n{place}": ("value", offset) for place, offset in enumerate(offsets)}
-    rows = frame(spark, "key STRING, value INT", values)
-    assert rows_of(with_neighbours(rows, ["key"], ["value"], neighbours, SPLITS[split])) == in_order(expected)
+    rows, hot = frame(spark, "key STRING, value INT", values), split_as(spark, **SPLITS[split])
+    assert rows_of(with_neighbours(rows, ["key"], ["value"], neighbours, hot)) == in_order(expected)
 
 
 def test_a_whole_frame_is_numbered_without_gaps(spark, values):
@@ -132,17 +137,25 @@ def test_range_join_matches_comparing_every_pair(spark, bin_days):
     assert rows_of(joined) == in_order(expected)
 
 
-def test_a_summary_keeps_all_weight_in_few_values_at_nearly_their_ranks(spark):
-    rng = random.Random(0)
-    weighted = [("a", rng.randrange(500), rng.choice([1, 1, 1, 40])) for _ in range(600)] + [("a", 250, 2_000)]
-    summary = rows_of(summarize(frame(spark, "key STRING, value INT, weight INT", weighted), ["key"], "value", 25))
-
-    def weight_up_to(rows, limit):
-        return sum(weight for _, value, weight in rows if value <= limit)
-
-    total = weight_up_to(weighted, 500)
-    assert len(summary) <= 25 and weight_up_to(summary, 500) == total
-    assert max(abs(weight_up_to(summary, v) - weight_up_to(weighted, v)) for v in range(500)) <= total * 2 / 25
+@pytest.mark.parametrize("view", ["margins", "comparison"])
+def test_the_pairs_of_one_period_are_made_by_many_tasks_at_the_default_settings(spark, view):
+    facts = [fact("AAA", metric, 2020, amount) for metric in ("Revenue", "NetIncomeLoss") for amount in range(4_000)]
+    financials, companies = table(spark, "financials", facts), table(spark, "companies", [("AAA", None, "Solar")])
+    defaults = {
+        HOT_KEY_SETTING: str(skew.DEFAULT_HOT_KEY_ROWS),
+        skew.BROADCAST_SETTING: str(skew.DEFAULT_BROADCAST_BYTES),
+        "spark.sql.autoBroadcastJoinThreshold": "10m",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.shuffle.partitions": "16",
+    }
+    with settings(spark, defaults):
+        if view == "margins":
+            pairs = fundamentals.net_margin(financials)
+        else:
+            latest = fundamentals.latest_revenue_period(financials)
+            pairs = fundamentals.Accounts.of(financials, companies).compare(latest, companies)
+        sizes = [size for _, size in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 4_000**2 and max(sizes) < sum(sizes) / 5
 
 
 def test_components_of_a_long_chain_a_hub_and_a_cycle(spark):

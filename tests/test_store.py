@@ -5,7 +5,9 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from ledgertape.sources.folders import CHECKPOINT_SETTING, materialize, scratch_folder
+from ledgertape.sources.folders import CHECKPOINT_SETTING, materialize, scratch_folder, scratch_scope
+from ledgertape.sources.layout import BUCKETS_SETTING
+from ledgertape.sources.schemas import BAR_KEY
 from ledgertape.sources.store import Store
 from tests.support import bar, day, rows_of, settings, table, write_tables
 
@@ -55,6 +57,33 @@ def test_an_unfinished_batch_is_invisible_and_does_not_block_the_next(spark, sto
     assert store.unused_batches("stock_prices") == [str(unfinished)]
 
 
+def test_an_empty_append_makes_no_batch(store):
+    assert store.append("stock_prices", store.read("stock_prices").where("volume < 0")).isEmpty()
+    assert list(Path(store.root).glob("stock_prices/*")) == []
+
+
+def test_a_partition_is_read_and_rewritten_alone_whatever_the_session_asks_for_later(spark, store):
+    bars = [bar(f"T{n}", f"{year}-01-02", 1) for n in range(10, 50) for year in (2023, 2024)]
+    with settings(spark, {BUCKETS_SETTING: "5"}):
+        store.append("stock_prices", table(spark, "stock_prices", bars))
+    revised = [bar("AAA", "2024-01-02", 7), bar("T10", "2023-01-02", 7)]
+    partitions = store.partitions_of("stock_prices", table(spark, "stock_prices", revised[1:]))
+    assert len(store.read("stock_prices", partitions).inputFiles()) == 2
+    store.upsert("stock_prices", table(spark, "stock_prices", revised), BAR_KEY)
+    assert len(list(Path(store.root).glob("stock_prices/*-rewrite/buckets=5/part=*"))) == 2
+    assert rows_of(store.read("stock_prices")) == revised + bars[1:]
+
+
+def test_a_rewrite_can_empty_a_partition_which_takes_back_saved_marks(spark, store):
+    later = table(spark, "stock_prices", [bar("AAA", "2025-01-02", 3)])
+    store.append("stock_prices", later, marks=later)
+    store.append("stock_prices", table(spark, "stock_prices", [bar("BBB", "2020-01-02", 3)]))
+    assert rows_of(store.marks("stock_prices")) == [("AAA", day("2025-01-02")), ("BBB", day("2020-01-02"))]
+    store.rewrite("stock_prices", later.limit(0), store.partitions_of("stock_prices", later))
+    assert rows_of(store.marks("stock_prices")) == [("AAA", day("2024-01-02")), ("BBB", day("2020-01-02"))]
+    assert [Path(path).name for path in store.unused_batches("stock_prices")] == ["00000001-append"]
+
+
 def test_compaction_keeps_the_rows_and_deletes_nothing(spark, store):
     store.append("stock_prices", table(spark, "stock_prices", [NEW]))
     files = set(Path(store.root).rglob("*"))
@@ -80,6 +109,15 @@ def test_intermediate_results_go_to_the_shared_checkpoint_folder(spark, tmp_path
     assert files and all(str(tmp_path) in path for path in files)
 
 
+def test_a_scope_removes_its_own_scratch_folders_but_not_what_it_keeps(spark):
+    before = materialize(spark.range(2))
+    with scratch_scope() as scope:
+        inside = materialize(spark.range(3))
+        files, kept = inside.inputFiles(), scope.keep(inside.union(before))
+    assert not any(Path(path.removeprefix("file://")).exists() for path in files)
+    assert (before.count(), kept.count()) == (2, 5)
+
+
 def test_a_cluster_without_a_checkpoint_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
