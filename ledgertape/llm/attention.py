@@ -204,19 +204,20 @@ class Pass:
 
 
 class Adam:
-    """Updates a copy of ``vector`` one batch at a time (Kingma and Ba, 2015)."""
+    """Updates a copy of ``vector`` one batch at a time, with decoupled weight decay (Loshchilov and Hutter, 2019)."""
 
     def __init__(self, vector: np.ndarray, shape: Shape):
         self.vector, self.shape, self.steps = vector.copy(), shape, 0
         self.gradient, self.mean, self.square = np.zeros((3, len(vector)), vector.dtype)
         self.weights, self.gradients = unpack(self.vector, shape), unpack(self.gradient, shape)
 
-    def step(self, inputs: np.ndarray, targets: np.ndarray, rate: float) -> None:
+    def step(self, inputs: np.ndarray, targets: np.ndarray, rate: float, decay: float = 0.0) -> None:
         Pass(self.weights, self.shape, inputs, targets).write_gradient(self.gradients)
         self.steps += 1
         self.mean += 0.1 * (self.gradient - self.mean)
         self.square += 0.01 * (self.gradient * self.gradient - self.square)
         unbiased = rate * math.sqrt(1 - 0.99**self.steps) / (1 - 0.9**self.steps)
+        self.vector *= 1 - rate * decay
         self.vector -= unbiased * self.mean / (np.sqrt(self.square) + 1e-6)
 
 

@@ -42,6 +42,8 @@ class Training:
     """
 
     learning_rate: float = 0.03
+    # Without it, the logits of a long run grow until the model is unstable.
+    weight_decay: float = 0.05
     batch_symbols: int = 4096
     warm_up_share: float = 0.02
     min_rounds: int = 3
@@ -120,7 +122,8 @@ class _Course:
         for batch in in_slices(batches, "symbols", _SLICE_BYTES):
             inputs, targets, _ = _windows(batch, self.shape, self.end_symbol)
             for chosen in np.array_split(random.permutation(len(inputs)), math.ceil(len(inputs) / size)):
-                optimiser.step(inputs.take(chosen, 0), targets.take(chosen, 0), self._rate(seen, optimiser.steps))
+                rate = self._rate(seen, optimiser.steps)
+                optimiser.step(inputs.take(chosen, 0), targets.take(chosen, 0), rate, self.training.weight_decay)
                 seen += len(chosen) * self.shape.stride
         if seen:
             weighted = optimiser.vector.astype(np.float64) * seen
