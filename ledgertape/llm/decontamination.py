@@ -140,7 +140,7 @@ def _tokens() -> Column:
 
 
 def _with_seeds(rows: DataFrame, tokens: str, at: str, seeds: Seeds) -> DataFrame:
-    """One row per position ``at`` and mask, with its ``seed``. A text that is too short gets one that verifies nothing."""
+    """One row per position ``at`` and mask, with its ``seed``. Those of too short a text verify nothing."""
     positions = F.sequence(F.lit(0), F.greatest(F.size(tokens) - seeds.span, F.lit(0)))
     hashes = (
         F.xxhash64(F.lit(number), *(F.get(tokens, F.col(at) + place) for place, mark in enumerate(mask) if mark == "1"))

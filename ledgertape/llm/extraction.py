@@ -55,7 +55,7 @@ def extract_main_text(pages: DataFrame, recurrence: Recurrence = Recurrence()) -
     doomed = broadcast_if_fits(doomed, F.size("places") * 4 + 80)
     returns = "text string, n_template_blocks int, n_furniture_blocks int"
     main = per_row(lambda: _main_text, returns, text_bytes("html"), F.col("places"))
-    return keyed.join(doomed, "page", "left").select("page_id", "url", main.alias("main")).select("page_id", "url", "main.*")
+    return keyed.join(doomed, "page", "left").withColumn("main", main).select("page_id", "url", "main.*")
 
 
 def site_templates(subtrees: DataFrame, recurrence: Recurrence) -> DataFrame:

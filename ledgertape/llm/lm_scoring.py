@@ -2,7 +2,7 @@
 
 Texts are lower-cased (A to Z) and split into words at ASCII white space; an end mark follows the last word. Spark
 counts the words of the training documents and encodes every document into subword symbols once. Training takes
-rounds: in each, one replica per core learns from its part of the round's documents, and Spark averages the replicas
+phases: in each, one replica per core learns from its part of the phase's documents, and Spark averages the replicas
 (McMahan et al., "Communication-Efficient Learning of Deep Networks from Decentralized Data", 2017). Every training
 document is learned from, whole. Scoring cuts each text into overlapping windows that predict each symbol once.
 
@@ -29,7 +29,7 @@ from ledgertape.scaling.skew import on_all_cores
 from ledgertape.sources.folders import materialize
 
 _DEFAULT_TOKENIZER = "piece_bpe_32k.model"
-_HELD_OUT_ROUND = -1
+_HELD_OUT_PHASE = -1
 _SLICE_BYTES = 2**22
 
 
@@ -37,7 +37,7 @@ _SLICE_BYTES = 2**22
 class Training:
     """How the model learns.
 
-    The first round takes ``warm_up_share`` of the documents, so that the replicas agree early on what their units
+    The first phase takes ``warm_up_share`` of the documents, so that the replicas agree early on what their units
     mean. The others are as many as keep a task under ``task_symbols``, which is what a lost executor costs.
     """
 
@@ -46,7 +46,7 @@ class Training:
     weight_decay: float = 0.05
     batch_symbols: int = 4096
     warm_up_share: float = 0.02
-    min_rounds: int = 3
+    min_phases: int = 3
     task_symbols: int = 100_000_000
     # A replica is added only if it has this much to learn from, since averaging short runs wastes them.
     replica_symbols: int = 1_000_000
@@ -77,17 +77,17 @@ def score_documents(
     words = vocabulary.learn(texts.where(~F.col("held_out")), tokenizer, shape.symbols, head_words)
 
     cores = docs.sparkSession.sparkContext.defaultParallelism
-    rounds = max(training.min_rounds, math.ceil(words.symbol_counts.sum() / (cores * training.task_symbols)))
-    placing = {"row_no": F.monotonically_increasing_id(), "round": _round_of_document(rounds, training)}
-    encoded = materialize(words.encode(texts).withColumns(placing), partition_by=["round"], compression="none")
+    phases = max(training.min_phases, math.ceil(words.symbol_counts.sum() / (cores * training.task_symbols)))
+    placing = {"row_no": F.monotonically_increasing_id(), "phase": _phase_of_document(phases, training)}
+    encoded = materialize(words.encode(texts).withColumns(placing), partition_by=["phase"], compression="none")
 
     vector = attention.initial_vector(shape, words.symbol_counts, training.seed)
-    shares = [training.warm_up_share, *[(1 - training.warm_up_share) / rounds] * rounds]
+    shares = [training.warm_up_share, *[(1 - training.warm_up_share) / phases] * phases]
     for number, share in enumerate(shares):
         n_symbols = share * words.symbol_counts.sum()
         replicas = int(np.clip(n_symbols // training.replica_symbols, 1, cores))
         course = _Course(shape, training, words.end_symbol, sum(shares[:number]), share, n_symbols / replicas)
-        vector = _averaged_replicas(encoded.where(F.col("round") == number).coalesce(replicas), vector, course)
+        vector = _averaged_replicas(encoded.where(F.col("phase") == number).coalesce(replicas), vector, course)
 
     scored = _scored(encoded, vector, shape, words.end_symbol).join(words.tail_totals(encoded), "row_no", "left")
     log_counts = F.col("head_log_counts") + F.coalesce("tail_log_counts", F.lit(0.0))
@@ -107,7 +107,7 @@ def score_documents(
 
 @dataclass(frozen=True)
 class _Course:
-    """What one replica does in a round that starts with ``done`` of the training behind it and adds ``share``."""
+    """What one replica does in a phase that starts with ``done`` of the training behind it and adds ``share``."""
 
     shape: Shape
     training: Training
@@ -135,10 +135,10 @@ class _Course:
         return float(self.training.learning_rate * max(1 - done, 0.02) * min((steps + 1) / 5, 1))
 
 
-def _round_of_document(rounds: int, training: Training) -> Column:
+def _phase_of_document(phases: int, training: Training) -> Column:
     draw = F.pmod(F.xxhash64("doc_id", "n_tokens", F.lit(training.seed)), F.lit(2**40)) / 2**40
-    later = 1 + F.floor((draw - training.warm_up_share) / (1 - training.warm_up_share) * rounds)
-    return F.when(F.col("held_out"), _HELD_OUT_ROUND).otherwise(F.greatest(later, F.lit(0))).cast("int")
+    later = 1 + F.floor((draw - training.warm_up_share) / (1 - training.warm_up_share) * phases)
+    return F.when(F.col("held_out"), _HELD_OUT_PHASE).otherwise(F.greatest(later, F.lit(0))).cast("int")
 
 
 def _averaged_replicas(part: DataFrame, vector: np.ndarray, course: _Course) -> np.ndarray:

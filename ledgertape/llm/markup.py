@@ -101,6 +101,8 @@ class _Reader:
         if tag == "br":
             self.text(" ")
         elif tag not in _VOID and not (attributes == "/" or attributes.endswith((" /", '"/', "'/"))):
+            if tag == "main" or tag == "h1" and self.open["article"]:
+                self._unmark_wrappers()
             marks = self._marks(tag, attributes)
             self.muted += marks is self.page.furniture and tag not in _BLOCKS
             self.stack.append((tag, len(self.page.blocks), len(self.parts), marks))
@@ -130,6 +132,14 @@ class _Reader:
                 return self.page.content
         return self.page.content if tag in _CONTENT_TAGS else None
 
+    def _unmark_wrappers(self) -> None:
+        """What encloses the main content is no furniture: a form around the page, say, or a menu left unclosed."""
+        for depth, (tag, first_block, first_part, marks) in enumerate(self.stack):
+            if marks is self.page.content:
+                break
+            if tag in _BLOCKS and tag != "aside":
+                self.stack[depth] = tag, first_block, first_part, None
+
     def _close(self) -> str:
         tag, first_block, first_part, marks = self.stack.pop()
         self.open[tag] -= 1

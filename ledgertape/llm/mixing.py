@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from ledgertape.llm import flow
 from ledgertape.llm.flow import Source
@@ -52,14 +52,13 @@ def plan_mix(docs: DataFrame, recipe: Recipe, source: str = "source", carry: Seq
     ``source`` is a column of strings or of lists of them. ``sources`` gives the ``source_size`` and ``target`` of each.
     ``carry`` holds narrow named expressions over ``docs`` to return as well.
     """
-    members = F.col(source) if docs.select(source).dtypes[0][1].startswith("array") else F.array(source)
+    is_list = isinstance(docs.schema[source].dataType, ArrayType)
+    members = (F.coalesce(source, F.array()) if is_list else F.array(source)).cast("array<string>")
     rows = numbered(
         docs.select(
             F.struct("doc_id", *carry).alias("carried"),
             F.regexp_count(text_of(), F.lit(WORD)).cast("long").alias("size"),
-            F.to_json(F.array_sort(F.array_distinct(F.coalesce(members, F.array()).cast("array<string>")))).alias(
-                "pattern"
-            ),
+            F.to_json(F.array_sort(F.array_distinct(members))).alias("pattern"),
             F.xxhash64(F.lit(recipe.seed), "doc_id", text_of()).alias("draw"),
         )
     )
@@ -122,7 +121,7 @@ def _plan_patterns(spark: SparkSession, sizes: Mapping[str, int], recipe: Recipe
 
 
 def _fillers(planned: DataFrame) -> DataFrame:
-    """The documents that fit a pattern's last pass leave a gap. The waiting one nearest its size fills it, if any helps."""
+    """The documents that fit a pattern's last pass leave a gap. The waiting one nearest its size may fill it."""
     waiting = planned.where(F.col("through") > F.col("rest"))
     gaps = waiting.groupBy("pattern").agg(F.max(F.col("rest") - F.col("through") + F.col("size")).alias("gap"))
     miss = F.abs(F.col("size") - F.col("gap"))

@@ -169,7 +169,9 @@ def redacted(
     return F.when(F.col(column).isNotNull(), per_row(lambda: redact, "string", text_bytes(column)))
 
 
-def spans_in(text: str, recognizers: Sequence[Recognizer] = RECOGNIZERS, min_score: float = MIN_SCORE) -> Iterator[Span]:
+def spans_in(
+    text: str, recognizers: Sequence[Recognizer] = RECOGNIZERS, min_score: float = MIN_SCORE
+) -> Iterator[Span]:
     clues = {clue for clue in {recognizer.clue for recognizer in recognizers} if re.search(clue, text)}
     for recognizer in recognizers:
         for match in regex.finditer(recognizer.pattern, text) if recognizer.clue in clues else ():

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType
 
-from ledgertape.scaling.skew import shuffle_partitions
+from ledgertape.scaling.skew import hot_keys, salted_join, shuffle_partitions
 from ledgertape.sources.folders import materialize
 
 # A word is a run of anything but ASCII white space.
@@ -59,7 +59,8 @@ def pick_rows(docs: DataFrame, picks: DataFrame) -> DataFrame:
     """
     key, added = unused_name(docs, "row_key"), [name for name in picks.columns if name != "row_key"]
     distinct = docs.withColumn(key, content_key()).drop(*added).dropDuplicates([key])
-    return distinct.join(picks.withColumnRenamed("row_key", key), key).drop(key)
+    picks = materialize(picks.withColumnRenamed("row_key", key))
+    return salted_join(distinct, picks, [key], right_hot=hot_keys(picks, key)).drop(key)
 
 
 def with_running_total(rows: DataFrame, keys: Sequence[str], order: Sequence[str], weight: str) -> DataFrame:
@@ -92,4 +93,5 @@ def rank_among(value: Column, bounds: Column, length: int) -> Column:
 
 def spans_as_text(spans: Column) -> Column:
     """An array of ``(kind, start, end)`` as ``kind:start:end``, joined by commas."""
-    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+    texts = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+    return F.array_join(texts, ",")

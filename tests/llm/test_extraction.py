@@ -45,16 +45,19 @@ def test_a_template_without_telling_markup_goes_only_on_its_own_host(spark, scal
 
 def test_a_box_that_recurs_inside_articles_goes_but_copies_of_a_page_stay(spark):
     stories = ["Copied"] * 20 + ["First", "Second"]
-    pages = [(f"//a.example/{n}", f"<nav>{n}</nav><article><p>{one}<p>Tell a friend</article>") for n, one in enumerate(stories)]
-    assert extracted(spark, pages) == stories
+    pages = [f"<nav>{n}</nav><article><p>{story}<p>Tell a friend</article>" for n, story in enumerate(stories)]
+    assert extracted(spark, [("//a.example/", html) for html in pages]) == stories
 
 
 def test_markup_tells_the_furniture_of_a_single_page(spark):
-    furniture = """<header>Site</header><div id="cookie-notice">Accept</div><div class="x ad">Buy</div><aside>See</aside>
+    extras = """<header>Site</header><div id="cookie-notice">Accept</div><div class="x ad">Buy</div><aside>See</aside>
         <form><label>Name</label></form><section class="comments"><article>Nice</article></section><p hidden>No</p>"""
-    marked = f'<div class="has-sidebar">Top {furniture}<main><h1>Title</h1>Body <button>Go</button>text{furniture}</main>'
-    plain = f'<body class="nav">{furniture}<p><a href="/">Home</a> | <a>About</a><p>Read <a>this</a></p><footer>End'
-    assert extracted(spark, [(None, marked), (None, plain)]) == ["Title\n\nBody text", "Read this"]
+    pages = {
+        f'<div class="has-sidebar">Top {extras}<main><h1>Title</h1>A <button>Go</button>text{extras}': "Title\n\nA text",
+        f'<body class="nav">{extras}<p><a href="/">Home</a> | <a>About</a><p>Read <a>this</a><footer>End': "Read this",
+        f'<form>{extras}<div class="sidebar-left"><article><h1>Wrapped</h1></article></div></form>': "Wrapped",
+    }
+    assert extracted(spark, [(None, html) for html in pages]) == list(pages.values())
 
 
 @pytest.mark.parametrize(

@@ -65,7 +65,7 @@ def test_digests_depend_neither_on_neighbours_nor_on_blocks(ranks, monkeypatch,
 def test_likeness_grows_with_the_shared_part(spark, ranks, n_words):
     text, other = prose("one", n_words), prose("other", n_words)
     cuts = [len(text) * quarter // 4 for quarter in range(5)]
-    rows = frame(spark, "doc_id INT, text STRING, other STRING", [(cut, text, text[:cut] + other[cut:]) for cut in cuts])
+    rows = frame(spark, "doc_id INT, text STRING, other STRING", [(at, text, text[:at] + other[at:]) for at in cuts])
     compared = fingerprints.fingerprint_texts(rows, ranks, ["other"])
     stored = fingerprints.likeness(F.col("other_fingerprint"), F.col("fingerprint"))
     _, near, mirrored = zip(*rows_of(compared, "doc_id", "near_other", stored))

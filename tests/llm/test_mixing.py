@@ -41,7 +41,7 @@ def test_the_flow_is_the_greatest_and_the_cheapest(seed):
     def standing(supplies):
         return -sum(supplies), sum(supply * (supply + 1) for supply in supplies)
 
-    possible = (own for own in product(range(17), repeat=3) if all(sum(own[at] for at in s) <= room[s] for s in subsets))
+    possible = (own for own in product(range(17), repeat=3) if all(sum(own[at] for at in s) <= room[s] for s in room))
     routed = flow.route(dict.fromkeys(patterns, 8), quotas, max_repeats=2)
     assert standing([routed[pattern].total() for pattern in patterns]) == min(map(standing, possible))
     assert sum(routed.values(), Counter()) <= Counter(quotas)
@@ -49,7 +49,8 @@ def test_the_flow_is_the_greatest_and_the_cheapest(seed):
 
 
 def test_the_query_meets_each_target(spark, sample_dir):
-    sizes = {doc_id: (source, len(words_of(text))) for doc_id, text, _, source, _ in table_rows(sample_dir, "documents")}
+    rows = table_rows(sample_dir, "documents")
+    sizes = {doc_id: (source, len(words_of(text))) for doc_id, text, _, source, _ in rows}
     source_sizes, taken = Counter(), Counter()
     for source, size in sizes.values():
         source_sizes[source] += size

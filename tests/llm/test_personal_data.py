@@ -58,7 +58,8 @@ def test_the_query_matches_the_plain_patterns(spark, sample_dir):
 
 
 def test_the_linear_patterns_equal_the_plain_ones_in_any_context():
-    rng, pieces = random.Random(0), ["a", "_", "@", "b.c", ".", "1.", "256.", "007", " ", "-", "+4", "😀", " order ", CARD]
+    rng = random.Random(0)
+    pieces = ["a", "_", "@", "b.c", ".", "1.", "256.", "007", " ", "-", "+4", "😀", " order ", CARD]
     for _ in range(3_000):
         text = "".join(rng.choices(pieces, k=30))
         assert [span[:3] for span in personal_data.spans_in(text, personal_data.BASE_RECOGNIZERS)] == plain_spans(text)

@@ -29,7 +29,8 @@ def shard_sizes(placed) -> list[int]:
 def test_the_curve_visits_every_cell_by_single_steps(spark, n_axes, bits):
     axes = list("abcd"[:n_axes])
     cells = frame(spark, ", ".join(f"{axis} INT" for axis in axes), product(range(2**bits), repeat=n_axes))
-    walk = rows_of(sharding.with_hilbert_index(cells.withColumn("cell", F.array(*axes)), axes, bits), "curve_index", "cell")
+    indexed = sharding.with_hilbert_index(cells.withColumn("cell", F.array(*axes)), axes, bits)
+    walk = rows_of(indexed, "curve_index", "cell")
     assert [index for index, _ in walk] == list(range(2 ** (bits * n_axes)))
     assert all(sum(abs(a - b) for a, b in zip(one, other)) == 1 for (_, one), (_, other) in pairwise(walk))
 
@@ -55,7 +56,8 @@ def test_a_third_of_the_rows_as_copies_is_cut_alike_on_every_run(spark):
 
 def test_a_filter_on_any_dimension_skips_most_files(spark, tmp_path):
     rng = random.Random(0)
-    rows = [(n, f"text {n}", f"l{rng.randrange(99):02}", f"s{rng.randrange(99):02}", rng.randrange(99)) for n in range(4_000)]
+    cells = [[rng.randrange(99) for _ in range(3)] for _ in range(4_000)]
+    rows = [(n, f"text {n}", f"l{lang:02}", f"s{source:02}", size) for n, (lang, source, size) in enumerate(cells)]
     sharding.write_shards(sharding.shard_documents(frame(spark, DOCUMENTS, rows), 4), str(tmp_path / "out"), 64)
     files = [pq.ParquetFile(path).read().to_pydict() for path in tmp_path.rglob("part-*")]
     assert sorted(doc_id for file in files for doc_id in file["doc_id"]) == list(range(4_000))

@@ -54,7 +54,8 @@ def links_of(spark, fingerprints, *settings):
 
 
 def test_the_query_matches_comparing_every_pair(spark, sample_dir):
-    expected = [(doc_id, f"{bits:016x}", name) for doc_id, bits, name in plain_classes(table_rows(sample_dir, "documents"))]
+    classes = plain_classes(table_rows(sample_dir, "documents"))
+    expected = [(doc_id, f"{bits:016x}", name) for doc_id, bits, name in classes]
     assert rows_of(queries.near_duplicate_classes(spark, sample_dir)) == expected
     assert any(doc_id != name for doc_id, _, name in expected)
 
