@@ -61,7 +61,8 @@ def refresh_prices(sources: Sources, store: Store, as_of: date, logged: bool = F
         return materialize(price_loads.finished_landings(feed, as_of).subtract(store.read("feed_files")))
 
     (marks, ranges, bars), files = side_by_side(store.spark, pending, newly_finished)
-    outcomes = price_loads.price_refresh_outcomes(ranges, bars, failed_before=followed.where("has_failed"))
+    failed_in_skipped_files = None if has_newcomers else followed.where("has_failed")
+    outcomes = price_loads.price_refresh_outcomes(ranges, bars, failed_in_skipped_files)
     # The tickers are noted before the files: a file counts as finished for whichever tickers are noted.
     companions = {"feed_tickers": outcomes, "feed_files": files}
     companions |= _log(store, "stock_prices", "prices", outcomes, as_of) if logged else {}
@@ -100,8 +101,9 @@ def _log(store: Store, table: str, dataset: str, outcomes: DataFrame, as_of: dat
     """The outcomes that the day's log does not tell yet, as a companion of the write to ``table``."""
     store.recover(table)
     logged = store.read("load_log", [as_of.isoformat()]).where(F.col("dataset") == dataset)
-    told = logged.select(F.col("ticker").alias("told_ticker"), F.col("cause").alias("told_cause"))
-    is_told = (F.col("ticker") == F.col("told_ticker")) & F.col("cause").eqNullSafe(F.col("told_cause"))
-    untold = outcomes.join(told, is_told & (F.col("n_rows") == 0), "left_anti")
+    told = logged.select("ticker", "status", "cause").toDF("told_ticker", "told_status", "told_cause")
+    is_old_news = (F.col("told_status") == "loaded") | F.col("cause").eqNullSafe(F.col("told_cause"))
+    is_told = (F.col("ticker") == F.col("told_ticker")) & (F.col("n_rows") == 0) & is_old_news
+    untold = outcomes.join(told, is_told, "left_anti")
     run = {"logged_at": F.current_timestamp(), "as_of": F.lit(as_of), "dataset": F.lit(dataset)}
     return {"load_log": untold.withColumns(run)}

@@ -86,8 +86,8 @@ def requested_returns(prices: DataFrame, requests: DataFrame) -> DataFrame:
     requests = requests.withColumn("window_rows", F.coalesce(window, F.lit(EVENT_WINDOW)))
     popular = hot_keys(requests, "ticker")
     numbered = materialize(trading_day_index(join_by_ticker(prices, requests.select("ticker").distinct(), "left_semi")))
-    days = numbered.groupBy("ticker", "trade_date").agg(F.min("day_num").alias("anchor"))
-    days = days.withColumn("previous_date", F.lag("trade_date").over(Window.partitionBy("ticker").orderBy("trade_date")))
+    previous_date = F.lag("trade_date").over(Window.partitionBy("ticker").orderBy("trade_date")).alias("previous_date")
+    days = numbered.groupBy("ticker", "trade_date").agg(F.min("day_num").alias("anchor")).select("*", previous_date)
 
     valid = requests.where(F.col("window_rows") >= 0)
     first, last = day_after(F.col("previous_date")), F.col("trade_date")

@@ -42,7 +42,8 @@ def foreign_financials(
         .withColumn("best", F.min("standing").over(year))
         .where(F.col("standing") == F.col("best"))
     )
-    periods = dedup_periods(in_one_currency, F.min("unit").alias("currency"), prefer=("is_thinner", "place", "taxonomy"))
+    currency = F.min("unit").alias("currency")
+    periods = dedup_periods(in_one_currency, currency, prefer=("is_thinner", "place", "taxonomy"))
     rate = F.when(F.col("currency") == UNIT, 1).otherwise(F.col("usd_per_unit"))
     converted = (
         periods.withColumn("rate_year", F.year("period_end"))

@@ -41,7 +41,9 @@ class Accounts:
     popular: HotKeys
 
     @classmethod
-    def of(cls, financials: DataFrame, companies: DataFrame | None = None, members: DataFrame | None = None) -> Accounts:
+    def of(
+        cls, financials: DataFrame, companies: DataFrame | None = None, members: DataFrame | None = None
+    ) -> Accounts:
         """``companies`` and ``members`` are the tables by ticker that will be joined. This runs one counting job."""
         sizes = large_periods(financials, companies, members)
         large = sizes.hot(["ticker"], F.col("n_of_ticker"))

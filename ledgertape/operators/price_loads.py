@@ -84,7 +84,8 @@ def price_refresh_outcomes(ranges: DataFrame, pending: DataFrame, failed_before:
         .otherwise("up_to_date")
     )
     cause = F.when(status == "failed", "download_failed").when(status == "empty_first_load", status)
-    return _outcomes(ranges, counts, status, cause.alias("cause"), F.lit(None).cast("bigint").alias("cik"), "has_failed")
+    no_filer = F.lit(None).cast("bigint").alias("cik")
+    return _outcomes(ranges, counts, status, cause.alias("cause"), no_filer, "has_failed")
 
 
 def offered_bars(feed: DataFrame, watchlist: DataFrame, start: date, end: date) -> DataFrame:
@@ -112,8 +113,8 @@ def backfill_status(feed: DataFrame, stored: DataFrame, watchlist: DataFrame, st
 def price_corrections(feed: DataFrame, stored: DataFrame, watchlist: DataFrame, start: date, end: date) -> DataFrame:
     """The provider's newest bars of the days for which the store does not hold that very bar, once and alone."""
     newest = _of_tracked(latest_priced_deliveries(_within(feed, start, end)), watchlist)
-    days = _within(stored, start, end).groupBy(*BAR_KEY)
-    held = days.agg(F.when(F.count("*") == 1, F.struct(*(F.min(name).alias(name) for name in BAR_VALUES))).alias("held"))
+    only_bar = F.when(F.count("*") == 1, F.struct(*(F.min(name).alias(name) for name in BAR_VALUES)))
+    held = _within(stored, start, end).groupBy(*BAR_KEY).agg(only_bar.alias("held"))
     return newest.join(held, list(BAR_KEY), "left").where(~F.struct(*BAR_VALUES).eqNullSafe(F.col("held"))).drop("held")
 
 

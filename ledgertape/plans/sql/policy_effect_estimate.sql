@@ -27,11 +27,13 @@ WITH years AS (SELECT * FROM (${revenue_years}) WHERE revenue > 0 AND period_sta
     FROM by_sector
     GROUP BY ALL
 ), marked AS (
-    SELECT *, EXISTS (FROM policy_targets AS t WHERE t.event_date = e.event_date AND t.sector = e.sector) AS is_targeted,
+    SELECT *,
+        EXISTS (FROM policy_targets AS t WHERE t.event_date = e.event_date AND t.sector = e.sector) AS is_targeted,
         nullif(n_companies - 1, 0) AS degrees,
         -- Student's t at 97.5%: a table up to 10 degrees of freedom, then its series.
         std_error * coalesce(
-            [12.706205, 4.302653, 3.182446, 2.776445, 2.570582, 2.446912, 2.364624, 2.306004, 2.262157, 2.228139][degrees],
+            [12.706205, 4.302653, 3.182446, 2.776445, 2.570582,
+                2.446912, 2.364624, 2.306004, 2.262157, 2.228139][degrees],
             1.959964 + 2.372271 / degrees + 2.822499 / degrees ^ 2 + 2.555850 / degrees ^ 3 + 1.589534 / degrees ^ 4
         ) AS reach
     FROM effects AS e

@@ -120,7 +120,7 @@ def hot_keys_of_each(frames: Sequence[DataFrame], key: str, fan_outs: Sequence[i
     def sampled(side: int, frame: DataFrame, fan_out: int) -> DataFrame:
         fraction = min(1.0, _PROBE_HITS * fan_out / hot_key_rows(spark))
         keys = frame.select(key).sample(fraction=fraction, seed=0).where(F.col(key).isNotNull())
-        return keys.select(F.lit(side).alias("side"), F.xxhash64(key).alias("_hot"), F.lit(fan_out / fraction).alias("n"))
+        return keys.select(F.lit(side), F.xxhash64(key), F.lit(fan_out / fraction)).toDF("side", "_hot", "n")
 
     samples = map(sampled, range(len(frames)), frames, fan_outs or repeat(1))
     sizes = reduce(DataFrame.union, samples).groupBy("side", "_hot").agg(F.sum("n").alias("n"))

@@ -26,7 +26,6 @@ APPEND, REWRITE, REPLACE = "append", "rewrite", "replace"
 COMMITTED, MARKS, PARTITION = "_SUCCESS", "marks", "part"
 
 BUCKETS_SETTING = "spark.ledgertape.tickerBuckets"
-DEFAULT_BUCKETS = 2
 
 _BUCKETS = "buckets="
 _LISTINGS_AT_ONCE = 16
@@ -63,6 +62,11 @@ class Batch:
         return posixpath.join(self.rows_folder, f"{PARTITION}={partition}")
 
 
+def buckets_for_new_table(spark: SparkSession) -> int:
+    """As the session asks, or else enough for a year's prices to be written by a good part of the cluster."""
+    return int(spark.conf.get(BUCKETS_SETTING, str(max(2, spark.sparkContext.defaultParallelism // 4))))
+
+
 def batches_in(spark: SparkSession, folder: str) -> list[Batch]:
     """All batches of the table in ``folder``, finished or not, oldest first."""
     paths = [posixpath.join(folder, name) for name in _batch_names(spark, folder)]

@@ -94,10 +94,11 @@ class Store:
     ) -> None:
         """Make those of ``rows`` that belong in ``partitions`` the whole content of these. No others are touched."""
         if partitions:
-            self._write(name, rows.where(self._partition(name).isin(*partitions)), REWRITE, companions, None, partitions)
+            content = rows.where(self._partition(name).isin(*partitions))
+            self._write(name, content, REWRITE, companions, partitions=partitions)
 
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str], hot: HotKeys = NO_HOT_KEYS) -> DataFrame:
-        """Put ``rows`` in place of the stored rows with their ``key``, rewriting only their partitions. Returns them."""
+        """Put ``rows`` in place of those with the same ``key``, rewriting only their partitions. Returns them."""
         rows = folders.materialize(rows)
         touched = self.partitions_of(name, rows)
         kept = salted_join(self.read(name, touched), rows, key, "left_anti", left_hot=hot)
@@ -106,6 +107,8 @@ class Store:
 
     def compact(self, name: str) -> DataFrame:
         """Rewrite the daily batches and any supplied rows as one batch, in as many buckets as the session asks for."""
+        for table in MANAGED_TABLES:
+            self.recover(table)
         return self.replace(name, self.read(name))
 
     def recover(self, name: str) -> None:
@@ -229,8 +232,7 @@ class Store:
 
     def _buckets(self, live: list[Batch]) -> int:
         """A table keeps the number of buckets that it has until it is replaced."""
-        asked = int(self.spark.conf.get(layout.BUCKETS_SETTING, str(layout.DEFAULT_BUCKETS)))
-        return next((batch.buckets for batch in live if batch.buckets), asked)
+        return next((batch.buckets for batch in live if batch.buckets), layout.buckets_for_new_table(self.spark))
 
     def _batches(self, name: str) -> list[Batch]:
         return layout.batches_in(self.spark, posixpath.join(self.root, name))

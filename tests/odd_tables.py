@@ -172,8 +172,8 @@ def foreign_tag_map(rng):
 
 
 def exchange_rates(rng):
-    rates = [None, Decimal(0), Decimal("0.125"), Decimal("1.1")]
-    rows = [(n, rng.choice(["EUR", "CNY", "eur", None]), rng.randrange(2012, 2024), rng.choice(rates)) for n in range(80)]
+    currencies, rates = ["EUR", "CNY", "eur", None], [None, Decimal(0), Decimal("0.125"), Decimal("1.1")]
+    rows = [(n, rng.choice(currencies), rng.randrange(2012, 2024), rng.choice(rates)) for n in range(80)]
     return {"rate_id": _LONG, "currency": _TEXT, "rate_year": pa.int32(), "usd_per_unit": pa.decimal128(18, 8)}, rows
 
 

@@ -51,6 +51,7 @@ def sources(spark, tmp_path):
         ("AAA", "2024-01-08", 14),
         ("BBB", "1999-01-04", 5),
         ("BBB", "1989-12-29", 4),
+        ("BBB", None, None),
         ("BAD", None, None),
         ("UNTRACKED", "2024-01-05", 1),
     ]
@@ -185,7 +186,7 @@ def test_the_default_dashboard_shows_all_listed_companies_over_all_stored_days(s
         policy_events=[(day("2020-01-02"), "first day"), (day("2020-01-01"), "too early")],
     )
     manifest = publish.publish_default_dashboard(Store(spark, folder), str(tmp_path / "views"), AS_OF)
-    sizes = {"amounts": (3, 1), "cards": (1, 2), "comparison": (2, 1), "events": (1, 0), "growth": (2, 1), "prices": (2, 1)}
+    sizes = dict(amounts=(3, 1), cards=(1, 2), comparison=(2, 1), events=(1, 0), growth=(2, 1), prices=(2, 1))
     assert rows_of(manifest) == [(name, day("2020-01-02"), day("2021-12-31"), *size) for name, size in sizes.items()]
     live = publish.live_view(Store(spark, folder), "revenue_growth_by_year", None, None, None, AS_OF)
     assert rows_of(live, "ticker", "period_year") == [("AAA", 2020), ("AAA", 2021)]
