@@ -13,7 +13,6 @@ from ledgertape.operators import dashboard
 from ledgertape.operators.dashboard import Filters, Financials
 from ledgertape.operators.fundamentals import Accounts
 from ledgertape.operators.prices import price_date_bounds
-from ledgertape.scaling.skew import HotKeys
 from ledgertape.scaling.threads import side_by_side
 from ledgertape.sources.store import Store
 
@@ -93,42 +92,40 @@ def live_view(
         filters = Filters.all_companies(companies, start, end)
     else:
         filters = Filters.of(dashboard.single_selection(store.spark, tickers, start, end))
-    builders = _builders(filters, prices, financials, companies, as_of)
-    if name == "event_markers":
-        view = dashboard.event_markers(filters, builders["price_history"](), store.read("policy_events"))
+    if name == "price_history":
+        view = dashboard.price_history(filters, prices)
+    elif name == "event_markers":
+        view = dashboard.event_markers(filters, dashboard.price_history(filters, prices), store.read("policy_events"))
     else:
-        view = builders[name]()
+        view = _financial_views(filters, financials, companies, as_of)[name]()
     return view.orderBy(*_order(name)).drop("selection_id")
 
 
 def _write_views(store: Store, filters: Filters, folder: str, as_of: date) -> dict[str, DataFrame]:
     """Each table is probed for hot tickers once, and growth is computed once, for all views."""
     prices, financials, companies = store.tables(*_TICKER_TABLES)
-    accounts = Accounts.of(financials, companies, filters.members).written_down()
-    builders = _builders(filters, prices, accounts, companies, as_of, accounts.popular)
-
-    def write(name: str) -> dict[str, DataFrame]:
-        written = {name: _write(folder, name, builders[name]())}
-        if name == "price_history":
-            markers = dashboard.event_markers(filters, written[name], store.read("policy_events"))
-            written["event_markers"] = _write(folder, "event_markers", markers)
-        return written
-
-    return reduce(dict.__or__, side_by_side(store.spark, *(partial(write, name) for name in builders)))
-
-
-def _builders(
-    filters: Filters,
-    prices: DataFrame,
-    financials: Financials,
-    companies: DataFrame,
-    as_of: date,
-    popular: HotKeys | None = None,
+    accounts = Accounts.of(financials, companies, filters.members)
+
+    def write_chart() -> dict[str, DataFrame]:
+        history = _write(folder, "price_history", dashboard.price_history(filters, prices, accounts.popular))
+        markers = dashboard.event_markers(filters, history, store.read("policy_events"))
+        return {"price_history": history, "event_markers": _write(folder, "event_markers", markers)}
+
+    def write_figures() -> dict[str, DataFrame]:
+        builders = _financial_views(filters, accounts.written_down(), companies, as_of)
+        writes = (partial(lambda name: _write(folder, name, builders[name]()), name) for name in builders)
+        return dict(zip(builders, side_by_side(store.spark, *writes)))
+
+    chart, figures = side_by_side(store.spark, write_chart, write_figures)
+    return chart | figures
+
+
+def _financial_views(
+    filters: Filters, financials: Financials, companies: DataFrame, as_of: date
 ) -> dict[str, Callable[[], DataFrame]]:
     """Building a view may probe for hot tickers, so each is built only when it is wanted."""
     return {
         "summary_cards": lambda: dashboard.summary_cards(filters, financials, as_of),
-        "price_history": lambda: dashboard.price_history(filters, prices, popular),
         "selection_comparison": lambda: dashboard.selection_comparison(filters, financials, companies),
         "revenue_growth_by_year": lambda: dashboard.revenue_growth_by_year(filters, financials),
         "revenue_vs_income": lambda: dashboard.revenue_vs_income(filters, financials),

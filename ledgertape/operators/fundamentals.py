@@ -44,10 +44,17 @@ class Accounts:
     def of(
         cls, financials: DataFrame, companies: DataFrame | None = None, members: DataFrame | None = None
     ) -> Accounts:
-        """``companies`` and ``members`` are the tables by ticker that will be joined. This runs one counting job."""
-        sizes = large_periods(financials, companies, members)
-        large = sizes.hot(["ticker"], F.col("n_of_ticker"))
-        popular = sizes.hot(["ticker"], F.col("n_members") * ROWS_PER_MEMBER)
+        """``companies`` and ``members`` are the tables by ticker that will be joined. This runs one counting job.
+
+        Only a comparison needs the companies, and only there do repeats multiply, so that periods must be counted.
+        """
+        if companies is None and members is not None:
+            sizes = LargeKeys()
+            large, popular = hot_keys_of_each([financials, members], "ticker", [1, ROWS_PER_MEMBER])
+        else:
+            sizes = large_periods(financials, companies, members)
+            large = sizes.hot(["ticker"], F.col("n_of_ticker"))
+            popular = sizes.hot(["ticker"], F.col("n_members") * ROWS_PER_MEMBER)
         return cls(financials, _with_prior(revenue_rows(financials), large), sizes, large, popular)
 
     def written_down(self) -> Accounts:

@@ -28,6 +28,7 @@ DEFAULT_BROADCAST_BYTES = 64 * 2**20
 # What a broadcast row costs besides its ticker: a few dates or numbers and its slot in the hash table.
 _ROW_BYTES = 128
 _HOT_KEY_BYTES = 48
+_KEYS_IN_PLAN = 1_000
 
 
 @dataclass(frozen=True)
@@ -70,12 +71,16 @@ class LargeKeys:
 
     @classmethod
     def among(cls, counts: DataFrame, work: Column) -> LargeKeys:
-        """Keep the rows of ``counts`` whose ``work``, in rows, is over the limit. This runs a job."""
-        large = counts.where(work > hot_key_rows(counts.sparkSession)).persist()
-        try:
-            return cls(materialize(large) if large.count() else None)
-        finally:
-            large.unpersist()
+        """Keep the rows of ``counts`` whose ``work``, in rows, is over the limit. This runs a job.
+
+        A few are kept in the plan and any more in scratch space, so that the counting is not repeated.
+        """
+        spark = counts.sparkSession
+        large = counts.where(work > hot_key_rows(spark))
+        first = large.limit(_KEYS_IN_PLAN + 1).toArrow()
+        if len(first) > _KEYS_IN_PLAN:
+            return cls(materialize(large))
+        return cls(spark.createDataFrame(first, large.schema) if len(first) else None)
 
     def hot(self, keys: Sequence[str], n_rows: Column) -> HotKeys:
         if self.counts is None:

@@ -11,6 +11,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A filing document can be megabytes long, and the reader holds a whole batch of them in memory.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
+    # Listing the partitions of one batch is quicker than starting a job to do it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "100",
     # A refresh, or one batch of a stream, generates more classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the call site of every column expression makes plans slower to build.

@@ -2,7 +2,7 @@
 
 import posixpath
 import tempfile
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass, field
@@ -89,7 +89,7 @@ def scratch_scope() -> Iterator[ScratchScope]:
             discard()
 
 
-def materialize(rows: DataFrame, partition_by: Sequence[str] = (), compression: str | None = None) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: Sequence[str] = (), options: Mapping[str, str] | None = None) -> DataFrame:
     """Compute ``rows`` once into shared scratch space and return them from there.
 
     The result survives lost executors and has no lineage. Spark also knows its real size, so a join broadcasts it
@@ -97,7 +97,7 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = (), compression:
     """
     spark = rows.sparkSession
     path = posixpath.join(scratch_folder(spark, "stage"), "rows")
-    rows.write.parquet(path, partitionBy=list(partition_by), compression=compression)
+    rows.write.options(**(options or {})).parquet(path, partitionBy=list(partition_by))
     return spark.read.schema(rows.schema).parquet(path)
 
 
