@@ -8,13 +8,17 @@ output projections.
 
 import math
 from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
 
 PADDING = -1
 # Attention scores are clipped to this size, so that their exponentials neither overflow nor vanish.
-_SCORE_LIMIT = 20
+_SCORE_LIMIT = 30
+# Powers of two are cheaper than those of e, so the weights that feed an exponential are scaled by this.
+_LOG2_E = math.log2(math.e)
+_SAFE_TOTAL = 2.0**60
 
 
 @dataclass(frozen=True)
@@ -39,6 +43,25 @@ class Shape:
     def symbols(self) -> int:
         return self.classes * self.members
 
+    @property
+    def distances(self) -> np.ndarray:
+        """How far each input lies behind each predicting position; negative for the future."""
+        return np.arange(self.context - self.stride, self.context)[:, None] - np.arange(self.context)
+
+    @cached_property
+    def causal_mask(self) -> np.ndarray:
+        return self.distances >= 0
+
+    @cached_property
+    def levels(self) -> np.ndarray:
+        """Marks, for each logit of a target, whether it is a class's or a member's."""
+        return np.eye(2, dtype=np.float32).repeat([self.classes, self.members], axis=0)
+
+    @cached_property
+    def paths(self) -> np.ndarray:
+        """The two logits that lead to each symbol: its class's and its own."""
+        return np.stack(np.divmod(np.arange(self.symbols), self.members), axis=1) + [0, self.classes]
+
     @property
     def tensors(self) -> list[tuple[int, ...]]:
         """The shape of each of ``Weights``."""
@@ -76,7 +99,7 @@ def initial_vector(shape: Shape, symbol_counts: np.ndarray, seed: int) -> np.nda
     vector = np.random.default_rng(seed).normal(0, shape.width**-0.5, size).astype(np.float32)
     weights = unpack(vector, shape)
     weights.query_key[:] *= 0.1
-    weights.position[:] = -np.abs(_distances(shape) - 1) / 2
+    weights.position[:] = -np.abs(shape.distances - 1) / 2
     shares = (symbol_counts + 0.5).reshape(shape.classes, shape.members)
     weights.to_class[:], weights.to_member[:] = 0, 0
     weights.to_class[:, 0] = np.log(shares.sum(axis=1) / shares.sum())
@@ -112,8 +135,9 @@ class Pass:
 
     def log_probabilities(self) -> np.ndarray:
         """The natural logarithm of each target's probability, by window and position; zero for padding."""
-        logs = np.empty(len(self.order), np.float32)
-        logs[self.order] = (self.target_logits - np.log(self.totals)).sum(axis=0) * self.is_real
+        by_class, by_member = (self.target_logits - np.log2(self.totals)).T
+        logs = np.zeros(len(self.own), self.totals.dtype)
+        logs[self.order] = (by_class + by_member) / _LOG2_E
         return logs.reshape(-1, self.shape.stride)
 
     def write_gradient(self, into: Weights) -> None:
@@ -121,21 +145,21 @@ class Pass:
         self._attention_gradient(self._softmax_gradient(into), into)
 
     def _attend(self) -> None:
+        """``attention`` is left unnormalised. Dividing its narrower result by ``mass`` comes to the same."""
         weights, shape = self.weights, self.shape
         self.seen = weights.embedding.take(self.inputs, axis=0)
         self.own = self.seen[:, -shape.stride :].reshape(-1, shape.width)
-        self.queries = (self.own @ weights.query_key).reshape(-1, shape.stride, shape.width)
+        self.queries = (self.own @ (weights.query_key * _LOG2_E)).reshape(-1, shape.stride, shape.width)
         self.keys = np.ascontiguousarray(self.seen.transpose(0, 2, 1))
-        attention = self.queries @ self.keys
-        np.exp(attention.clip(-_SCORE_LIMIT, _SCORE_LIMIT, out=attention), out=attention)
-        attention *= np.exp(weights.position) * (_distances(shape) >= 0)
-        rows = attention.reshape(-1, shape.context)
-        rows /= rows @ np.ones((shape.context, shape.context), rows.dtype)
-        self.attention = attention
+        self.attention = attention = self.queries @ self.keys
+        np.exp2(attention.clip(-_SCORE_LIMIT, _SCORE_LIMIT, out=attention), out=attention)
+        attention *= np.exp(weights.position) * shape.causal_mask
+        self.mass = attention.reshape(-1, shape.context) @ np.ones((shape.context, shape.width), attention.dtype)
         self.attended = (attention @ self.seen).reshape(-1, shape.width)
+        self.attended /= self.mass
 
     def _predict(self, targets: np.ndarray) -> None:
-        """Targets are put in order of class, so that each class's members take one matrix product."""
+        """Targets are put in order of class, so that one matrix product per class gives both levels of logits."""
         weights, shape = self.weights, self.shape
         hidden = self.own @ weights.residual
         hidden += self.attended @ weights.value
@@ -144,38 +168,48 @@ class Pass:
         # The first unit is constant, which makes its output weights the biases.
         hidden[:, 0], self.is_active[:, 0] = 1, False
 
-        classes, members = np.divmod(targets.clip(0), np.int16(shape.members))
-        self.order = np.argsort(classes, kind="stable")
-        self.hidden, self.is_real = hidden.take(self.order, axis=0), targets[self.order] != PADDING
-        ends = np.bincount(classes, minlength=shape.classes).cumsum().tolist()
-        self.runs = [slice(*run) for run in zip([0, *ends], ends)]
-
-        self.levels = [weights.to_class @ self.hidden.T, np.empty((shape.members, len(targets)), hidden.dtype)]
-        for to_member, run in zip(weights.to_member, self.runs):
-            np.matmul(to_member, self.hidden[run].T, out=self.levels[1][:, run])
-        columns = np.arange(len(targets))
-        self.picks = [chosen[self.order].astype(np.intp) * len(targets) + columns for chosen in (classes, members)]
-        self.target_logits, self.totals = np.empty((2, 2, len(targets)), hidden.dtype)
-        for level, logits in enumerate(self.levels):
-            logits -= logits.max(axis=0)
-            self.target_logits[level] = logits.take(self.picks[level])
-            self.totals[level] = np.exp(logits, out=logits).sum(axis=0)
+        # Padding is in class -1, which sorts first and is cut off.
+        classes = (targets // shape.members).astype(np.min_scalar_type(-shape.classes))
+        order = np.argsort(classes, kind="stable")
+        starts = classes.take(order).searchsorted(np.arange(shape.classes, dtype=classes.dtype))
+        self.order, starts = order[starts[0] :], (starts - starts[0]).tolist()
+        self.hidden, self.runs = hidden.take(self.order, axis=0), list(map(slice, starts, [*starts[1:], None]))
+        self.picks = shape.paths.take(targets.take(self.order), axis=0)
+        self.picks += (np.arange(self.picks.size) >> 1).reshape(-1, 2) * len(shape.levels)
+
+        shared = np.broadcast_to(weights.to_class, (shape.classes, *weights.to_class.shape))
+        self.outputs = np.concatenate([shared, weights.to_member], axis=1)
+        with np.errstate(over="ignore", invalid="ignore"):
+            self._exponentiate(self._logits())
+        if not 1 / _SAFE_TOTAL < self.totals.min() <= self.totals.max() < _SAFE_TOTAL:
+            # Taking off each level's greatest logit is safe whatever the weights, but costs two more passes.
+            levels = np.hsplit(self._logits(), [shape.classes])
+            self._exponentiate(np.hstack([level - level.max(axis=1, keepdims=True) for level in levels]))
+
+    def _logits(self) -> np.ndarray:
+        logits = np.empty((len(self.hidden), self.outputs.shape[1]), self.hidden.dtype)
+        for outputs, run in zip(np.multiply(self.outputs.transpose(0, 2, 1), _LOG2_E, order="C"), self.runs):
+            self.hidden[run].dot(outputs, logits[run])
+        return logits
+
+    def _exponentiate(self, logits: np.ndarray) -> None:
+        self.target_logits = logits.take(self.picks)
+        self.odds = np.exp2(logits, out=logits)
+        self.totals = self.odds @ self.shape.levels
 
     def _softmax_gradient(self, into: Weights) -> np.ndarray:
-        share = (self.is_real / max(self.is_real.sum(), 1)).astype(self.totals.dtype)
-        for errors, picks, total in zip(self.levels, self.picks, self.totals):
-            errors *= share / total
-            errors.ravel()[picks] -= share
-        by_class, by_member = self.levels
-        np.matmul(by_class, self.hidden, out=into.to_class)
-        ordered = np.empty_like(self.hidden)
-        for to_member, gradient, run in zip(self.weights.to_member, into.to_member, self.runs):
-            np.matmul(by_member[:, run], self.hidden[run], out=gradient)
-            np.matmul(by_member[:, run].T, to_member, out=ordered[run])
-        ordered += by_class.T @ self.weights.to_class
-        places = np.empty_like(self.order)
-        places[self.order] = np.arange(len(places))
-        by_hidden = ordered.take(places, axis=0)
+        errors = self.odds
+        errors.put(self.picks, np.exp2(self.target_logits) - self.totals)
+        errors *= np.reciprocal(self.totals) @ np.divide(self.shape.levels.T, len(errors), order="C")
+        by_outputs, ordered = np.empty_like(self.outputs), np.empty_like(self.hidden)
+        for outputs, gradient, run in zip(self.outputs, by_outputs, self.runs):
+            errors[run].T.dot(self.hidden[run], gradient)
+            errors[run].dot(outputs, ordered[run])
+        by_outputs[:, : self.shape.classes].sum(axis=0, out=into.to_class)
+        into.to_member[:] = by_outputs[:, self.shape.classes :]
+        # Seen as single items, whole rows go back to their places at once.
+        by_hidden, row = np.zeros(self.is_active.shape, ordered.dtype), f"V{ordered[0].nbytes}"
+        by_hidden.view(row).put(self.order, ordered.view(row))
         by_hidden *= self.is_active
         return by_hidden
 
@@ -183,7 +217,8 @@ class Pass:
         weights, shape = self.weights, self.shape
         np.matmul(self.own.T, by_hidden, out=into.residual)
         np.matmul(self.attended.T, by_hidden, out=into.value)
-        by_attended = by_hidden @ weights.value.T
+        by_attended = by_hidden @ weights.value.T.copy()
+        by_attended /= self.mass
         mean = (by_attended * self.attended) @ np.ones((shape.width, shape.context), by_hidden.dtype)
         by_attended = by_attended.reshape(self.queries.shape)
         by_score = by_attended @ self.keys
@@ -193,14 +228,15 @@ class Pass:
         by_query = (by_score @ self.seen).reshape(-1, shape.width)
         np.matmul(self.own.T, by_query, out=into.query_key)
 
-        by_own = by_hidden @ weights.residual.T
-        by_own += by_query @ weights.query_key.T
-        by_seen = self.attention.transpose(0, 2, 1) @ by_attended
-        by_seen += by_score.transpose(0, 2, 1) @ self.queries
+        by_own = by_hidden @ weights.residual.T.copy()
+        by_own += by_query @ weights.query_key.T.copy()
+        by_seen = by_score.transpose(0, 2, 1) @ self.queries
+        by_seen *= 1 / _LOG2_E
+        by_seen += self.attention.transpose(0, 2, 1) @ by_attended
         by_seen[:, -shape.stride :] += by_own.reshape(self.queries.shape)
-        inputs = self.inputs.ravel().astype(np.intp)
-        for feature, column in enumerate(by_seen.reshape(-1, shape.width).T):
-            into.embedding[:, feature] = np.bincount(inputs, column, shape.symbols)
+        cells = np.arange(into.embedding.size).reshape(into.embedding.shape).take(self.inputs, axis=0)
+        into.embedding[:] = 0
+        np.add.at(into.embedding.ravel(), cells.ravel(), by_seen.ravel())
 
 
 class Adam:
@@ -219,8 +255,3 @@ class Adam:
         unbiased = rate * math.sqrt(1 - 0.99**self.steps) / (1 - 0.9**self.steps)
         self.vector *= 1 - rate * decay
         self.vector -= unbiased * self.mean / (np.sqrt(self.square) + 1e-6)
-
-
-def _distances(shape: Shape) -> np.ndarray:
-    """How far each input lies behind each predicting position; negative for the future."""
-    return np.arange(shape.context - shape.stride, shape.context)[:, None] - np.arange(shape.context)

@@ -31,6 +31,8 @@ from ledgertape.sources.folders import materialize
 _DEFAULT_TOKENIZER = "piece_bpe_32k.model"
 _HELD_OUT_PHASE = -1
 _SLICE_BYTES = 2**22
+# Symbols hardly compress, and rare words hardly repeat.
+_PLAIN_PARQUET = {"compression": "none", "parquet.enable.dictionary": "false"}
 
 
 @dataclass(frozen=True)
@@ -79,7 +81,7 @@ def score_documents(
     cores = docs.sparkSession.sparkContext.defaultParallelism
     phases = max(training.min_phases, math.ceil(words.symbol_counts.sum() / (cores * training.task_symbols)))
     placing = {"row_no": F.monotonically_increasing_id(), "phase": _phase_of_document(phases, training)}
-    encoded = materialize(words.encode(texts).withColumns(placing), partition_by=["phase"], compression="none")
+    encoded = materialize(words.encode(texts).withColumns(placing), partition_by=["phase"], options=_PLAIN_PARQUET)
 
     vector = attention.initial_vector(shape, words.symbol_counts, training.seed)
     shares = [training.warm_up_share, *[(1 - training.warm_up_share) / phases] * phases]
