@@ -122,7 +122,8 @@ def cut_windows(symbols: np.ndarray, lengths: np.ndarray, shape: Shape, start: i
     owners = np.repeat(np.arange(len(lengths)), counts)
     ends = (np.arange(len(owners)) + (owners + 1) * lead + 1) * shape.stride
     spans = np.lib.stride_tricks.sliding_window_view(tape, shape.context + 1)[ends - shape.context - 1]
-    return np.where(spans[:, :-1] == PADDING, np.int16(start), spans[:, :-1]), spans[:, -shape.stride :], owners
+    inputs = np.where(spans[:, :-1] == PADDING, np.int16(start), spans[:, :-1])
+    return inputs, np.ascontiguousarray(spans[:, -shape.stride :]), owners
 
 
 class Pass:
