@@ -14,6 +14,7 @@ from itertools import repeat
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from ledgertape.sources.folders import materialize
 
@@ -77,10 +78,13 @@ class LargeKeys:
         """
         spark = counts.sparkSession
         large = counts.where(work > hot_key_rows(spark))
-        first = large.limit(_KEYS_IN_PLAN + 1).toArrow()
+        first = [row for (row,) in large.select(F.to_json(F.struct("*"))).take(_KEYS_IN_PLAN + 1)]
+        if not first:
+            return cls()
         if len(first) > _KEYS_IN_PLAN:
             return cls(materialize(large))
-        return cls(spark.createDataFrame(first, large.schema) if len(first) else None)
+        listed = F.from_json(F.lit(f"[{','.join(first)}]"), ArrayType(large.schema))
+        return cls(spark.range(1, numPartitions=1).select(F.inline(listed)))
 
     def hot(self, keys: Sequence[str], n_rows: Column) -> HotKeys:
         if self.counts is None:

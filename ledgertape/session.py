@@ -9,6 +9,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A small load still has a file to write for each partition, so it should not end up in one task.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # A filing document can be megabytes long, and the reader holds a whole batch of them in memory.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
     # Listing the partitions of one batch is quicker than starting a job to do it.
