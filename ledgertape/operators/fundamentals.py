@@ -18,7 +18,7 @@ from ledgertape.defaults import NET_INCOME, REVENUE
 from ledgertape.functions.identifiers import only_tickers
 from ledgertape.functions.numbers import amount_change_pct, amount_share_pct
 from ledgertape.scaling.ordering import with_neighbours
-from ledgertape.scaling.skew import HotKeys, LargeKeys, hot_keys
+from ledgertape.scaling.skew import HotKeys, LargeKeys, hot_keys, hot_keys_of_each
 from ledgertape.sources.folders import materialize
 
 PERIOD = ("ticker", "period_end")
