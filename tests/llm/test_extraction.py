@@ -53,7 +53,7 @@ def test_markup_tells_the_furniture_of_a_single_page(spark):
     extras = """<header>Site</header><div id="cookie-notice">Accept</div><div class="x ad">Buy</div><aside>See</aside>
         <form><label>Name</label></form><section class="comments"><article>Nice</article></section><p hidden>No</p>"""
     pages = {
-        f'<div class="has-sidebar">Top {extras}<main><h1>Title</h1>A <button>Go</button>text{extras}': "Title\n\nA text",
+        f'<div class="has-sidebar">Top {extras}<main><h1>Head</h1>A <button>Go</button>text{extras}': "Head\n\nA text",
         f'<body class="nav">{extras}<p><a href="/">Home</a> | <a>About</a><p>Read <a>this</a><footer>End': "Read this",
         f'<form>{extras}<div class="sidebar-left"><article><h1>Wrapped</h1></article></div></form>': "Wrapped",
     }
