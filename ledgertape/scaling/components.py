@@ -7,7 +7,7 @@ chain and never adds links, and no task has to hold a component or all the neigh
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from ledgertape.scaling.skew import NO_HOT_KEYS, HotKeys, hot_key_rows, hot_keys_of_each, salted_join
+from ledgertape.scaling.skew import NO_HOT_KEYS, hot_key_rows, hot_keys_of_each, salted_join
 from ledgertape.sources.folders import materialize
 
 

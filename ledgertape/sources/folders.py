@@ -89,7 +89,9 @@ def scratch_scope() -> Iterator[ScratchScope]:
             discard()
 
 
-def materialize(rows: DataFrame, partition_by: Sequence[str] = (), options: Mapping[str, str] | None = None) -> DataFrame:
+def materialize(
+    rows: DataFrame, partition_by: Sequence[str] = (), options: Mapping[str, str] | None = None
+) -> DataFrame:
     """Compute ``rows`` once into shared scratch space and return them from there.
 
     The result survives lost executors and has no lineage. Spark also knows its real size, so a join broadcasts it
