@@ -57,10 +57,11 @@ def pick_rows(docs: DataFrame, picks: DataFrame) -> DataFrame:
 
     The other columns of ``picks`` are added, in place of any of the same name. Texts are shuffled once.
     """
-    key, added = unused_name(docs, "row_key"), [name for name in picks.columns if name != "row_key"]
-    distinct = docs.withColumn(key, content_key()).drop(*added).dropDuplicates([key])
-    picks = materialize(picks.withColumnRenamed("row_key", key))
-    return salted_join(distinct, picks, [key], right_hot=hot_keys(picks, key)).drop(key)
+    picks, added = materialize(picks), [name for name in picks.columns if name != "row_key"]
+    packed = docs.select(content_key().alias("row_key"), F.struct("*").alias("row")).dropDuplicates(["row_key"])
+    joined = salted_join(packed, picks, ["row_key"], right_hot=hot_keys(picks, "row_key"))
+    own = F.col("row").dropFields(*added) if added else F.col("row")
+    return joined.withColumn("row", own).select("row.*", *added)
 
 
 def with_running_total(rows: DataFrame, keys: Sequence[str], order: Sequence[str], weight: str) -> DataFrame:

@@ -41,3 +41,14 @@ def test_binary_search_among_any_number_of_bounds(spark):
 def test_a_content_key_tells_nulls_and_columns_apart(spark):
     values = frame(spark, "a STRING, b STRING", [("x", None), (None, "x"), ("", "x"), (None, None), (None, None)])
     assert values.select(rows.content_key()).dropna().distinct().count() == 4
+
+
+def test_a_row_that_is_picked_very_often_comes_from_many_tasks_whatever_its_columns_are_called(spark):
+    values = [(7, "a", 1, 2, 3, 4)] * 2 + [(None, "b", 1, 2, 3, 4)]
+    docs = frame(spark, "doc_id INT, `a.b` STRING, row INT, row_key INT, _hot INT, ID INT", values)
+    first = docs.where("doc_id = 7").select(rows.content_key()).first()[0]
+    with settings(spark, MANY_TASKS):
+        picked = rows.pick_rows(docs, spark.range(400).withColumn("row_key", F.lit(first)))
+        found = rows_of(picked.withColumn("task", F.spark_partition_id()))
+    assert [row[:-1] for row in found] == [(*values[0][:-1], n) for n in range(400)]
+    assert max(Counter(row[-1] for row in found).values()) < 100
