@@ -52,6 +52,9 @@ class Training:
     task_symbols: int = 100_000_000
     # A replica is added only if it has this much to learn from, since averaging short runs wastes them.
     replica_symbols: int = 1_000_000
+    # A small corpus is passed over several times, until the model has seen this much.
+    min_symbols: int = 6_000_000
+    max_passes: int = 16
     seed: int = 0
 
 
@@ -85,10 +88,11 @@ def score_documents(
 
     vector = attention.initial_vector(shape, words.symbol_counts, training.seed)
     shares = [training.warm_up_share, *[(1 - training.warm_up_share) / phases] * phases]
+    passes = min(math.ceil(training.min_symbols / max(words.symbol_counts.sum(), 1)), training.max_passes)
     for number, share in enumerate(shares):
         n_symbols = share * words.symbol_counts.sum()
         replicas = int(np.clip(n_symbols // training.replica_symbols, 1, cores))
-        course = _Course(shape, training, words.end_symbol, sum(shares[:number]), share, n_symbols / replicas)
+        course = _Course(shape, training, words.end_symbol, sum(shares[:number]), share, n_symbols / replicas, passes)
         vector = _averaged_replicas(encoded.where(F.col("phase") == number).coalesce(replicas), vector, course)
 
     scored = _scored(encoded, vector, shape, words.end_symbol).join(words.tail_totals(encoded), "row_no", "left")
@@ -117,13 +121,15 @@ class _Course:
     done: float
     share: float
     expected_symbols: float
+    passes: int
 
     def learn(self, vector: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         optimiser, random, seen = attention.Adam(vector, self.shape), np.random.default_rng(self.training.seed), 0
         size = max(self.training.batch_symbols // self.shape.stride, 1)
         for batch in in_slices(batches, "symbols", _SLICE_BYTES):
             inputs, targets, _ = _windows(batch, self.shape, self.end_symbol)
-            for chosen in np.array_split(random.permutation(len(inputs)), math.ceil(len(inputs) / size)):
+            order = np.concatenate([random.permutation(len(inputs)) for _ in range(self.passes)])
+            for chosen in np.array_split(order, math.ceil(len(order) / size)):
                 rate = self._rate(seen, optimiser.steps)
                 optimiser.step(inputs.take(chosen, 0), targets.take(chosen, 0), rate, self.training.weight_decay)
                 seen += len(chosen) * self.shape.stride
@@ -133,7 +139,7 @@ class _Course:
 
     def _rate(self, seen: int, steps: int) -> float:
         """Falls in a line over the whole training, and starts low while the optimiser's averages are young."""
-        done = self.done + self.share * min(seen / self.expected_symbols, 1)
+        done = self.done + self.share * min(seen / (self.passes * self.expected_symbols), 1)
         return float(self.training.learning_rate * max(1 - done, 0.02) * min((steps + 1) / 5, 1))
 
 

@@ -70,13 +70,13 @@ def test_the_gradient_matches_finite_differences(vector):
     assert gradient == pytest.approx(slopes, abs=1e-6)
 
 
-def test_the_query_counts_exactly_and_generalises(spark, sample_dir):
+def test_the_query_counts_exactly_and_the_model_comes_near_the_counts_on_held_out_texts(spark, sample_dir):
     scores = queries.language_model_scores(spark, sample_dir).toPandas()
     rows = table_rows(sample_dir, "documents")
     expected = plain_base_scores(rows, lambda doc_id: zlib.crc32(str(doc_id).encode()) % 5 == 1)
     assert_same_rows(scores[list(COUNTED)].itertuples(index=False), expected)
     unseen = scores[scores.held_out]
-    assert 0.8 < unseen.score.sum() / unseen.base_score.sum() < 1.15
+    assert 0.8 < unseen.score.sum() / unseen.base_score.sum() < 1.07
 
 
 def test_averaged_replicas_learn_an_order_that_word_counts_cannot_see(spark):
