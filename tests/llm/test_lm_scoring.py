@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgertape.llm import attention, lm_scoring, queries
 from tests.llm.corpus import ODD_ROWS, documents, table_rows, words_of
-from tests.support import assert_same_rows, rows_of
+from tests.support import AS_IF_HUGE, assert_same_rows, rows_of, settings
 
 SHAPE = attention.Shape(context=5, stride=3, width=4, hidden=6, classes=3, members=4)
 COUNTED = ("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score")
@@ -100,6 +100,14 @@ def test_odd_rows_give_the_same_counts_whatever_is_broadcast(odd_docs, head_word
     assert all(-math.inf < row[-1] < 0 for row in found)
 
 
+def test_a_common_word_too_long_to_broadcast_is_split_and_counted_exactly(spark):
+    texts = [f"{'=' * 80} word{n} " * 5 for n in range(20)]
+    with settings(spark, AS_IF_HUGE):
+        scores = lm_scoring.score_documents(documents(spark, texts), F.col("doc_id") < 3)
+        assert "_left_shard" in scores._jdf.queryExecution().optimizedPlan().toString()
+        assert_same_rows(rows_of(scores, *COUNTED), plain_base_scores(enumerate(texts), lambda doc_id: doc_id < 3))
+
+
 def test_nothing_to_learn_from_and_nothing_to_score(spark, no_docs):
     (only,) = lm_scoring.score_documents(documents(spark, ["two words"]), F.lit(True)).collect()
     assert (only.n_tokens, only.n_known, only.train_tokens, only.base_score) == (3, 0, 0, 0)
