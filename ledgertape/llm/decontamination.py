@@ -103,11 +103,10 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, seeds: Seeds = Seeds())
 
 def _overlaps(docs: DataFrame, items: DataFrame, seeds: Seeds) -> DataFrame:
     """From seeds to verified windows in one generated loop, so that a document's tokens are never copied."""
-    item_seeds = _with_seeds(items, "item", "item_at", seeds).where(F.size("item") >= seeds.span)
     texts = docs.select("doc_id", content_key("doc_id", "text").alias("doc_key"), _tokens().alias("tokens"))
     hits = (
         _with_seeds(texts, "tokens", "at", seeds)
-        .join(F.broadcast(item_seeds.select("seed", "row_no", "item_at")), "seed")
+        .join(F.broadcast(_item_seeds(items, seeds)), "seed")
         .join(F.broadcast(items), "row_no")
     )
 
@@ -135,6 +134,22 @@ def _overlaps(docs: DataFrame, items: DataFrame, seeds: Seeds) -> DataFrame:
     )
 
 
+def _item_seeds(items: DataFrame, seeds: Seeds) -> DataFrame:
+    """Each item's seeds and their places. Of those with the same tokens around them, one stands for all.
+
+    They would verify alike, and a long run of one token in an item would otherwise multiply that in a document.
+    """
+    reach = seeds.window - seeds.span
+    before = F.least("item_at", F.lit(reach))
+    around = F.array_join(F.slice("item", F.col("item_at") - before + 1, before + seeds.span + reach), " ")
+    return (
+        _with_seeds(items.where(F.size("item") >= seeds.span), "item", "item_at", seeds)
+        .groupBy("seed", "row_no", before, around)
+        .agg(F.min("item_at").alias("item_at"))
+        .select("seed", "row_no", "item_at")
+    )
+
+
 def _tokens() -> Column:
     return F.array_remove(F.split(F.lower(text_of()), _SEPARATORS), "")
 

@@ -65,6 +65,12 @@ def test_evidence_matches_trying_every_alignment_with_the_benchmark_in_blocks(sp
     assert rows_of(found.drop("doc_key")) == expected != []
 
 
+def test_long_runs_of_one_token_do_not_multiply(spark):
+    """Pairing every place of the two runs would take billions of comparisons."""
+    found = decontamination.find_overlaps(documents(spark, ["0 " * 2_000]), benchmark(spark, [(1, "0, " * 50_000)]))
+    assert rows_of(found.drop("doc_key")) == [(0, 1, 2_000 - 12, 0, 2_000, 0)]
+
+
 def test_masks_that_could_miss_an_overlap_are_refused():
     with pytest.raises(ValueError, match="masks"):
         decontamination.Seeds(masks=("11111111",))
