@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from ledgertape.llm.batches import per_row, text_bytes
-from ledgertape.scaling.skew import broadcast_if_fits, on_all_cores
+from ledgertape.scaling.skew import fits_broadcast, on_all_cores
 from ledgertape.sources.folders import materialize
 
 THRESHOLD = 0.7
@@ -74,26 +74,36 @@ def train(docs: DataFrame, labels: DataFrame, sample_bytes: int = SAMPLE_BYTES)
 
     A hash of the text picks up to half of each class, and up to about ``sample_bytes``, for the dictionaries. All
     other labelled documents calibrate the score, through a histogram of bounded size.
+
+    Texts are measured where they lie, and only those numbers meet the labels. If the labels fit in a broadcast,
+    unlabelled texts are spared the measuring; the model is the same either way.
     """
     verdicts = labels.groupBy("doc_id").agg(F.avg(F.col("quality").cast("int")).alias("label"))
     verdicts = materialize(verdicts.where(F.col("label").isin(0, 1)).withColumn("label", F.col("label").cast("int")))
-    labelled = docs.select("doc_id", "text").join(broadcast_if_fits(verdicts, F.lit(_LABEL_ROW_BYTES)), "doc_id")
+    texts = docs.select("doc_id", "text")
+    if fits_broadcast(verdicts, F.lit(_LABEL_ROW_BYTES)):
+        verdicts = F.broadcast(verdicts)
+        texts = texts.join(verdicts, "doc_id", "semi")
+    draw = F.pmod(F.xxhash64(text_bytes()), F.lit(2**53)) / 2**53
+    texts = texts.withColumns({"size": F.length(text_bytes()), "draw": draw})
 
-    size = F.length(text_bytes())
-    class_bytes = dict(labelled.groupBy("label").agg(F.sum(size)).collect())
+    labelled = materialize(texts.drop("text").join(verdicts, "doc_id"))
+    class_bytes = dict(labelled.groupBy("label").sum("size").collect())
     shares = [min(0.5, sample_bytes / (class_bytes.get(label) or 1)) for label in (0, 1)]
-    draw = F.pmod(F.xxhash64(text_bytes()), F.lit(2**53)) / 2**53
-    in_sample = (draw < F.lit(shares)[F.col("label")]) & (size <= sample_bytes // 8)
+    in_sample = (F.col("draw") < F.lit(shares)[F.col("label")]) & (F.col("size") <= sample_bytes // 8)
 
-    sample = labelled.where(in_sample).select("label", text_bytes()).distinct().collect()
+    # One row for each distinct text of the sample, so that ``sample_bytes`` bounds this broadcast too.
+    chosen = F.broadcast(labelled.where(in_sample).groupBy("label", "draw").agg(F.min("doc_id").alias("doc_id")))
+    sample = texts.join(chosen, ["doc_id", "draw"]).select("label", text_bytes()).distinct().collect()
     model = QualityModel(*(_dictionary(bytes(text) for own, text in sample if own == label) for label in (0, 1)))
 
     def rounded(value: Column, step: float) -> Column:
         return F.round(value / step) * step
 
     histogram = (
-        labelled.where(~in_sample)
-        .select("label", model.evidence().alias("evidence"), _shortness().alias("shortness"))
+        texts.select("doc_id", "size", "draw", model.evidence().alias("evidence"), _shortness().alias("shortness"))
+        .join(verdicts, "doc_id")
+        .where(~in_sample)
         .groupBy(rounded(F.col("evidence"), _EVIDENCE_STEP), rounded(F.col("shortness"), _SHORTNESS_STEP), "label")
         .count()
     )

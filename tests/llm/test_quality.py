@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgertape.llm import quality, queries
 from tests.llm.corpus import ODD_ROWS, documents, prose, table_rows
-from tests.support import frame, in_order, rows_of
+from tests.support import AS_IF_HUGE, frame, in_order, rows_of, settings
 
 LABELS = "doc_id BIGINT, quality INT"
 
@@ -43,6 +43,15 @@ def test_the_labels_decide_what_is_good_and_the_sample_bounds_the_model(spark):
         assert 0 < len(model.good) <= 15_000
 
 
+def test_labels_too_many_to_broadcast_give_the_same_model(spark):
+    docs = documents(spark, [prose(n % 50, 100).upper() if n % 2 else prose(n % 50, 100) for n in range(120)])
+    labels = frame(spark, LABELS, [(n, n % 2) for n in range(80)])
+    model = quality.train(docs, labels)
+    with settings(spark, AS_IF_HUGE):
+        assert quality.train(docs, labels) == model
+    assert model.good and model.bad and model.weights[1] > 0
+
+
 def test_odd_rows_and_odd_labels(spark, odd_docs):
     labels = [(1, 1), (1, 1), (2, 0), (2, 1), (3, 0), (4, None), (7, 1), (8, 0), (9, 1), (None, 1), (99, 0)]
     scores = rows_of(quality.classify(odd_docs, quality.train(odd_docs, frame(spark, LABELS, labels))))
