@@ -22,7 +22,7 @@ from ledgertape.llm.batches import per_row, text_bytes
 from ledgertape.llm.markup import Page, read_page
 from ledgertape.llm.rows import look_up
 from ledgertape.scaling.skew import broadcast_if_fits, on_all_cores
-from ledgertape.sources.folders import materialize
+from ledgertape.sources.folders import materialize, scratch_scope
 
 
 @dataclass(frozen=True)
@@ -41,21 +41,26 @@ def extract_main_text(pages: DataFrame, recurrence: Recurrence = Recurrence()) -
     """From ``page_id``, ``url`` and ``html`` to the first two and ``text``.
 
     ``n_template_blocks`` counts the blocks that went as template, and ``n_furniture_blocks`` those that then went by
-    their markup. Only hashes are shuffled, unless the lists of what to delete are too large to broadcast.
+    their markup. Pages are parsed where they lie. The joins shuffle only hashes and, if the lists of what to delete
+    are too large to broadcast, the blocks that could be main text.
     """
     keyed = on_all_cores(pages).select("page_id", "url", "html", F.xxhash64("page_id", "url", "html").alias("page"))
-    subtrees = _subtrees(keyed)
-    templates = site_templates(subtrees, recurrence)
-    doomed = materialize(
-        look_up(subtrees.select("page", "subtree", "place", "in_content"), templates, "subtree", spread_by="page")
-        .where(F.col("is_common") | F.col("is_common").isNotNull() & ~F.col("in_content"))
-        .groupBy("page")
-        .agg(F.collect_set("place").alias("places"))
+    with scratch_scope() as scope:
+        doomed = scope.keep(_template_blocks(_subtrees(keyed), recurrence))
+    blocks = per_row(lambda: _candidate_blocks, "array<string>", text_bytes("html"))
+    spared = F.array_except(F.transform("blocks", lambda _, number: number), F.coalesce("template", F.array()))
+    return (
+        keyed.select("page_id", "url", "page", blocks.alias("blocks"))
+        .join(broadcast_if_fits(doomed, F.size("template") * 4 + 80), "page", "left")
+        .withColumn("left", F.transform(spared, lambda number: F.get("blocks", number)))
+        .select(
+            "page_id",
+            "url",
+            F.array_join("left", "\n\n").alias("text"),
+            (F.size("blocks") - F.size("left")).alias("n_template_blocks"),
+            F.size(F.filter("left", lambda block: block.isNull())).alias("n_furniture_blocks"),
+        )
     )
-    doomed = broadcast_if_fits(doomed, F.size("places") * 4 + 80)
-    returns = "text string, n_template_blocks int, n_furniture_blocks int"
-    main = per_row(lambda: _main_text, returns, text_bytes("html"), F.col("places"))
-    return keyed.join(doomed, "page", "left").withColumn("main", main).select("page_id", "url", "main.*")
 
 
 def site_templates(subtrees: DataFrame, recurrence: Recurrence) -> DataFrame:
@@ -74,34 +79,44 @@ def host_of(url: Column) -> Column:
     return F.nullif(F.lower(F.regexp_extract(url, r"^\s*(?:[\w+.-]+:)?//(?:[^/?#@]*@)?([^/?#:\s]+)", 1)), F.lit(""))
 
 
+def _template_blocks(subtrees: DataFrame, recurrence: Recurrence) -> DataFrame:
+    """Each ``page`` that has some ``template``, as the numbers of those blocks."""
+    places = subtrees.select("page", "subtree", "first", "end", "in_content")
+    return (
+        look_up(places, site_templates(subtrees, recurrence), "subtree", spread_by="page")
+        .where(F.col("is_common") | F.col("is_common").isNotNull() & ~F.col("in_content"))
+        .select("page", F.explode(F.sequence("first", F.col("end") - 1)).alias("block"))
+        .groupBy("page")
+        .agg(F.collect_set("block").alias("template"))
+    )
+
+
 def _subtrees(keyed: DataFrame) -> DataFrame:
     """One row per subtree of each page. Its hash includes the host; ``article`` is equal for copies of a page."""
-    returns = "article long, subtrees array<struct<hash: long, in_content: boolean>>"
+    returns = "article long, subtrees array<struct<hash: long, first: int, end: int, in_content: boolean>>"
     host = host_of(F.col("url"))
     hashed = keyed.where(host.isNotNull()).select(
         "page", F.xxhash64(host).alias("host"), per_row(lambda: _hashes, returns, text_bytes("html")).alias("read")
     )
     return (
         materialize(hashed.select("page", "host", "read.*"))
-        .select("page", "host", "article", F.posexplode("subtrees").alias("place", "own"))
-        .select("page", "host", "article", "place", "own.in_content", F.xxhash64("host", "own.hash").alias("subtree"))
+        .select("page", "host", "article", F.inline("subtrees"))
+        .withColumn("subtree", F.xxhash64("host", "hash"))
     )
 
 
-def _hashes(html: bytes) -> tuple[int, list[tuple[int, bool]]]:
+def _hashes(html: bytes) -> tuple[int, list[tuple[int, int, int, bool]]]:
     page = read_page(html.decode(errors="replace"))
     is_main = _main_by_markup(page)
     main_before = [0, *accumulate(is_main)]
     article = xxh3_64_intdigest("\n".join(block for block, main in zip(page.blocks, is_main) if main).encode()) >> 1
-    return article, [(subtree, main_before[end] > main_before[first]) for subtree, first, end in page.subtrees]
+    return article, [(own, first, end, main_before[end] > main_before[first]) for own, first, end in page.subtrees]
 
 
-def _main_text(html: bytes, places: list[int] | None) -> tuple[str, int, int]:
+def _candidate_blocks(html: bytes) -> list[str | None]:
+    """The page's blocks in order, with null for those that its markup rules out."""
     page = read_page(html.decode(errors="replace"))
-    is_template = _covered(page, [page.subtrees[place][1:] for place in places or ()])
-    left = [(block, main) for block, gone, main in zip(page.blocks, is_template, _main_by_markup(page)) if not gone]
-    kept = [block for block, main in left if main]
-    return "\n\n".join(kept), len(page.blocks) - len(left), len(left) - len(kept)
+    return [block if main else None for block, main in zip(page.blocks, _main_by_markup(page))]
 
 
 def _main_by_markup(page: Page) -> list[bool]:
