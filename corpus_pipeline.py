@@ -3,13 +3,24 @@
 ``sf_dir`` holds the Parquet tables ``documents``, ``labels`` and ``benchmark``. Every stage keeps the columns that
 it is given, whatever their names; the last adds ``shard`` and ``slot``. A null text counts as empty, and an empty table
 stays empty. What ties and other nulls do is told by each stage's operator.
+
+    python corpus_pipeline.py /corpus /corpus-built
 """
 
+import argparse
+import posixpath
+from collections.abc import Callable
+from functools import partial
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgertape.llm import decontamination, mixing, quality, sharding, simhash
 from ledgertape.llm.queries import MIX, N_SHARDS, read_table
-from ledgertape.sources.folders import scratch_scope
+from ledgertape.session import build_session
+from ledgertape.sources.folders import child_names, exists, scratch_scope, touch
+
+_FINISHED = "_FINISHED"
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,3 +65,43 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         with scratch_scope() as scope:
             docs = scope.keep(stage(spark, docs, sf_dir))
     return docs
+
+
+def build(spark: SparkSession, sf_dir: str, out_dir: str) -> str:
+    """Like ``run``, but keep each stage's result and then the shard files in ``out_dir``. Returns the shards' folder.
+
+    Started again with the same ``out_dir``, a build goes on after its last finished step. Use a new one for new input.
+    """
+
+    def write_stage(stage: Callable, rows: DataFrame, path: str) -> None:
+        stage(spark, rows, sf_dir).write.parquet(path)
+
+    docs = read_table(spark, sf_dir, "documents")
+    for name, stage in STAGES:
+        docs = spark.read.parquet(_written_once(spark, out_dir, name, partial(write_stage, stage, docs)))
+    return _written_once(spark, out_dir, "shards", partial(sharding.write_shards, docs))
+
+
+def _written_once(spark: SparkSession, out_dir: str, step: str, write: Callable[[str], None]) -> str:
+    """The folder of the step's finished attempt. Each attempt has its own, so that nothing is ever overwritten."""
+    folder = posixpath.join(out_dir, step)
+    attempts = [posixpath.join(folder, name) for name in child_names(spark, folder)]
+    if finished := [path for path in attempts if exists(spark, posixpath.join(path, _FINISHED))]:
+        return finished[0]
+    path = posixpath.join(folder, f"attempt-{uuid4().hex}")
+    with scratch_scope():
+        write(path)
+    touch(spark, posixpath.join(path, _FINISHED))
+    return path
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into training shards.")
+    parser.add_argument("tables", help="the folder of documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("out", help="where to build; name the same folder again to resume")
+    arguments = parser.parse_args()
+    print(build(build_session("corpus-pipeline"), arguments.tables, arguments.out))
+
+
+if __name__ == "__main__":
+    main()
