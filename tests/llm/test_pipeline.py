@@ -4,6 +4,9 @@ import random
 from collections import Counter
 from pathlib import Path
 
+import pytest
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from ledgertape.sources.folders import materialize
 from tests.llm.corpus import DOCUMENTS, document, table_rows
@@ -42,3 +45,24 @@ def test_odd_rows_keep_their_columns_through_every_stage(spark, sample_dir, odd_
 
 def test_an_empty_table_stays_empty(spark, sample_dir, no_docs):
     assert all(stage(spark, no_docs, sample_dir).isEmpty() for _, stage in corpus_pipeline.STAGES)
+
+
+def test_a_build_that_died_goes_on_after_its_last_finished_stage(spark, sample_dir, tmp_path, monkeypatch):
+    calls = []
+
+    def choose(spark, docs, sf_dir):
+        calls.append("choose")
+        return docs.where(F.col("lang") == "en")
+
+    def place(spark, docs, sf_dir):
+        calls.append("place")
+        slot = F.raise_error("lost").cast("long") if calls.count("place") == 1 else F.col("doc_id")
+        return docs.withColumns({"shard": F.col("doc_id") % 2, "slot": slot})
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("choose", choose), ("place", place)])
+    with pytest.raises(Exception, match="lost"):
+        corpus_pipeline.build(spark, sample_dir, str(tmp_path))
+    shards, again = (corpus_pipeline.build(spark, sample_dir, str(tmp_path)) for _ in range(2))
+    assert shards == again and calls == ["choose", "place", "place"]
+    expected = [row for row in table_rows(sample_dir, "documents") if row[2] == "en"]
+    assert sorted(row[:5] for row in spark.read.parquet(shards).collect()) == sorted(expected)
