@@ -32,8 +32,8 @@ class Shape:
     stride: int = 12
     width: int = 8
     hidden: int = 16
-    classes: int = 32
-    members: int = 32
+    classes: int = 24
+    members: int = 24
 
     def __post_init__(self):
         if not 0 < self.stride <= self.context or not 3 <= self.symbols < 2**15:
