@@ -19,6 +19,8 @@ _SCORE_LIMIT = 30
 # Powers of two are cheaper than those of e, so the weights that feed an exponential are scaled by this.
 _LOG2_E = math.log2(math.e)
 _SAFE_TOTAL = 2.0**60
+# Too small to move a logit, yet a product of three such numbers is still a normal float.
+_NEGLIGIBLE = 2.0**-40
 
 
 @dataclass(frozen=True)
@@ -241,7 +243,11 @@ class Pass:
 
 
 class Adam:
-    """Updates a copy of ``vector`` one batch at a time, with decoupled weight decay (Loshchilov and Hutter, 2019)."""
+    """Updates a copy of ``vector`` one batch at a time, with decoupled weight decay (Loshchilov and Hutter, 2019).
+
+    Weights and averages that get no gradient shrink at every step. They are set to zero before they become subnormal
+    floats, of which a handful make every matrix product that they enter many times slower.
+    """
 
     def __init__(self, vector: np.ndarray, shape: Shape):
         self.vector, self.shape, self.steps = vector.copy(), shape, 0
@@ -256,3 +262,6 @@ class Adam:
         unbiased = rate * math.sqrt(1 - 0.99**self.steps) / (1 - 0.9**self.steps)
         self.vector *= 1 - rate * decay
         self.vector -= unbiased * self.mean / (np.sqrt(self.square) + 1e-6)
+        self.vector[np.abs(self.vector) < _NEGLIGIBLE] = 0
+        self.mean[np.abs(self.mean) < _NEGLIGIBLE] = 0
+        self.square[self.square < _NEGLIGIBLE**2] = 0

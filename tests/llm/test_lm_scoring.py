@@ -70,6 +70,17 @@ def test_the_gradient_matches_finite_differences(vector):
     assert gradient == pytest.approx(slopes, abs=1e-6)
 
 
+def test_long_training_leaves_no_subnormal_numbers_to_slow_the_arithmetic(vector):
+    """A strong decay stands for a large corpus. Symbol 7 is met only in the first step."""
+    optimiser = attention.Adam(vector.astype(np.float32), SHAPE)
+    for text in [[7, 1, 4, 1], *[[3, 1, 4, 1]] * 1000]:
+        inputs, targets, _ = attention.cut_windows(np.array(text), np.array([4]), SHAPE, 0)
+        optimiser.step(inputs, targets, rate=0.03, decay=3)
+        sizes = np.abs([optimiser.vector, optimiser.mean, optimiser.square])
+        assert sizes[sizes > 0].min() >= np.finfo(np.float32).smallest_normal
+    assert log_probabilities(optimiser.vector, text).mean() > -math.log(SHAPE.symbols)
+
+
 def test_the_query_counts_exactly_and_the_model_comes_near_the_counts_on_held_out_texts(spark, sample_dir):
     scores = queries.language_model_scores(spark, sample_dir).toPandas()
     rows = table_rows(sample_dir, "documents")
