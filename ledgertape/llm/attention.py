@@ -2,8 +2,9 @@
 
 Symbols are embedded, attend to themselves and to earlier symbols of their window, and pass through a rectified layer
 into a two-level softmax, which picks a class of symbols and then a member of it (Goodman, "Classes for Fast Maximum
-Entropy Training", 2001). With a single head, the query and key projections are one matrix, and so are the value and
-output projections.
+Entropy Training", 2001). Its last member leads on to a binary tree with a leaf for each rarer symbol (Morin and Bengio,
+"Hierarchical Probabilistic Neural Network Language Model", 2005). With a single head, the query and key projections
+are one matrix, and so are the value and output projections.
 """
 
 import math
@@ -21,6 +22,8 @@ _LOG2_E = math.log2(math.e)
 _SAFE_TOTAL = 2.0**60
 # Too small to move a logit, yet a product of three such numbers is still a normal float.
 _NEGLIGIBLE = 2.0**-40
+# An average takes over twice as many steps to shrink from negligible to subnormal.
+_STEPS_PER_SWEEP = 256
 
 
 @dataclass(frozen=True)
@@ -28,6 +31,7 @@ class Shape:
     """The sizes of a model. Each window holds ``context`` symbols and predicts what follows its last ``stride``.
 
     The default is small enough to learn from and score a whole corpus on CPUs, at about a microsecond per symbol.
+    ``rare`` is the number of symbols beyond the softmax, and follows from the tokenizer.
     """
 
     context: int = 16
@@ -36,14 +40,24 @@ class Shape:
     hidden: int = 16
     classes: int = 24
     members: int = 24
+    rare: int = 1
 
     def __post_init__(self):
-        if not 0 < self.stride <= self.context or not 3 <= self.symbols < 2**15:
-            raise ValueError("The stride must be from 1 to the context, and the symbols from 3 to 32,767.")
+        if not 0 < self.stride <= self.context or self.common < 2 or self.rare < 1:
+            raise ValueError("The stride must be from 1 to the context, with at least 2 common symbols and a rare one.")
+
+    @property
+    def common(self) -> int:
+        """So many symbols have a place in the softmax. They are numbered first."""
+        return self.classes * self.members - 1
 
     @property
     def symbols(self) -> int:
-        return self.classes * self.members
+        return self.common + self.rare
+
+    @property
+    def symbol_type(self) -> np.dtype:
+        return np.dtype("<i2" if self.symbols < 2**15 else "<i4")
 
     @property
     def distances(self) -> np.ndarray:
@@ -61,8 +75,8 @@ class Shape:
 
     @cached_property
     def paths(self) -> np.ndarray:
-        """The two logits that lead to each symbol: its class's and its own."""
-        return np.stack(np.divmod(np.arange(self.symbols), self.members), axis=1) + [0, self.classes]
+        """The two logits that lead to each place in the softmax: its class's and its own."""
+        return np.stack(np.divmod(np.arange(self.common + 1), self.members), axis=1) + [0, self.classes]
 
     @property
     def tensors(self) -> list[tuple[int, ...]]:
@@ -75,11 +89,15 @@ class Shape:
             (self.width, self.hidden),
             (self.classes, self.hidden),
             (self.classes, self.members, self.hidden),
+            (self.rare, self.hidden),
         ]
 
 
 class Weights(NamedTuple):
-    """Views into one flat vector, which is what the optimiser updates and Spark averages."""
+    """Views into one flat vector, which is what the optimiser updates and Spark averages.
+
+    The tree's root is fork 1, fork ``n`` leads to ``2n`` and ``2n + 1``, and its leaves are numbered after its forks.
+    """
 
     embedding: np.ndarray
     query_key: np.ndarray
@@ -88,6 +106,7 @@ class Weights(NamedTuple):
     value: np.ndarray
     to_class: np.ndarray
     to_member: np.ndarray
+    to_fork: np.ndarray
 
 
 def unpack(vector: np.ndarray, shape: Shape) -> Weights:
@@ -102,10 +121,17 @@ def initial_vector(shape: Shape, symbol_counts: np.ndarray, seed: int) -> np.nda
     weights = unpack(vector, shape)
     weights.query_key[:] *= 0.1
     weights.position[:] = -np.abs(shape.distances - 1) / 2
-    shares = (symbol_counts + 0.5).reshape(shape.classes, shape.members)
-    weights.to_class[:], weights.to_member[:] = 0, 0
+    common, rare = np.split(symbol_counts + 0.5, [shape.common])
+    shares = np.append(common, rare.sum()).reshape(shape.classes, shape.members)
+    # A rare symbol may be met too seldom to unlearn a random embedding.
+    weights.embedding[shape.common :] = 0
+    weights.to_class[:], weights.to_member[:], weights.to_fork[:] = 0, 0, 0
     weights.to_class[:, 0] = np.log(shares.sum(axis=1) / shares.sum())
     weights.to_member[:, :, 0] = np.log(shares / shares.sum(axis=1, keepdims=True))
+    below = np.append(np.zeros(shape.rare), rare)
+    for fork in range(shape.rare - 1, 0, -1):
+        below[fork] = below[2 * fork] + below[2 * fork + 1]
+    weights.to_fork[1:, 0] = np.log(below[3::2] / below[2::2])
     return vector
 
 
@@ -118,13 +144,13 @@ def cut_windows(symbols: np.ndarray, lengths: np.ndarray, shape: Shape, start: i
     lead = math.ceil((shape.context + 1) / shape.stride) - 1
     counts = -(-lengths // shape.stride)
     first_rows = np.cumsum(counts + lead) - counts
-    tape = np.full((counts + lead).sum() * shape.stride, PADDING, np.int16)
+    tape = np.full((counts + lead).sum() * shape.stride, PADDING, shape.symbol_type)
     for at, text in zip(first_rows * shape.stride, np.split(symbols, np.cumsum(lengths)[:-1])):
         tape[at : at + len(text)] = text
     owners = np.repeat(np.arange(len(lengths)), counts)
     ends = (np.arange(len(owners)) + (owners + 1) * lead + 1) * shape.stride
     spans = np.lib.stride_tricks.sliding_window_view(tape, shape.context + 1)[ends - shape.context - 1]
-    inputs = np.where(spans[:, :-1] == PADDING, np.int16(start), spans[:, :-1])
+    inputs = np.where(spans[:, :-1] == PADDING, tape.dtype.type(start), spans[:, :-1])
     return inputs, np.ascontiguousarray(spans[:, -shape.stride :]), owners
 
 
@@ -141,11 +167,19 @@ class Pass:
         by_class, by_member = (self.target_logits - np.log2(self.totals)).T
         logs = np.zeros(len(self.own), self.totals.dtype)
         logs[self.order] = (by_class + by_member) / _LOG2_E
+        by_fork = np.minimum(self.margins, 0) - np.log1p(np.exp(-np.abs(self.margins)))
+        logs[self.rare] += np.einsum("ij,ij->i", by_fork, np.abs(self.turns))
         return logs.reshape(-1, self.shape.stride)
 
     def write_gradient(self, into: Weights) -> None:
-        """The gradient of the mean negative log probability."""
-        self._attention_gradient(self._softmax_gradient(into), into)
+        """The gradient of the mean negative log probability, which uses the pass up.
+
+        ``into`` must hold zeros for embeddings and forks.
+        """
+        by_hidden = self._softmax_gradient(into)
+        by_hidden[self.rare] += self._tree_gradient(into)
+        by_hidden *= self.is_active
+        self._attention_gradient(by_hidden, into)
 
     def _attend(self) -> None:
         """``attention`` is left unnormalised. Dividing its narrower result by ``mass`` comes to the same."""
@@ -170,6 +204,8 @@ class Pass:
         hidden *= self.is_active
         # The first unit is constant, which makes its output weights the biases.
         hidden[:, 0], self.is_active[:, 0] = 1, False
+        self._descend(hidden, targets)
+        targets = np.minimum(targets, shape.common)
 
         # Padding is in class -1, which sorts first and is cut off.
         classes = (targets // shape.members).astype(np.min_scalar_type(-shape.classes))
@@ -189,6 +225,18 @@ class Pass:
             levels = np.hsplit(self._logits(), [shape.classes])
             self._exponentiate(np.hstack([level - level.max(axis=1, keepdims=True) for level in levels]))
 
+    def _descend(self, hidden: np.ndarray, targets: np.ndarray) -> None:
+        """A rare target's ``turns`` are -1 or 1 at each fork above it, and 0 where its path is shorter than others."""
+        shape = self.shape
+        self.rare = np.flatnonzero(targets >= shape.common)
+        leaves = targets.take(self.rare).astype(np.intp) - shape.common + shape.rare
+        nodes = leaves[:, None] >> np.arange((shape.rare - 1).bit_length())
+        self.forks = nodes >> 1
+        self.turns = ((2 * (nodes & 1) - 1) * (self.forks > 0)).astype(hidden.dtype)
+        self.rare_hidden = hidden.take(self.rare, axis=0)
+        self.fork_outputs = self.weights.to_fork.take(self.forks, axis=0)
+        self.margins = (self.fork_outputs @ self.rare_hidden[:, :, None])[:, :, 0] * self.turns
+
     def _logits(self) -> np.ndarray:
         logits = np.empty((len(self.hidden), self.outputs.shape[1]), self.hidden.dtype)
         for outputs, run in zip(np.multiply(self.outputs.transpose(0, 2, 1), _LOG2_E, order="C"), self.runs):
@@ -201,21 +249,27 @@ class Pass:
         self.totals = self.odds @ self.shape.levels
 
     def _softmax_gradient(self, into: Weights) -> np.ndarray:
-        errors = self.odds
-        errors.put(self.picks, np.exp2(self.target_logits) - self.totals)
-        errors *= np.reciprocal(self.totals) @ np.divide(self.shape.levels.T, len(errors), order="C")
-        by_outputs, ordered = np.empty_like(self.outputs), np.empty_like(self.hidden)
+        """Takes one class at a time and overwrites the forward pass's arrays, so that the work stays in the cache."""
+        self.odds.ravel()[self.picks.ravel()] = (np.exp2(self.target_logits) - self.totals).ravel()
+        shares, spread = np.reciprocal(self.totals), np.divide(self.shape.levels.T, len(self.odds), order="C")
+        by_outputs, ordered = np.empty_like(self.outputs), self.hidden
         for outputs, gradient, run in zip(self.outputs, by_outputs, self.runs):
-            errors[run].T.dot(self.hidden[run], gradient)
-            errors[run].dot(outputs, ordered[run])
+            errors, hidden = shares[run].dot(spread), ordered[run]
+            errors *= self.odds[run]
+            errors.T.dot(hidden, gradient)
+            errors.dot(outputs, hidden)
         by_outputs[:, : self.shape.classes].sum(axis=0, out=into.to_class)
         into.to_member[:] = by_outputs[:, self.shape.classes :]
         # Seen as single items, whole rows go back to their places at once.
         by_hidden, row = np.zeros(self.is_active.shape, ordered.dtype), f"V{ordered[0].nbytes}"
         by_hidden.view(row).put(self.order, ordered.view(row))
-        by_hidden *= self.is_active
         return by_hidden
 
+    def _tree_gradient(self, into: Weights) -> np.ndarray:
+        errors = self.turns * (np.tanh(self.margins / 2) - 1) / (2 * len(self.order))
+        _add_to_rows(into.to_fork, self.forks, np.einsum("ij,ik->ijk", errors, self.rare_hidden))
+        return (errors[:, None] @ self.fork_outputs)[:, 0]
+
     def _attention_gradient(self, by_hidden: np.ndarray, into: Weights) -> None:
         weights, shape = self.weights, self.shape
         np.matmul(self.own.T, by_hidden, out=into.residual)
@@ -237,14 +291,21 @@ class Pass:
         by_seen *= 1 / _LOG2_E
         by_seen += self.attention.transpose(0, 2, 1) @ by_attended
         by_seen[:, -shape.stride :] += by_own.reshape(self.queries.shape)
-        cells = np.arange(into.embedding.size).reshape(into.embedding.shape).take(self.inputs, axis=0)
-        into.embedding[:] = 0
-        np.add.at(into.embedding.ravel(), cells.ravel(), by_seen.ravel())
+        _add_to_rows(into.embedding, self.inputs, by_seen)
+
+
+def _add_to_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
+    """``rows`` may repeat. Adding by column is several times faster than adding whole rows."""
+    rows = rows.ravel().astype(np.intp)
+    for column, added in zip(table.T, values.reshape(-1, table.shape[1]).T):
+        np.add.at(column, rows, added)
 
 
 class Adam:
     """Updates a copy of ``vector`` one batch at a time, with decoupled weight decay (Loshchilov and Hutter, 2019).
 
+    Of the embeddings and forks, a step updates only those that its batch meets, so a large vocabulary costs little.
+
     Weights and averages that get no gradient shrink at every step. They are set to zero before they become subnormal
     floats, of which a handful make every matrix product that they enter many times slower.
     """
@@ -252,16 +313,37 @@ class Adam:
     def __init__(self, vector: np.ndarray, shape: Shape):
         self.vector, self.shape, self.steps = vector.copy(), shape, 0
         self.gradient, self.mean, self.square = np.zeros((3, len(vector)), vector.dtype)
-        self.weights, self.gradients = unpack(self.vector, shape), unpack(self.gradient, shape)
+        state = self.vector, self.gradient, self.mean, self.square
+        self.weights, self.gradients, *_ = views = [unpack(part, shape) for part in state]
+        self.embeddings, self.forks = [view.embedding for view in views], [view.to_fork for view in views]
+        self.dense = [part[self.weights.embedding.size : -self.weights.to_fork.size] for part in state]
 
     def step(self, inputs: np.ndarray, targets: np.ndarray, rate: float, decay: float = 0.0) -> None:
-        Pass(self.weights, self.shape, inputs, targets).write_gradient(self.gradients)
+        forward = Pass(self.weights, self.shape, inputs, targets)
+        forward.write_gradient(self.gradients)
         self.steps += 1
-        self.mean += 0.1 * (self.gradient - self.mean)
-        self.square += 0.01 * (self.gradient * self.gradient - self.square)
+        self._update(self.dense, rate, decay)
+        self._update_rows(self.embeddings, inputs, rate, decay)
+        self._update_rows(self.forks, forward.forks, rate, decay)
+        if self.steps % _STEPS_PER_SWEEP == 1:
+            self.vector[np.abs(self.vector) < _NEGLIGIBLE] = 0
+            self.mean[np.abs(self.mean) < _NEGLIGIBLE] = 0
+            self.square[self.square < _NEGLIGIBLE**2] = 0
+
+    def _update_rows(self, tables: list[np.ndarray], met: np.ndarray, rate: float, decay: float) -> None:
+        is_met = np.zeros(len(tables[0]), bool)
+        is_met[met.astype(np.intp)] = True
+        rows, row = np.flatnonzero(is_met), f"V{tables[0][0].nbytes}"
+        state = [table.take(rows, axis=0) for table in tables]
+        self._update(state, rate, decay)
+        for table, part in zip(tables, state):
+            table.view(row).put(rows, part.view(row))
+
+    def _update(self, state: list[np.ndarray], rate: float, decay: float) -> None:
+        vector, gradient, mean, square = state
+        mean += 0.1 * (gradient - mean)
+        square += 0.01 * (gradient * gradient - square)
         unbiased = rate * math.sqrt(1 - 0.99**self.steps) / (1 - 0.9**self.steps)
-        self.vector *= 1 - rate * decay
-        self.vector -= unbiased * self.mean / (np.sqrt(self.square) + 1e-6)
-        self.vector[np.abs(self.vector) < _NEGLIGIBLE] = 0
-        self.mean[np.abs(self.mean) < _NEGLIGIBLE] = 0
-        self.square[self.square < _NEGLIGIBLE**2] = 0
+        vector *= 1 - rate * decay
+        vector -= unbiased * mean / (np.sqrt(square) + 1e-6)
+        gradient[:] = 0

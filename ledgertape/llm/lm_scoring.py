@@ -24,13 +24,14 @@ from pyspark.sql import functions as F
 from ledgertape.llm import attention, vocabulary
 from ledgertape.llm.attention import Shape
 from ledgertape.llm.batches import in_slices, text_bytes
-from ledgertape.llm.vocabulary import SYMBOL_TYPE
 from ledgertape.scaling.skew import on_all_cores
 from ledgertape.sources.folders import materialize
 
 _DEFAULT_TOKENIZER = "piece_bpe_32k.model"
 _HELD_OUT_PHASE = -1
 _SLICE_BYTES = 2**22
+# Scoring keeps no gradient, so it can take more symbols at once than training does. No score depends on this.
+_SCORING_SYMBOLS = 2**14
 # Symbols hardly compress, and rare words hardly repeat.
 _PLAIN_PARQUET = {"compression": "none", "parquet.enable.dictionary": "false"}
 
@@ -79,7 +80,8 @@ def score_documents(
     tokenizer = Path(tokenizer_file or Path(os.environ["TOKENIZER_DIR"], _DEFAULT_TOKENIZER)).read_bytes()
     is_held_out = F.coalesce(held_out, F.lit(False)).alias("held_out")
     texts = on_all_cores(docs.select(F.col("doc_id").cast("long"), is_held_out, text_bytes().alias("text")))
-    words = vocabulary.learn(texts.where(~F.col("held_out")), tokenizer, shape.symbols, head_words)
+    words = vocabulary.learn(texts.where(~F.col("held_out")), tokenizer, shape, head_words)
+    shape = words.shape
 
     cores = docs.sparkSession.sparkContext.defaultParallelism
     phases = max(training.min_phases, math.ceil(words.symbol_counts.sum() / (cores * training.task_symbols)))
@@ -134,8 +136,9 @@ class _Course:
                 optimiser.step(inputs.take(chosen, 0), targets.take(chosen, 0), rate, self.training.weight_decay)
                 seen += len(chosen) * self.shape.stride
         if seen:
-            weighted = optimiser.vector.astype(np.float64) * seen
-            yield pa.record_batch({"place": np.arange(len(vector)), "sum": weighted, "seen": [seen] * len(vector)})
+            moved = np.flatnonzero(optimiser.vector != vector)
+            weighted = optimiser.vector[moved].astype(np.float64) * seen
+            yield pa.record_batch({"place": moved, "sum": weighted, "seen": np.full(len(moved), seen)})
 
     def _rate(self, seen: int, steps: int) -> float:
         """Falls in a line over the whole training, and starts low while the optimiser's averages are young."""
@@ -150,17 +153,19 @@ def _phase_of_document(phases: int, training: Training) -> Column:
 
 
 def _averaged_replicas(part: DataFrame, vector: np.ndarray, course: _Course) -> np.ndarray:
-    """One replica trains on each partition. Only their mean, one row per weight, is collected."""
+    """One replica trains on each partition. Only each weight's mean over the replicas that moved it is collected."""
     replicas = part.select("symbols").mapInArrow(
         lambda batches: course.learn(vector, batches), "place long, sum double, seen long"
     )
-    mean = replicas.groupBy("place").agg((F.sum("sum") / F.sum("seen")).alias("weight")).toArrow().sort_by("place")
-    return mean["weight"].to_numpy().astype(np.float32) if len(mean) else vector
+    mean = replicas.groupBy("place").agg((F.sum("sum") / F.sum("seen")).alias("weight")).toArrow()
+    averaged = vector.copy()
+    averaged[mean["place"].to_numpy()] = mean["weight"].to_numpy()
+    return averaged
 
 
 def _scored(encoded: DataFrame, vector: np.ndarray, shape: Shape, end_symbol: int) -> DataFrame:
     kept = ["row_no", "doc_id", "held_out", "n_tokens", "head_known", "head_log_counts", "n_subwords"]
-    size = max(Training.batch_symbols // shape.stride, 1)
+    size = max(_SCORING_SYMBOLS // shape.stride, 1)
 
     def score_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights = attention.unpack(vector, shape)
@@ -171,14 +176,14 @@ def _scored(encoded: DataFrame, vector: np.ndarray, shape: Shape, end_symbol: in
                 for at in range(0, len(inputs), size)
             ]
             logs = np.bincount(owners, np.concatenate(by_window).sum(axis=1)) / math.log(10)
-            yield batch.select(kept).append_column("score", pa.array(logs + batch["rare_log_shares"].to_numpy()))
+            yield batch.select(kept).append_column("score", pa.array(logs))
 
-    schema = encoded.select(*kept, F.col("rare_log_shares").alias("score")).schema
-    return encoded.select(*kept, "rare_log_shares", "symbols").mapInArrow(score_batches, schema)
+    schema = encoded.select(*kept, F.lit(None).cast("double").alias("score")).schema
+    return encoded.select(*kept, "symbols").mapInArrow(score_batches, schema)
 
 
 def _windows(batch: pa.RecordBatch, shape: Shape, end_symbol: int):
     """The end mark also stands for what precedes a text."""
     texts = batch["symbols"].to_pylist()
-    lengths = np.array([len(text) for text in texts]) // SYMBOL_TYPE.itemsize
-    return attention.cut_windows(np.frombuffer(b"".join(texts), SYMBOL_TYPE), lengths, shape, end_symbol)
+    lengths = np.array([len(text) for text in texts]) // shape.symbol_type.itemsize
+    return attention.cut_windows(np.frombuffer(b"".join(texts), shape.symbol_type), lengths, shape, end_symbol)

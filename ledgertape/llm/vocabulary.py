@@ -1,13 +1,13 @@
 """What the language model gathers from its corpus: exact word counts, and the subword symbols that follow from them.
 
-The counts stay a Spark table, since they grow with the corpus. The model has a symbol for each of the commonest
-subwords and one that all rarer subwords share in proportion to their counts, so it gives every text a probability.
+The counts stay a Spark table, since they grow with the corpus. Every subword of the tokenizer has a symbol of its own;
+its count decides only whether the model reaches it through the softmax or through the tree of rare symbols.
 The end of a text is the empty word, which no text can contain.
 """
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+from ledgertape.llm.attention import Shape
 from ledgertape.llm.batches import in_slices, sums_by_run
 from ledgertape.scaling.skew import hot_keys, salted_join
 from ledgertape.sources.folders import materialize
@@ -24,13 +25,12 @@ from ledgertape.sources.folders import materialize
 # So many words of at most this length are broadcast: under 50 MB with their counts and subwords.
 HEAD_WORDS, _HEAD_WORD_BYTES = 2**18, 32
 SMOOTHING = 0.5
-SYMBOL_TYPE = np.dtype("<i2")
 
 _COUNT_SLICE_BYTES, _ENCODE_SLICE_BYTES = 2**24, 2**21
 _WORDS_PER_CALL = 2**12
 _ENCODED = (
     "doc_id long, held_out boolean, n_tokens long, head_known long, head_log_counts double, tail array<binary>, "
-    "n_subwords long, rare_log_shares double, symbols binary"
+    "n_subwords long, symbols binary"
 )
 
 
@@ -41,6 +41,7 @@ class Vocabulary:
     counts: DataFrame
     n_tokens: int
     n_distinct: int
+    shape: Shape
     symbol_counts: np.ndarray
     end_symbol: int
     tables: Broadcast
@@ -68,26 +69,26 @@ class Vocabulary:
         return log_counts + (n_tokens - n_known) * math.log10(SMOOTHING) - n_tokens * math.log10(total)
 
 
-def learn(texts: DataFrame, tokenizer: bytes, n_symbols: int, head_words: int) -> Vocabulary:
-    """Count all words of the binary column ``text``, and give symbols to the commonest of their subwords."""
+def learn(texts: DataFrame, tokenizer: bytes, shape: Shape, head_words: int) -> Vocabulary:
+    """Count all words of the binary column ``text``, and widen ``shape`` to a symbol for every subword."""
     per_slice = texts.select("text").mapInArrow(_count_words, "word binary, n long")
     counts = materialize(per_slice.groupBy("word").agg(F.sum("n").alias("n")))
     n_tokens, n_distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
 
     pieces = SentencePieceProcessor(model_proto=tokenizer)
     piece_counts = _piece_counts(counts, tokenizer, len(pieces))
-    symbol_of = _assign_symbols(pieces, piece_counts, n_symbols)
-    rare_weights = np.where(symbol_of == n_symbols - 1, piece_counts + SMOOTHING, 0)
-    rare_log_shares = np.log10(np.where(rare_weights > 0, rare_weights / max(rare_weights.sum(), SMOOTHING), 1))
+    shape = replace(shape, rare=max(len(pieces) - shape.common, 1))
+    symbol_of = _assign_symbols(pieces, piece_counts, shape)
 
     head = _commonest(counts.where(F.length("word") <= _HEAD_WORD_BYTES), head_words)
     words, log_counts = head["word"].combine_chunks(), np.log10(head["n"].to_numpy() + SMOOTHING)
-    tables = tokenizer, symbol_of, rare_log_shares, words, _subwords(pieces, words), log_counts
+    tables = tokenizer, symbol_of, words, _subwords(pieces, words), log_counts
     return Vocabulary(
         counts,
         n_tokens,
         n_distinct,
-        symbol_counts=np.bincount(symbol_of, piece_counts, n_symbols),
+        shape,
+        symbol_counts=np.bincount(symbol_of, piece_counts, shape.symbols),
         end_symbol=int(symbol_of[pieces.eos_id()]),
         tables=texts.sparkSession.sparkContext.broadcast(tables),
     )
@@ -132,13 +133,14 @@ def _piece_counts(counts: DataFrame, tokenizer: bytes, n_pieces: int) -> np.ndar
     return np.bincount(totals[0].to_numpy(), totals[1].to_numpy(), n_pieces)
 
 
-def _assign_symbols(pieces: SentencePieceProcessor, piece_counts: np.ndarray, n_symbols: int) -> np.ndarray:
-    """Symbols follow the alphabet, so that the members of a softmax class begin alike. The last is for the rest."""
+def _assign_symbols(pieces: SentencePieceProcessor, piece_counts: np.ndarray, shape: Shape) -> np.ndarray:
+    """Common symbols follow the alphabet, so that the members of a softmax class begin alike.
+
+    All others come after them by count, so that most targets of a batch pass through the same forks of the tree.
+    """
     by_count = sorted(range(len(pieces)), key=lambda piece: (piece != pieces.eos_id(), -piece_counts[piece]))
-    common = sorted(by_count[: n_symbols - 1], key=pieces.id_to_piece)
-    symbol_of = np.full(len(pieces), n_symbols - 1, SYMBOL_TYPE)
-    symbol_of[common] = np.arange(len(common))
-    return symbol_of
+    common = sorted(by_count[: shape.common], key=pieces.id_to_piece)
+    return np.argsort(common + by_count[shape.common :]).astype(shape.symbol_type)
 
 
 def _commonest(counts: DataFrame, limit: int) -> pa.Table:
@@ -155,7 +157,6 @@ def _encode(
     batches: Iterator[pa.RecordBatch],
     tokenizer: bytes,
     symbol_of: np.ndarray,
-    rare_log_shares: np.ndarray,
     head: pa.Array,
     head_subwords: pa.ListArray,
     head_log_counts: np.ndarray,
@@ -178,7 +179,6 @@ def _encode(
         subwords = pa.concat_arrays([head_subwords.take(common), _subwords(pieces, others)])
         ids, lengths = subwords.flatten().to_numpy(), subwords.value_lengths().to_numpy()
         log_counts = np.append(head_log_counts[common], np.zeros(len(others)))
-        rare_logs = sums_by_run(rare_log_shares.take(ids), lengths, np.float64)
         symbols = pa.ListArray.from_arrays(subwords.offsets, symbol_of.take(ids)).take(codes).flatten().to_numpy()
 
         in_tail = codes >= len(common)
@@ -192,7 +192,6 @@ def _encode(
                 "head_log_counts": sums_by_run(log_counts.take(codes), n_tokens, np.float64),
                 "tail": pa.ListArray.from_arrays(np.append(0, n_tail.cumsum()), words.filter(in_tail)),
                 "n_subwords": n_subwords,
-                "rare_log_shares": sums_by_run(rare_logs.take(codes), n_tokens, np.float64),
                 "symbols": [text.tobytes() for text in np.split(symbols, n_subwords.cumsum()[:-1])],
             }
         )

@@ -4,6 +4,7 @@ import math
 import random
 import zlib
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -23,9 +24,9 @@ def vector():
     return np.random.default_rng(0).normal(0, 0.7, size)
 
 
-def log_probabilities(vector, *texts) -> np.ndarray:
-    inputs, targets, _ = attention.cut_windows(np.concatenate(texts), np.array(list(map(len, texts))), SHAPE, 0)
-    return attention.Pass(attention.unpack(vector, SHAPE), SHAPE, inputs, targets).log_probabilities()[targets >= 0]
+def log_probabilities(vector, *texts, shape=SHAPE) -> np.ndarray:
+    inputs, targets, _ = attention.cut_windows(np.concatenate(texts), np.array(list(map(len, texts))), shape, 0)
+    return attention.Pass(attention.unpack(vector, shape), shape, inputs, targets).log_probabilities()[targets >= 0]
 
 
 def plain_base_scores(rows, is_held_out):
@@ -70,6 +71,33 @@ def test_the_gradient_matches_finite_differences(vector):
     assert gradient == pytest.approx(slopes, abs=1e-6)
 
 
+@pytest.mark.parametrize("rare", [2, 8, 11, 40_000])
+def test_rare_symbols_start_at_their_frequencies_and_always_add_up_to_one_with_the_others(rare):
+    shape, rng = replace(SHAPE, rare=rare), np.random.default_rng(0)
+    counts, texts = rng.integers(0, 50, shape.symbols), [[shape.symbols - 1, last] for last in range(shape.symbols)]
+    initial = attention.initial_vector(shape, counts, seed=0)
+    at_first, later = (
+        np.exp(log_probabilities(weights, *texts, shape=shape)[1::2])
+        for weights in (initial, rng.normal(0, 0.7, len(initial)))
+    )
+    assert at_first == pytest.approx((counts + 0.5) / (counts + 0.5).sum(), rel=1e-4)
+    assert later.sum() == pytest.approx(1)
+
+
+def test_the_gradient_of_rare_symbols_matches_finite_differences():
+    shape, rng = replace(SHAPE, rare=11), np.random.default_rng(1)
+    vector = rng.normal(0, 0.7, sum(map(math.prod, shape.tensors)))
+    text, gradient = rng.integers(0, shape.symbols, 40), np.zeros_like(vector)
+    inputs, targets, _ = attention.cut_windows(text, np.array([40]), shape, 0)
+    forward = attention.Pass(attention.unpack(vector, shape), shape, inputs, targets)
+    forward.write_gradient(attention.unpack(gradient, shape))
+    below, above = (
+        np.array([log_probabilities(vector + step, text, shape=shape).mean() for step in np.eye(len(vector)) * size])
+        for size in (-1e-6, 1e-6)
+    )
+    assert gradient == pytest.approx((below - above) / 2e-6, abs=1e-6)
+
+
 def test_long_training_leaves_no_subnormal_numbers_to_slow_the_arithmetic(vector):
     """A strong decay stands for a large corpus. Symbol 7 is met only in the first step."""
     optimiser = attention.Adam(vector.astype(np.float32), SHAPE)
@@ -103,6 +131,22 @@ def test_averaged_replicas_learn_an_order_that_word_counts_cannot_see(spark):
     assert natural.score > natural.base_score / 2 and swapped.score < 1.5 * natural.score
 
 
+def test_subwords_outside_the_softmax_are_told_apart_as_context_and_as_targets(spark):
+    """The softmax has room for the end mark, "and" and "then" only. The two held-out texts have the same words."""
+    rng, phrases = random.Random(0), ["black and white then", "up and down then", "left and right then"]
+    texts = [" ".join(rng.choices(phrases, k=200)) for _ in range(50)]
+    held_out = ["black and white then up and down then " * 50, "black and down then up and white then " * 50]
+    scores = lm_scoring.score_documents(
+        documents(spark, held_out + texts),
+        F.col("doc_id") < 2,
+        shape=attention.Shape(classes=2, members=2),
+        training=lm_scoring.Training(batch_symbols=256),
+    )
+    natural, swapped = scores.orderBy("doc_id").take(2)
+    assert natural.base_score == pytest.approx(swapped.base_score)
+    assert natural.score > natural.base_score / 2 and swapped.score < 1.5 * natural.score
+
+
 @pytest.mark.parametrize("head_words", [0, 30])
 def test_odd_rows_give_the_same_counts_whatever_is_broadcast(odd_docs, head_words):
     scores = lm_scoring.score_documents(odd_docs, F.col("doc_id") > 7, head_words=head_words)
